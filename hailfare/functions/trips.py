@@ -65,3 +65,13 @@ def whole_passengers(count: ColumnOrName = "passenger_count") -> Column:
 def is_high_value(amount: ColumnOrName = "total_amount") -> Column:
     """Whether the amount is above the high-value threshold; null for an unknown amount."""
     return column(amount) > HIGH_VALUE_AMOUNT
+
+
+def has_usual_duration() -> Column:
+    """Whether a trip lasts from one minute to three hours, which is what models learn from."""
+    return duration_minutes().between(1, 180)
+
+
+def has_usual_distance() -> Column:
+    """Whether a trip's distance is positive and at most 100; null for an unknown distance."""
+    return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100)

@@ -79,5 +79,5 @@ def backfill_weather(known: DataFrame, arrived: DataFrame, target: Table) -> Dat
         )
     )
     updated = compared.withColumn("reading", F.coalesce("new", "old"))
-    target.replace_periods(updated.select(*TRIP_COLUMNS, "reading.*"))
+    target.replace_partitions(updated.select(*TRIP_COLUMNS, "reading.*"))
     return changes

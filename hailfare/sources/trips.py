@@ -9,7 +9,7 @@ from functools import reduce
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,18 +70,20 @@ def read_trip_files(
     name as ``source_file``, its row numbers as ``file_row``, and as ``file_month`` the month in its
     name or else the month in which it was written.
     """
-    scans = []
+    scans, origin = [], _origin()
     for schema, paths in find_layouts(spark, path):
         if missing := missing_columns(schema.names, required):
             raise DeliveryError(f"{paths[0]} is missing columns: {', '.join(missing)}")
+        added = {name: origin[name] for name in missing_columns(schema.names, origin)}
         stored = spark.read.schema(schema).parquet(*paths)
-        scans.append(conform(_with_origin(stored), RECORD_SCHEMA))
+        scans.append(conform(stored.withColumns(added), RECORD_SCHEMA))
     return reduce(DataFrame.unionByName, scans)
 
 
 def stream_trip_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Trip files of ``RECORD_SCHEMA`` as they land. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(path)
+    stream = spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(path)
+    return stream.withColumns({name: F.coalesce(name, value) for name, value in _origin().items()})
 
 
 def monthly_deliveries(records: DataFrame) -> dict[date, DataFrame]:
@@ -119,14 +121,13 @@ def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, lis
     return list(layouts.items())
 
 
-def _with_origin(stored: DataFrame) -> DataFrame:
+def _origin() -> dict[str, Column]:
+    """Where a record comes from, as far as its file's name and metadata tell."""
     name = F.col("_metadata.file_name")
-    named_month = F.concat(F.regexp_substr(name, F.lit(r"\d{4}-\d{2}")), F.lit("-01"))
-    origin = {
+    named_month = F.concat(F.regexp_substr(name, F.lit(r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])")), F.lit("-01"))
+    written_month = F.trunc("_metadata.file_modification_time", "month")
+    return {
         "source_file": name,
         "file_row": F.col("_metadata.row_index"),
-        "file_month": F.coalesce(
-            named_month.try_cast("date"), F.trunc("_metadata.file_modification_time", "month")
-        ),
+        "file_month": F.coalesce(named_month.try_cast("date"), written_month),
     }
-    return stored.withColumns({key: origin[key] for key in missing_columns(stored.columns, origin)})

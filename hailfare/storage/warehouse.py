@@ -1,6 +1,6 @@
 """Typed Parquet tables in the Spark catalog, and the ways in which jobs change them.
 
-``append``, ``insert_new``, ``replace_periods`` and ``replace_groups`` are each one Spark write that
+``append``, ``insert_new``, ``replace_partitions`` and ``replace_groups`` are each one Spark write that
 touches the stored files only when it commits, so a failed job leaves the table as it was. A table
 takes one writer at a time.
 """
@@ -20,6 +20,9 @@ from hailfare.storage import files, scratch
 # From this much input on, a day's rows fill files of a useful size.
 DAILY_GRAIN_FROM_BYTES = 16 * 2**30
 
+# A table that is spread by a hash has two to this power of partitions.
+_HASH_BITS = 2
+
 
 def day_number(time: ColumnOrName) -> Column:
     """The date of a timestamp as a number like 20250131, which is how tables are told of days."""
@@ -55,8 +58,9 @@ class Grain(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, SQL column types and key, and the time column that partitions it, if any.
+    """A table's name, SQL column types and key.
 
+    It is partitioned by the time in ``dated_by``, or by a hash of ``spread_by``, or not at all.
     A key that is not ``unique`` only keeps rows from being loaded a second time: rows that repeat
     it within one load all stay.
     """
@@ -66,6 +70,15 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unique: bool = True
     dated_by: str | None = None
+    spread_by: str | None = None
+
+    def partition(self, grain: Grain) -> dict[str, Column]:
+        """The partition column, if there is one, and how it is computed."""
+        if self.dated_by:
+            return {grain.column: F.floor(day_number(self.dated_by) / grain.divisor)}
+        if self.spread_by:
+            return {"part_hash": F.shiftrightunsigned(F.xxhash64(self.spread_by), 64 - _HASH_BITS)}
+        return {}
 
 
 @dataclass(frozen=True)
@@ -97,7 +110,7 @@ class Table:
         """Replace all rows and keep the definition. If the write fails, run it again."""
         self._write(f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'static')", rows)
 
-    def replace_periods(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The rows may be read from this table."""
         self._write(f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')", rows)
 
@@ -121,13 +134,13 @@ class Table:
         ``days`` must cover the groups, and a group that has stored rows must get at least one.
         """
         kept = self.read(days).join(groups, groups.columns, "left_anti")
-        self.replace_periods(kept.unionByName(rows.select(*self.spec.columns)))
+        self.replace_partitions(kept.unionByName(rows.select(*self.spec.columns)))
 
     def replace_since(self, rows: DataFrame, day: int) -> None:
         """Replace what ``read_since(day)`` gives, also in partitions that are left without rows."""
         rows = scratch.materialize(rows)
         filled = self._periods(days_in(rows, self.spec.dated_by))
-        self.replace_periods(rows)
+        self.replace_partitions(rows)
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             period = int(partition.partition("=")[2])
             if period >= day // self.grain.divisor and period not in filled:
@@ -145,13 +158,10 @@ class Table:
         return self.spark.table(self.name)
 
     def _write(self, command: str, rows: DataFrame) -> None:
-        rows = rows.select(*self.spec.columns)
-        if self.spec.dated_by:
-            period = F.floor(day_number(self.spec.dated_by) / self.grain.divisor)
-            rows = rows.withColumn(self.grain.column, period)
-            if self.grain is Grain.DAY:
-                # Keeps every task from writing a file for every day; a heavy day is split up.
-                rows = rows.hint("rebalance", self.grain.column)
+        rows = rows.select(*self.spec.columns).withColumns(self.spec.partition(self.grain))
+        if self.spec.dated_by and self.grain is Grain.DAY:
+            # Keeps every task from writing a file for every day; a heavy day is split up.
+            rows = rows.hint("rebalance", self.grain.column)
         rows.sparkSession.sql(command + " SELECT * FROM {rows}", rows=rows)
 
 
@@ -212,13 +222,13 @@ class Warehouse:
         found = [each for each in Grain if files.any_match(self.spark, f"{folder}/{each.column}=*")]
         grain = found[0] if found else self.grain
         columns = ", ".join(f"`{column}` {kind}" for column, kind in spec.columns.items())
-        partitions = f"PARTITIONED BY ({grain.column} BIGINT)" if spec.dated_by else ""
+        partitions = "".join(f"PARTITIONED BY ({part} BIGINT)" for part in spec.partition(grain))
         files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION :at",
             {"at": folder},
         )
-        if found:
+        if files.any_match(self.spark, f"{folder}/part_*=*"):
             self.spark.catalog.recoverPartitions(name)
         return grain
 

@@ -7,7 +7,7 @@ one of those tables runs on either.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.functions.clock import from_seconds, start_of_hour
+from hailfare.functions.clock import from_seconds, start_of_hour, to_utc
 from hailfare.functions.weather import weather_category, weather_class
 from hailfare.operators.dedup import first_per_key
 
@@ -73,3 +73,13 @@ def join_pickup_hour(trips: DataFrame, hourly: DataFrame, how: str = "left") ->
     because its files are small, and shuffles with skew handling should they ever not be.
     """
     return trips.join(hourly, start_of_hour("pickup_time") == F.col("hour_start"), how)
+
+
+def with_true_class(rows: DataFrame, local_time: str, readings: DataFrame, zone: str) -> DataFrame:
+    """Add the ``weather_class`` of the UTC hour in which a wall-clock time of ``zone`` really lies.
+
+    It is ``Unknown`` for an hour without a reading.
+    """
+    classes = hourly_classes(readings).withColumnRenamed("hour_start", "utc_hour")
+    placed = rows.withColumn("utc_hour", start_of_hour(to_utc(local_time, zone)))
+    return placed.join(classes, "utc_hour", "left").fillna({"weather_class": "Unknown"}).drop("utc_hour")
