@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.clock import MINUTE
 from hailfare.functions.trips import duration_seconds
-from hailfare.operators.ordered import quantile, value_ranks
+from hailfare.operators.ordered import quantile, ranked, value_counts, value_ranks
+from hailfare.storage.scratch import materialize
 from hailfare.transforms.trips import ROUTE, TRIP_COLUMNS, on_routes
 
 
 def matrix(trips: DataFrame) -> DataFrame:
     """Trips, share of the origin's trips, exact median duration and revenue of every route."""
     revenue = F.sum("total_amount").alias("revenue")
-    routes = value_ranks(on_routes(trips), ROUTE, duration_seconds(), revenue).groupBy(*ROUTE).agg(
+    counts = materialize(value_counts(on_routes(trips), ROUTE, duration_seconds(), revenue))
+    routes = ranked(counts, ROUTE).groupBy(*ROUTE).agg(
         F.sum("rows").alias("trip_count"),
         (quantile(0.5) / MINUTE).alias("median_duration"),
         F.sum("revenue").alias("revenue"),

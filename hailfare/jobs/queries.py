@@ -55,9 +55,9 @@ def trip_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's last record, merged month by month; the earliest month is then replayed."""
     data = Dataset(spark, data_dir)
     table = data.new_warehouse().table(trip_fact.LATEST_FACTS)
-    deliveries = list(monthly_deliveries(data.records()).values())
-    for records in deliveries + deliveries[:1]:
-        trip_fact.merge_corrections(records, table)
+    deliveries = list(monthly_deliveries(data.records()).items())
+    for month, records in deliveries + deliveries[:1]:
+        trip_fact.merge_corrections(records, month, table)
     shown = ("distance_bin", "payment_type", "tip_percent", "first_month", "last_month")
     return table.read().select(*TRIP_COLUMNS, *shown)
 

@@ -1,12 +1,15 @@
 """Predicting how long a ride will take from what is known when it starts.
 
-Traffic and weather scale a ride's time rather than add to it, so the model is a ridge regression on
-the logarithm of the minutes. Undoing the logarithm predicts a median, which suits absolute errors.
+Traffic and weather scale a ride's time rather than add to it, so the model works on the logarithm
+of the minutes; undoing that predicts a median, which suits absolute errors. It has two parts:
+
+* a regression on distance, hour, weekend and weather for the whole city;
+* a table of routes, with how far each departs from that regression, and with its usual distance,
+  which stands in where the meter gives none.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +23,25 @@ from hailfare.functions.trips import (
 )
 from hailfare.functions.weather import RAINY, SNOWY
 from hailfare.operators.ordered import quantile, value_ranks
+from hailfare.storage.scratch import cached
 from hailfare.transforms.trips import ROUTE, TRIP_COLUMNS
 from hailfare.transforms.weather import with_true_class
 
-# Zones are hashed to this many features, which bounds the model and admits unseen zones.
-_ZONE_FEATURES = 512
+# A route's departure from the regression counts half when it rests on this many trips.
+_ROUTE_PRIOR_TRIPS = 20
+
+# Trips are pooled for the regression if their distances are within about two percent.
+_LOG_DISTANCE_STEP = 0.02
+
+_FEATURES = (
+    "coalesce(log_distance, 0)",
+    "coalesce(log_distance * log_distance, 0)",
+    "log_distance IS NULL",
+    f"weather_class = '{RAINY}'",
+    f"weather_class = '{SNOWY}'",
+    "weekend",
+    *(f"hour = {hour}" for hour in range(24)),
+)
 
 
 def examples(trips: DataFrame, readings: DataFrame, trip_zone: str = METER_TIME_ZONE) -> DataFrame:
@@ -34,45 +51,59 @@ def examples(trips: DataFrame, readings: DataFrame, trip_zone: str = METER_TIME_
 
 
 def train(history: DataFrame, model_path: str) -> None:
-    """Fit the model in one pass, by the normal equations, and store it under a new path."""
-    if history.isEmpty():
-        raise ValueError("There are no trips to learn durations from")
-    zones = list(ROUTE)
-    stages = [
-        FeatureHasher(inputCols=zones, categoricalCols=zones, outputCol="zones", numFeatures=_ZONE_FEATURES),
-        VectorAssembler(inputCols=[*_features(), "zones"], outputCol="features"),
-        LinearRegression(labelCol="log_minutes", solver="normal", regParam=0.002, standardization=False),
-    ]
-    labelled = history.withColumns({**_features(), "log_minutes": F.log(duration_minutes())})
-    Pipeline(stages=stages).fit(labelled).save(model_path)
+    """Fit both parts, each from one aggregation of the trips, and store them under a new path."""
+    labelled = history.withColumns({**_conditions(), "log_minutes": F.log(duration_minutes())})
+    distance_class = F.floor(F.col("log_distance") / _LOG_DISTANCE_STEP)
+    pools = labelled.groupBy(distance_class, "hour", "weekend", "weather_class").agg(
+        F.count("*").alias("trips"),
+        F.avg("log_distance").alias("log_distance"),
+        F.avg("log_minutes").alias("label"),
+    )
+    features = array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in _FEATURES)))
+    with cached(pools.withColumn("features", features)) as weighted:
+        if weighted.isEmpty():
+            raise ValueError("There are no trips to learn durations from")
+        regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4).fit(weighted)
+    regression.save(f"{model_path}/regression")
+
+    misses = F.sum(F.col("log_minutes") - _log_minutes(regression))
+    routes = labelled.where("log_distance IS NOT NULL").groupBy(*ROUTE).agg(
+        (misses / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("departure"),
+        F.avg("log_distance").alias("usual_log_distance"),
+    )
+    routes.write.parquet(f"{model_path}/routes")
 
 
 def predict(rides: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_minutes`` from the stored model. The rides need no dropoff."""
-    scored = PipelineModel.load(model_path).transform(rides.withColumns(_features()))
-    return scored.select(*rides.columns, F.exp("prediction").alias("predicted_minutes"))
+    regression = LinearRegressionModel.load(f"{model_path}/regression")
+    routes = rides.sparkSession.read.parquet(f"{model_path}/routes")
+    known = rides.withColumns(_conditions()).join(routes, list(ROUTE), "left")
+    known = known.withColumn("log_distance", F.coalesce("log_distance", "usual_log_distance"))
+    minutes = F.exp(_log_minutes(regression) + F.coalesce("departure", F.lit(0.0)))
+    return known.select(*rides.columns, minutes.alias("predicted_minutes"))
 
 
 def errors(history: DataFrame, scored: DataFrame) -> dict[str, float | None]:
     """The mean absolute error in minutes of the model, and of always guessing the past median."""
     median = value_ranks(history, [], duration_seconds()).select(quantile(0.5) / MINUTE).scalar()
-    guesses = scored.withColumn("median", median)
-    return guesses.agg(
+    measures = scored.withColumn("median", median).agg(
         F.avg(F.abs(F.col("predicted_minutes") - duration_minutes())).alias("model_error"),
         F.avg(F.abs(F.col("median") - duration_minutes())).alias("baseline_error"),
-    ).first().asDict()
-
-
-def _features() -> dict[str, Column]:
-    log_distance = F.when(has_usual_distance(), F.log1p("trip_distance"))
-    hour, weekend = F.hour("pickup_time"), F.weekday("pickup_time") >= 5
-    values = {
-        "log_distance": log_distance,
-        "log_distance_squared": log_distance**2,
-        "has_distance": has_usual_distance(),
-        "rainy": F.col("weather_class") == RAINY,
-        "snowy": F.col("weather_class") == SNOWY,
-        "weekend": weekend,
-        **{f"hour_{number}": hour == number for number in range(24)},
+    )
+    return measures.first().asDict()
+
+
+def _conditions() -> dict[str, Column]:
+    return {
+        "log_distance": F.when(has_usual_distance(), F.log1p("trip_distance")),
+        "hour": F.hour("pickup_time"),
+        "weekend": F.weekday("pickup_time") >= 5,
     }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()}
+
+
+def _log_minutes(regression: LinearRegressionModel) -> Column:
+    """The regression as a plain expression, which spares building a vector for every trip."""
+    weights = regression.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * double({feature})" for weight, feature in zip(weights, _FEATURES, strict=True))
+    return F.expr(" + ".join(terms)) + regression.intercept

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailfare.functions.columns import ColumnOrName, column
 
 # How many consecutive integers are ranked together when quantiles are computed.
-VALUES_PER_BLOCK = 2**14
+VALUES_PER_BLOCK = 2**16
 
 
 def running_total(
@@ -18,46 +18,51 @@ def running_total(
     order: Sequence[ColumnOrName],
     value: ColumnOrName,
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of a value for each group, nulls being a group.
+    """Add ``running_total`` and ``group_total`` of a value for each group, whose key has no null.
 
     ``block`` cuts a group into stretches that follow each other, and ``order`` orders the rows of
-    a stretch. Each stretch is summed up in a task of its own and then shifted by the total of those
-    before it, so only one row per stretch is ever ordered by group. With a value of 1 the running
-    total is the row's number.
+    a stretch. Each stretch is summed up on its own and then shifted by the total of those before
+    it, so only one row per stretch is ever ordered by group. With a value of 1 the running total is
+    the row's number.
     """
-    rows = rows.withColumn("_stretch", F.struct(*by, block.alias("_block")))
-    group = Window.partitionBy(*(F.col("_stretch")[name] for name in by))
+    rows, stretch = rows.withColumn("_block", block), [*by, "_block"]
+    group = Window.partitionBy(*by)
     offsets = (
-        rows.groupBy("_stretch")
+        rows.groupBy(*stretch)
         .agg(F.sum(value).alias("_sum"))
         .select(
-            "_stretch",
-            (F.sum("_sum").over(group.orderBy("_stretch")) - F.col("_sum")).alias("_offset"),
+            *stretch,
+            (F.sum("_sum").over(group.orderBy("_block")) - F.col("_sum")).alias("_offset"),
             F.sum("_sum").over(group).alias("group_total"),
         )
     )
-    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("_within", F.sum(value).over(so_far))
-        .join(offsets, "_stretch")
+        .join(offsets, stretch)
         .withColumn("running_total", F.col("_offset") + F.col("_within"))
-        .drop("_stretch", "_offset", "_within")
+        .drop("_block", "_offset", "_within")
     )
 
 
-def value_ranks(
-    rows: DataFrame, by: Sequence[str], value: ColumnOrName, *measures: Column
-) -> DataFrame:
-    """One row per group and distinct integer ``value``, with its ``rows`` and their running total.
+def value_counts(rows: DataFrame, by: Sequence[str], value: ColumnOrName, *measures: Column) -> DataFrame:
+    """One row per group and distinct integer ``value``, with its ``rows`` and further aggregates."""
+    return rows.groupBy(*by, column(value).alias("value")).agg(F.count("*").alias("rows"), *measures)
+
+
+def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the running total of rows to ``value_counts``."""
+    # Centred on zero, so that small negative values do not open a second block in every group.
+    block = F.floor(F.col("value") / VALUES_PER_BLOCK + 0.5)
+    return running_total(counts, by, block, ["value"], "rows")
 
-    Aggregate the result by the same groups with ``quantile`` or ``lower_quantile``. Counting comes
-    first, so the shuffles grow with the distinct values and not with the rows. ``measures`` are
-    further aggregates to carry along.
+
+def value_ranks(rows: DataFrame, by: Sequence[str], value: ColumnOrName) -> DataFrame:
+    """Ranked counts of a value, to be aggregated by the same groups with ``quantile``.
+
+    Counting comes first, so the shuffles grow with the distinct values and not with the rows.
     """
-    counts = rows.groupBy(*by, column(value).alias("value")).agg(
-        F.count("*").alias("rows"), *measures
-    )
-    return running_total(counts, by, F.floor(F.col("value") / VALUES_PER_BLOCK), ["value"], "rows")
+    return ranked(value_counts(rows, by, value), by)
 
 
 def lower_quantile(fraction: float) -> Column:

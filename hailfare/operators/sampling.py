@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailfare.storage.scratch import materialize
+
 
 def stratified_sample(
     rows: DataFrame,
@@ -24,7 +26,7 @@ def stratified_sample(
     """
     draw = F.xxhash64(F.lit(seed), *key)
     bucket = F.struct(F.col(stratum).alias("stratum"), F.shiftright(draw, 64 - bucket_bits).alias("n"))
-    rows = rows.withColumn("_bucket", bucket)
+    rows = materialize(rows).withColumn("_bucket", bucket)
 
     whole = Window.partitionBy("_bucket.stratum")
     size = F.sum("count").over(whole)
@@ -37,5 +39,5 @@ def stratified_sample(
         .where("_quota > 0")
     )
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(draw, *key))
-    ranked = rows.join(quotas, "_bucket").withColumn("_position", position)
+    ranked = rows.join(materialize(quotas), "_bucket").withColumn("_position", position)
     return ranked.where("_position <= _quota").drop("_bucket", "_quota", "_position")

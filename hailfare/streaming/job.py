@@ -12,7 +12,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hailfare.storage.scratch import cached
 from hailfare.storage.warehouse import TableSpec, Warehouse
 
 
@@ -41,8 +40,4 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.warehouse.location}/_checkpoints/{self.result_spec.name}"
         writer = self.prepare(*streams).writeStream.trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._on_batch).start()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.update(batch, batch_id)
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self.update).start()
