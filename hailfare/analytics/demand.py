@@ -54,13 +54,13 @@ def daily_trend(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trip_count"))
     )
     zone = Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date"))
-    month = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month")).orderBy("pickup_date")
+    month = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month"))
     total = F.sum("trip_count")
     return days.withColumns(
         {
             "avg_7_days": total.over(zone.rangeBetween(-6, 0)) / 7,
             "week_change": F.col("trip_count") / total.over(zone.rangeBetween(-7, -7)) - 1,
-            "month_to_date": total.over(month),
+            "month_to_date": total.over(month.orderBy("pickup_date")),
         }
     )
 
@@ -71,14 +71,17 @@ def net_flow(trips: DataFrame) -> DataFrame:
     def end(zone: str, time: str, is_arrival: bool) -> Column:
         return F.struct(
             F.col(zone).alias("locationid"),
-            start_of_hour(time).alias("hour_start"),
+            F.col(time).alias("time"),
             F.lit(is_arrival).alias("is_arrival"),
         )
 
-    both = F.array(end("pulocationid", "pickup_time", False), end("dolocationid", "dropoff_time", True))
-    ends = trips.select(F.inline(both)).where("locationid IS NOT NULL")
+    departure = end("pulocationid", "pickup_time", is_arrival=False)
+    arrival = end("dolocationid", "dropoff_time", is_arrival=True)
+    ends = trips.select(F.inline(F.array(departure, arrival))).where("locationid IS NOT NULL")
+    ends = ends.withColumn("hour_start", start_of_hour("time"))
     hours = ends.groupBy("locationid", "hour_start").agg(
-        F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if("is_arrival").alias("arrivals")
+        F.count_if(~F.col("is_arrival")).alias("departures"),
+        F.count_if("is_arrival").alias("arrivals"),
     )
     day_so_far = Window.partitionBy("locationid", date_of("hour_start")).orderBy("hour_start")
     flows = hours.withColumn("net_flow", F.col("arrivals") - F.col("departures"))

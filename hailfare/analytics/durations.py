@@ -41,7 +41,7 @@ def approximate_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
     An estimate's rank is off by at most 1 / ``accuracy`` of the group's trips.
     """
     estimates = F.percentile_approx("minutes", [0.5, 0.9, 0.99], accuracy)
-    groups = trips.select("pulocationid", duration_minutes().alias("minutes")).rollup("pulocationid")
+    groups = trips.withColumn("minutes", duration_minutes()).rollup("pulocationid")
     return groups.agg(
         F.when(F.grouping("pulocationid") == 1, "all").otherwise("zone").alias("scope"),
         F.count("*").alias("trip_count"),

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailfare.analytics import demand, durations, revenue, routes, sketches, tips, weather_impact
+from hailfare.analytics import (
+    demand,
+    durations,
+    rain,
+    revenue,
+    routes,
+    sketches,
+    tips,
+    true_weather,
+    weather_impact,
+)
 from hailfare.functions.trips import duration_band
 from hailfare.operators.sampling import stratified_sample
 from hailfare.sources.dataset import Dataset
@@ -112,7 +122,7 @@ def weather_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_by_weather_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of rain, snow and wind on volume: trips by weather class and wind band."""
     data = Dataset(spark, data_dir)
-    return weather_impact.by_class_and_wind(data.facts(), data.city_readings())
+    return weather_impact.by_class_and_wind(data.trip_keys(), data.city_readings())
 
 
 def temperature_at_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +140,25 @@ def zone_demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each ride took place in rain, over its whole length."""
     data = Dataset(spark, data_dir)
-    return weather_impact.rain_exposure(data.trip_keys(), data.city_readings())
+    return rain.exposure(data.trip_keys(), data.city_readings())
+
+
+def rain_onset_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How demand moves from three hours before rain starts to six hours after."""
+    data = Dataset(spark, data_dir)
+    return true_weather.demand_around_rain_onset(data.trip_keys(), data.city_readings())
+
+
+def demand_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand in five-degree bands, against what is usual for those hours of the week."""
+    data = Dataset(spark, data_dir)
+    return true_weather.demand_by_temperature(data.trip_keys(), data.city_readings())
+
+
+def borough_speed_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rain and snow slow down the rides from each borough."""
+    data = Dataset(spark, data_dir)
+    return true_weather.speed_by_borough(data.trips(), data.city_readings(), data.zones())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.clock import MINUTE
 from hailfare.functions.trips import duration_seconds
+from hailfare.operators.joins import as_lookup
 from hailfare.operators.ordered import quantile, ranked, value_counts, value_ranks
 from hailfare.storage.scratch import materialize
 from hailfare.transforms.trips import ROUTE, TRIP_COLUMNS, on_routes
@@ -14,31 +15,37 @@ def matrix(trips: DataFrame) -> DataFrame:
     """Trips, share of the origin's trips, exact median duration and revenue of every route."""
     revenue = F.sum("total_amount").alias("revenue")
     counts = materialize(value_counts(on_routes(trips), ROUTE, duration_seconds(), revenue))
-    routes = ranked(counts, ROUTE).groupBy(*ROUTE).agg(
+    by_route = ranked(counts, ROUTE).groupBy(*ROUTE)
+    routes = by_route.agg(
         F.sum("rows").alias("trip_count"),
         (quantile(0.5) / MINUTE).alias("median_duration"),
         F.sum("revenue").alias("revenue"),
     )
     share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("pulocationid"))
-    return routes.select(*ROUTE, "trip_count", share.alias("origin_share"), "median_duration", "revenue")
+    return routes.select(
+        *ROUTE, "trip_count", share.alias("origin_share"), "median_duration", "revenue"
+    )
 
 
 def busiest_by_hour(trips: DataFrame, zones: DataFrame, top: int = 5) -> DataFrame:
     """The busiest routes of each hour of the day, with zone names; ties go to smaller zone ids."""
     hour = F.hour("pickup_time").alias("pickup_hour")
     counts = on_routes(trips).groupBy(hour, *ROUTE).agg(F.count("*").alias("trip_count"))
-    rank = F.row_number().over(Window.partitionBy("pickup_hour").orderBy(F.desc("trip_count"), *ROUTE))
+    busiest_first = Window.partitionBy("pickup_hour").orderBy(F.desc("trip_count"), *ROUTE)
+    rank = F.row_number().over(busiest_first)
     busiest = counts.withColumn("route_rank", rank).where(F.col("route_rank") <= top)
 
     names = ("pickup_zone_name", "dropoff_zone_name")
     for zone, name in zip(ROUTE, names, strict=True):
-        busiest = busiest.join(zones.select("locationid", "zone_name").toDF(zone, name), zone, "left")
+        named = zones.select("locationid", "zone_name").toDF(zone, name)
+        busiest = busiest.join(named, zone, "left")
     return busiest.select("pickup_hour", "route_rank", *ROUTE, *names, "trip_count")
 
 
 def duration_outliers(trips: DataFrame, min_trips: int = 8, spreads: float = 1.5) -> DataFrame:
     """The trips outside Tukey's fences of their route, from its exact quartiles."""
-    timed = on_routes(trips).select(*TRIP_COLUMNS, *ROUTE, duration_seconds().alias("duration_seconds"))
+    timed = on_routes(trips).select(*TRIP_COLUMNS, *ROUTE)
+    timed = materialize(timed.withColumn("duration_seconds", duration_seconds()))
     quartiles = (
         value_ranks(timed, ROUTE, "duration_seconds")
         .where(F.col("group_total") >= min_trips)
@@ -48,8 +55,8 @@ def duration_outliers(trips: DataFrame, min_trips: int = 8, spreads: float = 1.5
     seconds, q1, q3 = F.col("duration_seconds"), F.col("q1_seconds"), F.col("q3_seconds")
     margin = spreads * (q3 - q1)
     side = F.when(seconds < q1 - margin, "fast").when(seconds > q3 + margin, "slow")
-    judged = timed.join(quartiles, list(ROUTE)).select(*timed.columns, q1, q3, side.alias("side"))
-    return judged.where("side IS NOT NULL")
+    judged = timed.join(as_lookup(quartiles), list(ROUTE))
+    return judged.select(*timed.columns, q1, q3, side.alias("side")).where("side IS NOT NULL")
 
 
 def heavy_routes(records: DataFrame, min_share: float = 0.0015) -> DataFrame:

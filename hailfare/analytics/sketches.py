@@ -24,7 +24,7 @@ _REGISTER_BITS = 14
 
 
 def sketch_files(records: DataFrame) -> DataFrame:
-    """The rows of ``FILE_SKETCHES``: for each file, its row count and sketches of trips and routes."""
+    """The rows of ``FILE_SKETCHES``: each file's row count and sketches of trips and routes."""
     on_route = F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
     hashed = records.select(
         "file_month",

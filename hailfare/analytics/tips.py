@@ -35,7 +35,8 @@ def weather_significance(facts: DataFrame, readings: DataFrame) -> DataFrame:
     Each trip counts once, under the newest reading of its hour: repeating trips would overstate
     the significance.
     """
-    classes = join_pickup_hour(facts, hourly_classes(readings), "inner").groupBy("weather_class").agg(
+    matched = join_pickup_hour(facts, hourly_classes(readings), "inner")
+    classes = matched.groupBy("weather_class").agg(
         F.count("tip_percent").alias("trip_count"),
         F.avg("tip_percent").alias("avg_tip_percent"),
         F.stddev_samp("tip_percent").alias("stddev_tip_percent"),

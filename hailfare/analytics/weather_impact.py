@@ -1,15 +1,13 @@
-"""How the weather bears on trips."""
+"""How the weather bears on trips, with both clocks compared as they stand, as the models do."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailfare.functions.clock import DAY, HOUR, to_seconds
-from hailfare.functions.trips import duration_seconds
-from hailfare.functions.weather import CLEAR, is_rain, weather_class, wind_band
+from hailfare.functions.weather import CLEAR, WEATHER_CLASSES, weather_class, wind_band
 from hailfare.models.summaries import averages, paired_totals
 from hailfare.storage.scratch import materialize
-from hailfare.transforms.trips import TRIP_COLUMNS, hourly_pickups
-from hailfare.transforms.weather import hourly_classes, latest_per_hour, with_hour
+from hailfare.transforms.trips import hourly_pickups
+from hailfare.transforms.weather import hourly_classes, with_hour
 
 
 def class_profile(facts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -18,16 +16,19 @@ def class_profile(facts: DataFrame, readings: DataFrame) -> DataFrame:
     return averages(totals, "weather_class")
 
 
-def by_class_and_wind(facts: DataFrame, readings: DataFrame) -> DataFrame:
+def by_class_and_wind(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Enriched trips per weather class and wind band; both are null for trips without a reading."""
     labels = [weather_class().alias("weather_class"), wind_band().alias("wind_band")]
-    totals = paired_totals(facts, readings, by_reading=labels)
-    return totals.groupBy("weather_class", "wind_band").agg(F.sum("pairs").alias("trip_count"))
+    weather = with_hour(readings).groupBy("hour_start", *labels).count()
+    pairs = F.col("trip_count") * F.coalesce("count", F.lit(1))
+    hours = hourly_pickups(trips).join(weather, "hour_start", "left")
+    return hours.groupBy("weather_class", "wind_band").agg(F.sum(pairs).alias("trip_count"))
 
 
 def peak_temperature(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """One row: the busiest hour of the day and the mean temperature of its enriched trips."""
-    weather = with_hour(readings).groupBy("hour_start").agg(
+    by_hour = with_hour(readings).groupBy("hour_start")
+    weather = by_hour.agg(
         F.count("*").alias("readings"),
         F.count("temperature").alias("temperatures"),
         F.sum("temperature").alias("temperature_sum"),
@@ -55,78 +56,25 @@ def zone_demand(trips: DataFrame, readings: DataFrame) -> DataFrame:
     cells = hourly_pickups(trips, "pulocationid").join(hourly_classes(readings), "hour_start")
     cells = materialize(cells)
     hours = cells.groupBy("weather_class").agg(F.count_distinct("hour_start").alias("hour_count"))
-    classes = hours.select(F.collect_list(F.struct("weather_class", "hour_count"))).scalar()
-
-    counts = cells.where("pulocationid IS NOT NULL").groupBy("pulocationid", "weather_class")
-    zones = counts.agg(F.sum("trip_count").alias("trips")).groupBy("pulocationid").agg(
-        F.map_from_entries(F.collect_list(F.struct("weather_class", "trips"))).alias("by_class")
+    counts = (
+        cells.where("pulocationid IS NOT NULL")
+        .groupBy("pulocationid")
+        .pivot("weather_class", list(WEATHER_CLASSES))
+        .sum("trip_count")
+        .fillna(0)
+        .unpivot("pulocationid", list(WEATHER_CLASSES), "weather_class", "trip_count")
     )
-    trip_count = F.coalesce(F.try_element_at("by_class", "weather_class"), F.lit(0))
-    rates = zones.withColumn("classes", classes).select("*", F.inline("classes")).select(
+    rates = counts.join(hours, "weather_class").select(
         "pulocationid",
         "weather_class",
         "hour_count",
-        trip_count.alias("trip_count"),
-        (trip_count / F.col("hour_count")).alias("trips_per_hour"),
-    )
-    if_clear = F.when(F.col("weather_class") == CLEAR, F.col("trips_per_hour"))
-    clear_rate = F.max(if_clear).over(Window.partitionBy("pulocationid"))
-    return rates.withColumn("lift", F.try_divide("trips_per_hour", clear_rate))
-
-
-def rain_exposure(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """The trips that overlap rainy hours, with the seconds, hours and share that they spent in rain.
-
-    A trip's rain is the rain up to its dropoff minus the rain up to its pickup. Both are looked up
-    in a calendar, so a ride that a wrong clock makes years long costs no more than any other.
-    """
-    calendar = materialize(_rain_calendar(readings))
-    first_day, last_day = calendar.agg(F.min("day"), F.max("day")).fillna(0).first()
-
-    rides = trips.where(F.col("dropoff_time") > F.col("pickup_time"))
-    for end in ("pickup", "dropoff"):
-        # Outside the calendar it never rains, so its nearest edge gives the same answer.
-        second = F.least(F.greatest(to_seconds(f"{end}_time"), F.lit(first_day * DAY)), F.lit((last_day + 1) * DAY))
-        rides = rides.withColumn("second", second)
-        rides = rides.withColumn("day", F.least(F.floor(F.col("second") / DAY), F.lit(last_day)))
-        rides = rides.join(calendar, "day").withColumn(end, _rain_so_far())
-        rides = rides.drop("second", *calendar.columns)
-
-    rain_seconds = F.col("dropoff") - F.col("pickup")
-    # Rain is counted in whole rainy hours, so these are the hours that the difference reaches into.
-    rainy_hours = F.ceil(F.col("dropoff") / HOUR) - F.floor(F.col("pickup") / HOUR)
-    return rides.where(rain_seconds > 0).select(
-        *TRIP_COLUMNS,
-        rain_seconds.alias("rain_seconds"),
-        rainy_hours.alias("rainy_hours"),
-        (rain_seconds / duration_seconds()).alias("rain_share"),
-    )
-
-
-def _rain_calendar(readings: DataFrame) -> DataFrame:
-    """Each ``day`` from the first rain to the last, with a bit per rainy hour and those before it."""
-    rainy = latest_per_hour(readings).where(is_rain())
-    days = rainy.groupBy(F.floor(to_seconds("hour_start") / DAY).alias("rainy_day")).agg(
-        F.bit_or(F.expr("shiftleft(1, hour(hour_start))")).alias("bits")
-    )
-    # The window spans one row per rainy day.
-    in_order = Window.orderBy("rainy_day")
-    spells = days.withColumns(
-        {
-            "hours_through": F.sum(F.bit_count("bits")).over(in_order),
-            "dry_until": F.coalesce(F.lead("rainy_day").over(in_order) - 1, "rainy_day"),
-        }
-    )
-    bits = F.when(F.col("day") == F.col("rainy_day"), F.col("bits")).otherwise(0)
-    return spells.withColumn("day", F.explode(F.sequence("rainy_day", "dry_until"))).select(
-        "day", bits.alias("bits"), (F.col("hours_through") - F.bit_count(bits)).alias("hours_before")
+        "trip_count",
+        (F.col("trip_count") / F.col("hour_count")).alias("trips_per_hour"),
     )
+    return rates.withColumn("lift", relative_to_clear("trips_per_hour", "pulocationid"))
 
 
-def _rain_so_far() -> Column:
-    """All rainy seconds before ``second``, from the calendar row of its day."""
-    of_day = F.col("second") - F.col("day") * DAY
-    hour = F.floor(of_day / HOUR).cast("int")
-    from_now_on = F.call_function("shiftright", F.col("bits"), hour)
-    full_hours = F.col("hours_before") + F.bit_count("bits") - F.bit_count(from_now_on)
-    return full_hours * HOUR + from_now_on.bitwiseAND(1) * (of_day - hour * HOUR)
+def relative_to_clear(value: str, *by: str) -> Column:
+    """A value over that of its group's ``Clear`` row; null if that one is zero or absent."""
+    if_clear = F.when(F.col("weather_class") == CLEAR, F.col(value))
+    return F.try_divide(value, F.max(if_clear).over(Window.partitionBy(*by)))

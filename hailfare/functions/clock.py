@@ -37,8 +37,12 @@ def date_of(time: ColumnOrName) -> Column:
 
 
 def start_of_hour(time: ColumnOrName) -> Column:
-    """The timestamp cut to its full hour."""
-    return F.timestamp_add("HOUR", F.hour(time), date_of(time).cast("timestamp_ntz"))
+    """The timestamp cut to its full hour.
+
+    This is a tumbling window, which Spark computes without a calendar. Like every such window, it
+    drops the rows whose time is null, and a ``select`` or ``withColumn`` may hold only one.
+    """
+    return F.window(column(time), "1 hour")["start"]
 
 
 def hour_of_week(time: ColumnOrName) -> Column:

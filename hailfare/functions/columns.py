@@ -19,3 +19,15 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
 def sum_or_zero(value: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def round_to_hundredths(value: ColumnOrName) -> Column:
+    """The same as ``round(value, 2)``, several times faster.
+
+    Spark rounds a double by way of its decimal text. That matters only next to a tie, so all other
+    values of ordinary size are rounded arithmetically. Adding zero takes the sign off a zero.
+    """
+    hundredths = column(value) * 100
+    nearest = F.rint(hundredths)
+    is_plain = (F.abs(hundredths - nearest) < 0.499) & (F.abs(hundredths) < 1e9)
+    return F.when(is_plain, nearest / 100 + 0.0).otherwise(F.round(value, 2))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import MINUTE, seconds_between
-from hailfare.functions.columns import ColumnOrName, column
+from hailfare.functions.columns import ColumnOrName, column, round_to_hundredths
 
 # The meters' payment codes and their labels in the warehouse.
 PAYMENT_LABELS = {
@@ -54,7 +54,7 @@ def payment_label(code: ColumnOrName) -> Column:
 
 def tip_percent(tip: ColumnOrName = "tip_amount", fare: ColumnOrName = "fare_amount") -> Column:
     """The tip in percent of the fare, to two places; null for a fare of zero."""
-    return F.round(F.try_divide(tip, fare) * 100, 2)
+    return round_to_hundredths(F.try_divide(tip, fare) * 100)
 
 
 def whole_passengers(count: ColumnOrName = "passenger_count") -> Column:

@@ -13,9 +13,16 @@ RAIN_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
 WEATHER_CLASSES = ("Clear", "Rainy", "Snowy", "Other")
 CLEAR, RAINY, SNOWY, OTHER = WEATHER_CLASSES
 
+# The class of an hour without a reading, where a null will not do.
+UNKNOWN = "Unknown"
+
 # A reading is late when it is fetched more than this many seconds after it was observed.
 LATE_AFTER_SECONDS = 2 * HOUR
 
+# No air is this many degrees Celsius hot or this few kelvin cold, so the number tells the unit.
+KELVIN_FROM = 150
+_FREEZING_KELVIN = 273.15
+
 
 def is_rain(condition: ColumnOrName = "weather_condition") -> Column:
     """Whether the condition counts as rain; null for an unknown condition."""
@@ -48,6 +55,12 @@ def wind_band(speed: ColumnOrName = "wind_speed") -> Column:
     return F.when(speed < 5, "<5").when(speed <= 10, "5-10").when(speed > 10, ">10")
 
 
+def in_celsius(temperature: ColumnOrName = "temperature") -> Column:
+    """A temperature in Celsius, also where the service gave it in kelvin."""
+    temperature = column(temperature)
+    return F.when(temperature >= KELVIN_FROM, temperature - _FREEZING_KELVIN).otherwise(temperature)
+
+
 def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> Column:
     """Whether a reading was fetched late. One without a time of observation never is."""
     return F.coalesce(seconds_between("timestamp", "fetched_at") > after_seconds, F.lit(False))

@@ -41,4 +41,5 @@ def size_up(records: DataFrame) -> Offer:
 
 def report_rejected(rejected: int) -> None:
     """Log the number of records without a key, as a warning if there are any."""
-    log.log(logging.WARNING if rejected else logging.INFO, "Rejected %d rows for a null key", rejected)
+    level = logging.WARNING if rejected else logging.INFO
+    log.log(level, "Rejected %d rows for a null key", rejected)

@@ -1,4 +1,4 @@
-"""The load jobs, each run on a dataset folder into temporary storage. They return what they stored."""
+"""The load jobs, run on a dataset folder into temporary storage. Each returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def fact_database_reload(spark: SparkSession, data_dir: str, reloads: int = 2) -
 
     See ``Database.from_session`` for the database that is used.
     """
-    database = Database.from_session(spark)
+    database = Database.from_session(spark, or_embedded=True)
     facts = materialize(Dataset(spark, data_dir).facts())
     for _ in range(reloads):
         database.reload(FACT_TAXI_TRIPS, facts)
@@ -102,7 +102,8 @@ def weather_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.new_warehouse("weather_files")
     quarantine.sort_out_files(data.table("weather_files"), warehouse)
     set_aside = warehouse.table(quarantine.QUARANTINE).read()
-    return set_aside.select("file_name", "reason", F.length("body").cast("bigint").alias("body_length"))
+    body_length = F.length("body").cast("bigint")
+    return set_aside.select("file_name", "reason", body_length.alias("body_length"))
 
 
 def _cleaned_folder(data: Dataset) -> str:

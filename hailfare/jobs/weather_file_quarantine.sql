@@ -1,16 +1 @@
-SELECT file_name,
-    CASE
-        WHEN is_blank THEN 'blank'
-        WHEN doc IS NULL THEN 'unreadable'
-        WHEN json_type(doc, '$.dt') <> 'NULL' AND dt IS NULL
-            OR json_type(doc, '$.main.temp') <> 'NULL' AND temperature IS NULL
-            OR json_type(doc, '$.main.humidity') <> 'NULL' AND humidity IS NULL
-            OR json_type(doc, '$.main.pressure') <> 'NULL' AND pressure IS NULL
-            OR json_type(doc, '$.wind.speed') <> 'NULL' AND wind_speed IS NULL
-            OR json_type(doc, '$.weather') NOT IN ('NULL', 'ARRAY') THEN 'wrong_type'
-        WHEN dt IS NULL THEN 'no_time'
-        WHEN length(city) > 50 OR length(weather_condition) > 50 THEN 'too_long'
-    END AS reason,
-    length(body) AS body_length
-FROM parsed_files LEFT JOIN file_readings USING (file_name)
-WHERE reason IS NOT NULL
+SELECT file_name, reason, length(body) AS body_length FROM checked_files WHERE reason IS NOT NULL

@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.trips import duration_minutes
+from hailfare.operators.joins import as_lookup
 from hailfare.operators.ordered import quantile, value_ranks
 from hailfare.transforms.trips import ROUTE, TRIP_COLUMNS
 
 SCORED_COLUMNS = (*TRIP_COLUMNS, *ROUTE, "ratecodeid", "trip_distance", "fare_amount")
 
+# The two numbers that the peers of a measure have in common.
+_PEERS = ("first_trait", "second_trait")
+
 # The tariff code of the flat airport fare, which does not follow the distance.
 _FLAT_TARIFF = 2
 
@@ -30,16 +34,15 @@ _MIN_DEVIATION = 10
 
 
 def learn_norms(trips: DataFrame, min_peers: int = 8) -> DataFrame:
-    """The ``median`` and robust ``deviation`` of each ``measure`` for each large enough peer group."""
-    cases = (
-        F.struct(F.lit(name).alias("measure"), peers.alias("peers"), level.alias("level"))
-        for name, (level, peers) in _measures().items()
-    )
+    """The ``median`` and robust ``deviation`` of each ``measure`` among enough peers."""
+    cases = (F.struct(F.lit(name).alias("measure"), *parts) for name, parts in _measures().items())
     observed = trips.select(F.inline(F.array(*cases))).dropna()
-    ranks = value_ranks(observed, ["peers", "measure"], "level")
+    group = [*_PEERS, "measure"]
+    ranks = value_ranks(observed, group, "level").where(F.col("group_total") >= min_peers)
     deviation = (quantile(0.75) - quantile(0.25)) / _QUARTILE_SPREAD
-    return ranks.where(F.col("group_total") >= min_peers).groupBy("measure", "peers").agg(
-        quantile(0.5).alias("median"), F.greatest(deviation, F.lit(_MIN_DEVIATION)).alias("deviation")
+    return ranks.groupBy(*group).agg(
+        quantile(0.5).alias("median"),
+        F.greatest(deviation, F.lit(_MIN_DEVIATION)).alias("deviation"),
     )
 
 
@@ -49,37 +52,40 @@ def score(trips: DataFrame, norms: DataFrame, threshold: float = 5) -> DataFrame
     A score is null where the measure or its peers are unknown. ``anomaly_score`` is the largest in
     size, and from ``threshold`` on ``finding`` names it, as in ``fare_too_high``.
     """
-    measures = _measures()
-    for name, (level, peers) in measures.items():
-        norm = norms.where(F.col("measure") == name).drop("measure")
-        trips = trips.withColumn("peers", peers).join(norm, "peers", "left")
-        trips = trips.withColumn(f"{name}_score", (level - F.col("median")) / F.col("deviation"))
-        trips = trips.drop(*norm.columns)
+    measures, norms = _measures(), as_lookup(norms)
+    for name, parts in measures.items():
+        norm = norms.where(F.col("measure") == name)
+        trips = (
+            trips.select("*", *parts)
+            .join(norm, list(_PEERS), "left")
+            .withColumn(f"{name}_score", F.expr("(level - median) / deviation"))
+            .drop("level", *norm.columns)
+        )
 
     def suspicion(name: str) -> Column:
         value = F.col(f"{name}_score")
+        size = F.coalesce(F.abs(value), F.lit(0.0))
         finding = F.when(value > 0, f"{name}_too_high").otherwise(f"{name}_too_low")
-        return F.struct(F.coalesce(F.abs(value), F.lit(0.0)).alias("size"), finding.alias("finding"))
+        return F.struct(size.alias("size"), finding.alias("finding"))
 
-    worst = F.greatest(*map(suspicion, measures))
-    return trips.select(
+    return trips.withColumn("worst", F.greatest(*map(suspicion, measures))).select(
         *TRIP_COLUMNS,
         *ROUTE,
         *(f"{name}_score" for name in measures),
-        worst["size"].alias("anomaly_score"),
-        F.when(worst["size"] >= threshold, worst["finding"]).alias("finding"),
+        F.col("worst.size").alias("anomaly_score"),
+        F.when(F.col("worst.size") >= threshold, F.col("worst.finding")).alias("finding"),
     )
 
 
-def _measures() -> dict[str, tuple[Column, Column]]:
-    """For each measure, its level and the pair of numbers that its peers have in common."""
+def _measures() -> dict[str, list[Column]]:
+    """For each measure, its ``level`` and the traits of its peers."""
     distance = _level(F.col("trip_distance"))
     distance_class = F.floor(distance / 10)
     flat_fare = F.col("ratecodeid").eqNullSafe(_FLAT_TARIFF)
     return {
-        "fare": (_level(F.col("fare_amount")), _peers(distance_class, flat_fare)),
-        "duration": (_level(duration_minutes()), _peers(distance_class, F.lit(0))),
-        "distance": (distance, _peers(*map(F.col, ROUTE))),
+        "fare": _among(_level(F.col("fare_amount")), distance_class, flat_fare),
+        "duration": _among(_level(duration_minutes()), distance_class, F.lit(0)),
+        "distance": _among(distance, *map(F.col, ROUTE)),
     }
 
 
@@ -88,6 +94,6 @@ def _level(value: Column) -> Column:
     return F.floor(F.asinh(value) * 100)
 
 
-def _peers(first: Column, second: Column) -> Column:
-    pair = F.struct(first.cast("bigint").alias("first"), second.cast("bigint").alias("second"))
-    return F.when(first.isNotNull() & second.isNotNull(), pair)
+def _among(level: Column, *traits: Column) -> list[Column]:
+    named = (trait.cast("bigint").alias(name) for name, trait in zip(_PEERS, traits, strict=True))
+    return [level.alias("level"), *named]

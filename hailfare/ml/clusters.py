@@ -1,6 +1,6 @@
 """Kinds of zones, by the shape of their daily demand."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +49,13 @@ def _with_nearest_centre(profiles: DataFrame, clusters: int, starts: int) -> Dat
     points = profiles.withColumn("features", array_to_vector("profile"))
     ordered = points.repartition(_PARTITIONS, "pulocationid").sortWithinPartitions("pulocationid")
     with cached(ordered):
-        models = [KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500).fit(ordered) for seed in range(starts)]
+        k_means = KMeans(k=clusters, tol=0.0, maxIter=500)
+        models = [k_means.setSeed(seed).fit(ordered) for seed in range(starts)]
         models.sort(key=lambda model: model.summary.trainingCost)
-        complete = (model for model in models if sum(map(bool, model.summary.clusterSizes)) == clusters)
-        best = next(complete, models[0])
+        best = next((model for model in models if _filled_clusters(model) == clusters), models[0])
     centres = F.array(*(F.lit(centre.tolist()) for centre in best.clusterCenters()))
     return best.transform(points).withColumn("centre", centres[F.col("prediction")])
+
+
+def _filled_clusters(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

@@ -63,11 +63,13 @@ def train(history: DataFrame, model_path: str) -> None:
     with cached(pools.withColumn("features", features)) as weighted:
         if weighted.isEmpty():
             raise ValueError("There are no trips to learn durations from")
-        regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4).fit(weighted)
+        estimator = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4)
+        regression = estimator.fit(weighted)
     regression.save(f"{model_path}/regression")
 
     misses = F.sum(F.col("log_minutes") - _log_minutes(regression))
-    routes = labelled.where("log_distance IS NOT NULL").groupBy(*ROUTE).agg(
+    measured = labelled.where("log_distance IS NOT NULL")
+    routes = measured.groupBy(*ROUTE).agg(
         (misses / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("departure"),
         F.avg("log_distance").alias("usual_log_distance"),
     )
@@ -104,6 +106,6 @@ def _conditions() -> dict[str, Column]:
 
 def _log_minutes(regression: LinearRegressionModel) -> Column:
     """The regression as a plain expression, which spares building a vector for every trip."""
-    weights = regression.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * double({feature})" for weight, feature in zip(weights, _FEATURES, strict=True))
+    weights = zip(regression.coefficients.toArray().tolist(), _FEATURES, strict=True)
+    terms = (f"{weight!r}D * double({feature})" for weight, feature in weights)
     return F.expr(" + ".join(terms)) + regression.intercept

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.functions.trips import CARD_PAYMENT, duration_minutes, has_usual_distance, has_usual_duration
+from hailfare.functions.trips import (
+    CARD_PAYMENT,
+    duration_minutes,
+    has_usual_distance,
+    has_usual_duration,
+)
 from hailfare.functions.weather import CLEAR, RAINY, SNOWY
 from hailfare.ml.fitting import least_squares, poisson_demand
 from hailfare.operators.frames import small_frame
@@ -30,11 +35,12 @@ def tip_coefficients(trips: DataFrame, readings: DataFrame) -> DataFrame:
     fit = least_squares(used.withColumns({**features, "rate": rate}), list(features), "rate")
 
     rows = [(term, value, fit.rows) for term, value in fit.coefficients.items()]
-    return small_frame(trips.sparkSession, rows, "term string, coefficient double, trip_count bigint")
+    columns = "term string, coefficient double, trip_count bigint"
+    return small_frame(trips.sparkSession, rows, columns)
 
 
 def demand_factors(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """Hourly demand in each weather class relative to a clear sky, net of weekday and hour of day."""
+    """Hourly demand in each weather class relative to a clear sky, net of weekday and hour."""
     fit = poisson_demand(hourly_pickups(trips).join(hourly_classes(readings), "hour_start"))
     clear = fit.factors.get(CLEAR)
     rows = [

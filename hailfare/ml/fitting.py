@@ -86,7 +86,10 @@ def poisson_demand(hours: DataFrame) -> DemandFit:
         return dict(zip(classes, values.tolist(), strict=True))
 
     return DemandFit(
-        rates.tolist(), by_class(factors), by_class(exposure.sum(axis=0)), by_class(observed.sum(axis=0))
+        rates=rates.tolist(),
+        factors=by_class(factors),
+        hours=by_class(exposure.sum(axis=0)),
+        trips=by_class(observed.sum(axis=0)),
     )
 
 

@@ -51,7 +51,7 @@ def forecast_zones(
     horizon: Period,
     trip_zone: str = METER_TIME_ZONE,
 ) -> DataFrame:
-    """Actual, baseline and predicted pickups for every hour of the horizon and zone of the training.
+    """Actual, baseline and predicted pickups for each hour of the horizon and each known zone.
 
     The baseline is the zone's mean at that hour of the day. The prediction uses the horizon's
     weather, in place of a weather forecast, but none of its trips.
@@ -94,7 +94,8 @@ def errors(forecast: DataFrame) -> dict[str, float | None]:
     }
     squares = {f"{name}_zone_error": F.avg(miss**2) for name, miss in misses.items()}
     squares |= {f"{name}_city_error": F.sum(miss) ** 2 for name, miss in misses.items()}
-    hours = forecast.groupBy("hour_start").agg(*(value.alias(name) for name, value in squares.items()))
+    named = (value.alias(name) for name, value in squares.items())
+    hours = forecast.groupBy("hour_start").agg(*named)
     return hours.agg(*(F.sqrt(F.avg(name)).alias(name) for name in squares)).first().asDict()
 
 

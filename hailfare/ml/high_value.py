@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.columns import sum_or_zero
 from hailfare.functions.trips import is_high_value
+from hailfare.operators.joins import as_lookup
 from hailfare.operators.ordered import running_total
 from hailfare.transforms.trips import ROUTE, TRIP_COLUMNS
 
@@ -36,15 +37,19 @@ def train(history: DataFrame, model_path: str) -> None:
 def predict(bookings: DataFrame, model_path: str) -> DataFrame:
     """Add the ``probability`` of a high value from the stored model. Only the zones are used."""
     model = bookings.sparkSession.read.parquet(model_path)
-    city = model.select((sum_or_zero("high") + 0.5) / (sum_or_zero("trips") + 1)).first()[0]
+    city = F.lit(model.agg((sum_or_zero("high") + 0.5) / (sum_or_zero("trips") + 1)).first()[0])
+    counts = F.struct(F.sum("trips").alias("trips"), F.sum("high").alias("high"))
+    # The cube numbers its levels in this order.
+    levels = {"route": ROUTE, "pickup": ROUTE[:1], "dropoff": ROUTE[1:]}
+    cube = as_lookup(model.cube(*ROUTE).agg(F.grouping_id().alias("level"), counts.alias("counts")))
 
     known = bookings
-    for name, keys in {"pickup": ROUTE[:1], "dropoff": ROUTE[1:], "route": ROUTE}.items():
-        counts = F.struct(F.sum("trips").alias("trips"), F.sum("high").alias("high"))
-        known = known.join(model.groupBy(*keys).agg(counts.alias(name)), list(keys), "left")
+    for level, (name, keys) in enumerate(levels.items()):
+        of_level = cube.where(F.col("level") == level).select(*keys, F.col("counts").alias(name))
+        known = known.join(of_level, list(keys), "left")
 
-    pickup, dropoff = (_share(zone, F.lit(city), _ZONE_PRIOR_TRIPS) for zone in ("pickup", "dropoff"))
-    odds = _odds(pickup) * _odds(dropoff) / _odds(F.lit(city))
+    pickup, dropoff = (_share(zone, city, _ZONE_PRIOR_TRIPS) for zone in ("pickup", "dropoff"))
+    odds = _odds(pickup) * _odds(dropoff) / _odds(city)
     probability = _share("route", odds / (1 + odds), _ROUTE_PRIOR_TRIPS)
     return known.select(*bookings.columns, probability.alias("probability"))
 
@@ -63,11 +68,12 @@ def quality(history: DataFrame, scored: DataFrame) -> dict[str, float | None]:
         return F.sum(high * (1 - guess) ** 2 + low * guess**2) / F.sum(high + low)
 
     pairs_won = F.sum(high * (F.col("running_total") - low / 2))
-    return ranked.withColumn("past_share", past_share).agg(
+    measures = ranked.withColumn("past_share", past_share).agg(
         F.try_divide(pairs_won, F.sum(high) * F.sum(low)).alias("area_under_roc"),
         squared_error(probability).alias("model_error"),
         squared_error(F.col("past_share")).alias("baseline_error"),
-    ).first().asDict()
+    )
+    return measures.first().asDict()
 
 
 def _share(counts: str, prior: Column, prior_trips: int) -> Column:

@@ -1,4 +1,7 @@
-"""The models, each fitted on a dataset folder. Predictive ones score a later period and log how well."""
+"""The models, each fitted on a dataset folder.
+
+Predictive ones score a later period, and log their error next to that of a naive baseline.
+"""
 
 import logging
 from datetime import date
@@ -32,7 +35,9 @@ def weather_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.demand_factors(data.trip_keys(), data.city_readings())
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = HORIZON.start) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HORIZON.start
+) -> DataFrame:
     """Actual and predicted minutes of the rides from ``cutoff`` on, learned from those before."""
     data = Dataset(spark, data_dir)
     history, later = _split(duration.examples(data.trips(), data.city_readings()), cutoff)
@@ -41,11 +46,14 @@ def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = HORIZ
 
     scored = materialize(duration.predict(later, model_path))
     log.info("Duration model: %s", duration.errors(history, scored))
-    return scored.select(*TRIP_COLUMNS, duration_minutes().alias("actual_minutes"), "predicted_minutes")
+    actual = duration_minutes().alias("actual_minutes")
+    return scored.select(*TRIP_COLUMNS, actual, "predicted_minutes")
 
 
-def high_value_trip_model(spark: SparkSession, data_dir: str, cutoff: date = HORIZON.start) -> DataFrame:
-    """The chance that each clean trip from ``cutoff`` on costs over 50, learned from those before."""
+def high_value_trip_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HORIZON.start
+) -> DataFrame:
+    """The chance of a total above 50 for each clean trip from ``cutoff`` on."""
     history, later = _split(high_value.examples(Dataset(spark, data_dir).clean_trips()), cutoff)
     model_path = f"{new_folder(spark, 'model')}/high_value"
     high_value.train(history, model_path)
@@ -60,7 +68,8 @@ def zone_demand_forecast(
 ) -> DataFrame:
     """Every zone's hourly pickups over the horizon, from earlier demand, calendar and weather."""
     data = Dataset(spark, data_dir)
-    hours = materialize(forecast.forecast_zones(data.trips(), data.city_readings(), training, horizon))
+    trips, readings = data.trips(), data.city_readings()
+    hours = materialize(forecast.forecast_zones(trips, readings, training, horizon))
     log.info("Demand forecast: %s", forecast.errors(hours))
     return hours
 
@@ -73,7 +82,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's fare, duration and distance scored against comparable trips."""
     trips = materialize(Dataset(spark, data_dir).trips().select(*anomalies.SCORED_COLUMNS))
-    return anomalies.score(trips, materialize(anomalies.learn_norms(trips)))
+    return anomalies.score(trips, anomalies.learn_norms(trips))
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

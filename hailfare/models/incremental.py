@@ -7,15 +7,14 @@ twice, or again after a failure, gives the same table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.functions.clock import start_of_hour
-from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
-from hailfare.models.refresh import TRIP_SUMMARY_PER_HOUR
+from hailfare.jobs.trip_fact import merge_first_records
 from hailfare.models.summaries import paired_totals, summary_per_hour
-from hailfare.storage.scratch import cached, materialize
+from hailfare.operators.joins import as_lookup
+from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import TRIP_KEY_COLUMNS
-from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
-from hailfare.transforms.trips import TRIP_COLUMNS, TRIP_KEY, keyed_records
-from hailfare.transforms.weather import join_pickup_hour, latest_per_hour, with_hour
+from hailfare.storage.warehouse import Table, TableSpec, days_in
+from hailfare.transforms.trips import TRIP_COLUMNS, TRIP_KEY, keyed_records, with_pickup_hour
+from hailfare.transforms.weather import join_pickup_hour, latest_per_hour
 
 TRIP_WEATHER = TableSpec(
     "trip_weather",
@@ -31,19 +30,18 @@ TRIP_WEATHER = TableSpec(
 _READING_COLUMNS = ("file_name", "weather_category", "temperature")
 
 
-def update_hourly_summary(records: DataFrame, readings: DataFrame, warehouse: Warehouse) -> None:
-    """Merge a delivery into the stored trips and recompute the summary of the hours it touches."""
-    trips = warehouse.table(FIRST_FACTS)
-    merge_first_records(records, trips)
+def update_hourly_summary(
+    records: DataFrame, readings: DataFrame, trips: Table, summary: Table
+) -> None:
+    """Merge a delivery into the stored trips and recompute the summary of the hours it touches.
 
-    hours = keyed_records(records).select(start_of_hour("pickup_time").alias("hour_start"))
-    with cached(hours.distinct()) as touched:
-        days = days_in(touched, "hour_start")
-        facts = join_pickup_hour(trips.read(days), touched, "left_semi")
-        summary = summary_per_hour(paired_totals(facts, readings, by_reading=["weather_category"]))
-        warehouse.table(TRIP_SUMMARY_PER_HOUR).replace_groups(
-            summary, touched.toDF("pickup_hour"), days
-        )
+    ``trips`` has the columns of ``FIRST_FACTS``, ``summary`` those of ``TRIP_SUMMARY_PER_HOUR``.
+    """
+    days = merge_first_records(records, trips).days
+    touched = as_lookup(with_pickup_hour(keyed_records(records)).select("hour_start").distinct())
+    facts = with_pickup_hour(trips.read(days)).join(touched, "hour_start", "left_semi")
+    totals = paired_totals(facts, readings, by_reading=["weather_category"])
+    summary.replace_groups(summary_per_hour(totals), touched.toDF("pickup_hour"), days)
 
 
 def store_trip_weather(trips: DataFrame, readings: DataFrame, target: Table) -> None:
@@ -68,9 +66,8 @@ def backfill_weather(known: DataFrame, arrived: DataFrame, target: Table) -> Dat
     stored = stored.select(*TRIP_COLUMNS, F.struct(*_READING_COLUMNS).alias("old"))
     compared = join_pickup_hour(stored, news)
 
-    changed = F.col("new").isNotNull() & ~F.col("old.file_name").eqNullSafe(F.col("new.file_name"))
     changes = materialize(
-        compared.where(changed).select(
+        compared.where("new IS NOT NULL AND new.file_name IS DISTINCT FROM old.file_name").select(
             *TRIP_COLUMNS,
             F.col("old.weather_category").alias("old_category"),
             F.col("new.weather_category").alias("new_category"),

@@ -24,7 +24,8 @@ def trip_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_summary_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of trips, mean duration and mean tip percent per hour and weather category."""
     data = Dataset(spark, data_dir)
-    totals = summaries.paired_totals(data.facts(), data.city_readings(), by_reading=["weather_category"])
+    facts, readings = data.facts(), data.city_readings()
+    totals = summaries.paired_totals(facts, readings, by_reading=["weather_category"])
     stored = _stored(data, refresh.TRIP_SUMMARY_PER_HOUR, summaries.summary_per_hour(totals))
     return summaries.in_report_order(stored)
 
@@ -46,7 +47,8 @@ def models_refresh(spark: SparkSession, data_dir: str, refreshes: int = 2) -> Da
         refresh.refresh_models(warehouse)
 
     names = [*refresh.STAGING_VIEWS, *(spec.name for spec in refresh.MODEL_TABLES)]
-    counts = count_each({name: spark.table(warehouse.name_of(name)) for name in names}, "model_name")
+    stored = {name: spark.table(warehouse.name_of(name)) for name in names}
+    counts = count_each(stored, "model_name")
     kind = F.when(F.col("model_name").isin(*refresh.STAGING_VIEWS), "view").otherwise("table")
     return counts.select("model_name", kind.alias("materialization"), "row_count")
 
@@ -57,7 +59,9 @@ def trip_enriched_one_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.enrich_once(data.trip_keys(), data.city_readings())
 
 
-def trip_weather_asof(spark: SparkSession, data_dir: str, trip_zone: str = METER_TIME_ZONE) -> DataFrame:
+def trip_weather_asof(
+    spark: SparkSession, data_dir: str, trip_zone: str = METER_TIME_ZONE
+) -> DataFrame:
     """Each trip once, with the last reading of the three hours up to its true pickup instant."""
     data = Dataset(spark, data_dir)
     return enriched.enrich_as_of(data.trip_keys(), data.city_readings(), trip_zone)
@@ -75,9 +79,11 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The hourly summary after updating it delivery by delivery; it equals a full rebuild."""
     data = Dataset(spark, data_dir)
     warehouse, readings = data.new_warehouse(), data.city_readings()
+    trips = warehouse.table(trip_fact.FIRST_FACTS)
+    summary = warehouse.table(refresh.TRIP_SUMMARY_PER_HOUR)
     for records in monthly_deliveries(data.records()).values():
-        incremental.update_hourly_summary(records, readings, warehouse)
-    return warehouse.table(refresh.TRIP_SUMMARY_PER_HOUR).read()
+        incremental.update_hourly_summary(records, readings, trips, summary)
+    return summary.read()
 
 
 def late_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

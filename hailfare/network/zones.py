@@ -43,8 +43,8 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     the map.
     """
     routes = trips.where("pulocationid <> dolocationid").groupBy(*ROUTE).count()
-    ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ROUTE, ROUTE[::-1]))
-    arcs = materialize(routes.select(F.inline(F.array(*ends)), F.col("count").alias("weight")))
+    both_ways = F.stack(F.lit(2), *ROUTE, *reversed(ROUTE)).alias("node", "neighbour")
+    arcs = materialize(routes.select(both_ways, F.col("count").alias("weight")))
 
     nodes = arcs.groupBy("node").agg(F.sum("weight").alias("trip_ends"))
     nodes = nodes.join(zones.select(F.col("locationid").alias("node"), "borough"), "node", "left")

@@ -1,11 +1,13 @@
 """The as-of join, as an equi-join that never orders the large side."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailfare.operators.joins import as_lookup
+
 
 def as_of_join(
-    rows: DataFrame, at: Column, events: DataFrame, event_at: str, max_age: int, bucket: int
+    rows: DataFrame, at: str, events: DataFrame, event_at: str, max_age: int, bucket: int
 ) -> DataFrame:
     """Give each row the last event at or before it that is at most ``max_age`` old, else nulls.
 
@@ -13,7 +15,7 @@ def as_of_join(
     copied to the buckets that it can serve and learns there when the next event takes over, so a
     row matches one event at most and is compared only with those of its own bucket.
     """
-    start = F.col(event_at)
+    start, moment = F.col(event_at), F.col(at)
     served = F.sequence(F.floor(start / bucket), F.floor((start + max_age) / bucket))
     next_start = F.lead(start).over(Window.partitionBy("_bucket").orderBy(start))
     spans = (
@@ -21,6 +23,5 @@ def as_of_join(
         .withColumn("_last", F.least(start + max_age, next_start - 1))
         .where(F.col("_last") >= F.col("_bucket") * bucket)
     )
-    moment = F.col("_at")
     in_span = (F.floor(moment / bucket) == F.col("_bucket")) & moment.between(start, F.col("_last"))
-    return rows.withColumn("_at", at).join(spans, in_span, "left").drop("_at", "_bucket", "_last")
+    return rows.join(as_lookup(spans), in_span, "left").drop("_bucket", "_last")

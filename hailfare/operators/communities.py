@@ -1,11 +1,28 @@
 """Improving a division of a graph by modularity, with the moves of the Louvain method."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailfare.functions.columns import sum_or_zero
 from hailfare.operators.dedup import first_per_key
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize, materialize_measured
+
+
+@dataclass(frozen=True)
+class _Division:
+    """A division with its modularity, and the number of moves that would improve it.
+
+    ``movers`` has a row for each ``node`` in its ``community``, and one with a null node for each
+    whole community. Each names the best ``target`` community to join and the ``gain`` of that.
+    """
+
+    movers: DataFrame
+    modularity: float
+    good_moves: int
+
+    def labels(self) -> DataFrame:
+        return self.movers.where("node IS NOT NULL").select("node", "community")
 
 
 def refine_communities(arcs: DataFrame, labels: DataFrame, min_gain: float = 1e-4) -> DataFrame:
@@ -19,58 +36,50 @@ def refine_communities(arcs: DataFrame, labels: DataFrame, min_gain: float = 1e-
     total = arcs.agg(F.sum("weight")).first()[0]
     if not total:
         return labels
-    ties = _ties(arcs, labels)
-    modularity = _modularity(ties, total)
-    while True:
-        labels = ties.select("node", "community").distinct()
-        moves = materialize(_best_moves(ties, total).where(F.col("gain") > min_gain))
-        count = moves.count()
-        if not count:
-            return labels
-        while True:
-            tried = _ties(arcs, _moved(labels, moves))
-            reached = _modularity(tried, total)
-            if count == 1 or reached > modularity + min_gain:
-                break
-            count = max(1, count // 4)
+    division = _assess(arcs, labels, total, min_gain)
+    count = division.good_moves
+    while count:
+        moves = division.movers.where(F.col("gain") > min_gain)
+        if count < division.good_moves:
             moves = moves.orderBy(F.desc("gain"), "community", "node").limit(count)
-        ties, modularity = tried, reached
-
-
-def _ties(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``weight`` between each ``node``, in its ``community``, and each ``target`` community."""
-    targets = labels.select(F.col("node").alias("neighbour"), F.col("community").alias("target"))
-    weights = arcs.join(targets, "neighbour").groupBy("node", "target").agg(F.sum("weight").alias("weight"))
-    return materialize(weights.join(labels, "node"))
-
-
-def _modularity(ties: DataFrame, total: int) -> float:
-    inside = sum_or_zero(F.when(F.col("target") == F.col("community"), F.col("weight")))
-    terms = ties.groupBy("community").agg((inside / total - (F.sum("weight") / total) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+        tried = _assess(arcs, _moved(division.labels(), moves), total, min_gain)
+        if count == 1 or tried.modularity > division.modularity + min_gain:
+            division, count = tried, tried.good_moves
+        else:
+            count = max(1, count // 4)
+    return division.labels()
 
 
-def _best_moves(ties: DataFrame, total: int) -> DataFrame:
-    """The best ``target`` and its ``gain`` for each node, and with a null node for each community."""
-    community, target, node = F.col("community"), F.col("target"), F.col("node")
-    share = (F.sum("weight") / total).alias("share")
-    movers = ties.groupingSets([[community, target, node], [community, target]], community, target, node)
-    volumes = ties.groupBy(community).agg(share)
+def _assess(arcs: DataFrame, labels: DataFrame, total: int, min_gain: float) -> _Division:
+    labelled = arcs.join(labels, "node").join(labels.toDF("neighbour", "target"), "neighbour")
+    levels = [["community", "target", "node"], ["community", "target"]]
+    # A tie is the share of all weight that runs from a mover to a community.
+    ties = labelled.groupingSets(levels, *levels[0]).agg((F.sum("weight") / total).alias("tie"))
+    ties = materialize(ties)
+    volumes = ties.where("node IS NULL").groupBy("community").agg(F.sum("tie"))
 
-    mover = Window.partitionBy(community, node)
-    degree = F.sum("share").over(mover)
-    left_behind = F.sum(F.when((target == community) & node.isNotNull(), F.col("share")).otherwise(0))
+    mover = Window.partitionBy("community", "node")
+    degree = F.sum("tie").over(mover)
+    own_tie = F.sum(F.expr("IF(target = community, tie, 0)")).over(mover)
+    is_whole = F.col("node").isNull()
+    lost = F.when(is_whole, 0).otherwise(own_tie)
     crowding = F.col("target_volume") - F.col("own_volume") + degree
-    moves = (
-        movers.agg(share)
-        .join(volumes.toDF("community", "own_volume"), "community")
+    # Two communities merge in one direction only, or they would swap names.
+    possible = F.expr("IF(node IS NULL, target < community, target <> community)")
+    gain = F.when(possible, F.round(2 * (F.col("tie") - lost - degree * crowding), 12))
+
+    options = (
+        ties.join(volumes.toDF("community", "own_volume"), "community")
         .join(volumes.toDF("target", "target_volume"), "target")
-        .withColumn("gain", F.round(2 * (F.col("share") - left_behind.over(mover) - degree * crowding), 12))
+        .withColumns({"gain": gain, "modularity": F.when(is_whole, own_tie - degree**2)})
     )
-    # Two communities merge in one direction only, or they would swap names.
-    possible = F.when(node.isNull(), target < community).otherwise(target != community)
-    best = first_per_key(moves.where(possible), [community, node], [F.desc("gain"), target])
-    return best.select(community, node, target, "gain")
+    best = first_per_key(options, ["community", "node"], [F.desc("gain"), "target"])
+    movers, (modularity, good_moves) = materialize_measured(
+        best.select("community", "node", "target", "gain", "modularity"),
+        F.sum("modularity"),
+        F.count_if(F.col("gain") > min_gain),
+    )
+    return _Division(movers, round(modularity, 12), good_moves)
 
 
 def _moved(labels: DataFrame, moves: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize, materialize_measured
 
 # Pointers followed per pass; a pass divides the depth of every tree by one more than this.
 _JUMPS = 3
@@ -20,34 +20,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_between_different(edges))
     while True:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        hooks = _flattened(hooks)
-        if roots is None:
-            roots = hooks
-        else:
-            roots = _followed(roots, "root", hooks).unionByName(hooks)
-        edges = materialize(_between_different(_followed(_followed(edges, "a", hooks), "b", hooks)))
-        if edges.isEmpty():
+        hooks = _flattened(materialize(hooks))
+        roots = hooks if roots is None else _followed(roots, "root", hooks).unionByName(hooks)
+
+        between_trees = _between_different(_followed(_followed(edges, "a", hooks), "b", hooks))
+        edges, (edges_left,) = materialize_measured(between_trees, F.count("*"))
+        if not edges_left:
             return roots
 
 
 def _between_different(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b"))
+    return ordered.where("a <> b")
 
 
 def _followed(rows: DataFrame, name: str, pointers: DataFrame) -> DataFrame:
     """Replace the node in a column by the one that it points to, if it points anywhere."""
-    targets = pointers.select(F.col("node").alias(name), F.col("root").alias("_target"))
-    joined = rows.join(targets, name, "left")
+    joined = rows.join(pointers.select("node", "root").toDF(name, "_target"), name, "left")
     return joined.withColumn(name, F.coalesce("_target", name)).select(*rows.columns)
 
 
 def _flattened(pointers: DataFrame) -> DataFrame:
+    """Make every node point straight at the root of its tree."""
     while True:
         jumped = pointers
         for _ in range(_JUMPS):
             jumped = _followed(jumped.withColumn("_before", F.col("root")), "root", pointers)
-        jumped = materialize(jumped)
+        jumped, (still_moving,) = materialize_measured(jumped, F.expr("any(root <> _before)"))
         pointers = jumped.drop("_before")
-        if jumped.where(F.col("root") != F.col("_before")).isEmpty():
+        if not still_moving:
             return pointers

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     Names match in any case. An absent column is null, and so is a value that cannot be converted.
     """
+    if rows.schema == schema:
+        return rows
     found = {field.name.lower(): field for field in rows.schema}
     return rows.select(
         *(_converted(found.get(field.name), field.dataType).alias(field.name) for field in schema)
@@ -50,30 +54,36 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def count_each(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per DataFrame: its name in the column ``label``, and its ``row_count``."""
-    counts = (
+    return union_all(
         rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
         for name, rows in frames.items()
     )
-    return reduce(DataFrame.unionByName, counts)
 
 
-class RowCounter:
-    """Counts rows during the action that reads them, in place of a pass of its own.
+class Observed:
+    """Computes an aggregate of ``rows``, by default their count, during the action that reads them.
 
-    Meant for logs: ahead of a shuffle, rows that are recomputed after a failure count again.
+    This spares a pass of its own. Ahead of a shuffle, rows that are recomputed after a failure are
+    seen again, so a count taken there is only fit for reports.
     """
 
-    def __init__(self):
+    def __init__(self, rows: DataFrame, aggregate: Column | None = None):
+        self._source = rows
+        self._aggregate = F.count("*") if aggregate is None else aggregate
         self._observation = Observation()
-
-    def watch(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The same rows, of which all or those that meet the condition will be counted."""
-        counted = F.lit(True) if condition is None else condition
-        return rows.observe(self._observation, F.count_if(counted).alias("rows"))
-
-    @property
-    def count(self) -> int:
-        """The count, once an action has read the watched rows."""
-        return self._observation.get["rows"]
+        self.rows = rows.observe(self._observation, self._aggregate.alias("value"))
+
+    def value(self) -> Any:
+        """The aggregate, once an action has read ``rows``."""
+        try:
+            return self._observation.get["value"]
+        except Py4JJavaError:
+            # Spark drops a stage that passed on no rows from the plan, and its metrics with it.
+            return self._source.agg(self._aggregate).first()[0]

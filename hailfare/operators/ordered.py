@@ -45,9 +45,12 @@ def running_total(
     )
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: ColumnOrName, *measures: Column) -> DataFrame:
-    """One row per group and distinct integer ``value``, with its ``rows`` and further aggregates."""
-    return rows.groupBy(*by, column(value).alias("value")).agg(F.count("*").alias("rows"), *measures)
+def value_counts(
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, *measures: Column
+) -> DataFrame:
+    """One row per group and distinct integer ``value``, with its ``rows`` and other aggregates."""
+    values = rows.groupBy(*by, column(value).alias("value"))
+    return values.agg(F.count("*").alias("rows"), *measures)
 
 
 def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:

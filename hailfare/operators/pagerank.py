@@ -1,11 +1,12 @@
 """PageRank by block Jacobi iteration.
 
-Up to a factor, the scores solve ``x = 1 + damping * inflow(x)``. The nodes are hashed into blocks of
-bounded size. A pass sends the flows between blocks through a join, and each block then solves its
-own equations exactly in a task. That never needs more passes than stepping along every edge would,
-and a graph with no edges between blocks needs only one.
+Up to a factor, the scores solve ``x = 1 + damping * inflow(x)``. The nodes are hashed into blocks
+of bounded size. A pass sends the flows between blocks through a join, and each block then solves
+its own equations exactly in a task. That never needs more passes than stepping along every edge
+would, and a graph with no edges between blocks needs only one.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize_measured
 
 
 def pagerank(
@@ -36,30 +37,31 @@ def pagerank(
     )
     is_inner = block_of("source") == block_of("target")
 
-    def solved(supplies: DataFrame) -> DataFrame:
-        totals = supplies.groupBy(F.col("node").alias("target")).agg(F.sum("supply").alias("supply"))
-        terms = totals.withColumn("source", F.col("target")).unionByName(links.where(is_inner), True)
-        grouped = terms.fillna(0.0).groupBy(block_of("target"))
-        return materialize(grouped.applyInPandas(_block_solver(), "node bigint, score double"))
+    def solved(supplies: DataFrame) -> tuple[DataFrame, float]:
+        constants = supplies.groupBy(F.col("node").alias("source"), F.col("node").alias("target"))
+        constants = constants.agg(F.sum("supply").alias("supply"))
+        terms = constants.unionByName(links.where(is_inner), allowMissingColumns=True).fillna(0.0)
+        solutions = terms.groupBy(block_of("target")).applyInPandas(
+            _block_solver(), "node bigint, score double"
+        )
+        stored, (score_sum,) = materialize_measured(solutions, F.sum("score"))
+        return stored, score_sum
 
     jumps = nodes.withColumn("supply", F.lit(1.0))
-    scores = solved(jumps)
+    scores, total = solved(jumps)
     while blocks > 1:
         crossing = links.where(~is_inner).join(scores.withColumnRenamed("node", "source"), "source")
         inflows = crossing.select("target", F.col("share") * F.col("score"))
-        previous, scores = scores, solved(jumps.union(inflows))
+        previous_total = total
+        scores, total = solved(jumps.union(inflows))
         # Scores only ever grow, so the growth of their sum is their whole change.
-        if _total(previous) >= (1 - tolerance) * _total(scores):
+        if previous_total >= (1 - tolerance) * total:
             break
-    return scores.withColumn("score", F.col("score") / scores.select(F.sum("score")).scalar())
+    return scores.withColumn("score", F.col("score") / F.lit(total))
 
 
-def _total(scores: DataFrame) -> float:
-    return scores.agg(F.sum("score")).first()[0]
-
-
-def _block_solver():
-    """A closure, because Spark ships those by value and executors then need no copy of this package."""
+def _block_solver() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A closure: Spark ships those by value, so executors need no copy of this package."""
 
     def solve(terms: pd.DataFrame) -> pd.DataFrame:
         nodes, targets = np.unique(terms["target"], return_inverse=True)

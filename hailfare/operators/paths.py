@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize_measured
 
 # A path's cost and its number of legs share one integer, the legs in the low bits. Adding and
 # comparing those is then a plain hash aggregation that prefers fewer legs at equal cost.
@@ -18,20 +18,24 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     followed by a known one. So the passes grow with the logarithm of the longest path.
     """
     price = F.col("price")
-    leg_count = price.bitwiseAND(2**_LEG_BITS - 1)
+    leg_count = price.bitwiseAND(2**_LEG_BITS - 1).cast("int")
     best = legs.select("source", "target", (F.col("cost") * 2**_LEG_BITS + 1).alias("price"))
+    tasks = legs.sparkSession.sparkContext.defaultParallelism
 
-    length = 1
-    while not (longest := best.where(leg_count == length)).isEmpty():
+    length, can_grow = 1, True
+    while can_grow:
         # The join gives far more rows than it reads, so its input is spread out however small.
-        tasks = legs.sparkSession.sparkContext.defaultParallelism
-        heads = longest.toDF("source", "via", "head_price").repartition(tasks, "source")
-        longer = heads.join(best.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", (F.col("head_price") + price).alias("price")
+        heads = best.where(leg_count == length).repartition(tasks, "source")
+        longer = (
+            heads.toDF("source", "via", "head_price")
+            .join(best.withColumnRenamed("source", "via"), "via")
+            .select("source", "target", (F.col("head_price") + price).alias("price"))
         )
         rivals = best.unionByName(longer.where("source <> target"))
-        best = materialize(rivals.groupBy("source", "target").agg(F.min(price).alias("price")))
         length *= 2
-    return best.select(
-        "source", "target", F.shiftright(price, _LEG_BITS).alias("cost"), leg_count.cast("int").alias("legs")
-    )
+        best, (can_grow,) = materialize_measured(
+            rivals.groupBy("source", "target").agg(F.min(price).alias("price")),
+            F.bool_or(leg_count == length),
+        )
+    cost = F.shiftright(price, _LEG_BITS)
+    return best.select("source", "target", cost.alias("cost"), leg_count.alias("legs"))

@@ -5,39 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailfare.operators.joins import as_lookup
 from hailfare.storage.scratch import materialize
 
+# A bucket holds about one row for every this many rows in the buckets before it.
+_RESOLUTION = 256
+
 
 def stratified_sample(
-    rows: DataFrame,
-    stratum: str,
-    key: Sequence[str],
-    one_in: int,
-    seed: int = 0,
-    bucket_bits: int = 10,
+    rows: DataFrame, stratum: str, key: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:
     """From each stratum of n rows, null included, draw exactly n / ``one_in`` rounded up.
 
     The rows with the smallest hashes of their unique key are drawn, so the choice does not depend
     on row order or partitioning. ``weight`` is n over the number drawn.
 
-    Rather than sort a stratum, its hash range is cut into buckets. Their counts tell which buckets
-    are needed and how many rows of each, and only those buckets are shuffled and ranked.
+    No stratum is sorted. Its hashes are counted in buckets, which tells in which bucket the sample
+    ends. Only rows up to there are shuffled, and as buckets are narrower the smaller their hashes
+    are, none holds more than a sliver of the sample.
     """
-    draw = F.xxhash64(F.lit(seed), *key)
-    bucket = F.struct(F.col(stratum).alias("stratum"), F.shiftright(draw, 64 - bucket_bits).alias("n"))
-    rows = materialize(rows).withColumn("_bucket", bucket)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
+    # Within a struct, a null stratum joins like any other.
+    rows = materialize(rows).withColumns(
+        {"_stratum": F.struct(stratum), "_bucket": F.floor(F.log1p(draw) * _RESOLUTION)}
+    )
 
-    whole = Window.partitionBy("_bucket.stratum")
+    whole = Window.partitionBy("_stratum")
     size = F.sum("count").over(whole)
     wanted = F.ceil(size / one_in)
-    before = F.sum("count").over(whole.orderBy("_bucket.n")) - F.col("count")
-    quotas = (
-        rows.groupBy("_bucket")
-        .count()
-        .select("_bucket", (wanted - before).alias("_quota"), (size / wanted).alias("weight"))
-        .where("_quota > 0")
+    before = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
+    buckets = rows.groupBy("_stratum", "_bucket").count()
+    ends = (
+        buckets.withColumns({"_quota": wanted - before, "weight": size / wanted})
+        .where("_quota BETWEEN 1 AND count")
+        .select("_stratum", F.col("_bucket").alias("_last_bucket"), "_quota", "weight")
+    )
+
+    position = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy(draw, *key))
+    return (
+        rows.join(as_lookup(ends), "_stratum")
+        .where("_bucket <= _last_bucket")
+        .withColumn("_position", position)
+        .where("_bucket < _last_bucket OR _position <= _quota")
+        .drop("_stratum", "_bucket", "_last_bucket", "_quota", "_position")
     )
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(draw, *key))
-    ranked = rows.join(materialize(quotas), "_bucket").withColumn("_position", position)
-    return ranked.where("_position <= _quota").drop("_bucket", "_quota", "_position")

@@ -6,6 +6,7 @@ from hailfare.jobs.clean import read_processed
 from hailfare.models.refresh import MODEL_TABLES
 from hailfare.operators.frames import count_each
 from hailfare.plans.monthly import MonthlyRun
+from hailfare.quality.stored import check_tables
 from hailfare.sources.dataset import Dataset
 from hailfare.storage.scratch import new_folder
 from hailfare.storage.tables import BASE_TABLES
@@ -13,9 +14,24 @@ from hailfare.storage.tables import BASE_TABLES
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job from empty storage, and count the rows of each output."""
-    data = Dataset(spark, data_dir)
-    processed, warehouse = new_folder(spark, "processed"), data.new_warehouse()
-    MonthlyRun(data.path("raw_trips"), data.table("city_weather"), processed, warehouse).run("first")
+    run = _finished_run(Dataset(spark, data_dir))
+    outputs = {"processed_trips": read_processed(spark, run.processed_path)}
+    for spec in (*BASE_TABLES, *MODEL_TABLES):
+        outputs[spec.name] = run.warehouse.table(spec).read()
+    return count_each(outputs, "output_name")
 
-    tables = {spec.name: warehouse.table(spec).read() for spec in (*BASE_TABLES, *MODEL_TABLES)}
-    return count_each({"processed_trips": read_processed(spark, processed), **tables}, "output_name")
+
+def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every job, and check the stored keys, values and models."""
+    return check_tables(_finished_run(Dataset(spark, data_dir)).warehouse)
+
+
+def _finished_run(data: Dataset) -> MonthlyRun:
+    run = MonthlyRun(
+        trips_path=data.path("raw_trips"),
+        weather=data.table("city_weather"),
+        processed_path=new_folder(data.spark, "processed"),
+        warehouse=data.new_warehouse(),
+    )
+    run.run("first")
+    return run

@@ -1,7 +1,7 @@
 """Discovering which members and JSON types the fetched weather files really hold."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ def schema_drift(weather_files: DataFrame) -> DataFrame:
     )
 
 
-def _sighter():
+def _sighter() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that sums up each batch of files, so that little more than the result is shuffled.
 
     No built-in function walks JSON to any depth, so this one step is Python. It is a closure
@@ -67,7 +67,12 @@ def _sighter():
         for batch in batches:
             shapes = batch["body"].map(lambda body: shape_of(body, decoder))
             by_shape = batch["fetched_at"].groupby(shapes, sort=False).agg(["size", "min", "max"])
-            rows = [(*found, *seen) for shape, *seen in by_shape.itertuples() for found in shape]
+            # JSON can escape half of a surrogate pair, which no Spark string can hold.
+            rows = [
+                (path.encode(errors="replace").decode(), kind, *seen)
+                for shape, *seen in by_shape.itertuples()
+                for path, kind in shape
+            ]
             if rows:
                 yield pd.DataFrame(rows)
 

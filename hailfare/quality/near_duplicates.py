@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.clock import from_seconds, to_seconds
 from hailfare.operators.components import connected_components
+from hailfare.operators.joins import as_lookup
 from hailfare.storage.scratch import materialize
 from hailfare.transforms.trips import ROUTE
 
@@ -40,7 +41,7 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 15) -> Data
         F.coalesce("root", "node").alias("root"), "points"
     )
     sizes = members.groupBy("root").agg(F.sum(F.size("points")).alias("group_size"))
-    grouped = members.join(sizes.where("group_size > 1"), "root")
+    grouped = members.join(as_lookup(sizes.where("group_size > 1")), "root")
     return grouped.withColumn("point", F.explode("points")).select(
         "root.vendorid",
         *(from_seconds(f"point.{axis}").alias(f"{axis}_time") for axis in _AXES),
@@ -66,9 +67,10 @@ def _without_loners(points: DataFrame, tolerance: int) -> DataFrame:
 def _cells(points: DataFrame, tolerance: int) -> DataFrame:
     """One row per occupied cell, with its points. Its ``node`` is the key of its first trip."""
     position = [F.floor(F.col(axis) / (tolerance + 1)).alias(f"{axis}_cell") for axis in _AXES]
-    cells = points.groupBy(*position, *_SAME_RIDE).agg(F.collect_list(F.struct(*_AXES)).alias("points"))
-    first = F.array_min("points")
-    return cells.withColumn("node", F.struct(*(first[axis].alias(axis) for axis in _AXES), "vendorid"))
+    members = F.collect_list(F.struct(*_AXES))
+    cells = points.groupBy(*position, *_SAME_RIDE).agg(members.alias("points"))
+    first = (F.array_min("points")[axis].alias(axis) for axis in _AXES)
+    return cells.withColumn("node", F.struct(*first, "vendorid"))
 
 
 def _links(cells: DataFrame, tolerance: int) -> DataFrame:

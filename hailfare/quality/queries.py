@@ -2,18 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailfare.quality import drift, near_duplicates, records, refunds
+from hailfare.quality import deliveries, drift, near_duplicates, records, refunds, repeats
 from hailfare.sources.dataset import Dataset
 
 
 def trip_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of raw records that would break the warehouse's primary key."""
-    return records.key_violations(Dataset(spark, data_dir).records())
+    return repeats.key_violations(Dataset(spark, data_dir).records())
 
 
 def dedup_trips_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each trip in each file, flagged if an earlier file has the trip too."""
-    return records.first_in_each_file(Dataset(spark, data_dir).records())
+    return repeats.first_in_each_file(Dataset(spark, data_dir).records())
+
+
+def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose last record differs from their first, and in which columns."""
+    return repeats.corrections(Dataset(spark, data_dir).records())
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month of pickups was after each further delivery."""
+    return deliveries.lateness(Dataset(spark, data_dir).records())
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty records of each meter vendor and delivery month, by kind of fault."""
+    data = Dataset(spark, data_dir)
+    return deliveries.vendor_faults(data.records(), data.zones())
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

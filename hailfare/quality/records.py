@@ -1,64 +1,24 @@
-"""Audits of raw meter records: repeats, broken keys, drifting columns and what the loads drop."""
+"""Audits of raw meter records: drifting columns, and what the loads and joins make of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of
 from hailfare.functions.columns import sum_or_zero
-from hailfare.functions.trips import whole_passengers
 from hailfare.transforms.trips import (
     DELIVERY_ORDER,
-    RECORD_KEY,
-    TRIP_COLUMNS,
     TRIP_KEY,
-    has_key,
     hourly_pickups,
     is_clean,
     keyed_records,
-    with_trip_names,
 )
 from hailfare.transforms.weather import with_hour
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 
 
-def key_violations(records: DataFrame) -> DataFrame:
-    """The keys that the warehouse would refuse, being partly null or repeated.
-
-    ``file_count`` and ``amount_versions`` tell a record that was sent again from a corrected one.
-    """
-    amounts = F.struct("fare_amount", "tip_amount", "total_amount")
-    keys = records.groupBy(*RECORD_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.count_distinct(amounts).alias("amount_versions"),
-    )
-    violation = F.when(~has_key(), "null_key").when(F.col("row_count") > 1, "repeated_key")
-    broken = with_trip_names(keys.withColumn("violation", violation).where("violation IS NOT NULL"))
-    return broken.select(*TRIP_COLUMNS, "violation", "row_count", "file_count", "amount_versions")
-
-
-def first_in_each_file(records: DataFrame) -> DataFrame:
-    """The first record of each key in each file, flagged if an earlier file holds the key too.
-
-    The flagged rows are those on which a load that only deduplicates file by file would fail.
-    """
-    firsts = (
-        with_trip_names(records)
-        .groupBy("source_file", *TRIP_COLUMNS)
-        .agg(
-            F.min("file_row").alias("file_row"),
-            F.min_by(whole_passengers(), "file_row").alias("passenger_count"),
-            F.min_by("total_amount", "file_row").alias("total_amount"),
-            F.count("*").alias("copies"),
-        )
-    )
-    files_so_far = F.row_number().over(Window.partitionBy(*TRIP_KEY).orderBy("source_file"))
-    return firsts.withColumn("in_earlier_file", files_so_far > 1)
-
-
 def column_profile(records: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Nulls, zeros, negatives, distinct values, range and mean of columns in each delivery month.
 
@@ -104,9 +64,10 @@ def reconcile_clean_and_fact(records: DataFrame) -> DataFrame:
 
 def join_fanout(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """For each hour with trips or readings, what the hourly weather join would make of it."""
-    weather = with_hour(readings).groupBy("hour_start").agg(
+    by_hour = with_hour(readings).groupBy("hour_start")
+    weather = by_hour.agg(
         F.count("*").alias("reading_count"),
-        F.size(F.collect_set("weather_category")).cast("bigint").alias("category_count"),
+        F.count_distinct("weather_category").alias("category_count"),
     )
     trip_count, reading_count = F.col("trip_count"), F.col("reading_count")
     status = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.operators.joins import as_lookup
 from hailfare.operators.ordered import running_total
 from hailfare.storage.scratch import materialize
 from hailfare.transforms.trips import DELIVERY_ORDER, TRIP_KEY, keyed_records
@@ -20,14 +21,17 @@ def match_refunds(records: DataFrame) -> DataFrame:
     amount, the nth refund takes the nth charge in delivery order, whichever came first. Matching
     by number keeps a stuck meter's records from being compared pair by pair.
     """
-    entries = keyed_records(records).where("total_amount <> 0").select(
+    payments = keyed_records(records).where("total_amount <> 0")
+    entries = payments.select(
         *TRIP_KEY,
         F.abs("total_amount").alias("amount"),
         (F.col("total_amount") < 0).alias("is_refund"),
         *DELIVERY_ORDER,
     )
-    refunded = entries.where("is_refund").select(*_PAYMENT).distinct()
-    involved = materialize(entries.join(refunded, list(_PAYMENT), "left_semi").distinct())
+    refunded = as_lookup(entries.where("is_refund").select(*_PAYMENT).distinct())
+    # Stored before copies are dropped: Spark does not split a hot key in a join whose partitioning
+    # the next step could reuse.
+    involved = materialize(entries.join(refunded, list(_PAYMENT), "left_semi")).distinct()
 
     block = F.struct("source_file", F.floor(F.col("file_row") / ROWS_PER_BLOCK).alias("rows"))
     numbered = running_total(involved, [*_PAYMENT, "is_refund"], block, ["file_row"], F.lit(1))

@@ -1,10 +1,10 @@
 """Reading delivered trip files, whose column names and types drift from month to month."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hailfare.operators.frames import conform, missing_columns
+from hailfare.operators.frames import conform, missing_columns, union_all
 from hailfare.storage import files
 
 RECORD_SCHEMA = (
@@ -51,11 +51,18 @@ REQUIRED_COLUMNS = (
 )
 FACT_COLUMNS = (*REQUIRED_COLUMNS, "payment_type", "pulocationid", "dolocationid")
 
+# Where a record comes from. Files need not say so themselves.
+ORIGIN_COLUMNS = ("file_month", "source_file", "file_row")
+
 # What Spark raises when it cannot open or decode a file.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
 _FOOTER_THREADS = 8
 
+# Spark puts one random id in the names of all files of a write.
+_SPARK_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
+_MONTH_IN_NAME = r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])"
+
 
 class DeliveryError(Exception):
     """Delivered trip files are unreadable or empty, or lack required columns."""
@@ -70,14 +77,14 @@ def read_trip_files(
     name as ``source_file``, its row numbers as ``file_row``, and as ``file_month`` the month in its
     name or else the month in which it was written.
     """
-    scans, origin = [], _origin()
+    scans = []
     for schema, paths in find_layouts(spark, path):
         if missing := missing_columns(schema.names, required):
             raise DeliveryError(f"{paths[0]} is missing columns: {', '.join(missing)}")
-        added = {name: origin[name] for name in missing_columns(schema.names, origin)}
+        added = {name: _origin()[name] for name in missing_columns(schema.names, ORIGIN_COLUMNS)}
         stored = spark.read.schema(schema).parquet(*paths)
         scans.append(conform(stored.withColumns(added), RECORD_SCHEMA))
-    return reduce(DataFrame.unionByName, scans)
+    return union_all(scans)
 
 
 def stream_trip_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -93,12 +100,12 @@ def monthly_deliveries(records: DataFrame) -> dict[date, DataFrame]:
 
 
 def find_deliveries(spark: SparkSession, path: str) -> Iterator[str]:
-    """The paths that have one layout each: single files, and folders written by one Spark job."""
+    """Paths and globs that have one layout each, so that one footer tells the schema of each.
+
+    These are single files, the files of one Spark write, and folders divided by partition columns.
+    """
     for match, is_folder in files.visible_matches(spark, path):
-        if not is_folder or files.any_match(spark, f"{match}/{{part-*,*=*}}"):
-            yield match
-        else:
-            yield from find_deliveries(spark, f"{match}/*")
+        yield from _deliveries_in(spark, match) if is_folder else [match]
 
 
 def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
@@ -121,10 +128,26 @@ def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, lis
     return list(layouts.items())
 
 
+def _deliveries_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    entries = files.visible_matches(spark, f"{folder}/*")
+    if any(is_folder and "=" in files.name_of(path) for path, is_folder in entries):
+        yield folder
+        return
+    write_ids = set()
+    for path, is_folder in entries:
+        if is_folder:
+            yield from _deliveries_in(spark, path)
+        elif written := _SPARK_FILE.match(files.name_of(path)):
+            write_ids.add(written["write_id"])
+        else:
+            yield path
+    yield from (f"{folder}/part-*-{write_id}*" for write_id in sorted(write_ids))
+
+
 def _origin() -> dict[str, Column]:
     """Where a record comes from, as far as its file's name and metadata tell."""
     name = F.col("_metadata.file_name")
-    named_month = F.concat(F.regexp_substr(name, F.lit(r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])")), F.lit("-01"))
+    named_month = F.concat(F.regexp_substr(name, F.lit(_MONTH_IN_NAME)), F.lit("-01"))
     written_month = F.trunc("_metadata.file_modification_time", "month")
     return {
         "source_file": name,

@@ -26,7 +26,7 @@ BODY_SCHEMA = (
     .add("name", T.StringType())
 )
 
-_ORIGIN = [T.StructField("file_name", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())]
+_ORIGIN = T.StructType().add("file_name", T.StringType()).add("fetched_at", T.TimestampNTZType())
 DOCUMENT_SCHEMA = T.StructType([*_ORIGIN, *BODY_SCHEMA])
 FILE_SCHEMA = T.StructType([*_ORIGIN, T.StructField("body", T.StringType())])
 

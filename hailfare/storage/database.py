@@ -1,8 +1,12 @@
-"""Warehouse tables in a relational database, reached over JDBC."""
+"""Warehouse tables in a relational database, reached over JDBC.
+
+Each connection inserts its rows in one transaction. An executor that is lost just after its commit
+makes Spark insert those rows again, so every load here notices doubled rows and can be repeated.
+"""
 
 import logging
 from bisect import bisect
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
@@ -11,8 +15,10 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailfare.session import runs_in_one_process
+from hailfare.storage.scratch import materialize
 from hailfare.storage.warehouse import TableSpec, checked_identifier
 
 log = logging.getLogger(__name__)
@@ -23,12 +29,16 @@ _LOGIN = ("user", "password")
 _STANDARD_TYPES = {"TIMESTAMP_NTZ": "TIMESTAMP", "DOUBLE": "DOUBLE PRECISION", "STRING": "TEXT"}
 
 
+class LoadError(Exception):
+    """After a load, a table does not hold as many rows as were sent."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that every executor can connect to.
 
     ``properties`` carries the credentials and any other JDBC option. ``connections`` is the most
-    that a read or write opens at once.
+    that a read or write opens at once, and ``attempts`` how often a load is tried.
     """
 
     spark: SparkSession
@@ -36,33 +46,33 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    attempts: int = 2
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database that ``spark.hailfare.jdbc.url``, ``.user`` and ``.password`` name.
 
-        Without a URL, a one-process session gets a new in-memory Derby database. No other process
-        could see that one, so on a cluster the URL is required.
+        With ``or_embedded``, a one-process session that names none gets a new in-memory Derby
+        database. No other process could see that one, so on a cluster the URL is always required.
         """
         url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
         if url:
             settings = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in _LOGIN}
             return cls(spark, url, {key: value for key, value in settings.items() if value})
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to a database that all executors reach")
-        return cls(spark, f"jdbc:derby:memory:hailfare_{uuid4().hex};create=true")
+        if or_embedded and runs_in_one_process(spark):
+            return cls(spark, f"jdbc:derby:memory:hailfare_{uuid4().hex};create=true")
+        raise ValueError(f"Set {SETTINGS_PREFIX}.url to a database that all executors reach")
 
     def create(self, spec: TableSpec) -> None:
         """Create the table with its types, text lengths and primary key, unless it exists."""
-        parts = [f'"{name}" {self._type(kind)}' for name, kind in spec.columns.items()]
+        name = checked_identifier(spec.name)
+        parts = [f'"{column}" {self._type(kind)}' for column, kind in spec.columns.items()]
         if spec.key and spec.unique:
-            key = ", ".join(f'"{name}"' for name in spec.key)
+            key = ", ".join(f'"{column}"' for column in spec.key)
             parts.append(f"PRIMARY KEY ({key})")
         with self._connection() as connection:
-            if not _has_table(connection, spec.name):
-                _execute(
-                    connection, f"CREATE TABLE {checked_identifier(spec.name)} ({', '.join(parts)})"
-                )
+            if not _has_table(connection, name):
+                _execute(connection, f"CREATE TABLE {name} ({', '.join(parts)})")
 
     def empty(self, spec: TableSpec) -> None:
         """Remove the table's rows and keep its definition and key."""
@@ -70,9 +80,9 @@ class Database:
             _execute(connection, f"TRUNCATE TABLE {checked_identifier(spec.name)}")
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert the rows, one transaction per connection. A repeated key raises."""
+        """Insert the rows as they are. A repeated primary key raises."""
         rows = rows.select(*spec.columns)
-        if spec.key:
+        if spec.key and spec.unique:
             # Each connection fills its own stretch of the key's index, in order.
             rows = rows.repartitionByRange(self.connections, *spec.key)
             rows = rows.sortWithinPartitions(*spec.key)
@@ -81,22 +91,29 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=spec.name)
         writer.option("batchsize", self.batch_rows).mode("append").save()
 
-    def reload(self, spec: TableSpec, rows: DataFrame, attempts: int = 2) -> None:
-        """Make the table hold exactly these rows.
+    def reload(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows, which are read more than once."""
+        expected = rows.count()
 
-        An executor that is lost just after its commit makes Spark insert its rows again, which the
-        primary key refuses. The reload then starts over from an empty table.
-        """
-        self.create(spec)
-        for attempts_left in reversed(range(attempts)):
+        def load() -> None:
             self.empty(spec)
-            try:
-                self.append(spec, rows)
-                return
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
-                log.warning("Loading %s failed; starting over", spec.name)
+            self.append(spec, rows)
+            (stored,) = self._query(f'SELECT COUNT(*) AS "rows" FROM {spec.name}').first()
+            if stored != expected:
+                raise LoadError(f"{spec.name} holds {stored} rows instead of {expected}")
+
+        self._attempt(spec, load)
+
+    def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add the rows whose primary key is not stored yet."""
+        if not (spec.key and spec.unique):
+            raise ValueError(f"{spec.name} has no primary key to tell new rows by")
+
+        def load() -> None:
+            # Settled before the first insert, so that the load never waits for its own locks.
+            self.append(spec, materialize(rows.join(self.read(spec), list(spec.key), "left_anti")))
+
+        self._attempt(spec, load)
 
     def read(self, spec: TableSpec, view: str | None = None) -> DataFrame:
         """The table, read in parallel by ranges of its time column, and named ``view`` if given."""
@@ -107,28 +124,39 @@ class Database:
             rows.createOrReplaceTempView(view)
         return rows
 
+    def _attempt(self, spec: TableSpec, load: Callable[[], None]) -> None:
+        self.create(spec)
+        for _ in range(self.attempts - 1):
+            try:
+                return load()
+            except (Py4JJavaError, LoadError):
+                log.warning("Loading %s failed; trying again", spec.name, exc_info=True)
+        return load()
+
     def _ranges(self, spec: TableSpec) -> list[str] | None:
         """Conditions that cut the table into runs of days with about as many rows each.
 
         Equal stretches of time would not do: a few wrong clocks put all rows in one of them.
         """
-        if not spec.dated_by:
+        if not spec.dated_by or self.connections == 1:
             return None
         time = f'"{spec.dated_by}"'
         day = f"CAST({time} AS DATE)"
-        query = f'SELECT {day} AS "day", COUNT(*) AS "rows" FROM {spec.name} GROUP BY {day}'
-        counts = self.spark.read.format("jdbc").options(**self._options(), query=query).load()
-        days = sorted(counts.dropna().collect())
+        counts = self._query(
+            f'SELECT {day} AS "day", COUNT(*) AS "rows" FROM {spec.name} GROUP BY {day}'
+        )
+        days = sorted(counts.dropna().select(F.col("day").cast("string"), "rows").collect())
         if not days:
             return None
         so_far = list(accumulate(rows for _, rows in days))
         shares = (so_far[-1] * part / self.connections for part in range(1, self.connections))
         cuts = sorted({f"'{days[bisect(so_far, share)][0]} 00:00:00'" for share in shares})
-        if not cuts:
-            return None
         inner = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
         return [f"{time} < {cuts[0]} OR {time} IS NULL", *inner, f"{time} >= {cuts[-1]}"]
 
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options(), query=sql).load()
+
     def _options(self) -> dict[str, str]:
         return {**self.properties, "url": self.url, "preferTimestampNTZ": "true"}
 

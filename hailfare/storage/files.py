@@ -1,20 +1,12 @@
 """Questions to the file system, asked through Hadoop so that any URI that Spark reads works."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _statuses(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or ()
-
-
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob matches anything."""
     return len(_statuses(spark, pattern)) > 0
@@ -22,11 +14,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 def visible_matches(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
     """``(path, is_folder)`` of each match, without the names that Spark's readers skip."""
-    return sorted(
-        (status.getPath().toString(), status.isDirectory())
-        for status in _statuses(spark, pattern)
-        if not status.getPath().getName().startswith(("_", "."))
-    )
+    found = ((str(each.getPath()), each.isDirectory()) for each in _statuses(spark, pattern))
+    return sorted(match for match in found if not name_of(match[0]).startswith(("_", ".")))
+
+
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -38,7 +32,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of a path."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return str(file_system.makeQualified(location))
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
@@ -52,10 +46,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new, random name. It is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new, random name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()

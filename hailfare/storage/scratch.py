@@ -3,14 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hailfare.session import runs_in_one_process
-from hailfare.storage import files
+from hailfare.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a one-process session may do without setting it."""
@@ -25,8 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder in the shared one, which lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"hailfare-{purpose}")
+    """A fresh folder in the shared one. It lasts as long as the application or ``short_lived``."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"hailfare-{purpose}")
+    _short_lived.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the folders that a block makes when it ends, so that a stream piles none up."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +60,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """``materialize`` the rows, and compute aggregates of them in the same pass."""
+    observation = Observation()
+    named = {f"value_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    watched = rows.observe(observation, *(value.alias(name) for name, value in named.items()))
+    stored, values = materialize(watched), observation.get
+    return stored, [values[name] for name in named]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost blocks are recomputed from their lineage."""

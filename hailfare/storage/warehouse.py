@@ -1,8 +1,7 @@
 """Typed Parquet tables in the Spark catalog, and the ways in which jobs change them.
 
-``append``, ``insert_new``, ``replace_partitions`` and ``replace_groups`` are each one Spark write that
-touches the stored files only when it commits, so a failed job leaves the table as it was. A table
-takes one writer at a time.
+All changes but ``replace`` touch the stored files only when their Spark write commits, so a failed
+job leaves the table as it was. A table takes one writer at a time.
 """
 
 import re
@@ -14,24 +13,22 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailfare.functions.columns import ColumnOrName
+from hailfare.operators.frames import Observed
 from hailfare.storage import files, scratch
 
 # From this much input on, a day's rows fill files of a useful size.
 DAILY_GRAIN_FROM_BYTES = 16 * 2**30
 
-# A table that is spread by a hash has two to this power of partitions.
-_HASH_BITS = 2
 
-
-def day_number(time: ColumnOrName) -> Column:
+def day_number(time: str) -> Column:
     """The date of a timestamp as a number like 20250131, which is how tables are told of days."""
-    return F.year(time).cast("bigint") * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
+    return F.expr(f"year({time}) * 10000L + month({time}) * 100 + day({time})")
 
 
-def days_in(rows: DataFrame, time: ColumnOrName) -> list[int]:
+def days_in(rows: DataFrame, time: str) -> list[int]:
     """The day numbers that occur in a column. The calendar bounds them, however many the rows."""
-    return sorted(day for (day,) in rows.select(day_number(time)).dropna().distinct().collect())
+    days = rows.select(day_number(time)).distinct().collect()
+    return sorted(day for (day,) in days if day is not None)
 
 
 class Grain(Enum):
@@ -58,9 +55,8 @@ class Grain(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, SQL column types and key.
+    """A table's name, SQL column types and key, and the time column that partitions it, if any.
 
-    It is partitioned by the time in ``dated_by``, or by a hash of ``spread_by``, or not at all.
     A key that is not ``unique`` only keeps rows from being loaded a second time: rows that repeat
     it within one load all stay.
     """
@@ -70,15 +66,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unique: bool = True
     dated_by: str | None = None
-    spread_by: str | None = None
-
-    def partition(self, grain: Grain) -> dict[str, Column]:
-        """The partition column, if there is one, and how it is computed."""
-        if self.dated_by:
-            return {grain.column: F.floor(day_number(self.dated_by) / grain.divisor)}
-        if self.spread_by:
-            return {"part_hash": F.shiftrightunsigned(F.xxhash64(self.spread_by), 64 - _HASH_BITS)}
-        return {}
 
 
 @dataclass(frozen=True)
@@ -92,41 +79,40 @@ class Table:
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or only the partitions that hold the given days."""
-        rows = self._scan()
-        if days is not None and self.spec.dated_by:
-            rows = rows.where(_is_among(self.grain.column, self._periods(days)))
-        return rows.select(*self.spec.columns)
+        if days is None or not self.spec.dated_by:
+            return self._scan("true")
+        listed = ", ".join(str(period) for period in sorted(self._periods(days)))
+        return self._scan(f"{self.grain.column} IN ({listed})" if days else "false")
 
     def read_since(self, day: int) -> DataFrame:
         """The partition that holds a day, and all later ones."""
-        recent = F.col(self.grain.column) >= day // self.grain.divisor
-        return self._scan().where(recent).select(*self.spec.columns)
+        return self._scan(f"{self.grain.column} >= {day // self.grain.divisor}")
+
+    def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
+        """The rows whose key is not stored yet. Given their days, only those are searched."""
+        stored = self.read(days).selectExpr(*self.spec.key, "true AS _stored")
+        if not self.spec.unique:
+            stored = stored.distinct()
+        # Spark would move an anti join ahead of the caller's deduplication, which would then no
+        # longer thin out a hot key before the shuffle. It leaves an outer join where it is.
+        marked = rows.join(stored, list(self.spec.key), "left")
+        return marked.where("_stored IS NULL").drop("_stored")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
         self._write(f"INSERT INTO {self.name}", rows)
 
+    def insert_new(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
+        """Add the rows that are ``unknown``."""
+        self.append(self.unknown(rows, days))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows and keep the definition. If the write fails, run it again."""
-        self._write(f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'static')", rows)
+        self._write(self._overwrite("static"), rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The rows may be read from this table."""
-        self._write(f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')", rows)
-
-    def insert_new(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
-        """Add the rows whose key is not stored yet. Given their days, only those are searched."""
-        self.append(self.unknown(rows, days))
-
-    def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        key = list(self.spec.key)
-        stored = self.read(days).select(*key, F.lit(True).alias("_stored"))
-        if not self.spec.unique:
-            stored = stored.distinct()
-        # Spark would move an anti join ahead of the caller's deduplication, which would then no
-        # longer thin out a hot key before the shuffle. It leaves an outer join where it is.
-        return rows.join(stored, key, "left").where("_stored IS NULL").select(*rows.columns)
+        self._write(self._overwrite("dynamic"), rows)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, days: Collection[int]) -> None:
         """Put ``rows`` in place of the stored rows that match ``groups`` on all of its columns.
@@ -136,33 +122,53 @@ class Table:
         kept = self.read(days).join(groups, groups.columns, "left_anti")
         self.replace_partitions(kept.unionByName(rows.select(*self.spec.columns)))
 
-    def replace_since(self, rows: DataFrame, day: int) -> None:
-        """Replace what ``read_since(day)`` gives, also in partitions that are left without rows."""
-        rows = scratch.materialize(rows)
-        filled = self._periods(days_in(rows, self.spec.dated_by))
-        self.replace_partitions(rows)
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            period = int(partition.partition("=")[2])
-            if period >= day // self.grain.divisor and period not in filled:
-                nulls = ", ".join("NULL" for _ in self.spec.columns)
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
-                )
+    def swap(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old``, in the partitions where they differ."""
+        old, new = (rows.select(*self.spec.columns) for rows in (old, new))
+        signed = old.withColumn("_change", F.lit(-1)).union(new.withColumn("_change", F.lit(1)))
+        net = signed.groupBy(*self.spec.columns).agg(F.sum("_change").alias("_change"))
+        its_days = F.collect_set(day_number(self.spec.dated_by))
+        changes, (days,) = scratch.materialize_measured(net.where("_change <> 0"), its_days)
+
+        identity = sorted({*self.spec.key, self.spec.dated_by})
+        kept = self.read(days).join(changes.where("_change < 0"), identity, "left_anti")
+        written = Observed(kept.unionByName(changes.where("_change > 0").drop("_change")), its_days)
+        self.replace_partitions(written.rows)
+        for period in self._periods(days) - self._periods(written.value()):
+            self._empty_partition(period)
+
+    def compact(self, days: Collection[int] | None = None) -> None:
+        """Rewrite partitions that many appends have splintered into few, evenly sized files."""
+        if not self.spec.dated_by:
+            raise ValueError(f"{self.name} has no partitions to rewrite")
+        self._write(self._overwrite("dynamic"), self.read(days), gather=True)
 
     def _periods(self, days: Collection[int]) -> set[int]:
         return {day // self.grain.divisor for day in days}
 
-    def _scan(self) -> DataFrame:
+    def _overwrite(self, mode: str) -> str:
+        return f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode '{mode}')"
+
+    def _scan(self, condition: str) -> DataFrame:
         # Streaming batches write through a session of their own, unseen by this one's file cache.
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.sql(f"SELECT {_listed(self.spec)} FROM {self.name} WHERE {condition}")
 
-    def _write(self, command: str, rows: DataFrame) -> None:
-        rows = rows.select(*self.spec.columns).withColumns(self.spec.partition(self.grain))
-        if self.spec.dated_by and self.grain is Grain.DAY:
-            # Keeps every task from writing a file for every day; a heavy day is split up.
-            rows = rows.hint("rebalance", self.grain.column)
-        rows.sparkSession.sql(command + " SELECT * FROM {rows}", rows=rows)
+    def _write(self, command: str, rows: DataFrame, gather: bool = False) -> None:
+        columns = _listed(self.spec)
+        if self.spec.dated_by:
+            period = F.floor(day_number(self.spec.dated_by) / self.grain.divisor)
+            rows = rows.withColumn(self.grain.column, period)
+            columns += f", {self.grain.column}"
+            if gather or self.grain is Grain.DAY:
+                # Keeps every task from writing a file for every day; a heavy day is split up.
+                rows = rows.hint("rebalance", self.grain.column)
+        rows.sparkSession.sql(f"{command} SELECT {columns} FROM {{rows}}", rows=rows)
+
+    def _empty_partition(self, period: int) -> None:
+        nulls = ", ".join("NULL" for _ in self.spec.columns)
+        partition = f"PARTITION ({self.grain.column} = {period})"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
 
 
 class Warehouse:
@@ -211,24 +217,23 @@ class Warehouse:
 
     def expose(self, spec: TableSpec, view: str) -> DataFrame:
         """Create or replace a view of a table's declared columns, and read it."""
-        columns = ", ".join(f"`{column}`" for column in spec.columns)
         name, source = self.name_of(view), self.table(spec).name
         self.spark.catalog.refreshTable(source)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {_listed(spec)} FROM {source}")
         return self.spark.table(name)
 
     def _register(self, name: str, spec: TableSpec) -> Grain:
         folder = f"{self.location}/{spec.name}"
+        files.make_folder(self.spark, folder)
         found = [each for each in Grain if files.any_match(self.spark, f"{folder}/{each.column}=*")]
         grain = found[0] if found else self.grain
         columns = ", ".join(f"`{column}` {kind}" for column, kind in spec.columns.items())
-        partitions = "".join(f"PARTITIONED BY ({part} BIGINT)" for part in spec.partition(grain))
-        files.make_folder(self.spark, folder)
+        divided = f"PARTITIONED BY ({grain.column} BIGINT)" if spec.dated_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION :at",
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {divided} LOCATION :at",
             {"at": folder},
         )
-        if files.any_match(self.spark, f"{folder}/part_*=*"):
+        if found:
             self.spark.catalog.recoverPartitions(name)
         return grain
 
@@ -240,6 +245,5 @@ def checked_identifier(name: str) -> str:
     return name
 
 
-def _is_among(name: str, numbers: Collection[int]) -> Column:
-    listed = ", ".join(str(number) for number in sorted(numbers))
-    return F.expr(f"{name} IN ({listed})") if numbers else F.lit(False)
+def _listed(spec: TableSpec) -> str:
+    return ", ".join(f"`{column}`" for column in spec.columns)

@@ -1,10 +1,11 @@
 """What all streaming jobs share.
 
-Records arrive up to months late and meter clocks can be years off, so any watermark would drop good
-rows, and without one a state store would grow for ever. The jobs therefore remember rows in
-*ledgers*: warehouse tables partitioned by event time. A batch adds what is new to the ledger and
-then recomputes the part of the result that it touches. Both steps give the same outcome when they
-are repeated, which turns Spark's replay of a broken batch into exactly-once results.
+Records arrive up to months late and meter clocks can be years off, so a watermark on their times
+would drop good rows, and without one a state store would grow for ever. Jobs over such times
+therefore remember rows in *ledgers*: warehouse tables partitioned by event time. A batch adds what
+is new to the ledger and then recomputes the part of the result that it touches. Both steps give the
+same outcome when they are repeated, which turns Spark's replay of a broken batch into exactly-once
+results.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +13,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hailfare.storage.scratch import short_lived
 from hailfare.storage.warehouse import TableSpec, Warehouse
 
 
@@ -26,7 +28,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Reduce the input to the rows and columns that ``update`` needs."""
+        """The streaming part of the job, which gives the rows that ``update`` needs."""
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,5 +41,15 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.warehouse.location}/_checkpoints/{self.result_spec.name}"
-        writer = self.prepare(*streams).writeStream.trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(self.update).start()
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode("update")
+            .trigger(**trigger)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(self._apply)
+            .start()
+        )
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            self.update(batch, batch_id)

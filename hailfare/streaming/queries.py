@@ -6,9 +6,11 @@ returns the table that its job has kept.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailfare.jobs.weather import load_dimension
 from hailfare.sources.dataset import Dataset
-from hailfare.storage.tables import WEATHER_DATA
-from hailfare.streaming import trips, weather
+from hailfare.storage.tables import DIM_WEATHER, WEATHER_DATA
+from hailfare.storage.warehouse import Table, Warehouse
+from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import StreamJob
 from hailfare.streaming.replay import History, replay
 from hailfare.transforms.trips import TRIP_COLUMNS
@@ -18,19 +20,20 @@ def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table fed from a stream of raw records, with each trip stored once."""
     data = Dataset(spark, data_dir)
     facts = _from_records(data, trips.TripFacts(data.new_warehouse()))
-    return facts.select(*TRIP_COLUMNS, "trip_duration", "distance_bin", "payment_type", "tip_percent")
+    measures = ("trip_duration", "distance_bin", "payment_type", "tip_percent")
+    return facts.select(*TRIP_COLUMNS, *measures)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per hour and weather category, from a stream of records and stored weather."""
     data = Dataset(spark, data_dir)
-    return _from_records(data, trips.HourlySummary(data.new_warehouse(), data.city_readings()))
+    return _from_records(data, trips.HourlySummary(*_with_stored_weather(data)))
 
 
 def stream_daily_peak_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest hour and its temperature; late trips may move an earlier day's peak."""
     data = Dataset(spark, data_dir)
-    return _from_records(data, trips.DailyPeaks(data.new_warehouse(), data.city_readings()))
+    return _from_records(data, trips.DailyPeaks(*_with_stored_weather(data)))
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +43,25 @@ def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily trips by weather class and wind band, from a stream of records and one of readings."""
+    """Daily trips by weather class and wind band, from a stream of records and one of weather."""
     data = Dataset(spark, data_dir)
     job = trips.TripWeatherCounts(data.new_warehouse())
-    return _from_records(data, job, History(data.city_readings(), "fetched_at"))
+    return _from_records(data, job, History(data.table("city_weather"), "fetched_at"))
 
 
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both weather tables, fed from a stream of fetched files and joined by file."""
-    data = Dataset(spark, data_dir)
-    job = weather.WeatherIngest(data.new_warehouse("weather_files"))
-    replay(job, History(data.table("weather_files"), "fetched_at"))
+    job = _replayed(Dataset(spark, data_dir), "weather_files", files.WeatherIngest)
     observations = job.warehouse.table(WEATHER_DATA).read().drop("city")
     dimension = job.result.read().select("file_name", "wind_speed", "weather_category", "city")
     return observations.join(dimension, "file_name")
 
 
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched, faulty and stale weather files per hour, to notice a failing fetcher."""
+    return _replayed(Dataset(spark, data_dir), "weather_files", files.FetchHealth).result.read()
+
+
 def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current weather from the live feed."""
     return _from_feed(Dataset(spark, data_dir), weather.CurrentWeather)
@@ -67,7 +73,7 @@ def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's episodes of rain, in which no two rainy readings are over two hours apart."""
+    """Each city's episodes of rain, which end where two hours pass without a rainy reading."""
     return _from_feed(Dataset(spark, data_dir), weather.RainEpisodes)
 
 
@@ -76,12 +82,22 @@ def stream_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_feed(Dataset(spark, data_dir), weather.WeatherHistory)
 
 
+def _with_stored_weather(data: Dataset) -> tuple[Warehouse, Table]:
+    warehouse = data.new_warehouse()
+    load_dimension(data.table("city_weather"), warehouse)
+    return warehouse, warehouse.table(DIM_WEATHER)
+
+
 def _from_records(data: Dataset, job: trips.RecordJob, *others: History) -> DataFrame:
     replay(job, History(data.records().select(*job.reads, "file_month"), "file_month"), *others)
     return job.result.read()
 
 
 def _from_feed(data: Dataset, job_type: type[StreamJob]) -> DataFrame:
-    job = job_type(data.new_warehouse("weather_feed"))
-    replay(job, History(data.feed_readings(), "fetched_at"))
-    return job.result.read()
+    return _replayed(data, "weather_feed", job_type).result.read()
+
+
+def _replayed(data: Dataset, table: str, job_type: type[StreamJob]) -> StreamJob:
+    job = job_type(data.new_warehouse(table))
+    replay(job, History(data.table(table), "fetched_at"))
+    return job

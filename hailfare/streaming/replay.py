@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.functions.clock import date_of
 from hailfare.storage.scratch import new_folder
 from hailfare.streaming.job import StreamJob
 
@@ -20,8 +21,8 @@ class History:
     def deliveries(self, count: int) -> list[DataFrame]:
         """All rows, cut into equally long stretches of arrival time, earliest first."""
         arrival = F.col(self.arrived_at)
-        first, last = self.rows.agg(F.min(arrival).cast("date"), F.max(arrival).cast("date")).first()
-        first, last = first or date.min, last or date.min
+        span = self.rows.agg(date_of(F.min(arrival)), date_of(F.max(arrival))).first()
+        first, last = (day or date.min for day in span)
         deliveries, rest = [], self.rows
         for index in range(1, count):
             cut = F.lit(first + (last - first) * index / count)
@@ -31,7 +32,7 @@ class History:
 
 
 def replay(job: StreamJob, *histories: History, deliveries: int = 3) -> None:
-    """Feed a job its input's history in the order of arrival.
+    """Feed a new job its input's history in the order of arrival.
 
     Each delivery lands as files. The job then resumes from its checkpoint, takes them in and stops,
     just as it does when it is triggered on a schedule.

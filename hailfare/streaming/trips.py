@@ -1,5 +1,7 @@
 """Streaming jobs over arriving meter records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
 from hailfare.models.incremental import update_hourly_summary
 from hailfare.models.refresh import TRIP_SUMMARY_PER_HOUR
 from hailfare.operators.dedup import first_per_key
+from hailfare.operators.joins import as_lookup
 from hailfare.sources.trips import FACT_COLUMNS
-from hailfare.storage.scratch import cached
 from hailfare.storage.tables import TRIP_KEY_COLUMNS
-from hailfare.storage.warehouse import TableSpec, Warehouse, days_in
+from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
 from hailfare.streaming.job import StreamJob
 from hailfare.transforms.trips import (
     DELIVERY_ORDER,
@@ -21,12 +23,7 @@ from hailfare.transforms.trips import (
     hourly_pickups,
     keyed_records,
 )
-from hailfare.transforms.weather import with_hour
-
-
-def _key_ledger(name: str, **more_columns: str) -> TableSpec:
-    columns = {**TRIP_KEY_COLUMNS, **more_columns}
-    return TableSpec(name, columns, key=(*TRIP_KEY, *more_columns), dated_by="pickup_time")
+from hailfare.transforms.weather import to_readings, with_hour
 
 
 class RecordJob(StreamJob):
@@ -34,9 +31,19 @@ class RecordJob(StreamJob):
 
     reads: tuple[str, ...]
 
+    def _key_ledger(self, **more_columns: str) -> Table:
+        """A ledger of this job's own, with the key of every trip that it has seen."""
+        spec = TableSpec(
+            f"{self.result_spec.name}_trips",
+            {**TRIP_KEY_COLUMNS, **more_columns},
+            key=(*TRIP_KEY, *more_columns),
+            dated_by="pickup_time",
+        )
+        return self.warehouse.table(spec)
+
 
 class TripFacts(RecordJob):
-    """Stores each trip once, with the values of its first record, in whatever order files arrive."""
+    """Stores each trip once, with the values of its first record, in whatever order files come."""
 
     result_spec = FIRST_FACTS
     reads = (*FACT_COLUMNS, *DELIVERY_ORDER)
@@ -49,34 +56,44 @@ class TripFacts(RecordJob):
 
 
 class HourlySummary(TripFacts):
-    """Keeps the summary per hour and weather category current, against stored ``readings``."""
+    """Keeps the summary per hour and weather category current.
 
-    result_spec = TRIP_SUMMARY_PER_HOUR
+    ``weather`` is a table like ``dim_weather``. It is read anew for every batch.
+    """
+
+    result_spec = replace(TRIP_SUMMARY_PER_HOUR, name="live_hourly_summary")
 
-    def __init__(self, warehouse: Warehouse, readings: DataFrame):
+    def __init__(self, warehouse: Warehouse, weather: Table):
         super().__init__(warehouse)
-        self.readings = readings
+        self.weather = weather
+        self.trips = warehouse.table(replace(FIRST_FACTS, name=f"{self.result_spec.name}_trips"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        update_hourly_summary(batch, self.readings, self.warehouse)
+        update_hourly_summary(batch, self.weather.read(), self.trips, self.result)
 
 
 class DailyPeaks(RecordJob):
-    """Tracks each day's busiest hour, and its mean temperature among stored ``readings``."""
+    """Tracks each day's busiest hour and its mean temperature.
+
+    ``weather`` is a table like ``dim_weather``. It is read anew for every batch.
+    """
 
     result_spec = TableSpec(
         "daily_peaks",
-        {"pickup_date": "DATE", "peak_hour": "INT", "trip_count": "BIGINT", "avg_temperature": "DOUBLE"},
+        {
+            "pickup_date": "DATE",
+            "peak_hour": "INT",
+            "trip_count": "BIGINT",
+            "avg_temperature": "DOUBLE",
+        },
         dated_by="pickup_date",
     )
     reads = RECORD_KEY
 
-    def __init__(self, warehouse: Warehouse, readings: DataFrame):
+    def __init__(self, warehouse: Warehouse, weather: Table):
         super().__init__(warehouse)
-        self.trips = warehouse.table(_key_ledger("daily_peaks_trips"))
-        self.temperatures = (
-            with_hour(readings).groupBy("hour_start").agg(F.avg("temperature").alias("avg_temperature"))
-        )
+        self.weather = weather
+        self.trips = self._key_ledger()
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return keyed_records(records.select(*self.reads))
@@ -89,7 +106,12 @@ class DailyPeaks(RecordJob):
             {"pickup_date": date_of("hour_start"), "peak_hour": F.hour("hour_start")}
         )
         peaks = first_per_key(hours, ["pickup_date"], [F.desc("trip_count"), "peak_hour"])
-        self.result.replace_partitions(peaks.join(self.temperatures, "hour_start", "left"))
+        temperatures = (
+            with_hour(self.weather.read())
+            .groupBy("hour_start")
+            .agg(F.avg("temperature").alias("avg_temperature"))
+        )
+        self.result.replace_partitions(peaks.join(temperatures, "hour_start", "left"))
 
 
 class ZoneDemand(RecordJob):
@@ -110,36 +132,35 @@ class ZoneDemand(RecordJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.rides = warehouse.table(_key_ledger("zone_demand_rides", pulocationid="BIGINT"))
+        self.rides = self._key_ledger(pulocationid="BIGINT")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return keyed_records(records.select(*self.reads)).where("pulocationid IS NOT NULL")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._window_counts(batch)) as touched:
-            # A window that starts before midnight also holds rides of the next day.
-            days = days_in(touched.select(F.explode(F.array("window_start", "window_end"))), "col")
-            self.rides.insert_new(batch.distinct(), days)
+        touched = as_lookup(self._window_counts(batch).drop("ride_count"))
+        # A window that starts before midnight also holds rides of the next day.
+        days = days_in(touched.selectExpr("explode(array(window_start, window_end)) AS at"), "at")
+        self.rides.insert_new(batch.distinct(), days)
 
-            starts = touched.select("window_start")
-            counts = self._window_counts(self.rides.read(days), "pulocationid")
-            self.result.replace_groups(counts.join(starts, "window_start", "left_semi"), starts, days)
+        starts = touched.select("window_start")
+        counts = self._window_counts(self.rides.read(days), "pulocationid")
+        self.result.replace_groups(counts.join(starts, "window_start", "left_semi"), starts, days)
 
     def _window_counts(self, rides: DataFrame, *by: str) -> DataFrame:
-        """Count by step first, so that it is the counts that go to several windows, not the rides."""
-        steps = rides.groupBy(*by, F.window("pickup_time", self.step).alias("step")).count()
-        steps = steps.select(*by, F.col("step.start").alias("start"), "count")
-        windows = steps.groupBy(*by, F.window("start", self.length, self.step))
-        return windows.agg(F.sum("count").alias("ride_count")).select(
-            *by,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "ride_count",
+        """Count by step first, so that counts go to several windows rather than single rides."""
+        steps = rides.select(*by, F.window("pickup_time", self.step)["start"].alias("step"))
+        return (
+            steps.groupBy(*by, "step")
+            .count()
+            .groupBy(*by, F.window("step", self.length, self.step))
+            .agg(F.sum("count").alias("ride_count"))
+            .selectExpr(*by, "window.start window_start", "window.end window_end", "ride_count")
         )
 
 
 class TripWeatherCounts(RecordJob):
-    """Counts the pairs of trip and reading of the same hour, by day, weather class and wind band.
+    """Joins a stream of records to one of weather documents by hour, and counts the pairs per day.
 
     Either side may come first, and however late. Each has a ledger, and the join multiplies their
     hourly counts, so the pairs themselves are never built.
@@ -147,13 +168,23 @@ class TripWeatherCounts(RecordJob):
 
     result_spec = TableSpec(
         "trip_weather_counts",
-        {"pickup_date": "DATE", "weather_class": "STRING", "wind_band": "STRING", "trip_count": "BIGINT"},
+        {
+            "pickup_date": "DATE",
+            "weather_class": "STRING",
+            "wind_band": "STRING",
+            "trip_count": "BIGINT",
+        },
         dated_by="pickup_date",
     )
     # A document that is delivered again counts again; only a replayed batch must not.
     readings_spec = TableSpec(
         "trip_weather_counts_readings",
-        {"batch_id": "BIGINT", "hour_start": "TIMESTAMP_NTZ", "weather_class": "STRING", "wind_band": "STRING"},
+        {
+            "batch_id": "BIGINT",
+            "hour_start": "TIMESTAMP_NTZ",
+            "weather_class": "STRING",
+            "wind_band": "STRING",
+        },
         key=("batch_id", "hour_start"),
         unique=False,
         dated_by="hour_start",
@@ -162,24 +193,27 @@ class TripWeatherCounts(RecordJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.trips = warehouse.table(_key_ledger("trip_weather_counts_trips"))
+        self.trips = self._key_ledger()
         self.readings = warehouse.table(self.readings_spec)
 
-    def prepare(self, records: DataFrame, readings: DataFrame) -> DataFrame:
-        weather = with_hour(readings).select(
+    def prepare(self, records: DataFrame, documents: DataFrame) -> DataFrame:
+        trips = keyed_records(records.select(*self.reads))
+        weather = with_hour(to_readings(documents)).select(
             "hour_start", weather_class().alias("weather_class"), wind_band().alias("wind_band")
         )
-        return keyed_records(records.select(*self.reads)).unionByName(weather, allowMissingColumns=True)
+        return trips.unionByName(weather, allowMissingColumns=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, F.coalesce("pickup_time", "hour_start"))
-        is_reading = F.col("hour_start").isNotNull()
-        self.trips.insert_new(batch.where(~is_reading).select(*TRIP_KEY).distinct(), days)
-        self.readings.insert_new(batch.where(is_reading).withColumn("batch_id", F.lit(batch_id)), days)
-
-        weather = self.readings.read(days).groupBy("hour_start", "weather_class", "wind_band").count()
-        pairs = hourly_pickups(self.trips.read(days)).join(weather, "hour_start")
-        groups = pairs.groupBy(date_of("hour_start").alias("pickup_date"), "weather_class", "wind_band")
+        days = days_in(batch.selectExpr("coalesce(pickup_time, hour_start) AS at"), "at")
+        trips, readings = batch.where("hour_start IS NULL"), batch.where("hour_start IS NOT NULL")
+        self.trips.insert_new(trips.select(*TRIP_KEY).distinct(), days)
+        self.readings.insert_new(readings.withColumn("batch_id", F.lit(batch_id)), days)
+
+        labels = ("weather_class", "wind_band")
+        weather = self.readings.read(days).groupBy("hour_start", *labels).count()
         self.result.replace_partitions(
-            groups.agg(F.sum(F.col("trip_count") * F.col("count")).alias("trip_count"))
+            hourly_pickups(self.trips.read(days))
+            .join(weather, "hour_start")
+            .groupBy(date_of("hour_start").alias("pickup_date"), *labels)
+            .agg(F.sum(F.col("trip_count") * F.col("count")).alias("trip_count"))
         )

@@ -1,4 +1,4 @@
-"""Streaming jobs over arriving weather. ``WeatherIngest`` takes files, the others take readings."""
+"""Streaming jobs over the weather documents of many cities."""
 
 from abc import abstractmethod
 
@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.weather import is_late, is_rain
-from hailfare.jobs.weather import load_weather
 from hailfare.operators.dedup import first_per_key
-from hailfare.sources.weather import parse_files
-from hailfare.storage.scratch import materialize
-from hailfare.storage.tables import DIM_WEATHER
+from hailfare.operators.joins import as_lookup
+from hailfare.storage.scratch import materialize_measured
 from hailfare.storage.warehouse import TableSpec, Warehouse, day_number, days_in
 from hailfare.streaming.job import StreamJob
-from hailfare.transforms.weather import located, with_hour
+from hailfare.transforms.weather import located, to_readings, with_hour
 from hailfare.weather.periods import class_periods, rain_episodes
 
 _LEDGER_COLUMNS = {
@@ -27,24 +25,20 @@ _LEDGER_COLUMNS = {
 }
 
 
-def _file_ledger(name: str) -> TableSpec:
+def _ledger(name: str) -> TableSpec:
     return TableSpec(name, _LEDGER_COLUMNS, key=("file_name",), dated_by="timestamp")
 
 
-class WeatherIngest(StreamJob):
-    """Parses fetched files into ``weather_data`` and ``dim_weather``, each file exactly once."""
-
-    result_spec = DIM_WEATHER
-
-    def prepare(self, weather_files: DataFrame) -> DataFrame:
-        return parse_files(weather_files)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        load_weather(batch, self.warehouse)
+def _ledger_rows(documents: DataFrame) -> DataFrame:
+    return located(to_readings(documents)).select(*_LEDGER_COLUMNS)
 
 
 class CurrentWeather(StreamJob):
-    """Keeps each city's newest reading; a late one never replaces it. The table is its own ledger."""
+    """Keeps each city's newest reading, which a late one never replaces.
+
+    The table is its own ledger. It is partitioned by the time of that reading, so cities that are
+    no longer watched lie in partitions that no batch rewrites.
+    """
 
     result_spec = TableSpec(
         "current_weather",
@@ -57,17 +51,21 @@ class CurrentWeather(StreamJob):
             "weather_category": "VARCHAR(20)",
         },
         key=("city",),
-        spread_by="city",
+        dated_by="observed_at",
     )
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        named = located(readings).withColumnRenamed("timestamp", "observed_at")
-        return named.select(*self.result_spec.columns)
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        readings = located(to_readings(documents)).withColumnRenamed("timestamp", "observed_at")
+        return readings.select(*self.result_spec.columns)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        rivals = self.result.read().unionByName(batch)
-        newest = first_per_key(rivals, ["city"], [F.desc("observed_at"), F.desc("file_name")])
-        self.result.replace_partitions(newest)
+        arrived = self._newest(batch)
+        stored = self.result.read().join(arrived.select("city"), "city", "left_semi")
+        self.result.swap(stored, self._newest(stored.unionByName(arrived)))
+
+    @staticmethod
+    def _newest(readings: DataFrame) -> DataFrame:
+        return first_per_key(readings, ["city"], [F.desc("observed_at"), F.desc("file_name")])
 
 
 class HourlyWeather(StreamJob):
@@ -88,22 +86,22 @@ class HourlyWeather(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.on_time = warehouse.table(_file_ledger("on_time_readings"))
-        self.late = warehouse.table(_file_ledger("late_readings"))
+        self.on_time = warehouse.table(_ledger("on_time_readings"))
+        self.late = warehouse.table(_ledger("late_readings"))
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return located(readings).select(*_LEDGER_COLUMNS)
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return _ledger_rows(documents)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, "timestamp")
-        self.on_time.insert_new(batch.where(~is_late()).distinct(), days)
-        self.late.insert_new(batch.where(is_late()).distinct(), days)
+        days, came_late = days_in(batch, "timestamp"), is_late()
+        self.on_time.insert_new(batch.where(~came_late).distinct(), days)
+        self.late.insert_new(batch.where(came_late).distinct(), days)
 
         late = self.late.read(days).drop("temperature", "wind_speed")
         readings = with_hour(self.on_time.read(days).unionByName(late, allowMissingColumns=True))
         hours = readings.groupBy("city", F.col("hour_start").alias("weather_hour")).agg(
-            F.count_if(~is_late()).alias("on_time_count"),
-            F.count_if(is_late()).alias("late_count"),
+            F.count_if(~came_late).alias("on_time_count"),
+            F.count_if(came_late).alias("late_count"),
             F.avg("temperature").alias("avg_temperature"),
             F.max("wind_speed").alias("max_wind_speed"),
         )
@@ -115,19 +113,19 @@ class CityTimeline(StreamJob):
 
     A reading cannot affect what ended before the period that it falls in. So for each city of a
     batch, only the *tail* is rebuilt: everything from the last period that began before the city's
-    earliest new reading.
+    earliest new reading. Of the tail, only the periods that come out differently are written.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = warehouse.table(_file_ledger(f"{self.result_spec.name}_readings"))
+        self.readings = warehouse.table(_ledger(f"{self.result_spec.name}_readings"))
 
     @abstractmethod
     def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
         """The periods of the tails. ``heads`` has the stored period at which each tail begins."""
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return located(readings).select(*_LEDGER_COLUMNS)
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return _ledger_rows(documents)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch, "timestamp")
@@ -135,22 +133,23 @@ class CityTimeline(StreamJob):
             return
         self.readings.insert_new(batch.distinct(), days)
 
-        start = F.col(self.result_spec.dated_by)
-        heads = materialize(self._heads(batch))
-        tails = heads.select("city", "since")
-        first_day = tails.agg(F.min(day_number("since"))).first()[0]
-
-        readings = self.readings.read_since(first_day).join(tails, "city").where("timestamp >= since")
-        stored = self.result.read_since(first_day).join(tails, "city", "left")
-        kept = stored.where(F.col("since").isNull() | (start < F.col("since"))).drop("since")
-        self.result.replace_since(kept.unionByName(self.periods(readings, heads)), first_day)
+        heads, (first_day,) = materialize_measured(self._heads(batch), F.min(day_number("since")))
+        readings, stored = (
+            table.read_since(first_day)
+            .join(heads.select("city", "since"), "city")
+            .where(f"{table.spec.dated_by} >= since")
+            for table in (self.readings, self.result)
+        )
+        self.result.swap(stored, self.periods(readings, heads))
 
     def _heads(self, batch: DataFrame) -> DataFrame:
         start = F.col(self.result_spec.dated_by)
-        earliest = batch.groupBy("city").agg(F.min("timestamp").alias("earliest"))
+        earliest = as_lookup(batch.groupBy("city").agg(F.min("timestamp").alias("earliest")))
         before = self.result.read().join(earliest, "city").where(start < F.col("earliest"))
-        heads = first_per_key(before.drop("earliest"), ["city"], [start.desc()])
-        return earliest.join(heads, "city", "left").withColumn("since", F.coalesce(start, "earliest"))
+        # A city without an earlier period is represented by its row of ``earliest`` alone.
+        rivals = before.unionByName(earliest, allowMissingColumns=True)
+        heads = first_per_key(rivals, ["city"], [start.desc_nulls_last()])
+        return heads.withColumn("since", F.coalesce(start, "earliest"))
 
 
 class RainEpisodes(CityTimeline):
@@ -165,11 +164,12 @@ class RainEpisodes(CityTimeline):
             "moment_count": "BIGINT",
             "max_wind_speed": "DOUBLE",
         },
+        key=("city", "started_at"),
         dated_by="started_at",
     )
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return super().prepare(readings).where(is_rain())
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return super().prepare(documents).where(is_rain())
 
     def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
         return rain_episodes(readings)
@@ -188,11 +188,11 @@ class WeatherHistory(CityTimeline):
             "previous_class": "STRING",
             "reading_count": "BIGINT",
         },
+        key=("city", "valid_from"),
         dated_by="valid_from",
     )
 
     def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
         before_tail = heads.select("city", F.col("previous_class").alias("before_tail"))
         periods = class_periods(readings).join(before_tail, "city")
-        previous_class = F.coalesce("previous_class", "before_tail")
-        return periods.withColumn("previous_class", previous_class).drop("before_tail")
+        return periods.withColumn("previous_class", F.coalesce("previous_class", "before_tail"))

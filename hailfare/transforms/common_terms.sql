@@ -55,7 +55,8 @@ flat_documents AS (
         TRY_CAST(json_extract(doc, '$.main.humidity')::VARCHAR AS DOUBLE),
         TRY_CAST(json_extract(doc, '$.main.pressure')::VARCHAR AS DOUBLE),
         TRY_CAST(json_extract(doc, '$.wind.speed')::VARCHAR AS DOUBLE),
-        CASE WHEN json_type(doc, '$.weather[0].main') = 'VARCHAR' THEN doc ->> '$.weather[0].main' END
+        CASE WHEN json_type(doc, '$.weather[0].main') = 'VARCHAR'
+            THEN doc ->> '$.weather[0].main' END
     FROM parsed_files WHERE NOT is_blank
 ),
 readings AS NOT MATERIALIZED (
@@ -69,16 +70,41 @@ readings AS NOT MATERIALIZED (
             ELSE 'Autre' END AS weather_category,
         CASE WHEN wind_speed < 5 THEN '<5' WHEN wind_speed <= 10 THEN '5-10'
             WHEN wind_speed > 10 THEN '>10' END AS wind_band,
+        CASE WHEN temperature >= 150 THEN temperature - 273.15 ELSE temperature END AS celsius,
         fetched_at > observed_at + INTERVAL 7200 SECOND AS is_late
     FROM flat_documents
 ),
 city_readings AS (SELECT * FROM readings WHERE origin = 'city'),
 feed_readings AS (SELECT * FROM readings WHERE origin = 'feed'),
 file_readings AS (SELECT * FROM readings WHERE origin = 'file'),
+checked_files AS (
+    SELECT file_name, parsed_files.fetched_at, body, observed_at, is_late,
+        CASE
+            WHEN is_blank THEN 'blank'
+            WHEN doc IS NULL THEN 'unreadable'
+            WHEN json_type(doc, '$.dt') <> 'NULL' AND dt IS NULL
+                OR json_type(doc, '$.main.temp') <> 'NULL' AND temperature IS NULL
+                OR json_type(doc, '$.main.humidity') <> 'NULL' AND humidity IS NULL
+                OR json_type(doc, '$.main.pressure') <> 'NULL' AND pressure IS NULL
+                OR json_type(doc, '$.wind.speed') <> 'NULL' AND wind_speed IS NULL
+                OR json_type(doc, '$.weather') NOT IN ('NULL', 'ARRAY') THEN 'wrong_type'
+            WHEN dt IS NULL THEN 'no_time'
+            WHEN length(city) > 50 OR length(weather_condition) > 50 THEN 'too_long'
+        END AS reason
+    FROM parsed_files LEFT JOIN file_readings USING (file_name)
+),
 hour_readings AS (
     SELECT * FROM city_readings WHERE dt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY weather_hour ORDER BY dt DESC, file_name DESC) = 1
 ),
+true_hours AS (
+    SELECT hour_start, pickups, weather_hour, weather_class, celsius
+    FROM (SELECT hour_start, count(*) AS pickups FROM trips GROUP BY 1)
+    -- One o'clock is counted from midnight, so that it is the first of two where it is repeated.
+    JOIN hour_readings ON weather_hour = timezone('UTC', CASE hour(hour_start)
+        WHEN 1 THEN timezone('America/New_York', hour_start - INTERVAL 1 HOUR) + INTERVAL 1 HOUR
+        ELSE timezone('America/New_York', hour_start) END)
+),
 revised_readings AS (
     SELECT * FROM feed_readings WHERE city IS NOT NULL AND dt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city, dt ORDER BY file_name DESC) = 1

@@ -4,8 +4,7 @@ A *record* is a row as delivered. A *trip* is known by its vendor, pickup and dr
 and correct themselves, so a trip may have many records; the first one delivered stands for it.
 """
 
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ ROUTE = ("pulocationid", "dolocationid")
 
 def has_key() -> Column:
     """Whether a record names its vendor and both times."""
-    return reduce(and_, (F.col(name).isNotNull() for name in RECORD_KEY))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RECORD_KEY))
 
 
 def has_passengers() -> Column:
@@ -68,8 +67,13 @@ def to_trip_keys(records: DataFrame) -> DataFrame:
 
 def to_facts(trips: DataFrame, *keep: str) -> DataFrame:
     """The columns of the fact table for each row, followed by those named in ``keep``."""
-    return trips.select(
-        *TRIP_COLUMNS,
+    return trips.select(*TRIP_COLUMNS, *_fact_measures(), *keep)
+
+
+@cache
+def _fact_measures() -> tuple[Column, ...]:
+    """Built once: it takes hundreds of calls to the JVM, and streams need it for every batch."""
+    return (
         duration_minutes().alias("trip_duration"),
         distance_bin("trip_distance").alias("distance_bin"),
         payment_label("payment_type").alias("payment_type"),
@@ -78,16 +82,19 @@ def to_facts(trips: DataFrame, *keep: str) -> DataFrame:
         F.dayofweek("pickup_time").alias("pickup_day_of_week"),
         F.col("pulocationid").cast("string").alias("pickup_zone"),
         F.col("dolocationid").cast("string").alias("dropoff_zone"),
-        *keep,
     )
 
 
 def on_routes(rows: DataFrame) -> DataFrame:
     """The trips or records that name both of their zones."""
-    return rows.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
+    return rows.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
+
+
+def with_pickup_hour(trips: DataFrame) -> DataFrame:
+    """The trips with the full hour of their pickup as ``hour_start``."""
+    return trips.withColumn("hour_start", start_of_hour("pickup_time"))
 
 
 def hourly_pickups(trips: DataFrame, *by: str) -> DataFrame:
     """``trip_count`` for each ``hour_start`` that has pickups, and for further columns."""
-    hour = start_of_hour("pickup_time").alias("hour_start")
-    return trips.groupBy(hour, *by).agg(F.count("*").alias("trip_count"))
+    return with_pickup_hour(trips).groupBy("hour_start", *by).agg(F.count("*").alias("trip_count"))

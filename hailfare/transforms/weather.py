@@ -4,20 +4,31 @@ Readings have every column of ``weather_data`` and ``dim_weather``, so code that
 one of those tables runs on either.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import from_seconds, start_of_hour, to_utc
-from hailfare.functions.weather import weather_category, weather_class
+from hailfare.functions.columns import ColumnOrName
+from hailfare.functions.weather import UNKNOWN, weather_category, weather_class
 from hailfare.operators.dedup import first_per_key
+from hailfare.operators.joins import as_lookup
+from hailfare.transforms.trips import with_pickup_hour
 
 
 def to_readings(documents: DataFrame, *keep: str) -> DataFrame:
     """One flat row per document. ``timestamp`` is the time of observation in UTC."""
+    return documents.select(*_reading_columns(), *keep)
+
+
+@cache
+def _reading_columns() -> tuple[ColumnOrName, ...]:
+    """Built once: it takes hundreds of calls to the JVM, and streams need it for every batch."""
     observed = from_seconds("dt")
     conditions = F.col("weather.main")
     chief_condition = F.get(conditions, 0)
-    return documents.select(
+    return (
         "file_name",
         "fetched_at",
         observed.alias("timestamp"),
@@ -31,7 +42,6 @@ def to_readings(documents: DataFrame, *keep: str) -> DataFrame:
         weather_category(chief_condition).alias("weather_category"),
         F.hour(observed).alias("hour"),
         F.dayofweek(observed).alias("day_of_week"),
-        *keep,
     )
 
 
@@ -42,13 +52,12 @@ def newest_first() -> list[Column]:
 
 def with_hour(readings: DataFrame) -> DataFrame:
     """The readings that have a time, with its full hour as ``hour_start``."""
-    timed = readings.where(F.col("timestamp").isNotNull())
-    return timed.withColumn("hour_start", start_of_hour("timestamp"))
+    return readings.withColumn("hour_start", start_of_hour("timestamp"))
 
 
 def located(readings: DataFrame) -> DataFrame:
     """The readings that have both a city and a time."""
-    return readings.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    return readings.where("city IS NOT NULL AND timestamp IS NOT NULL")
 
 
 def latest_revisions(readings: DataFrame) -> DataFrame:
@@ -69,10 +78,10 @@ def hourly_classes(readings: DataFrame) -> DataFrame:
 def join_pickup_hour(trips: DataFrame, hourly: DataFrame, how: str = "left") -> DataFrame:
     """Join rows that carry an ``hour_start`` to the trips picked up in that hour.
 
-    The two clocks are compared as they stand. No hint is given: Spark broadcasts one city's weather
-    because its files are small, and shuffles with skew handling should they ever not be.
+    The two clocks are compared as they stand. The trips are not shuffled as long as the hourly rows
+    are few enough to broadcast.
     """
-    return trips.join(hourly, start_of_hour("pickup_time") == F.col("hour_start"), how)
+    return with_pickup_hour(trips).join(as_lookup(hourly), "hour_start", how)
 
 
 def with_true_class(rows: DataFrame, local_time: str, readings: DataFrame, zone: str) -> DataFrame:
@@ -80,6 +89,11 @@ def with_true_class(rows: DataFrame, local_time: str, readings: DataFrame, zone:
 
     It is ``Unknown`` for an hour without a reading.
     """
-    classes = hourly_classes(readings).withColumnRenamed("hour_start", "utc_hour")
-    placed = rows.withColumn("utc_hour", start_of_hour(to_utc(local_time, zone)))
-    return placed.join(classes, "utc_hour", "left").fillna({"weather_class": "Unknown"}).drop("utc_hour")
+    classes = as_lookup(hourly_classes(readings).withColumnRenamed("hour_start", "_utc_hour"))
+    return (
+        rows.withColumn("_utc", to_utc(local_time, zone))
+        .withColumn("_utc_hour", start_of_hour("_utc"))
+        .join(classes, "_utc_hour", "left")
+        .fillna({"weather_class": UNKNOWN})
+        .drop("_utc", "_utc_hour")
+    )

@@ -16,16 +16,16 @@ def latest_per_city_hour(readings: DataFrame) -> DataFrame:
     """The newest reading of each city and hour, whole, and how many rows it stands for."""
     values = ("temperature", "humidity", "wind_speed", "weather_condition")
     reading = F.struct(F.col("timestamp").alias("observed_at"), "file_name", *values)
-    hours = with_hour(readings).groupBy("hour_start", "city").agg(
-        F.max(reading).alias("newest"), F.count("*").alias("row_count")
-    )
+    by_hour = with_hour(readings).groupBy("hour_start", "city")
+    hours = by_hour.agg(F.max(reading).alias("newest"), F.count("*").alias("row_count"))
     flat = hours.select("city", F.col("hour_start").alias("weather_hour"), "newest.*", "row_count")
     return flat.drop("file_name")
 
 
 def gaps(readings: DataFrame) -> DataFrame:
     """Each city's outages: the runs of hours without a reading between two hours with one."""
-    covered = located(readings).select("city", floor_to(to_seconds("timestamp"), HOUR).alias("hour"))
+    hour = floor_to(to_seconds("timestamp"), HOUR)
+    covered = located(readings).select("city", hour.alias("hour"))
     following = F.lead("hour").over(Window.partitionBy("city").orderBy("hour"))
     spans = covered.distinct().select(
         "city", (F.col("hour") + HOUR).alias("start"), following.alias("end")
@@ -44,15 +44,15 @@ def filled_temperatures(readings: DataFrame, max_span_seconds: int = 6 * HOUR) -
     ``span_seconds`` is the distance between those two readings, or 0 for one on the full hour.
     Longer gaps stay open, and nothing is extended beyond a city's first or last reading.
     """
-    points = latest_revisions(readings).where("temperature IS NOT NULL").select(
-        "city", F.struct(to_seconds("timestamp").alias("at"), "temperature").alias("point")
-    )
+    point = F.struct(to_seconds("timestamp").alias("at"), "temperature").alias("point")
+    points = latest_revisions(readings).where("temperature IS NOT NULL").select("city", point)
     # Of the readings that lead up to a full hour, only the first and last can border one.
     next_full_hour = (F.ceil(F.col("point.at") / HOUR) * HOUR).alias("hour")
     hours = points.groupBy(next_full_hour, "city").agg(
         F.min("point").alias("first"), F.max("point").alias("left")
     )
-    hours = hours.withColumn("right", F.lead("first").over(Window.partitionBy("city").orderBy("hour")))
+    in_order = Window.partitionBy("city").orderBy("hour")
+    hours = hours.withColumn("right", F.lead("first").over(in_order))
 
     left, right, hour = F.col("left"), F.col("right"), F.col("hour")
     span = right["at"] - left["at"]

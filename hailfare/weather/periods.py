@@ -25,7 +25,8 @@ def rain_episodes(readings: DataFrame, max_pause_seconds: int = 2 * HOUR) -> Dat
     )
     in_order = Window.partitionBy("city").orderBy("started_at")
     pause = seconds_between(F.lag("ended_at").over(in_order), "started_at")
-    return _runs(blocks, in_order, pause > max_pause_seconds).groupBy("city", "run").agg(
+    episodes = _runs(blocks, in_order, pause > max_pause_seconds).groupBy("city", "run")
+    return episodes.agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("moment_count").alias("moment_count"),
@@ -56,7 +57,8 @@ def class_periods(readings: DataFrame) -> DataFrame:
         .drop("day", "run")
     )
     is_closed = F.col("previous_class").isNotNull() & F.col("valid_to").isNotNull()
-    periods = day_runs.where(is_closed).unionByName(_joined_across_midnight(day_runs.where(~is_closed)))
+    completed = _joined_across_midnight(day_runs.where(~is_closed))
+    periods = day_runs.where(is_closed).unionByName(completed)
     return periods.select(
         "city", "valid_from", "valid_to", "weather_class", "previous_class", "reading_count"
     )
@@ -69,7 +71,8 @@ def _joined_across_midnight(open_runs: DataFrame) -> DataFrame:
         {name: F.coalesce(name, value) for name, value in _neighbours(in_order).items()}
     )
     changed = F.col("weather_class") != F.col("previous_class")
-    return _runs(linked, in_order, changed).groupBy("city", "run", "weather_class").agg(
+    periods = _runs(linked, in_order, changed).groupBy("city", "run", "weather_class")
+    return periods.agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "valid_from").alias("valid_to"),
         F.min_by("previous_class", "valid_from").alias("previous_class"),

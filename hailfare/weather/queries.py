@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailfare.sources.dataset import Dataset
-from hailfare.weather import daily, hourly
+from hailfare.weather import daily, hourly, repair
 
 
 def weather_latest_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def weather_hourly_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature range, strongest wind and conditions per city and day."""
     return daily.daily_summary(Dataset(spark, data_dir).feed_readings())
+
+
+def weather_readings_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with kelvin, zero times and odd spellings mended, and what was mended in each."""
+    return repair.repair_readings(Dataset(spark, data_dir).feed_readings())
