@@ -10,5 +10,6 @@ rates AS (
     FROM matched, classes WHERE pulocationid IS NOT NULL GROUP BY 1, 2, 3
 )
 SELECT *, trips_per_hour / nullif(
-    max(trips_per_hour) FILTER (weather_class = 'Clear') OVER (PARTITION BY pulocationid), 0) AS lift
+    max(trips_per_hour) FILTER (weather_class = 'Clear') OVER (PARTITION BY pulocationid), 0
+) AS lift
 FROM rates

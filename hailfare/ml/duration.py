@@ -5,7 +5,7 @@ of the minutes; undoing that predicts a median, which suits absolute errors. It
 
 * a regression on distance, hour, weekend and weather for the whole city;
 * a table of routes, with how far each departs from that regression, and with its usual distance,
-  which stands in where the meter gives none.
+  which stands in where the meter gives none. On an unseen route, the city's usual distance does.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -72,6 +72,7 @@ def train(history: DataFrame, model_path: str) -> None:
     routes = measured.groupBy(*ROUTE).agg(
         (misses / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("departure"),
         F.avg("log_distance").alias("usual_log_distance"),
+        F.count("*").alias("trips"),
     )
     routes.write.parquet(f"{model_path}/routes")
 
@@ -81,7 +82,9 @@ def predict(rides: DataFrame, model_path: str) -> DataFrame:
     regression = LinearRegressionModel.load(f"{model_path}/regression")
     routes = rides.sparkSession.read.parquet(f"{model_path}/routes")
     known = rides.withColumns(_conditions()).join(routes, list(ROUTE), "left")
-    known = known.withColumn("log_distance", F.coalesce("log_distance", "usual_log_distance"))
+    of_city = routes.selectExpr("sum(usual_log_distance * trips) / sum(trips)").scalar()
+    best_known = F.coalesce("log_distance", "usual_log_distance", of_city)
+    known = known.withColumn("log_distance", best_known)
     minutes = F.exp(_log_minutes(regression) + F.coalesce("departure", F.lit(0.0)))
     return known.select(*rides.columns, minutes.alias("predicted_minutes"))
 

@@ -4,18 +4,38 @@ Both updates recompute what the new rows touch instead of adding to stored numbe
 twice, or again after a failure, gives the same table.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.jobs.trip_fact import merge_first_records
+from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
+from hailfare.models.refresh import TRIP_SUMMARY_PER_HOUR
 from hailfare.models.summaries import paired_totals, summary_per_hour
 from hailfare.operators.joins import as_lookup
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import TRIP_KEY_COLUMNS
-from hailfare.storage.warehouse import Table, TableSpec, days_in
-from hailfare.transforms.trips import TRIP_COLUMNS, TRIP_KEY, keyed_records, with_pickup_hour
+from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
+from hailfare.transforms.trips import (
+    DELIVERY_ORDER,
+    TRIP_COLUMNS,
+    TRIP_KEY,
+    keyed_records,
+    with_pickup_hour,
+)
 from hailfare.transforms.weather import join_pickup_hour, latest_per_hour
 
+# Apart from the summary that a refresh rebuilds, since each is made from trips of its own.
+RUNNING_SUMMARY = replace(TRIP_SUMMARY_PER_HOUR, name="running_hourly_summary")
+SUMMARISED_TRIPS = replace(
+    FIRST_FACTS,
+    name="running_hourly_summary_trips",
+    columns={
+        name: FIRST_FACTS.columns[name]
+        for name in (*TRIP_COLUMNS, "trip_duration", "tip_percent", *DELIVERY_ORDER)
+    },
+)
+
 TRIP_WEATHER = TableSpec(
     "trip_weather",
     {
@@ -30,13 +50,9 @@ TRIP_WEATHER = TableSpec(
 _READING_COLUMNS = ("file_name", "weather_category", "temperature")
 
 
-def update_hourly_summary(
-    records: DataFrame, readings: DataFrame, trips: Table, summary: Table
-) -> None:
-    """Merge a delivery into the stored trips and recompute the summary of the hours it touches.
-
-    ``trips`` has the columns of ``FIRST_FACTS``, ``summary`` those of ``TRIP_SUMMARY_PER_HOUR``.
-    """
+def update_hourly_summary(records: DataFrame, readings: DataFrame, warehouse: Warehouse) -> None:
+    """Merge a delivery into the stored trips and recompute the summary of the hours it touches."""
+    trips, summary = warehouse.table(SUMMARISED_TRIPS), warehouse.table(RUNNING_SUMMARY)
     days = merge_first_records(records, trips).days
     touched = as_lookup(with_pickup_hour(keyed_records(records)).select("hour_start").distinct())
     facts = with_pickup_hour(trips.read(days)).join(touched, "hour_start", "left_semi")

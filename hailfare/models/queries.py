@@ -79,11 +79,9 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The hourly summary after updating it delivery by delivery; it equals a full rebuild."""
     data = Dataset(spark, data_dir)
     warehouse, readings = data.new_warehouse(), data.city_readings()
-    trips = warehouse.table(trip_fact.FIRST_FACTS)
-    summary = warehouse.table(refresh.TRIP_SUMMARY_PER_HOUR)
     for records in monthly_deliveries(data.records()).values():
-        incremental.update_hourly_summary(records, readings, trips, summary)
-    return summary.read()
+        incremental.update_hourly_summary(records, readings, warehouse)
+    return warehouse.table(incremental.RUNNING_SUMMARY).read()
 
 
 def late_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ Parquet enforces no key, so this is where a broken one would show. An *error* me
 not keep its promise. A *warning* means that it faithfully loaded doubtful input.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.errors import BrokenTableError
 from hailfare.functions.columns import sum_or_zero
 from hailfare.functions.weather import KELVIN_FROM
 from hailfare.models.refresh import TRIP_ENRICHED, TRIP_SUMMARY_PER_HOUR
@@ -18,6 +20,8 @@ from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA, TEX
 from hailfare.storage.warehouse import TableSpec, Warehouse
 from hailfare.transforms.trips import hourly_pickups
 
+log = logging.getLogger(__name__)
+
 ERROR, WARNING = "error", "warning"
 
 # For each table, the name, severity and failing condition of its checks of single rows.
@@ -59,6 +63,17 @@ def check_tables(warehouse: Warehouse) -> DataFrame:
     return union_all(results)
 
 
+def require_sound_tables(warehouse: Warehouse) -> None:
+    """Log every check that some row fails, and raise if one of them is an error."""
+    errors = []
+    for table, check, severity, rows in check_tables(warehouse).where("failing_rows > 0").collect():
+        log.warning("%d rows of %s fail %s", rows, table, check)
+        if severity == ERROR:
+            errors.append(f"{table} fails {check}")
+    if errors:
+        raise BrokenTableError("; ".join(errors))
+
+
 def _check_key(spec: TableSpec, rows: DataFrame) -> DataFrame:
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in spec.key))
     checks = {

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hailfare.errors import DeliveryError
 from hailfare.operators.frames import conform, missing_columns, union_all
+from hailfare.sources.landing import landing_reader
 from hailfare.storage import files
 
 RECORD_SCHEMA = (
@@ -64,10 +66,6 @@ _SPARK_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
 _MONTH_IN_NAME = r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])"
 
 
-class DeliveryError(Exception):
-    """Delivered trip files are unreadable or empty, or lack required columns."""
-
-
 def read_trip_files(
     spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
@@ -89,7 +87,7 @@ def read_trip_files(
 
 def stream_trip_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Trip files of ``RECORD_SCHEMA`` as they land. ``options`` go to Spark's file source."""
-    stream = spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(path)
+    stream = landing_reader(spark, **options).schema(RECORD_SCHEMA).parquet(path)
     return stream.withColumns({name: F.coalesce(name, value) for name, value in _origin().items()})
 
 

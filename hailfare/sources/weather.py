@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from hailfare.functions.clock import from_seconds
 from hailfare.functions.documents import member, parse_sealed, sole_object, typed
+from hailfare.sources.landing import landing_reader
 
 BODY_SCHEMA = (
     T.StructType()
@@ -40,7 +41,7 @@ def read_weather_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_weather_folder(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The ``*.json`` files of a folder as they land. ``options`` go to Spark's file source."""
-    return _as_files(spark.readStream.options(**options).text(path, **_WHOLE_JSON_FILES))
+    return _as_files(landing_reader(spark, **options).text(path, **_WHOLE_JSON_FILES))
 
 
 def read_weather_lines(spark: SparkSession, path: str) -> DataFrame:

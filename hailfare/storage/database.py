@@ -17,6 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailfare.errors import BrokenTableError
 from hailfare.session import runs_in_one_process
 from hailfare.storage.scratch import materialize
 from hailfare.storage.warehouse import TableSpec, checked_identifier
@@ -29,10 +30,6 @@ _LOGIN = ("user", "password")
 _STANDARD_TYPES = {"TIMESTAMP_NTZ": "TIMESTAMP", "DOUBLE": "DOUBLE PRECISION", "STRING": "TEXT"}
 
 
-class LoadError(Exception):
-    """After a load, a table does not hold as many rows as were sent."""
-
-
 @dataclass(frozen=True)
 class Database:
     """A database that every executor can connect to.
@@ -100,7 +97,7 @@ class Database:
             self.append(spec, rows)
             (stored,) = self._query(f'SELECT COUNT(*) AS "rows" FROM {spec.name}').first()
             if stored != expected:
-                raise LoadError(f"{spec.name} holds {stored} rows instead of {expected}")
+                raise BrokenTableError(f"{spec.name} holds {stored} rows instead of {expected}")
 
         self._attempt(spec, load)
 
@@ -129,7 +126,7 @@ class Database:
         for _ in range(self.attempts - 1):
             try:
                 return load()
-            except (Py4JJavaError, LoadError):
+            except (Py4JJavaError, BrokenTableError):
                 log.warning("Loading %s failed; trying again", spec.name, exc_info=True)
         return load()
 

@@ -182,7 +182,7 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         database: str = "hailfare",
-        grain: Grain = Grain.MONTH,
+        grain: Grain = Grain.DAY,
     ):
         self.spark = spark
         self.location = files.absolute(spark, location)

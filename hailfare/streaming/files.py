@@ -11,12 +11,13 @@ from hailfare.sources.weather import parse_files
 from hailfare.storage.scratch import materialize_measured
 from hailfare.storage.tables import DIM_WEATHER
 from hailfare.storage.warehouse import TableSpec, day_number
-from hailfare.streaming.job import StreamJob
+from hailfare.streaming.job import Input, StreamJob
 
 
 class WeatherIngest(StreamJob):
     """Parses fetched files into ``weather_data`` and ``dim_weather``, each file exactly once."""
 
+    inputs = (Input.FILES,)
     result_spec = DIM_WEATHER
 
     def prepare(self, weather_files: DataFrame) -> DataFrame:
@@ -31,9 +32,10 @@ class FetchHealth(StreamJob):
 
     Unlike an observation, a fetch is never late: its time is when the file landed. So this job
     needs no ledger. Spark's own state holds the open hours, and a watermark clears them out once
-    they are ``slack`` old.
+    they are ``slack`` old. An archive of older files must therefore be fed to a new job.
     """
 
+    inputs = (Input.FILES,)
     result_spec = TableSpec(
         "fetch_health",
         {
@@ -45,7 +47,6 @@ class FetchHealth(StreamJob):
         },
         dated_by="fetch_hour",
     )
-    # As long as Spark's file source itself waits for a file that turns up out of order.
     slack = "7 days"
 
     def prepare(self, weather_files: DataFrame) -> DataFrame:

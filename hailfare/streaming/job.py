@@ -9,22 +9,38 @@ results.
 """
 
 from abc import ABC, abstractmethod
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hailfare.storage.scratch import short_lived
-from hailfare.storage.warehouse import TableSpec, Warehouse
+from hailfare.storage.warehouse import Table, TableSpec, Warehouse
+
+
+class Input(Enum):
+    """What a stream carries."""
+
+    RECORDS = "meter records"
+    FILES = "fetched weather files"
+    DOCUMENTS = "weather documents"
 
 
 class StreamJob(ABC):
-    """A job that keeps the table ``result_spec`` current from one or more streams."""
+    """A job that keeps the table ``result_spec`` current from a stream for each of ``inputs``."""
 
+    inputs: tuple[Input, ...]
     result_spec: TableSpec
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.result = warehouse.table(self.result_spec)
+        self.tables: list[Table] = []
+        self.result = self.own(self.result_spec)
+
+    def own(self, spec: TableSpec) -> Table:
+        """Open a table that this job writes, and list it in ``tables``."""
+        self.tables.append(self.warehouse.table(spec))
+        return self.tables[-1]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailfare.jobs.weather import load_dimension
 from hailfare.sources.dataset import Dataset
-from hailfare.storage.tables import DIM_WEATHER, WEATHER_DATA
-from hailfare.storage.warehouse import Table, Warehouse
+from hailfare.storage.tables import WEATHER_DATA
+from hailfare.storage.warehouse import Warehouse
 from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import StreamJob
 from hailfare.streaming.replay import History, replay
@@ -27,13 +27,13 @@ def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per hour and weather category, from a stream of records and stored weather."""
     data = Dataset(spark, data_dir)
-    return _from_records(data, trips.HourlySummary(*_with_stored_weather(data)))
+    return _from_records(data, trips.HourlySummary(_with_stored_weather(data)))
 
 
 def stream_daily_peak_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest hour and its temperature; late trips may move an earlier day's peak."""
     data = Dataset(spark, data_dir)
-    return _from_records(data, trips.DailyPeaks(*_with_stored_weather(data)))
+    return _from_records(data, trips.DailyPeaks(_with_stored_weather(data)))
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +82,10 @@ def stream_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_feed(Dataset(spark, data_dir), weather.WeatherHistory)
 
 
-def _with_stored_weather(data: Dataset) -> tuple[Warehouse, Table]:
+def _with_stored_weather(data: Dataset) -> Warehouse:
     warehouse = data.new_warehouse()
     load_dimension(data.table("city_weather"), warehouse)
-    return warehouse, warehouse.table(DIM_WEATHER)
+    return warehouse
 
 
 def _from_records(data: Dataset, job: trips.RecordJob, *others: History) -> DataFrame:

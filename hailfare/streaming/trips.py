@@ -1,21 +1,18 @@
 """Streaming jobs over arriving meter records."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of
 from hailfare.functions.weather import weather_class, wind_band
 from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
-from hailfare.models.incremental import update_hourly_summary
-from hailfare.models.refresh import TRIP_SUMMARY_PER_HOUR
+from hailfare.models.incremental import RUNNING_SUMMARY, SUMMARISED_TRIPS, update_hourly_summary
 from hailfare.operators.dedup import first_per_key
 from hailfare.operators.joins import as_lookup
 from hailfare.sources.trips import FACT_COLUMNS
-from hailfare.storage.tables import TRIP_KEY_COLUMNS
+from hailfare.storage.tables import DIM_WEATHER, TRIP_KEY_COLUMNS
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
-from hailfare.streaming.job import StreamJob
+from hailfare.streaming.job import Input, StreamJob
 from hailfare.transforms.trips import (
     DELIVERY_ORDER,
     RECORD_KEY,
@@ -29,6 +26,7 @@ from hailfare.transforms.weather import to_readings, with_hour
 class RecordJob(StreamJob):
     """A job whose first stream is of meter records, of which it needs the columns in ``reads``."""
 
+    inputs = (Input.RECORDS,)
     reads: tuple[str, ...]
 
     def _key_ledger(self, **more_columns: str) -> Table:
@@ -39,7 +37,7 @@ class RecordJob(StreamJob):
             key=(*TRIP_KEY, *more_columns),
             dated_by="pickup_time",
         )
-        return self.warehouse.table(spec)
+        return self.own(spec)
 
 
 class TripFacts(RecordJob):
@@ -56,27 +54,21 @@ class TripFacts(RecordJob):
 
 
 class HourlySummary(TripFacts):
-    """Keeps the summary per hour and weather category current.
-
-    ``weather`` is a table like ``dim_weather``. It is read anew for every batch.
-    """
+    """Keeps the summary per hour and weather category current, against ``dim_weather``."""
 
-    result_spec = replace(TRIP_SUMMARY_PER_HOUR, name="live_hourly_summary")
+    result_spec = RUNNING_SUMMARY
 
-    def __init__(self, warehouse: Warehouse, weather: Table):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.weather = weather
-        self.trips = warehouse.table(replace(FIRST_FACTS, name=f"{self.result_spec.name}_trips"))
+        self.own(SUMMARISED_TRIPS)
+        self.weather = warehouse.table(DIM_WEATHER)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        update_hourly_summary(batch, self.weather.read(), self.trips, self.result)
+        update_hourly_summary(batch, self.weather.read(), self.warehouse)
 
 
 class DailyPeaks(RecordJob):
-    """Tracks each day's busiest hour and its mean temperature.
-
-    ``weather`` is a table like ``dim_weather``. It is read anew for every batch.
-    """
+    """Tracks each day's busiest hour, and its mean temperature in ``dim_weather``."""
 
     result_spec = TableSpec(
         "daily_peaks",
@@ -90,9 +82,9 @@ class DailyPeaks(RecordJob):
     )
     reads = RECORD_KEY
 
-    def __init__(self, warehouse: Warehouse, weather: Table):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.weather = weather
+        self.weather = warehouse.table(DIM_WEATHER)
         self.trips = self._key_ledger()
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -166,6 +158,7 @@ class TripWeatherCounts(RecordJob):
     hourly counts, so the pairs themselves are never built.
     """
 
+    inputs = (Input.RECORDS, Input.DOCUMENTS)
     result_spec = TableSpec(
         "trip_weather_counts",
         {
@@ -194,7 +187,7 @@ class TripWeatherCounts(RecordJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.trips = self._key_ledger()
-        self.readings = warehouse.table(self.readings_spec)
+        self.readings = self.own(self.readings_spec)
 
     def prepare(self, records: DataFrame, documents: DataFrame) -> DataFrame:
         trips = keyed_records(records.select(*self.reads))

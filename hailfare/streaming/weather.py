@@ -10,7 +10,7 @@ from hailfare.operators.dedup import first_per_key
 from hailfare.operators.joins import as_lookup
 from hailfare.storage.scratch import materialize_measured
 from hailfare.storage.warehouse import TableSpec, Warehouse, day_number, days_in
-from hailfare.streaming.job import StreamJob
+from hailfare.streaming.job import Input, StreamJob
 from hailfare.transforms.weather import located, to_readings, with_hour
 from hailfare.weather.periods import class_periods, rain_episodes
 
@@ -40,6 +40,7 @@ class CurrentWeather(StreamJob):
     no longer watched lie in partitions that no batch rewrites.
     """
 
+    inputs = (Input.DOCUMENTS,)
     result_spec = TableSpec(
         "current_weather",
         {
@@ -71,6 +72,7 @@ class CurrentWeather(StreamJob):
 class HourlyWeather(StreamJob):
     """Sums up each city's hours. Late files are counted and kept in a side table, not averaged."""
 
+    inputs = (Input.DOCUMENTS,)
     result_spec = TableSpec(
         "hourly_weather",
         {
@@ -86,8 +88,8 @@ class HourlyWeather(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.on_time = warehouse.table(_ledger("on_time_readings"))
-        self.late = warehouse.table(_ledger("late_readings"))
+        self.on_time = self.own(_ledger("on_time_readings"))
+        self.late = self.own(_ledger("late_readings"))
 
     def prepare(self, documents: DataFrame) -> DataFrame:
         return _ledger_rows(documents)
@@ -116,9 +118,11 @@ class CityTimeline(StreamJob):
     earliest new reading. Of the tail, only the periods that come out differently are written.
     """
 
+    inputs = (Input.DOCUMENTS,)
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = warehouse.table(_ledger(f"{self.result_spec.name}_readings"))
+        self.readings = self.own(_ledger(f"{self.result_spec.name}_readings"))
 
     @abstractmethod
     def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:

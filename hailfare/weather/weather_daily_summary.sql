@@ -7,7 +7,8 @@ prevailing AS (
 ),
 reported AS (
     SELECT city, weather_date, count(DISTINCT element.main) AS conditions
-    FROM dated JOIN (SELECT file_name, unnest(weather) AS element FROM weather_feed) USING (file_name)
+    FROM dated
+    JOIN (SELECT file_name, unnest(weather) AS element FROM weather_feed) USING (file_name)
     GROUP BY 1, 2
 )
 SELECT city, weather_date, count(*) AS reading_count, min(temperature) AS min_temperature,

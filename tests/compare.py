@@ -5,12 +5,15 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hailfare.plain_sql import statement_of
 from hailfare.sources.dataset import SCHEMAS
 
+KEY = ["vendorid", "pickup_time", "dropoff_time"]
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
@@ -22,6 +25,22 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plain_trips(data_dir: str, clean: bool = False) -> pd.DataFrame:
+    """The trips of a dataset folder, worked out with pandas, with their ``seconds``."""
+    names = {"tpep_pickup_datetime": "pickup_time", "tpep_dropoff_datetime": "dropoff_time"}
+    rows = pd.read_parquet(Path(data_dir) / "raw_trips.parquet").rename(columns=names)
+    if clean:
+        rows = rows.query("passenger_count > 0 and trip_distance > 0")
+    rows = rows.dropna(subset=KEY).sort_values(["source_file", "file_row"]).drop_duplicates(KEY)
+    return rows.assign(seconds=(rows.dropoff_time - rows.pickup_time).dt.total_seconds())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several; nulls come first."""
+    found = rows.select(*columns).orderBy(*columns).toArrow().to_pydict().values()
+    return list(zip(*found, strict=True)) if len(columns) > 1 else next(iter(found))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and multisets of rows; floating-point values agree to nine digits."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))
