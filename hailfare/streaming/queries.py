@@ -79,7 +79,7 @@ def stream_rain_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each city's weather class, with one validity period per change."""
-    return _from_feed(Dataset(spark, data_dir), weather.WeatherHistory)
+    return _from_feed(Dataset(spark, data_dir), weather.WeatherHistory).drop("settled")
 
 
 def _with_stored_weather(data: Dataset) -> Warehouse:

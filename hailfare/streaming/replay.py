@@ -1,7 +1,6 @@
 """Backfilling a streaming job from stored history."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,9 @@ class History:
     def deliveries(self, count: int) -> list[DataFrame]:
         """All rows, cut into equally long stretches of arrival time, earliest first."""
         arrival = F.col(self.arrived_at)
-        span = self.rows.agg(date_of(F.min(arrival)), date_of(F.max(arrival))).first()
-        first, last = (day or date.min for day in span)
+        first, last = self.rows.agg(date_of(F.min(arrival)), date_of(F.max(arrival))).first()
+        if first is None:
+            return [self.rows.limit(0)] * (count - 1) + [self.rows]
         deliveries, rest = [], self.rows
         for index in range(1, count):
             cut = F.lit(first + (last - first) * index / count)

@@ -1,18 +1,17 @@
 """Streaming jobs over the weather documents of many cities."""
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.weather import is_late, is_rain
 from hailfare.operators.dedup import first_per_key
-from hailfare.operators.joins import as_lookup
-from hailfare.storage.scratch import materialize_measured
-from hailfare.storage.warehouse import TableSpec, Warehouse, day_number, days_in
+from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
 from hailfare.streaming.job import Input, StreamJob
 from hailfare.transforms.weather import located, to_readings, with_hour
-from hailfare.weather.periods import class_periods, rain_episodes
+from hailfare.weather import periods
 
 _LEDGER_COLUMNS = {
     "file_name": "STRING",
@@ -33,6 +32,10 @@ def _ledger_rows(documents: DataFrame) -> DataFrame:
     return located(to_readings(documents)).select(*_LEDGER_COLUMNS)
 
 
+def _of_cities(table: Table, cities: DataFrame) -> DataFrame:
+    return table.read().join(cities.select("city"), "city", "left_semi")
+
+
 class CurrentWeather(StreamJob):
     """Keeps each city's newest reading, which a late one never replaces.
 
@@ -61,7 +64,7 @@ class CurrentWeather(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._newest(batch)
-        stored = self.result.read().join(arrived.select("city"), "city", "left_semi")
+        stored = _of_cities(self.result, arrived)
         self.result.swap(stored, self._newest(stored.unionByName(arrived)))
 
     @staticmethod
@@ -113,9 +116,9 @@ class HourlyWeather(StreamJob):
 class CityTimeline(StreamJob):
     """Keeps a table of each city's consecutive periods, which late readings may split or join.
 
-    A reading cannot affect what ended before the period that it falls in. So for each city of a
-    batch, only the *tail* is rebuilt: everything from the last period that began before the city's
-    earliest new reading. Of the tail, only the periods that come out differently are written.
+    Beside its ledger it stores the pieces that each day's readings reduce to. A batch remakes the
+    pieces of the days that it touches and joins them to those of its cities' other days, whose
+    readings it never has to read. Only periods that come out differently are written.
     """
 
     inputs = (Input.DOCUMENTS,)
@@ -123,37 +126,24 @@ class CityTimeline(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.readings = self.own(_ledger(f"{self.result_spec.name}_readings"))
+        self.pieces = self.own(replace(self.result_spec, name=f"{self.result_spec.name}_pieces"))
 
     @abstractmethod
-    def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
-        """The periods of the tails. ``heads`` has the stored period at which each tail begins."""
+    def pieces_of(self, readings: DataFrame) -> DataFrame:
+        """The pieces of whole days of readings."""
+
+    @abstractmethod
+    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
+        """Bring the result up to date, after the pieces of these cities and days have changed."""
 
     def prepare(self, documents: DataFrame) -> DataFrame:
         return _ledger_rows(documents)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch, "timestamp")
-        if not days:
-            return
         self.readings.insert_new(batch.distinct(), days)
-
-        heads, (first_day,) = materialize_measured(self._heads(batch), F.min(day_number("since")))
-        readings, stored = (
-            table.read_since(first_day)
-            .join(heads.select("city", "since"), "city")
-            .where(f"{table.spec.dated_by} >= since")
-            for table in (self.readings, self.result)
-        )
-        self.result.swap(stored, self.periods(readings, heads))
-
-    def _heads(self, batch: DataFrame) -> DataFrame:
-        start = F.col(self.result_spec.dated_by)
-        earliest = as_lookup(batch.groupBy("city").agg(F.min("timestamp").alias("earliest")))
-        before = self.result.read().join(earliest, "city").where(start < F.col("earliest"))
-        # A city without an earlier period is represented by its row of ``earliest`` alone.
-        rivals = before.unionByName(earliest, allowMissingColumns=True)
-        heads = first_per_key(rivals, ["city"], [start.desc_nulls_last()])
-        return heads.withColumn("since", F.coalesce(start, "earliest"))
+        self.pieces.replace_partitions(self.pieces_of(self.readings.read(days)))
+        self.rejoin(batch.select("city").distinct(), days)
 
 
 class RainEpisodes(CityTimeline):
@@ -175,8 +165,12 @@ class RainEpisodes(CityTimeline):
     def prepare(self, documents: DataFrame) -> DataFrame:
         return super().prepare(documents).where(is_rain())
 
-    def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
-        return rain_episodes(readings)
+    def pieces_of(self, readings: DataFrame) -> DataFrame:
+        return periods.rain_pieces(readings)
+
+    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
+        stored, pieces = (_of_cities(table, cities) for table in (self.result, self.pieces))
+        self.result.swap(stored, periods.rain_episodes(pieces))
 
 
 class WeatherHistory(CityTimeline):
@@ -191,12 +185,19 @@ class WeatherHistory(CityTimeline):
             "weather_class": "STRING",
             "previous_class": "STRING",
             "reading_count": "BIGINT",
+            "settled": "BOOLEAN",
         },
         key=("city", "valid_from"),
         dated_by="valid_from",
     )
 
-    def periods(self, readings: DataFrame, heads: DataFrame) -> DataFrame:
-        before_tail = heads.select("city", F.col("previous_class").alias("before_tail"))
-        periods = class_periods(readings).join(before_tail, "city")
-        return periods.withColumn("previous_class", F.coalesce("previous_class", "before_tail"))
+    def pieces_of(self, readings: DataFrame) -> DataFrame:
+        return periods.class_pieces(readings)
+
+    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
+        # A settled period depends on its own day alone, so those of other days stay as they are.
+        tables = self.result, self.pieces
+        old_settled, new_settled = (table.read(days).where("settled") for table in tables)
+        old_others, pieces = (_of_cities(table, cities).where("NOT settled") for table in tables)
+        new_others = periods.periods_across_midnight(pieces)
+        self.result.swap(old_settled.union(old_others), new_settled.unionByName(new_others))

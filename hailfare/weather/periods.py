@@ -1,4 +1,9 @@
-"""Stretches of a city's weather: episodes of rain, and periods of one weather class."""
+"""Stretches of a city's weather: episodes of rain, and periods of one weather class.
+
+Both are found in two steps. Readings are first reduced to *pieces* that lie within one day, and
+only a few pieces per day are then put in order by city. So a city that is polled every second
+weighs no more in that window than one that is polled hourly.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +13,28 @@ from hailfare.functions.clock import HOUR, date_of, seconds_between, to_seconds
 from hailfare.functions.weather import is_rain, weather_class
 from hailfare.transforms.weather import latest_revisions, located
 
+# The longest pause between two rainy readings of one episode.
+MAX_PAUSE_SECONDS = 2 * HOUR
 
-def rain_episodes(readings: DataFrame, max_pause_seconds: int = 2 * HOUR) -> DataFrame:
-    """Group each city's distinct rainy moments into episodes that no longer pause interrupts.
 
-    Time is cut into blocks as long as the pause. A block's moments share an episode, so blocks are
-    summed up first, and only they are put in order.
-    """
-    moments = located(readings).where(is_rain()).groupBy("city", "timestamp")
-    moments = moments.agg(F.max("wind_speed").alias("wind_speed"))
-    blocks = moments.groupBy("city", F.floor(to_seconds("timestamp") / max_pause_seconds)).agg(
+def rain_pieces(readings: DataFrame) -> DataFrame:
+    """Sum up each city's distinct rainy moments in blocks of time too short to hold a pause."""
+    block = F.floor(to_seconds("timestamp") / MAX_PAUSE_SECONDS)
+    rainy = located(readings).where(is_rain())
+    blocks = rainy.groupBy("city", date_of("timestamp").alias("day"), block.alias("block"))
+    return blocks.agg(
         F.min("timestamp").alias("started_at"),
         F.max("timestamp").alias("ended_at"),
-        F.count("*").alias("moment_count"),
+        F.count_distinct("timestamp").alias("moment_count"),
         F.max("wind_speed").alias("max_wind_speed"),
-    )
+    ).drop("day", "block")
+
+
+def rain_episodes(pieces: DataFrame) -> DataFrame:
+    """Join ``rain_pieces`` into episodes that no longer pause interrupts."""
     in_order = Window.partitionBy("city").orderBy("started_at")
     pause = seconds_between(F.lag("ended_at").over(in_order), "started_at")
-    episodes = _runs(blocks, in_order, pause > max_pause_seconds).groupBy("city", "run")
+    episodes = _runs(pieces, in_order, pause > MAX_PAUSE_SECONDS).groupBy("city", "run")
     return episodes.agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -34,12 +43,11 @@ def rain_episodes(readings: DataFrame, max_pause_seconds: int = 2 * HOUR) -> Dat
     ).drop("run")
 
 
-def class_periods(readings: DataFrame) -> DataFrame:
-    """One row per run of a city's consecutive readings of one weather class.
+def class_pieces(readings: DataFrame) -> DataFrame:
+    """One row per run of consecutive readings of one weather class, within a city and day.
 
-    A period is valid until the next begins; gaps in time end none. Runs are first found day by
-    day. Only a day's first and last can go on past midnight, so at most two per day are put in
-    order by city, however often its weather changes.
+    A piece between two others is ``settled``: it is a whole period, valid until the next begins.
+    A day's first and last piece may go on past midnight.
     """
     singles = latest_revisions(readings).select(
         "city",
@@ -49,29 +57,24 @@ def class_periods(readings: DataFrame) -> DataFrame:
     )
     of_day = Window.partitionBy("city", "day").orderBy("valid_from")
     changed = F.col("weather_class") != F.lag("weather_class").over(of_day)
-    day_runs = (
+    return (
         _runs(singles, of_day, changed)
         .groupBy("city", "day", "run", "weather_class")
         .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("reading_count"))
         .withColumns(_neighbours(of_day))
+        .withColumn("settled", F.expr("previous_class IS NOT NULL AND valid_to IS NOT NULL"))
         .drop("day", "run")
     )
-    is_closed = F.col("previous_class").isNotNull() & F.col("valid_to").isNotNull()
-    completed = _joined_across_midnight(day_runs.where(~is_closed))
-    periods = day_runs.where(is_closed).unionByName(completed)
-    return periods.select(
-        "city", "valid_from", "valid_to", "weather_class", "previous_class", "reading_count"
-    )
 
 
-def _joined_across_midnight(open_runs: DataFrame) -> DataFrame:
-    """Complete the first and last runs of all days, whose neighbours lie on other days."""
+def periods_across_midnight(pieces: DataFrame) -> DataFrame:
+    """Join the ``class_pieces`` that are not settled into periods. Gaps in time end no period."""
     in_order = Window.partitionBy("city").orderBy("valid_from")
-    linked = open_runs.withColumns(
+    linked = pieces.withColumns(
         {name: F.coalesce(name, value) for name, value in _neighbours(in_order).items()}
     )
     changed = F.col("weather_class") != F.col("previous_class")
-    periods = _runs(linked, in_order, changed).groupBy("city", "run", "weather_class")
+    periods = _runs(linked, in_order, changed).groupBy("city", "run", "weather_class", "settled")
     return periods.agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "valid_from").alias("valid_to"),

@@ -67,7 +67,8 @@ def test_least_squares_copes_with_constant_and_collinear_features(spark):
 
 
 def test_demand_factors_maximise_the_likelihood(spark, larger_data):
-    hours = trips_with_weather(larger_data).groupby(["hour", "weather"]).size().reset_index(name="n")
+    trips = trips_with_weather(larger_data)
+    hours = trips.groupby(["hour", "weather"]).size().reset_index(name="n")
     classes = pd.get_dummies(hours.weather).drop(columns="Clear")
     design = np.hstack([classes, pd.get_dummies(hours.hour.dt.strftime("%a %H"))]).astype(float)
     weights = np.linalg.lstsq(design, np.log(hours.n))[0]

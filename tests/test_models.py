@@ -19,7 +19,8 @@ def test_totals_without_pairs_equal_totals_of_pairs(odd_data):
 
 def test_the_report_order_puts_unmatched_trips_last(spark):
     rows = [(NOON, "Autre"), (NOON, "Clair"), (NOON, None), (after(3600), "Autre")]
-    summary = spark.createDataFrame(rows[::-1], "pickup_hour timestamp_ntz, weather_category string")
+    columns = "pickup_hour timestamp_ntz, weather_category string"
+    summary = spark.createDataFrame(rows[::-1], columns)
     assert summaries.in_report_order(summary).collect() == rows
 
 

@@ -17,7 +17,11 @@ from tests.compare import values
 
 def test_layouts_are_read_into_the_declared_schema(spark, tmp_path):
     write_records(tmp_path / "new.parquet", record(payment_type=2))
-    old = {"VendorID": [7, 8], "TPEP_PICKUP_DATETIME": [str(NOON), "soon"], "payment_type": [1, 1.5]}
+    old = {
+        "VendorID": [7, 8],
+        "TPEP_PICKUP_DATETIME": [str(NOON), "soon"],
+        "payment_type": [1, 1.5],
+    }
     pq.write_table(pa.table(old), tmp_path / "old.parquet")
 
     rows = read_trip_files(spark, str(tmp_path), required=["vendorid"])
