@@ -18,7 +18,7 @@ from hailfare.sources.gate import require_sound_delivery
 from hailfare.sources.trips import FACT_COLUMNS, monthly_deliveries, read_trip_files
 from hailfare.sources.weather import read_weather_folder
 from hailfare.storage.database import Database
-from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA
+from hailfare.storage.tables import BASE_TABLES, DIM_WEATHER, FACT_TAXI_TRIPS
 from hailfare.storage.warehouse import Warehouse
 from hailfare.streaming.launch import JOBS, start_on_folders
 
@@ -106,11 +106,10 @@ def publish(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, job: str | None = None) -> None:
-    """Merge the small files of taxi_data, or of the tables of a stopped streaming job."""
-    tables = JOBS[job](warehouse).tables if job else [warehouse.table(TAXI_DATA)]
+    """Merge the small files of the base tables, or of those of a stopped streaming job."""
+    tables = JOBS[job](warehouse).tables if job else map(warehouse.table, BASE_TABLES)
     for table in tables:
-        if table.spec.dated_by:
-            table.compact()
+        table.compact()
 
 
 def stream(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hailfare.functions.clock import HOUR, seconds_between
+from hailfare.functions.clock import HOUR
 from hailfare.functions.columns import ColumnOrName, column
 
 # The conditions of the weather service that count as rain.
@@ -63,4 +63,4 @@ def in_celsius(temperature: ColumnOrName = "temperature") -> Column:
 
 def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> Column:
     """Whether a reading was fetched late. One without a time of observation never is."""
-    return F.coalesce(seconds_between("timestamp", "fetched_at") > after_seconds, F.lit(False))
+    return F.expr(f"(fetched_at - timestamp > INTERVAL {after_seconds:d} SECONDS) IS TRUE")

@@ -3,17 +3,19 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hailfare.functions.documents import fits, is_given, member
-from hailfare.sources.weather import BODY_SCHEMA, declared_members, is_blank, with_json
+from hailfare.functions.documents import is_given
+from hailfare.sources.weather import declared_members, is_blank, with_json
 from hailfare.storage.scratch import cached
 from hailfare.storage.tables import DIM_WEATHER, TEXT_WIDTH
 from hailfare.storage.warehouse import TableSpec, Warehouse
 from hailfare.transforms.weather import to_readings
 
+# The members that must be numbers or a list if they are given at all.
+_CHECKED_MEMBERS = ("dt", "main.temp", "main.humidity", "main.pressure", "wind.speed", "weather")
+
 QUARANTINE = TableSpec(
     "weather_quarantine",
     {"file_name": "STRING", "fetched_at": "TIMESTAMP_NTZ", "reason": "STRING", "body": "STRING"},
@@ -40,10 +42,12 @@ def check_files(weather_files: DataFrame) -> DataFrame:
     """
     documents = with_json(weather_files).withColumns(declared_members())
     longest_text = F.greatest(F.length("name"), F.length(F.get("weather.main", 0)))
+    parsed = F.col("json")
+    lost = (F.col(path).isNull() & is_given(parsed, f"$.{path}") for path in _CHECKED_MEMBERS)
     reason = (
         F.when(is_blank(), "blank")
-        .when(F.col("json").isNull(), "unreadable")
-        .when(_has_wrong_type(F.col("json"), BODY_SCHEMA), "wrong_type")
+        .when(parsed.isNull(), "unreadable")
+        .when(reduce(or_, lost), "wrong_type")
         .when(F.col("dt").isNull(), "no_time")
         .when(longest_text > TEXT_WIDTH, "too_long")
     )
@@ -57,10 +61,3 @@ def sort_out_files(weather_files: DataFrame, warehouse: Warehouse) -> None:
     with cached(check_files(weather_files)) as checked:
         warehouse.table(QUARANTINE).insert_new(checked.where("reason IS NOT NULL"))
         warehouse.table(SOUND_READINGS).insert_new(checked.where("reason IS NULL"))
-
-
-def _has_wrong_type(value: Column, declared: T.DataType) -> Column:
-    if isinstance(declared, T.StructType):
-        members = (_has_wrong_type(member(value, field.name), field.dataType) for field in declared)
-        return reduce(or_, members)
-    return is_given(value) & ~fits(value, declared)

@@ -18,7 +18,7 @@ def running_total(
     order: Sequence[ColumnOrName],
     value: ColumnOrName,
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of a value for each group, whose key has no null.
+    """Add ``running_total`` and ``group_total`` of a value for each group.
 
     ``block`` cuts a group into stretches that follow each other, and ``order`` orders the rows of
     a stretch. Each stretch is summed up on its own and then shifted by the total of those before
@@ -26,22 +26,26 @@ def running_total(
     the row's number.
     """
     rows, stretch = rows.withColumn("_block", block), [*by, "_block"]
+    twins = {name: f"_its_{name}" for name in stretch}
     group = Window.partitionBy(*by)
     offsets = (
         rows.groupBy(*stretch)
         .agg(F.sum(value).alias("_sum"))
         .select(
-            *stretch,
+            *(F.col(name).alias(twin) for name, twin in twins.items()),
             (F.sum("_sum").over(group.orderBy("_block")) - F.col("_sum")).alias("_offset"),
             F.sum("_sum").over(group).alias("group_total"),
         )
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Plain equality would add a null filter to one side only, and Spark would then compute the
+    # input twice instead of sharing its shuffle.
+    same_stretch = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return (
         rows.withColumn("_within", F.sum(value).over(so_far))
-        .join(offsets, stretch)
+        .join(offsets, same_stretch)
         .withColumn("running_total", F.col("_offset") + F.col("_within"))
-        .drop("_block", "_offset", "_within")
+        .drop("_block", "_offset", "_within", *twins.values())
     )
 
 

@@ -57,7 +57,9 @@ def _without_loners(points: DataFrame, tolerance: int) -> DataFrame:
         return F.floor(seconds / _TILE_SECONDS)
 
     pickup, dropoff = (F.col(axis) for axis in _AXES)
-    company = F.count("*").over(Window.partitionBy(tile(pickup), tile(dropoff), *_SAME_RIDE)) > 1
+    # One number sorts faster than six, and tiles with equal hashes only keep a point too many.
+    place = F.xxhash64(tile(pickup), tile(dropoff), *_SAME_RIDE)
+    company = F.count("*").over(Window.partitionBy(place)) > 1
     at_border = (tile(pickup - tolerance) != tile(pickup + tolerance)) | (
         tile(dropoff - tolerance) != tile(dropoff + tolerance)
     )

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch aggregates keep one buffer per zone or file; sorting is needless for so few groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A task's rows fall in few partitions of a table, so it need not sort them before it writes.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

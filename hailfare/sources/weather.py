@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailfare.functions.clock import from_seconds
-from hailfare.functions.documents import member, parse_sealed, sole_object, typed
+from hailfare.functions.documents import parse_sealed, sole_object, typed
 from hailfare.sources.landing import landing_reader
 
 BODY_SCHEMA = (
@@ -68,7 +68,7 @@ def with_json(weather_files: DataFrame) -> DataFrame:
 def declared_members() -> dict[str, Column]:
     """The members of ``BODY_SCHEMA``, taken from the column that ``with_json`` adds."""
     parsed = F.col("json")
-    return {field.name: typed(member(parsed, field.name), field.dataType) for field in BODY_SCHEMA}
+    return {field.name: typed(parsed, f"$.{field.name}", field.dataType) for field in BODY_SCHEMA}
 
 
 def parse_files(weather_files: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ WEATHER_DATA = TableSpec(
     },
     key=("file_name",),
     unique=False,
+    dated_by="timestamp",
 )
 
 DIM_WEATHER = TableSpec(
@@ -78,6 +79,7 @@ DIM_WEATHER = TableSpec(
     },
     key=("file_name",),
     unique=False,
+    dated_by="timestamp",
 )
 
 BASE_TABLES = (TAXI_DATA, FACT_TAXI_TRIPS, WEATHER_DATA, DIM_WEATHER)

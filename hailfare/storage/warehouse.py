@@ -1,7 +1,7 @@
 """Typed Parquet tables in the Spark catalog, and the ways in which jobs change them.
 
-All changes but ``replace`` touch the stored files only when their Spark write commits, so a failed
-job leaves the table as it was. A table takes one writer at a time.
+Appends, and all changes to a partitioned table, touch the stored files only when their Spark write
+commits, so a failed job leaves the table as it was. A table takes one writer at a time.
 """
 
 import re
@@ -21,14 +21,13 @@ DAILY_GRAIN_FROM_BYTES = 16 * 2**30
 
 
 def day_number(time: str) -> Column:
-    """The date of a timestamp as a number like 20250131, which is how tables are told of days."""
-    return F.expr(f"year({time}) * 10000L + month({time}) * 100 + day({time})")
+    """A timestamp's date as tables are told of days: a number like 20250131, or 0 for null."""
+    return F.expr(f"coalesce(year({time}) * 10000L + month({time}) * 100 + day({time}), 0)")
 
 
 def days_in(rows: DataFrame, time: str) -> list[int]:
     """The day numbers that occur in a column. The calendar bounds them, however many the rows."""
-    days = rows.select(day_number(time)).distinct().collect()
-    return sorted(day for (day,) in days if day is not None)
+    return sorted(day for (day,) in rows.select(day_number(time)).distinct().collect())
 
 
 class Grain(Enum):
@@ -107,12 +106,14 @@ class Table:
         self.append(self.unknown(rows, days))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and keep the definition. If the write fails, run it again."""
-        self._write(self._overwrite("static"), rows)
+        """Replace all rows and keep the definition."""
+        listing = f"SHOW PARTITIONS {self.name}"
+        stored = self.spark.sql(listing).collect() if self.spec.dated_by else []
+        self._rewrite(rows, {int(name.partition("=")[2]) for (name,) in stored})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The rows may be read from this table."""
-        self._write(self._overwrite("dynamic"), rows)
+        self._write(self._overwrite, rows)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, days: Collection[int]) -> None:
         """Put ``rows`` in place of the stored rows that match ``groups`` on all of its columns.
@@ -132,22 +133,21 @@ class Table:
 
         identity = sorted({*self.spec.key, self.spec.dated_by})
         kept = self.read(days).join(changes.where("_change < 0"), identity, "left_anti")
-        written = Observed(kept.unionByName(changes.where("_change > 0").drop("_change")), its_days)
-        self.replace_partitions(written.rows)
-        for period in self._periods(days) - self._periods(written.value()):
-            self._empty_partition(period)
+        added = changes.where("_change > 0").drop("_change")
+        self._rewrite(kept.unionByName(added), self._periods(days))
 
     def compact(self, days: Collection[int] | None = None) -> None:
         """Rewrite partitions that many appends have splintered into few, evenly sized files."""
         if not self.spec.dated_by:
             raise ValueError(f"{self.name} has no partitions to rewrite")
-        self._write(self._overwrite("dynamic"), self.read(days), gather=True)
+        self._write(self._overwrite, self.read(days), gather=True)
 
     def _periods(self, days: Collection[int]) -> set[int]:
         return {day // self.grain.divisor for day in days}
 
-    def _overwrite(self, mode: str) -> str:
-        return f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode '{mode}')"
+    @property
+    def _overwrite(self) -> str:
+        return f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')"
 
     def _scan(self, condition: str) -> DataFrame:
         # Streaming batches write through a session of their own, unseen by this one's file cache.
@@ -165,10 +165,17 @@ class Table:
                 rows = rows.hint("rebalance", self.grain.column)
         rows.sparkSession.sql(f"{command} SELECT {columns} FROM {{rows}}", rows=rows)
 
-    def _empty_partition(self, period: int) -> None:
+    def _rewrite(self, rows: DataFrame, periods: set[int]) -> None:
+        """``replace_partitions``, and then empty those of the given ones that got no rows."""
+        if not periods:
+            self.replace_partitions(rows)
+            return
+        written = Observed(rows, F.collect_set(day_number(self.spec.dated_by)))
+        self.replace_partitions(written.rows)
         nulls = ", ".join("NULL" for _ in self.spec.columns)
-        partition = f"PARTITION ({self.grain.column} = {period})"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
+        for period in periods - self._periods(written.value()):
+            partition = f"PARTITION ({self.grain.column} = {period})"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
 
 
 class Warehouse:

@@ -9,8 +9,8 @@ from hailfare.jobs.quarantine import check_files
 from hailfare.jobs.weather import load_weather
 from hailfare.sources.weather import parse_files
 from hailfare.storage.scratch import materialize_measured
-from hailfare.storage.tables import DIM_WEATHER
-from hailfare.storage.warehouse import TableSpec, day_number
+from hailfare.storage.tables import DIM_WEATHER, WEATHER_DATA
+from hailfare.storage.warehouse import TableSpec, Warehouse, day_number
 from hailfare.streaming.job import Input, StreamJob
 
 
@@ -20,11 +20,15 @@ class WeatherIngest(StreamJob):
     inputs = (Input.FILES,)
     result_spec = DIM_WEATHER
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.observations = self.own(WEATHER_DATA)
+
     def prepare(self, weather_files: DataFrame) -> DataFrame:
         return parse_files(weather_files)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        load_weather(batch, self.warehouse)
+        load_weather(batch, self.warehouse, unchanging=True)
 
 
 class FetchHealth(StreamJob):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailfare.jobs.weather import load_dimension
 from hailfare.sources.dataset import Dataset
-from hailfare.storage.tables import WEATHER_DATA
 from hailfare.storage.warehouse import Warehouse
 from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import StreamJob
@@ -52,7 +51,7 @@ def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both weather tables, fed from a stream of fetched files and joined by file."""
     job = _replayed(Dataset(spark, data_dir), "weather_files", files.WeatherIngest)
-    observations = job.warehouse.table(WEATHER_DATA).read().drop("city")
+    observations = job.observations.read().drop("city")
     dimension = job.result.read().select("file_name", "wind_speed", "weather_category", "city")
     return observations.join(dimension, "file_name")
 

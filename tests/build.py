@@ -63,7 +63,7 @@ def document(
     condition: str | None = "Clear",
     temp: float | None = 5.0,
     speed: float | None = 3.0,
-    delay: int = 60,
+    delay: float = 60,
     **values,
 ) -> dict:
     """A weather document, fetched ``delay`` seconds after it was observed."""

@@ -73,6 +73,8 @@ def _repeated_records() -> list[dict]:
         record(after(1200), tip_amount=9.0, file_month=date(2025, 3, 1), source_file="a.parquet"),
         # Refunds before their charge, and one too many.
         *(record(after(1300), total_amount=total) for total in (-8.0, -8.0, 8.0, 9.0, -8.0, 8.0)),
+        # Near duplicates whose distances are zeros of either sign.
+        *(record(after(1350 + shift), trip_distance=km) for shift, km in enumerate((0.0, -0.0))),
         # A stuck meter.
         *(record(after(1400), fare_amount=index % 3) for index in range(300)),
         # A chain of near duplicates across midnight, whose last link is a second too long.
@@ -93,6 +95,7 @@ def _documents(city: str | None) -> list[dict]:
         reading(0, "Clear", temp=None, delay=40 * 24 * HOUR),
         reading(2 * HOUR, "Drizzle", delay=2 * HOUR),
         reading(4 * HOUR + 1, "Thunderstorm", delay=2 * HOUR + 1),
+        reading(4 * HOUR + 1, "Snow", delay=2 * HOUR + 0.5),
         reading(10 * HOUR + 1, "rain", temp=280.15),
         reading(16 * HOUR + 2, " Clear", speed=None),
         reading(17 * HOUR, main=None, wind=None, weather=None),
@@ -126,6 +129,7 @@ def _bodies() -> list[str]:
         body(main=None, wind=None),
         body(name="\N{CLOUD WITH RAIN}" * 50),
         body(name="é" * 51),
+        body(name=7),
         body(condition="Rain" + " " * 47),
         body().replace('"dt"', '"DT"'),
     ]

@@ -27,6 +27,13 @@ def test_repeats_are_thinned_out_before_the_only_shuffle(odd_data):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_exact_quantiles_read_their_input_once(spark, odd_data):
+    shares = analytics.duration_shares(spark, odd_data.folder)
+    shares.collect()
+    final_plan, _ = plan_of(shares).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_data):
     plan = plan_of(analytics.high_value_hours(spark, odd_data.folder), "formatted")
     assert "GreaterThan(passenger_count,0.0)" in plan

@@ -59,13 +59,18 @@ def test_reading_days_opens_only_their_partitions(table, tmp_path):
     assert table.read([]).isEmpty()
 
 
-@pytest.mark.parametrize("change", ["append", "replace_partitions"])
+@pytest.mark.parametrize("change", ["append", "replace", "replace_partitions"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, change):
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         getattr(table, change)(notes(spark, (3, SUNDAY, "ok"), (4, MONDAY, "too long")))
     assert values(table.read(), "text") == ["a", "b"]
 
 
+def test_replacing_also_empties_the_days_without_new_rows(spark, table):
+    table.replace(notes(spark, (3, MONDAY, "c"), (4, None, "d")))
+    assert values(table.read(), "id") == [3, 4]
+
+
 def test_a_swap_empties_a_partition_and_spares_unchanged_ones(spark, table, tmp_path):
     monday = stored_files(tmp_path, "part_day=20250310")
     table.swap(table.read(), notes(spark, (1, at("2025-03-11"), None), (2, MONDAY, "b")))
