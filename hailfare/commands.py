@@ -16,7 +16,7 @@ from hailfare.plans.weather import run_weather
 from hailfare.quality import stored
 from hailfare.sources.gate import require_sound_delivery
 from hailfare.sources.trips import FACT_COLUMNS, monthly_deliveries, read_trip_files
-from hailfare.sources.weather import read_weather_folder
+from hailfare.sources.weather import read_weather_folder, read_weather_lines
 from hailfare.storage.database import Database
 from hailfare.storage.tables import BASE_TABLES, DIM_WEATHER, FACT_TAXI_TRIPS
 from hailfare.storage.warehouse import Warehouse
@@ -66,6 +66,11 @@ def load_weather(warehouse: Warehouse, weather_path: str) -> None:
     weather.load_weather(weather_path, warehouse)
 
 
+def load_weather_archive(warehouse: Warehouse, weather_path: str) -> None:
+    """Like load-weather for documents bundled as JSON lines, which suits millions of them."""
+    weather.load_weather(read_weather_lines(warehouse.spark, weather_path), warehouse)
+
+
 def quarantine_weather(warehouse: Warehouse, weather_path: str) -> None:
     """Sort the new JSON files of a landing folder into sound readings and a quarantine."""
     quarantine.sort_out_files(read_weather_folder(warehouse.spark, weather_path), warehouse)
@@ -147,6 +152,7 @@ COMMANDS = (
     load_facts,
     merge_corrections,
     load_weather,
+    load_weather_archive,
     quarantine_weather,
     refresh_models,
     update_summary,

@@ -1,10 +1,13 @@
 """Kinds of zones, by the shape of their daily demand."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.session import side_by_side
 from hailfare.storage.scratch import cached, materialize
 
 # Seeded k-means repeats only if each partition gets the same rows in the same order.
@@ -49,8 +52,8 @@ def _with_nearest_centre(profiles: DataFrame, clusters: int, starts: int) -> Dat
     points = profiles.withColumn("features", array_to_vector("profile"))
     ordered = points.repartition(_PARTITIONS, "pulocationid").sortWithinPartitions("pulocationid")
     with cached(ordered):
-        k_means = KMeans(k=clusters, tol=0.0, maxIter=500)
-        models = [k_means.setSeed(seed).fit(ordered) for seed in range(starts)]
+        runs = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500) for seed in range(starts))
+        models = side_by_side(profiles.sparkSession, *(partial(run.fit, ordered) for run in runs))
         models.sort(key=lambda model: model.summary.trainingCost)
         best = next((model for model in models if _filled_clusters(model) == clusters), models[0])
     centres = F.array(*(F.lit(centre.tolist()) for centre in best.clusterCenters()))

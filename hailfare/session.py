@@ -1,10 +1,17 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways of using it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_ACTIONS_AT_ONCE = 8
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,7 +36,31 @@ def build_session(
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark SQL's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own JVM and so share its memory and disk."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that one fills the gaps of another.
+
+    If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        # Each thread needs its own copy of the caller's job group and other properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [run.result() for run in runs]

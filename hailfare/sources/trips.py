@@ -3,11 +3,10 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from hailfare.errors import DeliveryError
 from hailfare.operators.frames import conform, missing_columns, union_all
+from hailfare.session import side_by_side
 from hailfare.sources.landing import landing_reader
 from hailfare.storage import files
 
@@ -59,8 +59,6 @@ ORIGIN_COLUMNS = ("file_month", "source_file", "file_row")
 # What Spark raises when it cannot open or decode a file.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
-_FOOTER_THREADS = 8
-
 # Spark puts one random id in the names of all files of a write.
 _SPARK_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
 _MONTH_IN_NAME = r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])"
@@ -119,10 +117,9 @@ def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, lis
             raise DeliveryError(f"{delivery} is unreadable as Parquet") from error
 
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-        schemas = pool.map(inheritable_thread_target(spark)(schema_of), deliveries)
-        for schema, delivery in zip(schemas, deliveries, strict=True):
-            layouts[schema].append(delivery)
+    schemas = side_by_side(spark, *(partial(schema_of, delivery) for delivery in deliveries))
+    for schema, delivery in zip(schemas, deliveries, strict=True):
+        layouts[schema].append(delivery)
     return list(layouts.items())
 
 

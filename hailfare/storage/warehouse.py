@@ -83,10 +83,6 @@ class Table:
         listed = ", ".join(str(period) for period in sorted(self._periods(days)))
         return self._scan(f"{self.grain.column} IN ({listed})" if days else "false")
 
-    def read_since(self, day: int) -> DataFrame:
-        """The partition that holds a day, and all later ones."""
-        return self._scan(f"{self.grain.column} >= {day // self.grain.divisor}")
-
     def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
         """The rows whose key is not stored yet. Given their days, only those are searched."""
         stored = self.read(days).selectExpr(*self.spec.key, "true AS _stored")

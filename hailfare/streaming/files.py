@@ -52,6 +52,8 @@ class FetchHealth(StreamJob):
         dated_by="fetch_hour",
     )
     slack = "7 days"
+    # The state has one row per open hour, and every partition of it costs files in every batch.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def prepare(self, weather_files: DataFrame) -> DataFrame:
         is_sound = F.col("reason").isNull()

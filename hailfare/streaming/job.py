@@ -9,11 +9,13 @@ results.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hailfare.session import changed_settings
 from hailfare.storage.scratch import short_lived
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse
 
@@ -31,6 +33,8 @@ class StreamJob(ABC):
 
     inputs: tuple[Input, ...]
     result_spec: TableSpec
+    # Spark SQL settings for this job alone; a stream keeps those that it was started with.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -57,14 +61,15 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.warehouse.location}/_checkpoints/{self.result_spec.name}"
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .trigger(**trigger)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self._apply)
-            .start()
         )
+        with changed_settings(self.warehouse.spark, self.settings):
+            return writer.start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived():

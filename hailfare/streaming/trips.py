@@ -9,6 +9,7 @@ from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
 from hailfare.models.incremental import RUNNING_SUMMARY, SUMMARISED_TRIPS, update_hourly_summary
 from hailfare.operators.dedup import first_per_key
 from hailfare.operators.joins import as_lookup
+from hailfare.session import side_by_side
 from hailfare.sources.trips import FACT_COLUMNS
 from hailfare.storage.tables import DIM_WEATHER, TRIP_KEY_COLUMNS
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
@@ -198,9 +199,13 @@ class TripWeatherCounts(RecordJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch.selectExpr("coalesce(pickup_time, hour_start) AS at"), "at")
-        trips, readings = batch.where("hour_start IS NULL"), batch.where("hour_start IS NOT NULL")
-        self.trips.insert_new(trips.select(*TRIP_KEY).distinct(), days)
-        self.readings.insert_new(readings.withColumn("batch_id", F.lit(batch_id)), days)
+        trips = batch.where("hour_start IS NULL").select(*TRIP_KEY).distinct()
+        readings = batch.where("hour_start IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.trips.insert_new(trips, days),
+            lambda: self.readings.insert_new(readings, days),
+        )
 
         labels = ("weather_class", "wind_band")
         weather = self.readings.read(days).groupBy("hour_start", *labels).count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.weather import is_late, is_rain
 from hailfare.operators.dedup import first_per_key
+from hailfare.session import side_by_side
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
 from hailfare.streaming.job import Input, StreamJob
 from hailfare.transforms.weather import located, to_readings, with_hour
@@ -99,8 +100,11 @@ class HourlyWeather(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days, came_late = days_in(batch, "timestamp"), is_late()
-        self.on_time.insert_new(batch.where(~came_late).distinct(), days)
-        self.late.insert_new(batch.where(came_late).distinct(), days)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.on_time.insert_new(batch.where(~came_late).distinct(), days),
+            lambda: self.late.insert_new(batch.where(came_late).distinct(), days),
+        )
 
         late = self.late.read(days).drop("temperature", "wind_speed")
         readings = with_hour(self.on_time.read(days).unionByName(late, allowMissingColumns=True))

@@ -13,6 +13,8 @@ from hailfare.sources.dataset import Dataset
 from hailfare.storage.warehouse import Warehouse
 from tests.odd_rows import write_with_odd_rows
 
+_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "OFF",
     }

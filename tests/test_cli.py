@@ -1,6 +1,8 @@
 """The command line, from arguments to stored tables."""
 
+import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,13 +10,15 @@ import pytest
 from hailfare.catalogue import ready_made_queries
 from hailfare.cli import main
 from hailfare.sources.trips import ORIGIN_COLUMNS
-from tests.build import after, body, land_weather, record, write_records
+from tests.build import after, body, document, land_weather, record, write_records
 
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
     """Runs a command, with the folders of a small delivery filled in."""
     rows = record(), record(), record(after(1), trip_distance=0.0)
+    archive = (json.dumps(document(), default=datetime.isoformat) for _ in range(2))
+    (tmp_path / "archive.jsonl").write_text("\n".join(archive))
     places = {
         "raw": write_records(tmp_path / "raw" / "2025-01.parquet", *rows, without=ORIGIN_COLUMNS),
         "landing": land_weather(tmp_path / "landing", body()),
@@ -47,6 +51,7 @@ def run(spark, warehouse, tmp_path):
         ),
         (["load-facts {warehouse} --input-path {raw} --table trial"], "trial", 2),
         (["merge-corrections {warehouse} --input-path {raw}"], "fact_taxi_trips_latest", 2),
+        (["load-weather-archive {warehouse} --weather-path {tmp}/archive.jsonl"], "dim_weather", 2),
         (["quarantine-weather {warehouse} --weather-path {landing}"], "weather_sound_readings", 1),
         (
             [

@@ -13,6 +13,7 @@ from hailfare.storage.warehouse import Warehouse
 from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import Input
 from hailfare.streaming.launch import JOBS, start_on_folders
+from hailfare.streaming.replay import History, replay
 from tests import build
 from tests.build import NOON, after, body, document, land_weather, record, write_records
 from tests.compare import assert_same_rows, values
@@ -134,6 +135,13 @@ def test_fetch_counts_carry_over_a_restart(warehouse, tmp_path):
             os.utime(path, (fetched, fetched))
         start_on_folders(job, weather_path=str(landing)).awaitTermination()
     assert job.result.read().collect() == [(NOON, 3, 1, 1, 90)]
+    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_an_empty_history_gives_an_empty_table(spark, warehouse):
+    job = weather.WeatherHistory(warehouse)
+    replay(job, History(build.documents(spark), "fetched_at"), deliveries=2)
+    assert job.result.read().isEmpty()
 
 
 def test_a_job_names_the_folder_that_it_lacks(warehouse):
