@@ -6,7 +6,7 @@ makes Spark insert those rows again, so every load here notices doubled rows and
 
 import logging
 from bisect import bisect
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
@@ -42,7 +42,7 @@ class Database:
     """A database that every executor can connect to.
 
     ``properties`` carries the credentials and any other JDBC option. ``connections`` is the most
-    that a read or write opens at once, and ``attempts`` how often a load is tried.
+    that a read or write opens at once.
     """
 
     spark: SparkSession
@@ -50,7 +50,6 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
-    attempts: int = 2
 
     @classmethod
     def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
@@ -86,7 +85,7 @@ class Database:
         """Create the table with its types, text lengths and primary key, unless it exists."""
         name = checked_identifier(spec.name)
         parts = [f'"{column}" {self._type(kind)}' for column, kind in spec.columns.items()]
-        if spec.key and spec.unique:
+        if spec.has_primary_key:
             key = ", ".join(f'"{column}"' for column in spec.key)
             parts.append(f"PRIMARY KEY ({key})")
         with self._connection() as connection:
@@ -101,7 +100,7 @@ class Database:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert the rows as they are. A repeated primary key raises."""
         rows = rows.select(*spec.columns)
-        if spec.key and spec.unique:
+        if spec.has_primary_key:
             # Each connection fills its own stretch of the key's index, in order.
             rows = rows.repartitionByRange(self.connections, *spec.key)
             rows = rows.sortWithinPartitions(*spec.key)
@@ -110,29 +109,42 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=spec.name)
         writer.option("batchsize", self.batch_rows).mode("append").save()
 
-    def reload(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows, which are read more than once."""
-        expected = rows.count()
+    def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add the rows whose primary key is not stored yet.
 
-        def load() -> None:
+        A write that fails is followed by one of the rows still missing, as long as that helps.
+        """
+        if not spec.has_primary_key:
+            raise ValueError(f"{spec.name} has no primary key to tell new rows by")
+        self.create(spec)
+        stored = self._count(spec)
+        while True:
+            try:
+                self.append(spec, self._unknown(spec, rows) if stored else rows)
+                return
+            except Py4JJavaError:
+                stored_before, stored = stored, self._count(spec)
+                if stored == stored_before:
+                    raise
+                log.warning("Loading %s broke off at %d rows; resuming", spec.name, stored)
+
+    def reload(self, spec: TableSpec, rows: DataFrame, attempts: int = 3) -> None:
+        """Make the table hold exactly these rows, which may be read more than once.
+
+        Without a primary key, only the count shows doubled rows, and the load then starts over.
+        """
+        self.create(spec)
+        if spec.has_primary_key:
+            self.empty(spec)
+            self.insert_new(spec, rows)
+            return
+        expected = rows.count()
+        for _ in range(attempts):
             self.empty(spec)
             self.append(spec, rows)
-            (stored,) = self._query(f'SELECT COUNT(*) AS "rows" FROM {spec.name}').first()
-            if stored != expected:
-                raise BrokenTableError(f"{spec.name} holds {stored} rows instead of {expected}")
-
-        self._attempt(spec, load)
-
-    def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add the rows whose primary key is not stored yet."""
-        if not (spec.key and spec.unique):
-            raise ValueError(f"{spec.name} has no primary key to tell new rows by")
-
-        def load() -> None:
-            # Settled before the first insert, so that the load never waits for its own locks.
-            self.append(spec, materialize(rows.join(self.read(spec), list(spec.key), "left_anti")))
-
-        self._attempt(spec, load)
+            if self._count(spec) == expected:
+                return
+        raise BrokenTableError(f"{spec.name} holds {self._count(spec)} rows instead of {expected}")
 
     def read(self, spec: TableSpec, view: str | None = None) -> DataFrame:
         """The table, read in parallel by ranges of its time column, and named ``view`` if given."""
@@ -143,14 +155,12 @@ class Database:
             rows.createOrReplaceTempView(view)
         return rows
 
-    def _attempt(self, spec: TableSpec, load: Callable[[], None]) -> None:
-        self.create(spec)
-        for _ in range(self.attempts - 1):
-            try:
-                return load()
-            except (Py4JJavaError, BrokenTableError):
-                log.warning("Loading %s failed; trying again", spec.name, exc_info=True)
-        return load()
+    def _count(self, spec: TableSpec) -> int:
+        return self._query(f'SELECT COUNT(*) AS "rows" FROM {spec.name}').first()[0]
+
+    def _unknown(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        # Settled before the first insert, so that the load never waits for its own locks.
+        return materialize(rows.join(self.read(spec), list(spec.key), "left_anti"))
 
     def _ranges(self, spec: TableSpec) -> list[str] | None:
         """Conditions that cut the table into runs of days with about as many rows each.

@@ -66,6 +66,11 @@ class TableSpec:
     unique: bool = True
     dated_by: str | None = None
 
+    @property
+    def has_primary_key(self) -> bool:
+        """Whether a key tells all rows apart."""
+        return bool(self.key) and self.unique
+
 
 @dataclass(frozen=True)
 class Table:

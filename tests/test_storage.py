@@ -132,11 +132,26 @@ def test_the_database_takes_only_new_keys(spark, database):
     assert values(database.read(SPEC), "text") == ["a", "b"]
 
 
+def test_a_keyed_load_resumes_for_as_long_as_it_gets_further(spark, database, monkeypatch):
+    append = Database.append
+
+    def commit_one_row_twice(self, spec, rows):
+        for _ in range(2):
+            append(self, spec, rows.orderBy("id").limit(1))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "append", commit_one_row_twice)
+        database.reload(SPEC, notes(spark, (1, SUNDAY, "a"), (2, MONDAY, "b")))
+    assert values(database.read(SPEC), "id") == [1, 2]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.reload(SPEC, notes(spark, (1, SUNDAY, "a"), (1, MONDAY, "b")))
+
+
 def test_a_reload_starts_over_when_rows_were_inserted_twice(spark, database, monkeypatch):
-    keyless, append, copies = replace(SPEC, key=()), Database.append, iter([2, 1, 2, 2])
+    keyless, append, copies = replace(SPEC, key=()), Database.append, iter([2, 1])
 
     def append_copies(self, spec, rows):
-        copy = F.explode(F.sequence(F.lit(1), F.lit(next(copies))))
+        copy = F.explode(F.sequence(F.lit(1), F.lit(next(copies, 2))))
         append(self, spec, rows.withColumn("copy", copy))
 
     monkeypatch.setattr(Database, "append", append_copies)
