@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hailfare.functions.clock import HOUR, MINUTE, date_of
 from hailfare.functions.trips import duration_seconds
 from hailfare.functions.weather import is_rain
-from hailfare.operators.frames import union_all
 from hailfare.operators.joins import as_lookup
 from hailfare.operators.ordered import running_total
 from hailfare.transforms.trips import TRIP_COLUMNS
@@ -46,11 +45,10 @@ def exposure(trips: DataFrame, readings: DataFrame) -> DataFrame:
 def _calendar(rides: DataFrame, readings: DataFrame) -> DataFrame:
     """Each ``day`` with rain or an end of a ride: one bit per rainy hour, and how many precede."""
     rainy_hours = latest_per_hour(readings).where(is_rain())
-    marks = [
-        rainy_hours.selectExpr("date(hour_start) AS day", "shiftleft(1, hour(hour_start)) AS bit"),
-        *(rides.selectExpr(f"date({time}) AS day", "0 AS bit").distinct() for time in _ENDS),
-    ]
-    days = union_all(marks).groupBy("day").agg(F.bit_or("bit").alias("bits"))
+    rain = rainy_hours.selectExpr("date(hour_start) day", "shiftleft(1, hour(hour_start)) bit")
+    spans = rides.select(*map(date_of, _ENDS)).distinct()
+    ends = spans.select(F.explode(F.array("*")), F.lit(0))
+    days = rain.union(ends).groupBy("day").agg(F.bit_or("bit").alias("bits"))
     own_hours = F.bit_count("bits")
     return running_total(days, [], F.year("day"), ["day"], own_hours).select(
         "day", "bits", (F.col("running_total") - own_hours).alias("hours_before")

@@ -57,6 +57,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         "name": {"choices": list(ready_made_queries()), "metavar": "QUERY"},
         "month": {"type": _month, "metavar": "YYYY-MM"},
         "every": {"help": 'the time between batches, like "1 hour"'},
+        "batch_bytes": {"help": "how much input one batch takes; the rest waits for the next"},
     }
     for name, parameter in inspect.signature(command).parameters.items():
         if name == "warehouse":

@@ -123,9 +123,12 @@ def stream(
     input_path: str | None = None,
     weather_path: str | None = None,
     every: str | None = None,
+    batch_bytes: str | None = None,
 ) -> None:
     """Run a streaming job over the files that have landed, or keep it running with --every."""
-    start_on_folders(JOBS[job](warehouse), input_path, weather_path, every).awaitTermination()
+    options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    running = start_on_folders(JOBS[job](warehouse), input_path, weather_path, every, **options)
+    running.awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_path: str, output_path: str | None = None) -> None:

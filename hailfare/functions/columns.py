@@ -1,9 +1,24 @@
 """Small helpers shared by all column expressions."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Expressions = TypeVar("Expressions")
+
+
+def built_once(build: Callable[[], Expressions]) -> Callable[[], Expressions]:
+    """Keep a function's expressions for as long as the Spark context that they belong to.
+
+    Building a large one takes hundreds of calls to the JVM, and streams need it for every batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
 
 
 def column(value: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hailfare.functions.clock import from_seconds
+from hailfare.functions.columns import built_once
 from hailfare.functions.documents import parse_sealed, sole_object, typed
 from hailfare.sources.landing import landing_reader
 
@@ -65,6 +66,7 @@ def with_json(weather_files: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def declared_members() -> dict[str, Column]:
     """The members of ``BODY_SCHEMA``, taken from the column that ``with_json`` adds."""
     parsed = F.col("json")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of
-from hailfare.storage.scratch import new_folder
+from hailfare.storage.scratch import new_folder, short_lived
 from hailfare.streaming.job import StreamJob
 
 
@@ -31,6 +31,7 @@ class History:
         return [*deliveries, rest]
 
 
+@short_lived()
 def replay(job: StreamJob, *histories: History, deliveries: int = 3) -> None:
     """Feed a new job its input's history in the order of arrival.
 

@@ -4,12 +4,11 @@ A *record* is a row as delivered. A *trip* is known by its vendor, pickup and dr
 and correct themselves, so a trip may have many records; the first one delivered stands for it.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of, start_of_hour
+from hailfare.functions.columns import built_once
 from hailfare.functions.trips import distance_bin, duration_minutes, payment_label, tip_percent
 from hailfare.operators.dedup import first_per_key
 
@@ -70,9 +69,8 @@ def to_facts(trips: DataFrame, *keep: str) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, *_fact_measures(), *keep)
 
 
-@cache
+@built_once
 def _fact_measures() -> tuple[Column, ...]:
-    """Built once: it takes hundreds of calls to the JVM, and streams need it for every batch."""
     return (
         duration_minutes().alias("trip_duration"),
         distance_bin("trip_distance").alias("distance_bin"),

@@ -4,13 +4,11 @@ Readings have every column of ``weather_data`` and ``dim_weather``, so code that
 one of those tables runs on either.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import from_seconds, start_of_hour, to_utc
-from hailfare.functions.columns import ColumnOrName
+from hailfare.functions.columns import ColumnOrName, built_once
 from hailfare.functions.weather import UNKNOWN, weather_category, weather_class
 from hailfare.operators.dedup import first_per_key
 from hailfare.operators.joins import as_lookup
@@ -22,9 +20,8 @@ def to_readings(documents: DataFrame, *keep: str) -> DataFrame:
     return documents.select(*_reading_columns(), *keep)
 
 
-@cache
+@built_once
 def _reading_columns() -> tuple[ColumnOrName, ...]:
-    """Built once: it takes hundreds of calls to the JVM, and streams need it for every batch."""
     observed = from_seconds("dt")
     conditions = F.col("weather.main")
     chief_condition = F.get(conditions, 0)

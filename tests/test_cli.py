@@ -74,7 +74,7 @@ def run(spark, warehouse, tmp_path):
         ),
         (
             [
-                "stream {warehouse} --job trip-facts --input-path {tmp}/raw",
+                "stream {warehouse} --job trip-facts --input-path {tmp}/raw --batch-bytes 1000",
                 "compact {warehouse} --job trip-facts",
             ],
             "fact_taxi_trips_first",
