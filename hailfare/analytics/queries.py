@@ -56,6 +56,11 @@ def tip_weather_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips.weather_significance(data.facts(), data.city_readings())
 
 
+def tip_quartiles_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical tip of each payment type, and how often none is recorded."""
+    return tips.quartiles_by_payment(Dataset(spark, data_dir).facts())
+
+
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of the day, ranked to show the peak hour."""
     return demand.by_hour_of_day(Dataset(spark, data_dir).trip_keys())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hailfare.functions.columns import ColumnOrName
 from hailfare.functions.trips import tip_percent
 from hailfare.functions.weather import CLEAR
+from hailfare.operators.ordered import quantile, value_ranks
 from hailfare.transforms.weather import hourly_classes, join_pickup_hour
 
 
@@ -51,3 +52,18 @@ def weather_significance(facts: DataFrame, readings: DataFrame) -> DataFrame:
     squared_error = F.col("stddev_tip_percent") ** 2 / F.col("trip_count")
     welch_t = F.try_divide(mean - of_clear(mean), F.sqrt(squared_error + of_clear(squared_error)))
     return classes.where("trip_count > 0").withColumn("welch_t", F.when(~is_clear, welch_t))
+
+
+def quartiles_by_payment(facts: DataFrame) -> DataFrame:
+    """Exact quartiles of the tip percent per payment type, and the share of trips without a tip.
+
+    Means of the tip percent mislead twice: tiny fares inflate them, and cash tips go unrecorded.
+    """
+    tipped = facts.where("tip_percent IS NOT NULL")
+    ranks = value_ranks(tipped, ["payment_type"], F.rint(F.col("tip_percent") * 100))
+    quartiles = {"q1_tip_percent": 0.25, "median_tip_percent": 0.5, "q3_tip_percent": 0.75}
+    return ranks.groupBy("payment_type").agg(
+        F.sum("rows").alias("trip_count"),
+        F.expr("sum(IF(value = 0, rows, 0)) / sum(rows)").alias("no_tip_share"),
+        *((quantile(share) / 100).alias(name) for name, share in quartiles.items()),
+    )

@@ -1,0 +1,36 @@
+"""Which partitions of a model are older than the tables that it was built from.
+
+Only the times of files are compared, so no record is kept that a broken run could leave wrong. The
+sources must not be written while the model is being built.
+"""
+
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from hailfare.storage.warehouse import Table
+
+
+def outdated_days(model: Table, source: Table, *joined: Table) -> list[int] | None:
+    """A day of each partition that needs rebuilding, or ``None`` if the whole model does.
+
+    The model has rows on the days on which ``source`` has, and ``joined`` tables only ever grow.
+    """
+    if any(table.grain is not model.grain for table in (source, *joined)):
+        return None
+    built, *inputs = map(_write_times, (model, source, *joined))
+    periods = built.keys() ^ inputs[0].keys()
+    for written in inputs:
+        shared = built.keys() & written.keys()
+        periods |= {period for period in shared if written[period].last >= built[period].first}
+    return sorted(period * model.grain.divisor for period in periods)
+
+
+def _write_times(table: Table) -> dict[int, Row]:
+    """When the ``first`` and ``last`` file of each partition were written. No file is opened."""
+    listing = table.spark.read.format("binaryFile").load(table.folder, recursiveFileLookup=True)
+    period = F.regexp_extract("path", r"=(-?\d+)/[^/]+$", 1).cast("bigint")
+    time = F.unix_micros("modificationTime")
+    times = listing.groupBy(period.alias("period")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    return {row.period: row for row in times.collect()}

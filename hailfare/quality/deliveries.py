@@ -1,4 +1,4 @@
-"""Audits of those who deliver records: how late trips arrive, and whose meters are faulty."""
+"""Audits of deliveries: what comes late, what is missing, and whose meters are faulty."""
 
 from functools import reduce
 from operator import or_
@@ -37,6 +37,29 @@ def lateness(records: DataFrame) -> DataFrame:
     )
 
 
+def volume_drops(
+    trips: DataFrame, weeks: int = 4, max_share: float = 0.7, min_usual: int = 10
+) -> DataFrame:
+    """The days on which a vendor has far fewer trips than usual, as when a file has gone missing.
+
+    Usual is the median of that weekday in the weeks before, over the two or more of them that had
+    trips. Each day's count is handed on to the following weeks, which also brings up the days that
+    have no trips at all. Only days on which some vendor has trips are judged.
+    """
+    days = trips.groupBy("vendorid", date_of("pickup_time").alias("day")).count()
+    handed_on = days.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    judged_day = F.date_add("day", F.col("week") * 7).alias("pickup_date")
+    earlier = F.when(F.col("week") > 0, F.col("count"))
+    compared = handed_on.groupBy("vendorid", judged_day).agg(
+        F.sum(F.expr("IF(week = 0, count, 0)")).alias("trip_count"),
+        F.when(F.count(earlier) >= 2, F.median(earlier)).alias("usual_trips"),
+    )
+    trip_count, usual = F.col("trip_count"), F.col("usual_trips")
+    is_low = (usual >= min_usual) & (trip_count / usual < max_share)
+    is_delivered = F.max(trip_count).over(Window.partitionBy("pickup_date")) > 0
+    return compared.withColumn("is_drop", is_low & is_delivered).where("is_drop").drop("is_drop")
+
+
 def vendor_faults(records: DataFrame, zones: DataFrame) -> DataFrame:
     """For each vendor and delivery month, the records with each fault and the share with none."""
     known = as_lookup(zones.select("locationid", F.lit(True).alias("is_known")))

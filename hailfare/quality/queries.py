@@ -26,6 +26,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(Dataset(spark, data_dir).records())
 
 
+def vendor_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a vendor has far fewer trips than on that weekday before."""
+    return deliveries.volume_drops(Dataset(spark, data_dir).trip_keys())
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty records of each meter vendor and delivery month, by kind of fault."""
     data = Dataset(spark, data_dir)

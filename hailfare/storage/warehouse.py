@@ -78,6 +78,7 @@ class Table:
 
     spark: SparkSession
     name: str
+    folder: str
     spec: TableSpec
     grain: Grain
 
@@ -106,11 +107,16 @@ class Table:
         """Add the rows that are ``unknown``."""
         self.append(self.unknown(rows, days))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and keep the definition."""
-        listing = f"SHOW PARTITIONS {self.name}"
-        stored = self.spark.sql(listing).collect() if self.spec.dated_by else []
-        self._rewrite(rows, {int(name.partition("=")[2]) for (name,) in stored})
+    def replace(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
+        """Replace all rows, or those that ``read(days)`` gives, and keep the definition."""
+        periods = self._stored_periods() if days is None else self._periods(days)
+        if not periods:
+            self.replace_partitions(rows)
+            return
+        written = Observed(rows, F.collect_set(day_number(self.spec.dated_by)))
+        self.replace_partitions(written.rows)
+        for period in periods - self._periods(written.value()):
+            self._empty_partition(period)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The rows may be read from this table."""
@@ -135,7 +141,7 @@ class Table:
         identity = sorted({*self.spec.key, self.spec.dated_by})
         kept = self.read(days).join(changes.where("_change < 0"), identity, "left_anti")
         added = changes.where("_change > 0").drop("_change")
-        self._rewrite(kept.unionByName(added), self._periods(days))
+        self.replace(kept.unionByName(added), days)
 
     def compact(self, days: Collection[int] | None = None) -> None:
         """Rewrite partitions that many appends have splintered into few, evenly sized files."""
@@ -146,6 +152,12 @@ class Table:
     def _periods(self, days: Collection[int]) -> set[int]:
         return {day // self.grain.divisor for day in days}
 
+    def _stored_periods(self) -> set[int]:
+        if not self.spec.dated_by:
+            return set()
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {int(partition.split("=")[1]) for (partition,) in partitions}
+
     @property
     def _overwrite(self) -> str:
         return f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')"
@@ -166,17 +178,10 @@ class Table:
                 rows = rows.hint("rebalance", self.grain.column)
         rows.sparkSession.sql(f"{command} SELECT {columns} FROM {{rows}}", rows=rows)
 
-    def _rewrite(self, rows: DataFrame, periods: set[int]) -> None:
-        """``replace_partitions``, and then empty those of the given ones that got no rows."""
-        if not periods:
-            self.replace_partitions(rows)
-            return
-        written = Observed(rows, F.collect_set(day_number(self.spec.dated_by)))
-        self.replace_partitions(written.rows)
+    def _empty_partition(self, period: int) -> None:
         nulls = ", ".join("NULL" for _ in self.spec.columns)
-        for period in periods - self._periods(written.value()):
-            partition = f"PARTITION ({self.grain.column} = {period})"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
+        partition = f"PARTITION ({self.grain.column} = {period})"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
 
 
 class Warehouse:
@@ -214,13 +219,13 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table, created if it does not exist. An existing one keeps its grain."""
         if spec.name not in self._tables:
-            name = self.name_of(spec.name)
+            name, folder = self.name_of(spec.name), f"{self.location}/{spec.name}"
             if self.spark.catalog.tableExists(name):
                 stored = self.spark.table(name).columns
                 grain = next((grain for grain in Grain if grain.column in stored), self.grain)
             else:
-                grain = self._register(name, spec)
-            self._tables[spec.name] = Table(self.spark, name, spec, grain)
+                grain = self._register(name, folder, spec)
+            self._tables[spec.name] = Table(self.spark, name, folder, spec, grain)
         return self._tables[spec.name]
 
     def expose(self, spec: TableSpec, view: str) -> DataFrame:
@@ -230,8 +235,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {_listed(spec)} FROM {source}")
         return self.spark.table(name)
 
-    def _register(self, name: str, spec: TableSpec) -> Grain:
-        folder = f"{self.location}/{spec.name}"
+    def _register(self, name: str, folder: str, spec: TableSpec) -> Grain:
         files.make_folder(self.spark, folder)
         found = [each for each in Grain if files.any_match(self.spark, f"{folder}/{each.column}=*")]
         grain = found[0] if found else self.grain

@@ -1,7 +1,10 @@
 """Models that are kept current must equal models that are rebuilt."""
 
-from hailfare.models import incremental, summaries
+from hailfare.jobs import trip_fact
+from hailfare.jobs.weather import load_dimension
+from hailfare.models import incremental, refresh, summaries
 from hailfare.models.enriched import enrich
+from hailfare.storage.tables import FACT_TAXI_TRIPS
 from hailfare.transforms.trips import to_facts, to_trip_keys, to_trips
 from hailfare.transforms.weather import to_readings
 from tests.build import NOON, after, at, document, documents, record, records
@@ -47,6 +50,25 @@ def test_the_running_summary_touches_only_the_days_of_a_delivery(spark, warehous
     assert file_before.exists()
 
 
+def test_refreshing_outdated_days_equals_a_rebuild_and_spares_others(spark, warehouse, tmp_path):
+    facts = warehouse.table(FACT_TAXI_TRIPS)
+    rows = [record(after(day * DAY + second)) for day in range(4) for second in range(6)]
+    trip_fact.reload(records(spark, *rows), facts)
+    refresh.refresh_models(warehouse)
+    spared = list(tmp_path.glob("warehouse/trip_*/part_day=20250118/*.parquet"))
+
+    # New weather on the first day, fewer trips on the second, and none left on the third.
+    load_dimension(documents(spark, document(), document(condition="Rain")), warehouse)
+    facts.replace(to_facts(to_trips(records(spark, rows[6]))), [20250116, 20250117])
+    refresh.refresh_outdated(warehouse)
+
+    assert [path.exists() for path in spared] == [True, True]
+    refreshed = [warehouse.table(spec).read().toArrow() for spec in refresh.MODEL_TABLES]
+    refresh.refresh_models(warehouse)
+    for table, spec in zip(refreshed, refresh.MODEL_TABLES, strict=True):
+        assert_same_rows(table, warehouse.table(spec).read())
+
+
 def test_backfilled_weather_equals_a_rebuild(spark, warehouse):
     trips = to_trip_keys(records(spark, *(record(after(days * DAY)) for days in range(4))))
     known = to_readings(documents(spark, document(), document(after(DAY + 60))))

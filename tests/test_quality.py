@@ -1,8 +1,10 @@
 """The audits on crowded and strange input."""
 
 import random
+from datetime import date
 
 from hailfare.quality import refunds
+from hailfare.quality.deliveries import volume_drops
 from hailfare.quality.drift import schema_drift
 from hailfare.quality.near_duplicates import near_duplicate_groups
 from hailfare.sources.weather import FILE_SCHEMA
@@ -45,6 +47,18 @@ def test_refunds_of_a_stuck_meter_are_numbered_across_blocks_and_files(spark):
     assert values(matched, "source_file", "file_row", "charge_file", "charge_row") == expected
 
 
+def test_a_day_without_any_trip_of_a_vendor_is_a_drop(spark):
+    weeks = {1: range(3), 2: range(4)}
+    rows = [
+        record(after(week * 7 * 86400 + second), vendorid=vendor)
+        for vendor in weeks
+        for week in weeks[vendor]
+        for second in range(12)
+    ]
+    drops = volume_drops(to_trips(records(spark, *rows)))
+    assert drops.collect() == [(1, date(2025, 2, 5), 0, 12.0)]
+
+
 def test_schema_drift_finds_every_path_and_type(spark):
     # The last three bodies are broken on purpose.
     bodies = [
