@@ -61,7 +61,9 @@ class Database:
         url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
         if url:
             settings = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in _LOGIN}
-            return cls(spark, url, {key: value for key, value in settings.items() if value})
+            login = {key: value for key, value in settings.items() if value}
+            connections = spark.conf.get(f"{SETTINGS_PREFIX}.connections", str(cls.connections))
+            return cls(spark, url, login, int(connections))
         if or_embedded and runs_in_one_process(spark):
             return cls._embedded(spark)
         raise ValueError(f"Set {SETTINGS_PREFIX}.url to a database that all executors reach")

@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -203,7 +204,7 @@ class Warehouse:
         self.grain = grain
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :at", {"at": self.location})
-        registered = spark.catalog.getDatabase(database).locationUri
+        registered = unquote(spark.catalog.getDatabase(database).locationUri)
         if files.absolute(spark, registered) != self.location:
             raise ValueError(f"Database {database} lies at {registered}, not at {self.location}")
 

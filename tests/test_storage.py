@@ -91,6 +91,12 @@ def test_a_new_catalog_finds_the_tables_and_their_grain(spark, warehouse, table)
     assert values(reopened.read([20250310]), "id") == [2]
 
 
+def test_a_folder_name_may_need_quoting(spark, tmp_path):
+    table = Warehouse(spark, f"{tmp_path}/the team's data", f"quoted_{uuid4().hex}").table(SPEC)
+    table.append(notes(spark, (1, SUNDAY, "a")))
+    assert values(table.read(), "id") == [1]
+
+
 def test_a_database_name_cannot_point_to_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="lies at"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailfare.jobs.weather import load_dimension
+from hailfare.storage import scratch
 from hailfare.storage.tables import WEATHER_DATA
 from hailfare.storage.warehouse import Warehouse
 from hailfare.streaming import files, trips, weather
@@ -138,6 +139,21 @@ def test_fetch_counts_carry_over_a_restart(warehouse, tmp_path):
     assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_running_job_takes_new_files_and_keeps_no_scratch(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    job, landing = weather.CurrentWeather(warehouse), land_weather(tmp_path / "landing", body())
+    running = start_on_folders(job, weather_path=landing, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "next.json").write_text(body(after(DAY), temp=9))
+        (tmp_path / "next.json").rename(f"{landing}/next.json")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.result.read(), "temperature") == [9]
+    assert not any((tmp_path / "shared").iterdir())
+
+
 def test_an_empty_history_gives_an_empty_table(spark, warehouse):
     job = weather.WeatherHistory(warehouse)
     replay(job, History(build.documents(spark), "fetched_at"), deliveries=2)
