@@ -71,9 +71,13 @@ def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFram
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Lost blocks are recomputed from their lineage."""
+    """Cache the rows for the length of a block. Lost blocks are recomputed from their lineage.
+
+    The cache is filled first, so that actions which run side by side never see it half built.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

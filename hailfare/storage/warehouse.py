@@ -90,6 +90,12 @@ class Table:
         listed = ", ".join(str(period) for period in sorted(self._periods(days)))
         return self._scan(f"{self.grain.column} IN ({listed})" if days else "false")
 
+    def read_latest(self) -> DataFrame:
+        """All rows, including partitions that an application with another catalog has added."""
+        if self.spec.dated_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        return self.read()
+
     def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
         """The rows whose key is not stored yet. Given their days, only those are searched."""
         stored = self.read(days).selectExpr(*self.spec.key, "true AS _stored")

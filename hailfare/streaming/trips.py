@@ -65,7 +65,7 @@ class HourlySummary(TripFacts):
         self.weather = warehouse.table(DIM_WEATHER)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        update_hourly_summary(batch, self.weather.read(), self.warehouse)
+        update_hourly_summary(batch, self.weather.read_latest(), self.warehouse)
 
 
 class DailyPeaks(RecordJob):
@@ -100,7 +100,7 @@ class DailyPeaks(RecordJob):
         )
         peaks = first_per_key(hours, ["pickup_date"], [F.desc("trip_count"), "peak_hour"])
         temperatures = (
-            with_hour(self.weather.read())
+            with_hour(self.weather.read_latest())
             .groupBy("hour_start")
             .agg(F.avg("temperature").alias("avg_temperature"))
         )

@@ -94,6 +94,14 @@ def test_late_files_go_to_the_side_table(warehouse):
     assert values(job.late.read(), "temperature") == [30.0]
 
 
+def test_a_job_sees_weather_that_another_application_has_loaded(spark, warehouse):
+    job = trips.DailyPeaks(warehouse)
+    other_catalog = Warehouse(spark, warehouse.location, f"other_{warehouse.database}")
+    load_dimension(build.documents(spark, document(temp=8.0)), other_catalog)
+    job.update(job.prepare(build.records(spark, record())), 0)
+    assert values(job.result.read(), "avg_temperature") == [8.0]
+
+
 def test_a_batch_that_breaks_after_its_ledger_is_completed_once(warehouse, tmp_path):
     class Breaking(trips.DailyPeaks):
         def update(self, batch, batch_id):
