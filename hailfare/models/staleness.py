@@ -4,9 +4,12 @@ Only the times of files are compared, so no record is kept that a broken run cou
 sources must not be written while the model is being built.
 """
 
+from functools import partial
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from hailfare.session import side_by_side
 from hailfare.storage.warehouse import Table
 
 
@@ -17,7 +20,8 @@ def outdated_days(model: Table, source: Table, *joined: Table) -> list[int] | No
     """
     if any(table.grain is not model.grain for table in (source, *joined)):
         return None
-    built, *inputs = map(_write_times, (model, source, *joined))
+    listings = (partial(_write_times, table) for table in (model, source, *joined))
+    built, *inputs = side_by_side(model.spark, *listings)
     periods = built.keys() ^ inputs[0].keys()
     for written in inputs:
         shared = built.keys() & written.keys()

@@ -1,6 +1,7 @@
 """Edge cases for every input table. All, the broken files too, are made up for the tests."""
 
-from datetime import date
+import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ def write_with_odd_rows(source: Path, target: Path) -> None:
         "weather_files": [fetched_file(text) for text in _bodies()],
         "taxi_zones": [{"locationid": -1, "borough": None, "zone_name": None}],
     }
+    draw = random.Random(11)
+    added["raw_trips"] += [_crowded_record(draw) for _ in range(800)]
+    added["city_weather"] += [_crowded_document(draw) for _ in range(30)]
+    added["weather_feed"] += [_crowded_document(draw) for _ in range(200)]
     for name, rows in added.items():
         table = pq.read_table(source / f"{name}.parquet")
         both = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
@@ -82,6 +87,37 @@ def _repeated_records() -> list[dict]:
     ]
 
 
+def _crowded_time(draw: random.Random) -> datetime:
+    """A time at or next to a full hour around a clock change, so that ties are common."""
+    evening = draw.choice(["2024-11-02 22:00", "2025-03-08 22:00"])
+    return after(draw.randrange(10) * HOUR + draw.choice([0, 0, -1, 1, 16, 900]), evening)
+
+
+def _crowded_record(draw: random.Random) -> dict:
+    choices = {
+        "vendorid": [1, 1, 2, None],
+        "passenger_count": [1, 1, 0, None],
+        "trip_distance": [2, 2, 0, None],
+        "pulocationid": [1, 1, 999, None],
+        "tip_amount": [0, 2.01, -1.15, None],
+        "total_amount": [9, -9, 50.01, None],
+        "file_month": [date(2024, 11, 1), date(2025, 3, 1)],
+        "source_file": ["a", "B", "é", "\N{TAXI}"],
+    }
+    values = {name: draw.choice(among) for name, among in choices.items()}
+    return record(_crowded_time(draw), draw.choice([0, 600, 615, HOUR, -60]), **values)
+
+
+def _crowded_document(draw: random.Random) -> dict:
+    return document(
+        _crowded_time(draw),
+        condition=draw.choice(["Rain", "Clear", "Snow", None]),
+        temp=draw.choice([-7.0, 3.5, None]),
+        delay=draw.choice([0, 2 * HOUR, 90 * 24 * HOUR]),
+        name=draw.choice("XYZ"),
+    )
+
+
 def _documents(city: str | None) -> list[dict]:
     def reading(seconds: int, *arguments, **values) -> dict:
         return document(after(seconds), *arguments, name=city, **values)
