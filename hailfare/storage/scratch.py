@@ -39,13 +39,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def short_lived() -> Iterator[None]:
     """Remove the folders that a block makes when it ends, so that a stream piles none up."""
     folders = []
+    try:
+        with _noting(folders):
+            yield
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def _noting(folders: list[TemporaryFolder]) -> Iterator[None]:
     token = _short_lived.set(folders)
     try:
         yield
     finally:
         _short_lived.reset(token)
-        for folder in folders:
-            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,6 +70,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
     """``materialize`` the rows, and compute aggregates of them in the same pass."""
+    if not aggregates:
+        return materialize(rows), []
     observation = Observation()
     named = {f"value_{index}": aggregate for index, aggregate in enumerate(aggregates)}
     watched = rows.observe(observation, *(value.alias(name) for name, value in named.items()))
@@ -69,6 +79,23 @@ def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFram
     return stored, [values[name] for name in named]
 
 
+class Passes:
+    """Stores the result of each pass of an iteration, and removes it once the next is written."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def store(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+        """``materialize_measured`` the rows. Those of the pass before can no longer be read."""
+        outdated, self._folders = self._folders, []
+        with _noting(self._folders):
+            stored = materialize_measured(rows, *aggregates)
+        _short_lived.get([]).extend(self._folders)
+        for folder in outdated:
+            folder.remove()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost blocks are recomputed from their lineage.
