@@ -58,3 +58,15 @@ def in_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[in
         values = batch[column].to_numpy()
         for first, end in pairwise(run_bounds(values)):
             yield int(values[first]), batch.slice(first, end - first)
+
+
+def in_whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Move the edges of non-empty batches, sorted by an integer column, to where it changes."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_group = run_bounds(rows[column].to_numpy())[-2]
+        if last_group:
+            yield rows.slice(0, last_group)
+        held = [rows.slice(last_group)]
+    yield from held

@@ -1,19 +1,84 @@
-"""The corpus operators applied to the tables of a folder, with results reduced to digests.
+"""The corpus operators applied to the tables of a folder, with large results reduced to digests.
 
 The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailfare.llm import recipe
 from hailfare.llm.corpus import one_per_id, read_table
 from hailfare.llm.expressions import text_or_empty
-from hailfare.llm.packing import pack_documents
+from hailfare.llm.mixing import MixTargets, plan_mixture
+from hailfare.llm.quality import judge_quality
+from hailfare.llm.secret_scan import RULE_KINDS, find_secrets, learn_formats
 from hailfare.llm.sharding import assign_shards
+from hailfare.llm.simhash import near_duplicate_groups
+from hailfare.llm.substring_dedup import remove_repeats
 from hailfare.llm.token_store import write_token_store
 from hailfare.llm.tokenizing import Vocabulary, ids_checksum
+from hailfare.llm.top_k import top_inner_products
 from hailfare.storage.scratch import new_folder
 
+RAW_CORPUS_TARGETS = MixTargets({"clean": 0.95, "toxic": 0.03, "junk": 0.02})
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether the quality rules keep it."""
+    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of 4-word shingles, and its group within 4 differing bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is cut from every document, and what stays, once all 200-byte repeats are removed."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200)
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets, by the rules and by the formats learned from the rules' finds."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return find_secrets(docs, learn_formats(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and its rate in a mix of 95% clean text."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    mixture = plan_mixture(docs, recipe.labelled_domains(labels), RAW_CORPUS_TARGETS)
+    posteriors = (f"posterior[{index}] AS p_{name}" for index, name in enumerate(mixture.targets))
+    return mixture.documents.selectExpr("doc_id", "n_tokens", *posteriors, "rate", "copies")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1,024 tokens."""
+    return recipe.training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read each back through its index."""
@@ -24,23 +89,28 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark).select("doc_id", "start", "n_tokens", checksum)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1,024 tokens."""
-    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0)
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary, window=1024)
-    checked = pieces.withColumn("ids", ids_checksum("ids", vocabulary.dtype))
-    return checked.withColumnRenamed("ids", "ids_crc32")
-
-
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of 16 shards with equal row counts and source mixtures."""
     text = text_or_empty().cast("binary")
-    docs = one_per_id(read_table(spark, data_dir, "documents")).select(
+    docs = one_per_id(read_table(spark, data_dir, "documents"))
+    digests = docs.select(
         "doc_id",
-        "source",
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
     )
-    placed = docs.drop("source").join(assign_shards(docs, shards=16), "doc_id")
-    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    placed = digests.join(assign_shards(docs, shards=16), "doc_id")
+    grown_shard = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select(*digests.columns, "shard", "slot", grown_shard, "source")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest quantised inner product."""
+
+    def quantised(component: Column) -> Column:
+        value = component.cast("double")
+        return F.when(F.abs(value) < 2.0**54, F.floor(256 * value))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
