@@ -6,9 +6,12 @@ Ids travel through Spark as binary values of little-endian unsigned integers of
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,13 @@ _WORDS_PER_CALL = 512
 
 # The bytes with which no white space begins in UTF-8.
 _OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.replace("'", "").encode()))
+# Latin, Greek and Cyrillic.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 # No word can hold this, as it would have been cut at the space.
 _SEPARATOR = "\x01 !"
-_PROBE = "It's one of the  few tests,\n \n with 12 345 (naïve) words .  "
+_PROBE = "It's one of the  few tests,\n \n with 12 345 (naïve) e-mail.\nOn iPhone's ΟΔΟΣ: end .  "
 
 
 @dataclass(frozen=True)
@@ -70,8 +77,8 @@ def ids_checksum(ids: Column | str, dtype: str) -> Column:
 class _Encoder:
     """Gives the ids of whole texts while it sends each distinct word to the tokenizer only once.
 
-    A word here runs from one space that precedes visible text to the next. Most tokenizers never
-    join across such a place; one that is seen to do so is given whole texts instead.
+    Most tokenizers never join across the places that ``_word_bounds`` finds, and prepare a word of
+    letters one letter at a time. One that is seen to do otherwise is given whole texts instead.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -80,6 +87,7 @@ class _Encoder:
         self._dtype = np.dtype(vocabulary.dtype)
         self._tokenizer = _unlimited(vocabulary)
         expected = self._ids_of_text(_PROBE)
+        self._spelling = _spelling(self._tokenizer)
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._words = self._word_ids = pa.array([], pa.large_binary())
         self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], expected)
@@ -95,13 +103,7 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = to_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[spaces] = _OPENS_WORD[data[spaces + 1]]
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_bounds(data, bounds)
         words = to_binary(data, cuts).dictionary_encode()
         ids, word_bounds = to_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(self._dtype), word_bounds[cuts.searchsorted(bounds)] // self._dtype.itemsize
@@ -111,18 +113,29 @@ class _Encoder:
         found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = (self._ids_of_words(new_words.slice(first, _WORDS_PER_CALL)) for first in calls)
-        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        texts, letters = words.view(pa.large_string()), "".join(map(chr, self._spelling)).strip()
+        is_plain = np.array(pc.match_substring_regex(texts, f"^ ?[a{letters}]+$"))
+
+        known, known_ids = [self._words], [self._word_ids]
+        for kind, encode in ((is_plain, self._ids_of_plain_words), (~is_plain, self._ids_of_words)):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = sum(map(len, known)) + np.arange(len(new))
+            known.append(words.take(new))
+            known_ids += _in_calls(encode, texts.take(new).to_numpy(zero_copy_only=False))
+        word_ids = pa.concat_arrays(known_ids)
         if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            self._words, self._word_ids = pa.concat_arrays(known), word_ids
         return word_ids.take(places)
 
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        ids = self._ids_of_text(_SEPARATOR.join([*words.cast(pa.large_string()).to_pylist(), ""]))
+    def _ids_of_plain_words(self, words: list[str]) -> pa.Array:
+        """Words of letters go straight to the tokenizer's model, which is much quicker."""
+        spelt = "\n".join(words).translate(self._spelling).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, spelt))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self._dtype)
+        return to_binary(ids, np.cumsum([0, *map(len, tokens)]))
+
+    def _ids_of_words(self, words: list[str]) -> pa.Array:
+        ids = self._ids_of_text(_SEPARATOR.join([*words, ""]))
         is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
         ends = np.flatnonzero(is_separator) - np.arange(len(words))
         return to_binary(ids[~is_separator].astype(self._dtype), np.append(0, ends))
@@ -132,6 +145,37 @@ class _Encoder:
         return np.array(encoding.ids, dtype=np.uint32)
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut before a space that opens a word, after a word's letters, and after a lone line break."""
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    marks = 1 + np.flatnonzero(data[1:-1] < ord("A"))
+    before, mark, opens = data[marks - 1], data[marks], _OPENS_WORD[data[marks + 1]]
+    is_cut[marks] = ((mark == ord(" ")) & opens) | (_IS_LETTER[before] & _IS_PUNCTUATION[mark])
+    is_cut[marks[(mark == ord("\n")) & _IS_PUNCTUATION[before] & opens] + 1] = True
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a leading space, and each letter that leaves its word in one piece, is turned into."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        if not tokenizer.pre_tokenizer:
+            return [normal]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    inside = {ord(letter): prepared(f"a{letter}a") for letter in _LETTERS}
+    spelling = {code: pieces[0][1:-1] for code, pieces in inside.items() if len(pieces) == 1}
+    return spelling | {ord(" "): prepared(" a")[-1][:-1], ord("\n"): "\n"}
+
+
+def _in_calls(encode: Callable[[list[str]], pa.Array], words: np.ndarray) -> Iterator[pa.Array]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield encode(words[first : first + _WORDS_PER_CALL].tolist())
+
+
 def _unlimited(vocabulary: Vocabulary) -> Tokenizer:
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.no_truncation()

@@ -16,7 +16,7 @@ from hailfare.llm.tokenizing import Vocabulary, encode_batches
 from hailfare.operators.frames import small_frame
 from tests.llm.build import ODD_TEXTS, documents, documents_of, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\x01\x1c!'.1aZéΣ́  　東", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x01\x1c!'.1aZéΣ́  　東", "  ", ".\n", "İß", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0)
-    marking = json.loads(vocabulary.definition) | {"normalizer": {"type": "Prepend", "prepend": "_"}}
+    marking = json.loads(vocabulary.definition)
+    marking["normalizer"] = {"type": "Prepend", "prepend": "_"}
     vocabulary = replace(vocabulary, definition=json.dumps(marking))
     assert encoded(vocabulary, ODD_TEXTS[1:]) == plain_ids(vocabulary, ODD_TEXTS[1:])
 
