@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A batch of texts is held several times over, outside the JVM's heap and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix 64-bit unsigned values one to one, with the finaliser of SplitMix64."""

@@ -16,7 +16,7 @@ from hailfare.llm.sharding import assign_shards
 from hailfare.llm.simhash import near_duplicate_groups
 from hailfare.llm.substring_dedup import remove_repeats
 from hailfare.llm.token_store import write_token_store
-from hailfare.llm.tokenizing import Vocabulary, ids_checksum
+from hailfare.llm.tokenizing import Vocabulary
 from hailfare.llm.top_k import top_inner_products
 from hailfare.storage.scratch import new_folder
 
@@ -57,7 +57,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
 
     return find_secrets(docs, learn_formats(docs)).select(
         "doc_id",
@@ -85,8 +86,8 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=2)
     store = write_token_store(docs, new_folder(spark, "tokens"), vocabulary)
-    checksum = ids_checksum("ids", store.dtype).alias("ids_crc32")
-    return store.read(spark).select("doc_id", "start", "n_tokens", checksum)
+    read_back = store.read(spark, dtype="<u4")
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:

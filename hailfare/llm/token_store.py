@@ -29,13 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailfare.llm.arrays import in_runs, run_bounds
+from hailfare.llm.arrays import SMALL_BATCHES, in_runs, run_bounds
 from hailfare.llm.corpus import one_per_id
 from hailfare.llm.expressions import text_or_empty
 from hailfare.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from hailfare.llm.ranking import block_totals
 from hailfare.llm.tokenizing import Vocabulary, encode_batches
 from hailfare.operators.joins import as_lookup
+from hailfare.session import changed_settings
 from hailfare.storage import files
 
 # ``offset`` counts ids within the shard, and ``start`` within the whole store.
@@ -74,23 +75,24 @@ class TokenStore:
         with _reading(self.folder, _shard_name(slot["shard"])) as shard:
             return _read(shard, 0, np.dtype(self.dtype), slot["offset"], slot["n_tokens"])
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+    def lookup(self, keys: DataFrame, dtype: str | None = None) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and binary ``ids`` for each row of ``keys``.
 
         Each ``doc_id`` is resolved through the index. Null and unknown ones give no row, and one
-        that is asked for twice gives two.
+        that is asked for twice gives two. The ids have the given ``dtype``, or the stored one.
         """
         wanted = self._with_part(keys.select(F.col("doc_id").cast("long")).dropna())
         counted = wanted.groupBy("part", "fingerprint", "doc_id").count()
         slots = "doc_id long, count long, " + ", ".join(f"{name} long" for name in SLOT.names)
         found = _grouped(counted, "part").mapInArrow(self._resolve, slots)
-        read = _grouped(found, "shard", "offset").mapInArrow(self._fetch, f"{slots}, ids binary")
+        fetch = partial(self._fetch, dtype or self.dtype)
+        read = _grouped(found, "shard", "offset").mapInArrow(fetch, f"{slots}, ids binary")
         repeated = read.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
         return repeated.select("doc_id", "start", "n_tokens", "ids")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, dtype: str | None = None) -> DataFrame:
         """The ``lookup`` of every stored document."""
-        return self.lookup(spark.read.parquet(f"{self.folder}/documents"))
+        return self.lookup(spark.read.parquet(f"{self.folder}/documents"), dtype)
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         fingerprinted = rows.withColumn("fingerprint", F.xxhash64("doc_id"))
@@ -109,14 +111,15 @@ class TokenStore:
                 found |= {name: slots[name] for name in SLOT.names}
                 yield pa.record_batch(found).filter(slots["fingerprint"] == keys)
 
-    def _fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch(self, wanted: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = np.dtype(self.dtype)
         for number, rows in in_runs(batches, "shard"):
             extents = np.column_stack([rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()])
             with _reading(self.folder, _shard_name(number)) as shard:
                 for first, end in pairwise(run_bounds(np.cumsum(extents[:, 1]) // _IDS_PER_BATCH)):
-                    ids = [_read(shard, 0, dtype, *each).tobytes() for each in extents[first:end]]
-                    yield rows.slice(first, end - first).append_column("ids", pa.array(ids))
+                    stored = (_read(shard, 0, dtype, *extent) for extent in extents[first:end])
+                    ids = pa.array([each.astype(wanted).tobytes() for each in stored])
+                    yield rows.slice(first, end - first).append_column("ids", ids)
 
 
 def write_token_store(
@@ -143,7 +146,8 @@ def write_token_store(
     in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     extents = "doc_id long, shard long, offset long, n_tokens long"
     written = in_order.mapInArrow(partial(_write_shard, folder, vocabulary), extents)
-    written.write.parquet(f"{folder}/documents")
+    with changed_settings(spark, SMALL_BATCHES):
+        written.write.parquet(f"{folder}/documents")
 
     stored = spark.read.schema(extents).parquet(f"{folder}/documents")
     starts = as_lookup(block_totals(stored, [], "shard", F.col("n_tokens")))
