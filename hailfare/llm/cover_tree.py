@@ -45,7 +45,7 @@ class CoverTree:
         for members in covered:
             offsets = values[members] - values[members[0]]
             radius = np.linalg.norm(offsets, axis=1).max()
-            groups = [members[group] for group in _cover(offsets, radius)] if members[1:].size else []
+            groups = [members[each] for each in _cover(offsets, radius)] if len(members) > 1 else []
             nodes.append((members[0], radius + slack, len(covered), len(groups)))
             covered += groups
         return cls(ids, vectors, *map(np.array, zip(*nodes, strict=True)))
@@ -109,7 +109,8 @@ class DualTreeSearch:
         queries = self._queries
         for some in np.array_split(siblings, ceil(len(siblings) / _SIBLINGS_AT_ONCE)):
             for node, products in zip(some, self._products(some, nodes), strict=True):
-                left, its_floor = self._narrow(node, nodes, products, max(floor, self._floors[node]))
+                known = max(floor, self._floors[node])
+                left, its_floor = self._narrow(node, nodes, products, known)
                 if len(left) and queries.children[node]:
                     children = queries.first_child[node] + np.arange(queries.children[node])
                     yield from self._visit(children, left, its_floor)

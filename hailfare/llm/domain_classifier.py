@@ -21,7 +21,7 @@ _PSEUDO_COUNT = 0.5
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Per domain a log prior, the ``log_odds`` of a bounded table of words, and those of the rest."""
+    """Per domain a log prior, and the ``log_odds`` of a bounded table of words and of the rest."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
@@ -73,7 +73,7 @@ def fit_classifier(
 
 
 def _word_counts(examples: DataFrame, domains: int) -> DataFrame:
-    """For each hashed ``word``, its ``uses`` and the documents that are its ``holders``, by domain."""
+    """By domain, each hashed ``word``'s ``uses`` and the documents that are its ``holders``."""
     words = examples.select("domain", F.transform(words_of(F.col("text")), _hashed).alias("words"))
     uses = words.selectExpr("domain", "explode(words) AS word", "true AS is_use")
     holders = words.selectExpr("domain", "explode(array_distinct(words))", "false")
@@ -103,7 +103,8 @@ def _weigh(
         return F.when(F.col("evidence")[d] > min_evidence, F.log(here / there))
 
     def other_log_odds(d: int) -> Column:
-        weighed = (f"sum(if(log_odds[{d}] IS NULL, 0, uses[{i}])) / {uses[i] + 1}" for i in (d, base))
+        is_weighed = f"int(log_odds[{d}] IS NOT NULL)"
+        weighed = (f"sum({is_weighed} * uses[{i}]) / {uses[i] + 1}" for i in (d, base))
         return F.expr("coalesce(ln((1 - {}) / (1 - {})), 0D)".format(*weighed))
 
     words = materialize(strongest.withColumn("log_odds", F.array(*map(log_odds, domains))))
@@ -111,7 +112,7 @@ def _weigh(
 
 
 def _g_statistic(domain: int, base: int, sizes: list[int]) -> Column:
-    """How far a word's holders in two domains are from being in proportion to the domains' sizes."""
+    """How far a word's holders in two domains are from being in proportion to their sizes."""
     counts = [F.col("holders")[index] for index in (domain, base)]
     shares = [sizes[index] / (sizes[domain] + sizes[base]) for index in (domain, base)]
     return 2 * total(

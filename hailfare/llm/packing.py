@@ -65,7 +65,7 @@ def pack_documents(
     # The plan has a few recipes per length, however many pieces there are.
     places = F.broadcast(small_frame(docs.sparkSession, _places(plan, window), _PLACES))
 
-    ranked = pieces.join(blocks, ["length", "block"]).withColumn("rank", F.expr("before + in_block"))
+    ranked = pieces.join(blocks, ["length", "block"]).selectExpr("*", "before + in_block AS rank")
     placed = ranked.join(places, "length").where("rank >= first_rank AND rank < end_rank")
     nth = "(rank - first_rank)"
     position = F.expr(f"position + ({nth} div abreast) * {window} + {nth} % abreast * length")

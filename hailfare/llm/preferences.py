@@ -31,7 +31,7 @@ class ChatTemplate:
         return F.concat_ws("", F.transform(turns, rendered))
 
     def mask(self, turns: Column) -> Column:
-        """The ``(start, end)`` in the rendered text of what the trained roles say, end mark included.
+        """The ``(start, end)`` in the rendered text of each trained turn's text and end mark.
 
         It follows from lengths alone, so a text that imitates the marks cannot move it.
         """
@@ -39,8 +39,9 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._header(turn))
             end = start + F.length(self._body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(so_far["spans"])
+            spans, span = so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+            is_trained = turn["role"].isin(*self.trained_roles)
+            spans = F.when(is_trained, F.array_append(spans, span)).otherwise(spans)
             return F.struct((end + len(self.between_turns)).alias("length"), spans.alias("spans"))
 
         state = "struct<length: long, spans: array<struct<start: long, end: long>>>"

@@ -152,7 +152,7 @@ def _find_repeats(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _merged(spans: Column) -> Column:
-    """Join sorted spans that touch. Their ends are sorted too, since all windows are equally long."""
+    """Join sorted spans that touch. Their ends are sorted too, as all windows are equally long."""
 
     def apart(earlier: Column, later: Column) -> Column:
         return F.coalesce(earlier["end"] < later["start"], F.lit(True))

@@ -43,7 +43,8 @@ def _multikey_quicksort(
         is_open = (sizes > 1) & (depths < depth)
         stays = np.repeat(is_open, sizes)
         ranks[items[~stays]] = np.repeat(firsts[~is_open], sizes[~is_open])
-        items, firsts, sizes, depths = items[stays], firsts[is_open], sizes[is_open], depths[is_open]
+        items = items[stays]
+        firsts, sizes, depths = firsts[is_open], sizes[is_open], depths[is_open]
         if not len(items):
             return ranks
 

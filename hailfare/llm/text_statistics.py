@@ -64,4 +64,4 @@ def _covered_words(starts: Column) -> Column:
     def up_to_next(start: Column, place: Column) -> Column:
         return F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW))
 
-    return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda so_far, more: so_far + more)
+    return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda so_far, n: so_far + n)

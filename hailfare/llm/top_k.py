@@ -91,7 +91,8 @@ def _trees(rows: DataFrame, pivots: np.ndarray, homes: np.ndarray, block_rows: i
         return pa.array(_nearest(pivots, _matrix(vectors)))
 
     def build(block: pa.Table) -> pa.Table:
-        tree = CoverTree.build(block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks()))
+        vectors = _matrix(block["vector"].combine_chunks())
+        tree = CoverTree.build(block["vec_id"].to_numpy(), vectors)
         centre = tree.vectors[tree.point[0]].astype(np.float64)
         summary = block.select(["cell", "piece"]).slice(0, 1).to_pylist()[0] | {
             "home": _nearest(homes, centre[None])[0],

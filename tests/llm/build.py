@@ -21,7 +21,7 @@ ODD_TEXTS = (
     "x" * 3000,
 )
 
-_SYLLABLES = ("an", "ble", "co", "der", "en", "fi", "go", "ing", "la", "mu", "or", "pre", "st", "ti")
+_SYLLABLES = "an ble co der en fi go ing la mu or pre st ti".split()
 
 
 def prose(seed: int, words: int) -> str:

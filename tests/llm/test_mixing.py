@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, prose(0, 100_000))]
     docs = documents_of(spark, [(*row, None, None) for row in rows])
     no_labels, targets = small_frame(spark, [], LABELS), MixTargets({"a": 9, "b": 1}, max_rate=1)
-    assert sorted(row[0] for row in mix_documents(docs, no_labels, targets).collect()) == [1, 2, 3, 4]
+    mixed = mix_documents(docs, no_labels, targets).collect()
+    assert sorted(row.doc_id for row in mixed) == [1, 2, 3, 4]
     assert mix_documents(documents(spark, []), no_labels, targets).collect() == []
     with pytest.raises(ValueError, match="Weights"):
         MixTargets({"a": 0})

@@ -57,7 +57,8 @@ def test_pages_add_up_to_the_plain_rendering(spark):
         for side, turns in zip(("chosen", "rejected"), pair, strict=True):
             assert "".join(page[side] for page in pages) == rendered(turns[common:])
             trained = [page[side][a:b] for page in pages for a, b in page[f"{side}_mask"]]
-            assert trained == [f"{t}<|im_end|>" for role, t in turns[common:] if role == "assistant"]
+            replies = [text for role, text in turns[common:] if role == "assistant"]
+            assert trained == [f"{reply}<|im_end|>" for reply in replies]
 
 
 def test_odd_rows(spark):

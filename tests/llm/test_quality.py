@@ -39,7 +39,7 @@ def test_chi_square_quantiles_match_the_tables():
 
 
 def test_the_estimate_ignores_a_fifth_of_outliers(spark):
-    chance, covariance = np.random.default_rng(0), np.array([[100, 80, 0], [80, 100, 0], [0, 0, 25]])
+    chance, covariance = np.random.default_rng(0), [[100, 80, 0], [80, 100, 0], [0, 0, 25]]
     sound = chance.multivariate_normal([5, -5, 0], covariance, 4000)
     # Each coordinate of these is ordinary; only the correlation gives them away.
     outliers = chance.normal([25, -25, 0], 2, (1000, 3))
@@ -61,7 +61,8 @@ def test_documents_are_judged_among_their_peers(spark):
 
     sound = [(prose(seed, 25 + seed), "en", "web") for seed in range(200)]
     sound += [(table(seed), "en", "tables") for seed in range(55)]
-    sound += [(prose(1, 40_000), "en", "web"), (prose(2, 90), "en", None), (prose(3, 90), None, "x")]
+    sound += [(prose(1, 40_000), "en", "web")]
+    sound += [(prose(2, 90), "en", None), (prose(3, 90), None, "x")]
     # Deliberately spoilt for the test.
     junk = [(table(seed), "en", "web") for seed in range(8)]
     junk += [(prose(4, 80).upper(), "en", "web"), (prose(5, 80).upper(), None, None)]

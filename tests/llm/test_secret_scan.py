@@ -13,8 +13,9 @@ from hailfare.llm.secret_scan import SecretModel, find_secrets, learn_formats, r
 from hailfare.operators.frames import small_frame
 from tests.llm.build import ODD_TEXTS, documents, documents_of, prose, with_clashes
 
+KEYWORDS = "password|passwd|secret|token|api_?key"
 PLAIN_RULES = (
-    ("assign", r"""(?ai:(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+))""", 8),
+    ("assign", rf"""(?ai:({KEYWORDS})["']? *[:=] *["']?([\w+/.=-]+))""", 8),
     ("access", "()(AKIA[A-Z0-9]+)", 16),
     ("hex", "()([0-9a-f]+)", 32),
 )
@@ -86,7 +87,8 @@ def test_keys_are_found_where_no_rule_sees_them(spark):
 
 def test_redaction_and_odd_rows(spark):
     long_text, secret = prose(0, 100_000), f"token='{'0a' * 20}' and AKIA{'Q' * 16}"
-    rows = [(1, secret), (1, secret), (None, f"{long_text} {secret}"), (2, None), (3, ""), (4, "ok")]
+    rows = [(1, secret), (1, secret), (None, f"{long_text} {secret}")]
+    rows += [(2, None), (3, ""), (4, "ok")]
     docs = with_clashes(documents_of(spark, [(*row, None, None) for row in rows]), "spans", "kind")
     redacted = redact_secrets(docs, learn_formats(docs), mask="#")
     masked = "token='#' and #"

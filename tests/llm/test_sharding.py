@@ -28,7 +28,8 @@ def test_shards_are_even_and_every_stretch_has_the_mixture(docs):
     stretches = [[row for row in rows if row.shard == shard] for shard in counts]
     for stretch in stretches + [rows[first : first + 40] for first in range(0, 960, 13)]:
         found = Counter(row.source for row in stretch)
-        assert all(abs(found[name] - size * len(stretch) / 1003) < 2.5 for name, size in SIZES.items())
+        for name, size in SIZES.items():
+            assert abs(found[name] - size * len(stretch) / 1003) < 2.5
     assert not python_steps(placed)
 
 

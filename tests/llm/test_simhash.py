@@ -103,7 +103,7 @@ def test_a_dense_group_yields_no_pair_for_every_two_members(spark):
 
 def test_groups_of_documents(spark):
     edited = [prose(seed % 5, 400) + f" edit{seed}" * (seed % 7) for seed in range(60)]
-    texts = [*ODD_TEXTS, *edited, prose(0, 400).upper(), *(prose(seed, 30) for seed in range(9, 40))]
+    texts = [*ODD_TEXTS, *edited, prose(0, 400).upper(), *(prose(n, 30) for n in range(9, 40))]
     values = [plain_fingerprint(text) for text in texts]
     roots = smallest_reachable(len(texts), near_pairs(values, 4))
     rows = near_duplicate_groups(documents(spark, texts)).collect()

@@ -56,7 +56,7 @@ def test_the_traversal_is_exact_and_prunes_clusters(dimensions, spread, scale, m
     trees = (CoverTree.build(ids[::step], vectors[::step]) for step in (15, 1))
     search = DualTreeSearch(*trees, 5, np.full(60, -np.inf))
     rows = list(enumerate(vectors.tolist()))
-    expected = [[query, vec_id, score] for query, _, vec_id, score in plain_top(rows[::15], rows, 5)]
+    expected = [[query, *hit] for query, _, *hit in plain_top(rows[::15], rows, 5)]
     assert sorted(search.hits().tolist()) == sorted(expected)
     assert search.evaluations < most_work * 60 * 900
 
