@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailfare.operators.dedup import first_per_key
-from hailfare.storage.scratch import materialize, materialize_measured
+from hailfare.storage.scratch import Passes
 
 
 @dataclass(frozen=True)
@@ -36,26 +36,32 @@ def refine_communities(arcs: DataFrame, labels: DataFrame, min_gain: float = 1e-
     total = arcs.agg(F.sum("weight")).first()[0]
     if not total:
         return labels
-    division = _assess(arcs, labels, total, min_gain)
+    # A trial must not displace the division that it may fail to improve on.
+    ties, current, trial = Passes(), Passes(), Passes()
+    division = _assess(_ties(arcs, labels, total, ties), min_gain, current)
     count = division.good_moves
     while count:
         moves = division.movers.where(F.col("gain") > min_gain)
         if count < division.good_moves:
             moves = moves.orderBy(F.desc("gain"), "community", "node").limit(count)
-        tried = _assess(arcs, _moved(division.labels(), moves), total, min_gain)
+        tried = _assess(_ties(arcs, _moved(division.labels(), moves), total, ties), min_gain, trial)
         if count == 1 or tried.modularity > division.modularity + min_gain:
             division, count = tried, tried.good_moves
+            current, trial = trial, current
         else:
             count = max(1, count // 4)
     return division.labels()
 
 
-def _assess(arcs: DataFrame, labels: DataFrame, total: int, min_gain: float) -> _Division:
+def _ties(arcs: DataFrame, labels: DataFrame, total: int, passes: Passes) -> DataFrame:
     labelled = arcs.join(labels, "node").join(labels.toDF("neighbour", "target"), "neighbour")
     levels = [["community", "target", "node"], ["community", "target"]]
     # A tie is the share of all weight that runs from a mover to a community.
     ties = labelled.groupingSets(levels, *levels[0]).agg((F.sum("weight") / total).alias("tie"))
-    ties = materialize(ties)
+    return passes.store(ties)[0]
+
+
+def _assess(ties: DataFrame, min_gain: float, passes: Passes) -> _Division:
     volumes = ties.where("node IS NULL").groupBy("community").agg(F.sum("tie"))
 
     mover = Window.partitionBy("community", "node")
@@ -74,7 +80,7 @@ def _assess(arcs: DataFrame, labels: DataFrame, total: int, min_gain: float) ->
         .withColumns({"gain": gain, "modularity": F.when(is_whole, own_tie - degree**2)})
     )
     best = first_per_key(options, ["community", "node"], [F.desc("gain"), "target"])
-    movers, (modularity, good_moves) = materialize_measured(
+    movers, (modularity, good_moves) = passes.store(
         best.select("community", "node", "target", "gain", "modularity"),
         F.sum("modularity"),
         F.count_if(F.col("gain") > min_gain),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize, materialize_measured
+from hailfare.storage.scratch import Passes
 
 # Pointers followed per pass; a pass divides the depth of every tree by one more than this.
 _JUMPS = 3
@@ -16,15 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the trees that this forms are flattened, and the edges left between trees are treated the same
     way. A chain of n nodes takes O(log n) passes, and no step gathers a component in one task.
     """
-    roots = None
-    edges = materialize(_between_different(edges))
+    roots, passes = None, Passes()
+    edges, _ = passes.store(_between_different(edges))
     while True:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        hooks = _flattened(materialize(hooks))
+        hooks = _flattened(hooks)
         roots = hooks if roots is None else _followed(roots, "root", hooks).unionByName(hooks)
 
         between_trees = _between_different(_followed(_followed(edges, "a", hooks), "b", hooks))
-        edges, (edges_left,) = materialize_measured(between_trees, F.count("*"))
+        edges, (edges_left,) = passes.store(between_trees, F.count("*"))
         if not edges_left:
             return roots
 
@@ -42,11 +42,13 @@ def _followed(rows: DataFrame, name: str, pointers: DataFrame) -> DataFrame:
 
 def _flattened(pointers: DataFrame) -> DataFrame:
     """Make every node point straight at the root of its tree."""
+    passes = Passes()
+    pointers, _ = passes.store(pointers)
     while True:
         jumped = pointers
         for _ in range(_JUMPS):
             jumped = _followed(jumped.withColumn("_before", F.col("root")), "root", pointers)
-        jumped, (still_moving,) = materialize_measured(jumped, F.expr("any(root <> _before)"))
+        jumped, (still_moving,) = passes.store(jumped, F.expr("any(root <> _before)"))
         pointers = jumped.drop("_before")
         if not still_moving:
             return pointers

@@ -1,73 +1,42 @@
-"""PageRank by block Jacobi iteration.
+"""PageRank by power iteration, in joins and aggregations."""
 
-Up to a factor, the scores solve ``x = 1 + damping * inflow(x)``. The nodes are hashed into blocks
-of bounded size. A pass sends the flows between blocks through a join, and each block then solves
-its own equations exactly in a task. That never needs more passes than stepping along every edge
-would, and a graph with no edges between blocks needs only one.
-"""
-
-from collections.abc import Callable
-from math import ceil
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize_measured
+from hailfare.storage.scratch import Passes, materialize, materialize_measured
+
+# Steps along the edges between two stored passes. The mass that jumps is measured once per pass.
+_STEPS_PER_PASS = 6
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_nodes: int = 1024
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``node`` of distinct edges ``(source, target, weight)``; they sum to 1.
 
     The walk follows an edge with probability ``damping``. Otherwise, and always at a dead end, it
-    jumps to any node. Passes end when they change the scores by less than ``tolerance`` in all.
+    jumps to any node. Passes end when one changes the scores by less than ``tolerance`` in all.
     """
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    blocks = max(1, ceil(nodes.count() / block_nodes))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    links = edges.join(leaving, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    is_inner = block_of("source") == block_of("target")
-
-    def solved(supplies: DataFrame) -> tuple[DataFrame, float]:
-        constants = supplies.groupBy(F.col("node").alias("source"), F.col("node").alias("target"))
-        constants = constants.agg(F.sum("supply").alias("supply"))
-        terms = constants.unionByName(links.where(is_inner), allowMissingColumns=True).fillna(0.0)
-        solutions = terms.groupBy(block_of("target")).applyInPandas(
-            _block_solver(), "node bigint, score double"
-        )
-        stored, (score_sum,) = materialize_measured(solutions, F.sum("score"))
-        return stored, score_sum
-
-    jumps = nodes.withColumn("supply", F.lit(1.0))
-    scores, total = solved(jumps)
-    while blocks > 1:
-        crossing = links.where(~is_inner).join(scores.withColumnRenamed("node", "source"), "source")
-        inflows = crossing.select("target", F.col("share") * F.col("score"))
-        previous_total = total
-        scores, total = solved(jumps.union(inflows))
-        # Scores only ever grow, so the growth of their sum is their whole change.
-        if previous_total >= (1 - tolerance) * total:
-            break
-    return scores.withColumn("score", F.col("score") / F.lit(total))
-
-
-def _block_solver() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A closure: Spark ships those by value, so executors need no copy of this package."""
-
-    def solve(terms: pd.DataFrame) -> pd.DataFrame:
-        nodes, targets = np.unique(terms["target"], return_inverse=True)
-        equations = np.eye(len(nodes))
-        np.subtract.at(equations, (targets, nodes.searchsorted(terms["source"])), terms["share"])
-        supplies = np.bincount(targets, weights=terms["supply"])
-        return pd.DataFrame({"node": nodes, "score": np.linalg.solve(equations, supplies)})
-
-    return solve
+    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, leaving)")
+    nodes = ends.groupBy("node").agg(F.sum("leaving").alias("leaving"))
+    sizes = F.count("*"), F.expr("count_if(leaving = 0)")
+    nodes, (count, dangling) = materialize_measured(nodes, *sizes)
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    links = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    links = materialize(links.select("node", "target", share))
+
+    scores, total, passes = nodes.selectExpr("node", "1D AS score"), count, Passes()
+    change = count
+    while change >= tolerance:
+        start = scores = _scaled(scores, total)
+        jump = (1 - damping + damping * dangling / total) / count
+        for _ in range(_STEPS_PER_PASS):
+            flows = links.join(scores, "node").selectExpr("target node", "share * score AS score")
+            arrivals = flows.union(nodes.select("node", F.lit(jump)))
+            scores = arrivals.groupBy("node").agg(F.sum("score").alias("score"))
+        compared = scores.join(start.toDF("node", "before"), "node").join(nodes, "node")
+        measures = ("sum(score)", "sum(IF(leaving = 0, score, 0))", "sum(abs(score - before))")
+        scores, (total, dangling, change) = passes.store(compared, *map(F.expr, measures))
+    return _scaled(scores, total)
+
+
+def _scaled(scores: DataFrame, total: float) -> DataFrame:
+    return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize_measured
+from hailfare.storage.scratch import Passes
 
 # A path's cost and its number of legs share one integer, the legs in the low bits. Adding and
 # comparing those is then a plain hash aggregation that prefers fewer legs at equal cost.
@@ -22,7 +22,7 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     best = legs.select("source", "target", (F.col("cost") * 2**_LEG_BITS + 1).alias("price"))
     tasks = legs.sparkSession.sparkContext.defaultParallelism
 
-    length, can_grow = 1, True
+    length, can_grow, passes = 1, True, Passes()
     while can_grow:
         # The join gives far more rows than it reads, so its input is spread out however small.
         heads = best.where(leg_count == length).repartition(tasks, "source")
@@ -33,7 +33,7 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
         )
         rivals = best.unionByName(longer.where("source <> target"))
         length *= 2
-        best, (can_grow,) = materialize_measured(
+        best, (can_grow,) = passes.store(
             rivals.groupBy("source", "target").agg(F.min(price).alias("price")),
             F.bool_or(leg_count == length),
         )

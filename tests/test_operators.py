@@ -59,12 +59,11 @@ def test_components_of_a_shuffled_chain_and_a_star(spark, draw):
     ]
 
 
-@pytest.mark.parametrize("block_nodes", [100, 7])
-def test_pagerank_within_and_between_blocks(spark, draw, block_nodes):
+def test_pagerank_with_dead_ends(spark, draw):
     weights = Counter((draw.randrange(10), draw.randrange(13)) for _ in range(60))
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = small_frame(spark, rows, "source bigint, target bigint, weight bigint")
-    scores = pagerank(edges, damping=0.5, tolerance=1e-6, block_nodes=block_nodes)
+    scores = pagerank(edges, damping=0.5, tolerance=1e-6)
     assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(weights, 0.5), abs=1e-6)
 
 
