@@ -4,5 +4,5 @@ WITH measured AS (
 )
 SELECT CAST(floor(celsius / 5) * 5 AS BIGINT) AS band_start, count(*) AS hour_count,
     CAST(sum(pickups) AS BIGINT) AS trip_count, sum(usual) AS usual_trips,
-    trip_count / usual_trips AS lift
+    trip_count / nullif(usual_trips, 0) AS lift
 FROM measured GROUP BY 1

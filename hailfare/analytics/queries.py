@@ -151,13 +151,13 @@ def trip_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_onset_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How demand moves from three hours before rain starts to six hours after."""
     data = Dataset(spark, data_dir)
-    return true_weather.demand_around_rain_onset(data.trip_keys(), data.city_readings())
+    return true_weather.demand_around_rain_onset(data.records(), data.city_readings())
 
 
 def demand_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand in five-degree bands, against what is usual for those hours of the week."""
     data = Dataset(spark, data_dir)
-    return true_weather.demand_by_temperature(data.trip_keys(), data.city_readings())
+    return true_weather.demand_by_temperature(data.records(), data.city_readings())
 
 
 def borough_speed_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ compared AS (
 )
 SELECT CAST(date_diff('hour', onset, weather_hour) AS INTEGER) AS hours_since_onset,
     count(*) AS hour_count, CAST(sum(pickups) AS BIGINT) AS trip_count, sum(usual) AS usual_trips,
-    trip_count / usual_trips AS lift
+    trip_count / nullif(usual_trips, 0) AS lift
 FROM compared
 JOIN onsets ON weather_hour BETWEEN onset - INTERVAL 3 HOUR AND onset + INTERVAL 6 HOUR
 WHERE usual IS NOT NULL GROUP BY 1

@@ -17,24 +17,24 @@ from hailfare.functions.trips import (
     has_usual_duration,
 )
 from hailfare.functions.weather import RAINY, in_celsius, weather_class
-from hailfare.transforms.trips import hourly_pickups, with_pickup_hour
+from hailfare.transforms.trips import delivered_days, hourly_pickups, to_trip_keys, with_pickup_hour
 from hailfare.transforms.weather import latest_per_hour
 
 
 def demand_by_temperature(
-    trips: DataFrame, readings: DataFrame, band_degrees: int = 5, trip_zone: str = METER_TIME_ZONE
+    records: DataFrame, readings: DataFrame, band_degrees: int = 5, trip_zone: str = METER_TIME_ZONE
 ) -> DataFrame:
     """Pickups in each band of temperature, against those usual for the same hours of the week.
 
     Nights are both cold and quiet, so the plain counts would blame the cold for the night.
     """
-    hours = _with_weather(hourly_pickups(trips), readings, trip_zone)
+    hours = _hourly_demand(records, readings, trip_zone)
     measured = _with_usual_trips(hours.where("temperature IS NOT NULL"), F.lit(True))
     return _lift(measured, floor_to("temperature", band_degrees).alias("band_start"))
 
 
 def demand_around_rain_onset(
-    trips: DataFrame,
+    records: DataFrame,
     readings: DataFrame,
     hours_before: int = 3,
     hours_after: int = 6,
@@ -55,7 +55,7 @@ def demand_around_rain_onset(
         .withColumn("hours_since_onset", offsets)
         .select("hours_since_onset", _hours_later(F.col("hours_since_onset")))
     )
-    hours = _with_usual_trips(_with_weather(hourly_pickups(trips), readings, trip_zone), ~is_rainy)
+    hours = _with_usual_trips(_hourly_demand(records, readings, trip_zone), ~is_rainy)
     return _lift(hours.join(around, "utc_hour"), F.col("hours_since_onset"))
 
 
@@ -80,6 +80,19 @@ def speed_by_borough(
     return speeds.withColumn("relative_speed", relative_to_clear("speed", "borough"))
 
 
+def _hourly_demand(records: DataFrame, readings: DataFrame, trip_zone: str) -> DataFrame:
+    """The ``trip_count`` of every delivered hour with a reading, 0 where a storm stopped all."""
+    hours = delivered_days(records).selectExpr(
+        "CAST(pickup_date AS TIMESTAMP_NTZ) AS midnight", "explode(sequence(0, 23)) AS hour"
+    )
+    start, end = (F.timestamp_add("HOUR", F.col("hour") + later, "midnight") for later in (0, 1))
+    # The hour that the clocks skip ends at the instant at which it starts.
+    real = hours.where(to_utc(start, trip_zone) < to_utc(end, trip_zone))
+    pickups = hourly_pickups(to_trip_keys(records))
+    counted = real.select(start.alias("hour_start")).join(pickups, "hour_start", "left")
+    return _with_weather(counted.fillna(0), readings, trip_zone)
+
+
 def _hourly_weather(readings: DataFrame) -> DataFrame:
     return latest_per_hour(readings).select(
         F.col("hour_start").alias("utc_hour"),
@@ -107,7 +120,7 @@ def _lift(hours: DataFrame, by: Column) -> DataFrame:
         F.count("*").alias("hour_count"),
         F.sum("trip_count").alias("trip_count"),
         F.sum("usual_trips").alias("usual_trips"),
-        (F.sum("trip_count") / F.sum("usual_trips")).alias("lift"),
+        F.try_divide(F.sum("trip_count"), F.sum("usual_trips")).alias("lift"),
     )
 
 

@@ -15,3 +15,7 @@ class UnfinishedReloadError(JobError):
 
 class BrokenTableError(JobError):
     """A stored table does not hold what its job promises."""
+
+
+class ConvergenceError(JobError):
+    """A fit was still changing when it reached its limit of iterations."""

@@ -6,15 +6,17 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.functions.documents import is_given
+from hailfare.functions.documents import is_given, is_object
 from hailfare.sources.weather import declared_members, is_blank, with_json
 from hailfare.storage.scratch import cached
 from hailfare.storage.tables import DIM_WEATHER, TEXT_WIDTH
 from hailfare.storage.warehouse import TableSpec, Warehouse
 from hailfare.transforms.weather import to_readings
 
-# The members that must be numbers or a list if they are given at all.
-_CHECKED_MEMBERS = ("dt", "main.temp", "main.humidity", "main.pressure", "wind.speed", "weather")
+# The members that must have their declared type, and those that must be objects, if they are given.
+_NUMBERS = ("dt", "main.temp", "main.humidity", "main.pressure", "wind.speed")
+_TYPED_MEMBERS = (*_NUMBERS, "weather", "name")
+_OBJECTS = ("main", "wind", "weather[0]")
 
 QUARANTINE = TableSpec(
     "weather_quarantine",
@@ -41,9 +43,12 @@ def check_files(weather_files: DataFrame) -> DataFrame:
     object), ``wrong_type``, ``no_time`` and ``too_long`` (city or chief condition).
     """
     documents = with_json(weather_files).withColumns(declared_members())
-    longest_text = F.greatest(F.length("name"), F.length(F.get("weather.main", 0)))
-    parsed = F.col("json")
-    lost = (F.col(path).isNull() & is_given(parsed, f"$.{path}") for path in _CHECKED_MEMBERS)
+    parsed, condition = F.col("json"), F.get("weather.main", 0)
+    longest_text = F.greatest(F.length("name"), F.length(condition))
+    members = {path: F.col(path) for path in _TYPED_MEMBERS} | {"weather[0].main": condition}
+    fits = {path: value.isNotNull() for path, value in members.items()}
+    fits |= {path: is_object(parsed, f"$.{path}") for path in _OBJECTS}
+    lost = (~is_fit & is_given(parsed, f"$.{path}") for path, is_fit in fits.items())
     reason = (
         F.when(is_blank(), "blank")
         .when(parsed.isNull(), "unreadable")

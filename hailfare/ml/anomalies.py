@@ -6,10 +6,13 @@ Each of a trip's measures is compared with that of its peers:
 * the duration with trips of a similar distance,
 * the distance with trips on the same route.
 
+Where those are too few, the nearest distance that has enough stands in, and for a route its pickup
+zone or else the whole city. So the most extreme trips, which have no peers, are judged too.
+
 What is normal is learned as exact quartiles, which the faults themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailfare.functions.trips import duration_minutes
@@ -32,6 +35,16 @@ _QUARTILE_SPREAD = 1.349
 # an anomaly of a small difference.
 _MIN_DEVIATION = 10
 
+# The distance class of the largest number.
+_LAST_CLASS = 7105
+
+# Each score, with the norms that it is taken from: the first that a trip has.
+_SCORES = {
+    "fare": ("fare",),
+    "duration": ("duration",),
+    "distance": ("route_distance", "zone_distance", "city_distance"),
+}
+
 
 def learn_norms(trips: DataFrame, min_peers: int = 8) -> DataFrame:
     """The ``median`` and robust ``deviation`` of each ``measure`` among enough peers."""
@@ -49,34 +62,47 @@ def learn_norms(trips: DataFrame, min_peers: int = 8) -> DataFrame:
 def score(trips: DataFrame, norms: DataFrame, threshold: float = 5) -> DataFrame:
     """For each trip, how many deviations each measure lies above or below its peers' median.
 
-    A score is null where the measure or its peers are unknown. ``anomaly_score`` is the largest in
-    size, and from ``threshold`` on ``finding`` names it, as in ``fare_too_high``.
+    A score is null where the measure or all peers are unknown. ``anomaly_score`` is the largest in
+    size, null if there is none, and from ``threshold`` on ``finding`` names it, as in
+    ``fare_too_high``.
     """
-    measures, norms = _measures(), as_lookup(norms)
-    for name, parts in measures.items():
+    norms = as_lookup(_for_every_class(norms))
+    for name, parts in _measures().items():
         norm = norms.where(F.col("measure") == name)
         trips = (
             trips.select("*", *parts)
             .join(norm, list(_PEERS), "left")
-            .withColumn(f"{name}_score", F.expr("(level - median) / deviation"))
+            .withColumn(name, F.expr("(level - median) / deviation"))
             .drop("level", *norm.columns)
         )
+    trips = trips.withColumns({f"{name}_score": F.coalesce(*of) for name, of in _SCORES.items()})
 
     def suspicion(name: str) -> Column:
         value = F.col(f"{name}_score")
-        size = F.coalesce(F.abs(value), F.lit(0.0))
         finding = F.when(value > 0, f"{name}_too_high").otherwise(f"{name}_too_low")
-        return F.struct(size.alias("size"), finding.alias("finding"))
+        return F.struct(F.abs(value).alias("size"), finding.alias("finding"))
 
-    return trips.withColumn("worst", F.greatest(*map(suspicion, measures))).select(
+    return trips.withColumn("worst", F.greatest(*map(suspicion, _SCORES))).select(
         *TRIP_COLUMNS,
         *ROUTE,
-        *(f"{name}_score" for name in measures),
+        *(f"{name}_score" for name in _SCORES),
         F.col("worst.size").alias("anomaly_score"),
         F.when(F.col("worst.size") >= threshold, F.col("worst.finding")).alias("finding"),
     )
 
 
+def _for_every_class(norms: DataFrame) -> DataFrame:
+    """Repeat each norm of a distance class for the classes without one that are nearest to it."""
+    own, in_order = F.col("first_trait"), Window.partitionBy("measure", "second_trait")
+    below, above = (near(own).over(in_order.orderBy(own)) for near in (F.lag, F.lead))
+    nearest = F.sequence(
+        F.coalesce(F.floor((below + own) / 2) + 1, F.lit(-_LAST_CLASS)),
+        F.coalesce(F.floor((own + above) / 2), F.lit(_LAST_CLASS)),
+    )
+    served = F.when(F.col("measure").isin("fare", "duration"), nearest).otherwise(F.array(own))
+    return norms.withColumn("first_trait", served).withColumn("first_trait", F.explode(own))
+
+
 def _measures() -> dict[str, list[Column]]:
     """For each measure, its ``level`` and the traits of its peers."""
     distance = _level(F.col("trip_distance"))
@@ -85,7 +111,9 @@ def _measures() -> dict[str, list[Column]]:
     return {
         "fare": _among(_level(F.col("fare_amount")), distance_class, flat_fare),
         "duration": _among(_level(duration_minutes()), distance_class, F.lit(0)),
-        "distance": _among(distance, *map(F.col, ROUTE)),
+        "route_distance": _among(distance, *map(F.col, ROUTE)),
+        "zone_distance": _among(distance, F.col("pulocationid"), F.lit(0)),
+        "city_distance": _among(distance, F.lit(0), F.lit(0)),
     }
 
 

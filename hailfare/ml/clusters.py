@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.errors import ConvergenceError
 from hailfare.session import side_by_side
 from hailfare.storage.scratch import cached, materialize
 
 # Seeded k-means repeats only if each partition gets the same rows in the same order.
 _PARTITIONS = 4
+_MAX_STEPS = 500
 
 
 def daily_profiles(trips: DataFrame, min_trips: int = 24) -> DataFrame:
@@ -52,10 +54,13 @@ def _with_nearest_centre(profiles: DataFrame, clusters: int, starts: int) -> Dat
     points = profiles.withColumn("features", array_to_vector("profile"))
     ordered = points.repartition(_PARTITIONS, "pulocationid").sortWithinPartitions("pulocationid")
     with cached(ordered):
-        runs = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500) for seed in range(starts))
+        seeded = partial(KMeans, k=clusters, tol=0.0, maxIter=_MAX_STEPS)
+        runs = (seeded(seed=seed) for seed in range(starts))
         models = side_by_side(profiles.sparkSession, *(partial(run.fit, ordered) for run in runs))
         models.sort(key=lambda model: model.summary.trainingCost)
         best = next((model for model in models if _filled_clusters(model) == clusters), models[0])
+    if best.summary.numIter >= _MAX_STEPS:
+        raise ConvergenceError(f"The clusters have not settled after {_MAX_STEPS} steps")
     centres = F.array(*(F.lit(centre.tolist()) for centre in best.clusterCenters()))
     return best.transform(points).withColumn("centre", centres[F.col("prediction")])
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.errors import ConvergenceError
 from hailfare.functions.clock import hour_of_week
 
 HOURS_PER_WEEK = 7 * 24
@@ -81,6 +82,8 @@ def poisson_demand(hours: DataFrame) -> DemandFit:
         previous, factors = factors, _ratio(observed.sum(axis=0), rates @ exposure)
         if np.allclose(previous, factors, rtol=1e-14, atol=0):
             break
+    else:
+        raise ConvergenceError(f"The demand model has not settled after {_MAX_SWEEPS} sweeps")
 
     def by_class(values: np.ndarray) -> dict:
         return dict(zip(classes, values.tolist(), strict=True))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from hailfare.functions.clock import DAY, date_of
 from hailfare.functions.trips import duration_seconds
 from hailfare.operators.joins import as_lookup
-from hailfare.transforms.trips import ROUTE, TRIP_KEY, keyed_records, with_trip_names
+from hailfare.transforms.trips import (
+    ROUTE,
+    TRIP_KEY,
+    delivered_days,
+    keyed_records,
+    to_trip_keys,
+    with_trip_names,
+)
 
 # The amounts that should add up to a record's total, and by how much they may miss it.
 _CHARGES = ("fare_amount", "extra", "tip_amount", "tolls_amount")
@@ -38,15 +45,15 @@ def lateness(records: DataFrame) -> DataFrame:
 
 
 def volume_drops(
-    trips: DataFrame, weeks: int = 4, max_share: float = 0.7, min_usual: int = 10
+    records: DataFrame, weeks: int = 4, max_share: float = 0.7, min_usual: int = 10
 ) -> DataFrame:
     """The days on which a vendor has far fewer trips than usual, as when a file has gone missing.
 
     Usual is the median of that weekday in the weeks before, over the two or more of them that had
     trips. Each day's count is handed on to the following weeks, which also brings up the days that
-    have no trips at all. Only days on which some vendor has trips are judged.
+    have no trips at all. Every day of the delivered months is judged.
     """
-    days = trips.groupBy("vendorid", date_of("pickup_time").alias("day")).count()
+    days = to_trip_keys(records).groupBy("vendorid", date_of("pickup_time").alias("day")).count()
     handed_on = days.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
     judged_day = F.date_add("day", F.col("week") * 7).alias("pickup_date")
     earlier = F.when(F.col("week") > 0, F.col("count"))
@@ -56,8 +63,8 @@ def volume_drops(
     )
     trip_count, usual = F.col("trip_count"), F.col("usual_trips")
     is_low = (usual >= min_usual) & (trip_count / usual < max_share)
-    is_delivered = F.max(trip_count).over(Window.partitionBy("pickup_date")) > 0
-    return compared.withColumn("is_drop", is_low & is_delivered).where("is_drop").drop("is_drop")
+    drops = compared.where(is_low).join(delivered_days(records), "pickup_date", "left_semi")
+    return drops.select(*compared.columns)
 
 
 def vendor_faults(records: DataFrame, zones: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def schema_drift(weather_files: DataFrame) -> DataFrame:
     """Each path and JSON type that occurs, in how many files, and when it was first and last seen.
 
     Paths join member names with dots and mark list elements with ``[]``. Bodies that are not one
-    complete JSON object are ignored.
+    complete JSON object are ignored. One that nests thousands of levels, more than can be read, is
+    reported under the empty path with the type ``too_deep``.
     """
     sightings = weather_files.select("fetched_at", "body").mapInPandas(_sighter(), _SIGHTINGS)
     return sightings.groupBy("json_path", "json_type").agg(
@@ -49,8 +50,10 @@ def _sighter() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def shape_of(body: str, decoder: json.JSONDecoder) -> frozenset[tuple[str, str]]:
         try:
             document = decoder.decode(body)
-        except (ValueError, RecursionError):
+        except ValueError:
             return frozenset()
+        except RecursionError:
+            return frozenset({("", "too_deep")} if body.lstrip().startswith("{") else ())
         pending = list(document.items()) if isinstance(document, dict) else []
         shape = set()
         while pending:

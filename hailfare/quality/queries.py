@@ -28,7 +28,7 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a vendor has far fewer trips than on that weekday before."""
-    return deliveries.volume_drops(Dataset(spark, data_dir).trip_keys())
+    return deliveries.volume_drops(Dataset(spark, data_dir).records())
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH days AS (SELECT vendorid, pickup_date, count(*) AS trips FROM trips GROUP BY 1, 2),
 expected AS (
     SELECT vendorid, judged.pickup_date, median(trips) AS usual_trips
-    FROM (SELECT DISTINCT pickup_date FROM days) judged
+    FROM (SELECT DISTINCT hour_start::DATE AS pickup_date FROM delivered_hours) judged
     JOIN days ON judged.pickup_date - days.pickup_date IN (7, 14, 21, 28)
     GROUP BY 1, 2 HAVING count(*) >= 2
 )

@@ -87,6 +87,11 @@ checked_files AS (
                 OR json_type(doc, '$.main.humidity') <> 'NULL' AND humidity IS NULL
                 OR json_type(doc, '$.main.pressure') <> 'NULL' AND pressure IS NULL
                 OR json_type(doc, '$.wind.speed') <> 'NULL' AND wind_speed IS NULL
+                OR json_type(doc, '$.main') NOT IN ('NULL', 'OBJECT')
+                OR json_type(doc, '$.wind') NOT IN ('NULL', 'OBJECT')
+                OR json_type(doc, '$.weather[0]') NOT IN ('NULL', 'OBJECT')
+                OR json_type(doc, '$.name') NOT IN ('NULL', 'VARCHAR')
+                OR json_type(doc, '$.weather[0].main') NOT IN ('NULL', 'VARCHAR')
                 OR json_type(doc, '$.weather') NOT IN ('NULL', 'ARRAY') THEN 'wrong_type'
             WHEN dt IS NULL THEN 'no_time'
             WHEN length(city) > 50 OR length(weather_condition) > 50 THEN 'too_long'
@@ -97,9 +102,18 @@ hour_readings AS (
     SELECT * FROM city_readings WHERE dt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY weather_hour ORDER BY dt DESC, file_name DESC) = 1
 ),
+delivered_hours AS (
+    SELECT unnest(range(date_trunc('month', min(file_month))::TIMESTAMP,
+        last_day(max(file_month)) + INTERVAL 1 DAY, INTERVAL 1 HOUR)) AS hour_start
+    FROM raw_trips
+),
 true_hours AS (
-    SELECT hour_start, pickups, weather_hour, weather_class, celsius
-    FROM (SELECT hour_start, count(*) AS pickups FROM trips GROUP BY 1)
+    SELECT hour_start, coalesce(found, 0) AS pickups, weather_hour, weather_class, celsius
+    FROM (
+        SELECT * FROM delivered_hours
+        WHERE timezone('America/New_York', timezone('America/New_York', hour_start)) = hour_start
+    )
+    LEFT JOIN (SELECT hour_start, count(*) AS found FROM trips GROUP BY 1) USING (hour_start)
     -- One o'clock is counted from midnight, so that it is the first of two where it is repeated.
     JOIN hour_readings ON weather_hour = timezone('UTC', CASE hour(hour_start)
         WHEN 1 THEN timezone('America/New_York', hour_start - INTERVAL 1 HOUR) + INTERVAL 1 HOUR

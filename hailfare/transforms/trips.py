@@ -96,3 +96,12 @@ def with_pickup_hour(trips: DataFrame) -> DataFrame:
 def hourly_pickups(trips: DataFrame, *by: str) -> DataFrame:
     """``trip_count`` for each ``hour_start`` that has pickups, and for further columns."""
     return with_pickup_hour(trips).groupBy("hour_start", *by).agg(F.count("*").alias("trip_count"))
+
+
+def delivered_days(records: DataFrame) -> DataFrame:
+    """Every ``pickup_date`` from the first ``file_month`` to the end of the last.
+
+    The pickups cannot tell that period: some have wrong clocks, and a whole day may be missing.
+    """
+    months = "sequence(trunc(min(file_month), 'month'), last_day(max(file_month)))"
+    return records.selectExpr(f"explode({months}) AS pickup_date")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hailfare.sources.dataset import SCHEMAS
 from hailfare.sources.trips import RECORD_SCHEMA
 from hailfare.sources.weather import DOCUMENT_SCHEMA, FILE_SCHEMA
 
@@ -113,6 +114,13 @@ def write_records(path: Path, *rows: dict, without: Iterable[str] = ()) -> str:
     return str(path)
 
 
+def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write a dataset folder in which the tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def land_weather(folder: Path, *texts: str) -> str:
     """Add JSON files to a landing folder, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)

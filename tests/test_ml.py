@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hailfare.ml import anomalies, clusters, duration, forecast, high_value, queries
+from hailfare.errors import ConvergenceError
+from hailfare.ml import anomalies, clusters, duration, fitting, forecast, high_value, queries
 from hailfare.ml.fitting import least_squares
 from hailfare.operators.frames import small_frame
 from hailfare.transforms.trips import to_trips
@@ -205,3 +206,25 @@ def test_planted_faults_stand_out(spark):
     scored = anomalies.score(trips, anomalies.learn_norms(trips))
     findings = [finding for _, finding in values(scored, "pickup_time", "finding")]
     assert findings == ["fare_too_high", "duration_too_low", "distance_too_high", *[None] * 101]
+
+
+def test_a_trip_without_peers_is_judged_by_the_nearest_ones_or_not_at_all(spark):
+    normal = [record(after(n), 540 + n, fare_amount=9 + n / 50) for n in range(100)]
+    lonely = [
+        record(after(-3), trip_distance=5000.0, dolocationid=77),
+        record(after(-2), trip_distance=3.6, fare_amount=95.0, pulocationid=88),
+        record(after(-1), trip_distance=None),
+    ]
+    trips = to_trips(records(spark, *normal, *lonely))
+    scored = anomalies.score(trips, anomalies.learn_norms(trips))
+    rows = values(scored, "pickup_time", "finding", "anomaly_score")[:3]
+    assert [row[1] for row in rows] == ["distance_too_high", "fare_too_high", None]
+    assert rows[2][2] is None
+
+
+def test_a_fit_that_reaches_its_limit_raises(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(fitting, "_MAX_SWEEPS", 1)
+    monkeypatch.setattr(clusters, "_MAX_STEPS", 1)
+    for query in (queries.weather_demand_effect, queries.zone_profile_clusters):
+        with pytest.raises(ConvergenceError):
+            query(spark, odd_data.folder)

@@ -48,15 +48,18 @@ def test_refunds_of_a_stuck_meter_are_numbered_across_blocks_and_files(spark):
 
 
 def test_a_day_without_any_trip_of_a_vendor_is_a_drop(spark):
-    weeks = {1: range(3), 2: range(4)}
+    weeks = {1: (0, 1, 2), 2: (0, 1, 2, 4)}
     rows = [
-        record(after(week * 7 * 86400 + second), vendorid=vendor)
+        record(after(week * 7 * 86400 + second, "2025-01-01"), vendorid=vendor)
         for vendor in weeks
         for week in weeks[vendor]
         for second in range(12)
     ]
-    drops = volume_drops(to_trips(records(spark, *rows)))
-    assert drops.collect() == [(1, date(2025, 2, 5), 0, 12.0)]
+    assert sorted(volume_drops(records(spark, *rows)).collect()) == [
+        (1, date(2025, 1, 22), 0, 12.0),
+        (1, date(2025, 1, 29), 0, 12.0),
+        (2, date(2025, 1, 22), 0, 12.0),
+    ]
 
 
 def test_schema_drift_finds_every_path_and_type(spark):
