@@ -11,7 +11,7 @@ from hailfare.catalogue import ready_made_queries
 from hailfare.commands import COMMANDS
 from hailfare.errors import JobError
 from hailfare.session import build_session
-from hailfare.storage.warehouse import Grain, Warehouse
+from hailfare.storage.warehouse import DEFAULT_GRAIN, Grain, Warehouse
 from hailfare.streaming.launch import JOBS
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         "job": {"choices": list(JOBS)},
         "name": {"choices": list(ready_made_queries()), "metavar": "QUERY"},
         "month": {"type": _month, "metavar": "YYYY-MM"},
+        "by_date": {"action": "store_true", "help": "divide each month by pickup date"},
+        "file_bytes": {"type": int, "help": "the size that merged files should have"},
         "every": {"help": 'the time between batches, like "1 hour"'},
         "batch_bytes": {"help": "how much input one batch takes; the rest waits for the next"},
     }
@@ -65,9 +67,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif name != "spark":
             required = parameter.default is parameter.empty
             default = None if required else parameter.default
-            parser.add_argument(
-                f"--{_dashed(name)}", required=required, default=default, **details.get(name, {})
-            )
+            flags = dict.fromkeys((f"--{_dashed(name)}", f"--{name}"))
+            parser.add_argument(*flags, required=required, default=default, **details.get(name, {}))
 
 
 def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
@@ -75,9 +76,9 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", default="hailfare", help="its name in the Spark catalog")
     parser.add_argument(
         "--grain",
-        choices=[grain.value for grain in Grain],
-        default=Grain.DAY.value,
-        help="what new tables are partitioned by (default: day)",
+        choices=[Grain.DAY.value, Grain.MONTH.value],
+        default=DEFAULT_GRAIN.value,
+        help="what new tables are partitioned by (default: %(default)s)",
     )
 
 

@@ -11,12 +11,14 @@ from hailfare.jobs import clean as clean_job
 from hailfare.jobs import publish as publish_job
 from hailfare.jobs import quarantine, taxi_data, trip_fact, weather
 from hailfare.models import incremental, refresh
+from hailfare.plans import withdrawal
 from hailfare.plans.monthly import MonthlyRun, require_complete_facts
 from hailfare.plans.weather import run_weather
 from hailfare.quality import stored
 from hailfare.sources.gate import require_sound_delivery
 from hailfare.sources.trips import FACT_COLUMNS, monthly_deliveries, read_trip_files
 from hailfare.sources.weather import read_weather_folder, read_weather_lines
+from hailfare.storage import compaction
 from hailfare.storage.database import Database
 from hailfare.storage.tables import BASE_TABLES, DIM_WEATHER, FACT_TAXI_TRIPS
 from hailfare.storage.warehouse import Warehouse
@@ -28,13 +30,13 @@ def check_delivery(spark: SparkSession, input_path: str) -> None:
     print(f"{input_path}: {require_sound_delivery(spark, input_path).row_count} rows")
 
 
-def clean(spark: SparkSession, input_path: str, output_path: str) -> None:
+def clean(spark: SparkSession, input_path: str, output_path: str, by_date: bool = False) -> None:
     """Write the records with passengers and a distance to the processed folder."""
-    clean_job.clean_trip_files(spark, input_path, output_path)
+    clean_job.clean_trip_files(spark, input_path, output_path, by_date)
 
 
 def backfill_month(spark: SparkSession, input_path: str, output_path: str, month: date) -> None:
-    """Clean a month's delivery into a processed folder divided by date, replacing that month's."""
+    """Clean one month's delivery into the processed folder, in place of that month's rows."""
     clean_job.backfill_month(read_trip_files(spark, input_path), output_path, month)
 
 
@@ -110,11 +112,25 @@ def publish(warehouse: Warehouse) -> None:
     publish_job.publish(warehouse, Database.from_session(warehouse.spark))
 
 
-def compact(warehouse: Warehouse, job: str | None = None) -> None:
+def refresh_database_models(spark: SparkSession) -> None:
+    """Rebuild the models in that database from the fact and weather tables that it holds."""
+    refresh.refresh_database_models(Database.from_session(spark))
+
+
+def withdraw_delivery(
+    warehouse: Warehouse, input_path: str, processed_path: str, month: date
+) -> None:
+    """Take a month's delivery back out of the processed folder, the trip tables and the models."""
+    withdrawal.withdraw_delivery(month, input_path, processed_path, warehouse)
+
+
+def compact(
+    warehouse: Warehouse, job: str | None = None, file_bytes: int = compaction.TARGET_FILE_BYTES
+) -> None:
     """Merge the small files of the base tables, or of those of a stopped streaming job."""
     tables = JOBS[job](warehouse).tables if job else map(warehouse.table, BASE_TABLES)
     for table in tables:
-        table.compact()
+        compaction.compact(table, file_bytes)
 
 
 def stream(
@@ -163,6 +179,8 @@ COMMANDS = (
     weather_run,
     verify,
     publish,
+    refresh_database_models,
+    withdraw_delivery,
     compact,
     stream,
     query,

@@ -1,6 +1,7 @@
 """What the load jobs find out about their input, and report."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from hailfare.transforms.trips import has_key
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -43,3 +46,11 @@ def report_rejected(rejected: int) -> None:
     """Log the number of records without a key, as a warning if there are any."""
     level = logging.WARNING if rejected else logging.INFO
     log.log(level, "Rejected %d rows for a null key", rejected)
+
+
+def log_preview(name: str, read: Callable[[], DataFrame]) -> None:
+    """Log the schema and first rows of an output. It is read only if anyone would see them."""
+    if log.isEnabledFor(logging.INFO):
+        rows = read().limit(PREVIEW_ROWS)
+        shown = rows.toArrow().to_pandas(timestamp_as_object=True).to_string(index=False)
+        log.info("First rows of %s (%s):\n%s", name, rows.schema.simpleString(), shown)

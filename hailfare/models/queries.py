@@ -8,10 +8,12 @@ from hailfare.functions.weather import is_late
 from hailfare.jobs import trip_fact
 from hailfare.jobs.weather import load_dimension
 from hailfare.models import enriched, incremental, refresh, summaries
-from hailfare.operators.frames import count_each
+from hailfare.operators.frames import count_each, union_all
 from hailfare.sources.dataset import Dataset
 from hailfare.sources.trips import monthly_deliveries
-from hailfare.storage.tables import FACT_TAXI_TRIPS
+from hailfare.storage.database import Database
+from hailfare.storage.scratch import materialize
+from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS
 from hailfare.storage.warehouse import TableSpec
 
 
@@ -53,6 +55,34 @@ def models_refresh(spark: SparkSession, data_dir: str, refreshes: int = 2) -> Da
     return counts.select("model_name", kind.alias("materialization"), "row_count")
 
 
+def database_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models within a relational database, and summarise them as they are read back.
+
+    See ``Database.from_session`` for the database that is used.
+    """
+    data, database = Dataset(spark, data_dir), Database.from_session(spark, or_embedded=True)
+    database.reload(FACT_TAXI_TRIPS, materialize(data.facts()))
+    database.reload(DIM_WEATHER, data.city_readings())
+    refresh.refresh_database_models(database)
+
+    pairs, per_hour, customers = map(database.read, refresh.MODEL_TABLES)
+    by_condition = pairs.groupBy("weather_condition").agg(
+        F.count("*").alias("trip_count"), F.avg("tip_percent").alias("avg_tip_percent")
+    )
+    no_hour = "CAST(NULL AS TIMESTAMP_NTZ) AS pickup_hour"
+    shown = (
+        (by_condition, no_hour, "weather_condition"),
+        (per_hour, "pickup_hour", "weather_category"),
+        (customers, no_hour, "customer_type"),
+    )
+    return union_all(
+        rows.selectExpr(
+            f"'{spec.name}' AS model_name", hour, f"{label} label", "trip_count", "avg_tip_percent"
+        )
+        for spec, (rows, hour, label) in zip(refresh.MODEL_TABLES, shown, strict=True)
+    )
+
+
 def trip_enriched_one_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip once, with the newest reading of its pickup hour."""
     data = Dataset(spark, data_dir)

@@ -33,6 +33,16 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def count_unconvertible(found: T.StructType, schema: T.StructType) -> dict[str, Column]:
+    """For each column of another type than declared, a count of the values ``conform`` loses."""
+    declared = {field.name: field.dataType for field in schema}
+    return {
+        name: F.count(field.name) - F.count(_converted(field, declared[name]))
+        for field in found
+        if declared.get(name := field.name.lower(), field.dataType) != field.dataType
+    }
+
+
 def _converted(field: T.StructField | None, declared: T.DataType) -> Column:
     if field is None:
         return F.lit(None).cast(declared)

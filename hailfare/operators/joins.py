@@ -16,6 +16,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffles, and storing matters then too: Spark splits a hot key only between two plain shuffles,
     not where one side comes straight from an aggregation or a window on the same key.
     """
+    return store_for_lookup(rows)[1]
+
+
+def store_for_lookup(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows twice: as they are, and ``as_lookup``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     stored, (size,) = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if (size or 0) <= limit else stored
+    return stored, F.broadcast(stored) if (size or 0) <= limit else stored

@@ -1,15 +1,20 @@
 """The monthly run over a dataset folder, into temporary storage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hailfare.functions.clock import date_of
 from hailfare.jobs.clean import read_processed
-from hailfare.models.refresh import MODEL_TABLES
+from hailfare.models.refresh import MODEL_TABLES, TRIP_ENRICHED, TRIP_SUMMARY_PER_HOUR
 from hailfare.operators.frames import count_each
 from hailfare.plans.monthly import MonthlyRun
+from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.quality.stored import check_tables
 from hailfare.sources.dataset import Dataset
 from hailfare.storage.scratch import new_folder
-from hailfare.storage.tables import BASE_TABLES
+from hailfare.storage.tables import BASE_TABLES, FACT_TAXI_TRIPS, TAXI_DATA
 
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +31,29 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_tables(_finished_run(Dataset(spark, data_dir)).warehouse)
 
 
+def delivery_withdrawal(
+    spark: SparkSession, data_dir: str, month: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Run every job, withdraw one month's delivery, and account for each pickup date."""
+    run = _finished_run(Dataset(spark, data_dir))
+    changed = withdraw_delivery(month, run.trips_path, run.processed_path, run.warehouse)
+
+    def by_date(rows: DataFrame, time: str, *measures: Column) -> DataFrame:
+        return rows.groupBy(date_of(time).alias("pickup_date")).agg(*measures)
+
+    outcomes = ("count_if(NOT is_replaced) removed_trips", "count_if(is_replaced) replaced_trips")
+    report = by_date(changed, "pickup_time", *map(F.expr, outcomes))
+    for spec, *measures in (
+        (FACT_TAXI_TRIPS, "count(*) AS fact_rows"),
+        (TAXI_DATA, "count(*) AS taxi_data_rows", "sum(total_amount) AS total_amount"),
+        (TRIP_ENRICHED, "sum(tip_percent) AS enriched_tip_percent"),
+        (TRIP_SUMMARY_PER_HOUR, "sum(trip_count) AS summary_trips"),
+    ):
+        left = by_date(run.warehouse.table(spec).read(), spec.dated_by, *map(F.expr, measures))
+        report = report.join(left, "pickup_date", "full")
+    return report.fillna(0)
+
+
 def _finished_run(data: Dataset) -> MonthlyRun:
     run = MonthlyRun(
         trips_path=data.path("raw_trips"),

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A task's rows fall in few partitions of a table, so it need not sort them before it writes.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # JSON allows a member to be repeated, and Spark has no option for that but the session's.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,8 +7,7 @@ from pyspark.sql import types as T
 
 from hailfare.sources.trips import RECORD_SCHEMA
 from hailfare.sources.weather import DOCUMENT_SCHEMA, FILE_SCHEMA
-from hailfare.storage import files
-from hailfare.storage.warehouse import Grain, Warehouse
+from hailfare.storage.warehouse import Warehouse
 from hailfare.transforms.trips import is_clean, to_facts, to_trip_keys, to_trips
 from hailfare.transforms.weather import to_readings
 
@@ -75,7 +74,6 @@ class Dataset:
         """Borough and name of each zone."""
         return self.table("taxi_zones")
 
-    def new_warehouse(self, sized_for: str = "raw_trips") -> Warehouse:
-        """An empty, temporary warehouse, partitioned to suit the size of one of the tables."""
-        grain = Grain.for_size(files.size_in_bytes(self.spark, self.path(sized_for)))
-        return Warehouse.temporary(self.spark, grain)
+    def new_warehouse(self) -> Warehouse:
+        """An empty, temporary warehouse."""
+        return Warehouse.temporary(self.spark)

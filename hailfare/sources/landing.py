@@ -1,8 +1,34 @@
 """Watching a folder for files that land in it."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hailfare.storage import files
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream of what arrives, and how to ``load`` the rows of one batch of it.
+
+    That second step does what a streaming source cannot, such as read each file in its own layout.
+    """
+
+    arrivals: DataFrame
+    load: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+def name_below(spark: SparkSession, pattern: str, uri: str = "_metadata.file_path") -> Column:
+    """The path of the file in a column of URIs, below the last plain folder of a path or glob.
+
+    A file directly in that folder is known by its name, and equal names further down stay apart.
+    """
+    root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.root_depth(spark, pattern)}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(uri, root, ""), F.lit("+"), F.lit("%2B")))
+
 
 def landing_reader(spark: SparkSession, **options: str) -> DataStreamReader:
     """A stream reader with the given options, which takes in new files of any age.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hailfare.errors import DeliveryError
 from hailfare.operators.frames import conform, missing_columns, union_all
 from hailfare.session import side_by_side
-from hailfare.sources.landing import landing_reader
+from hailfare.sources.landing import Feed, landing_reader, name_below
 from hailfare.storage import files
 
 RECORD_SCHEMA = (
@@ -56,11 +56,15 @@ FACT_COLUMNS = (*REQUIRED_COLUMNS, "payment_type", "pulocationid", "dolocationid
 # Where a record comes from. Files need not say so themselves.
 ORIGIN_COLUMNS = ("file_month", "source_file", "file_row")
 
+# Schemas, each with the paths that have it.
+Layouts = list[tuple[T.StructType, list[str]]]
+
 # What Spark raises when it cannot open or decode a file.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
 # Spark puts one random id in the names of all files of a write.
 _SPARK_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _MONTH_IN_NAME = r"(?<![0-9a-f-])\d{4}-\d{2}(?![0-9a-f])"
 
 
@@ -70,23 +74,28 @@ def read_trip_files(
     """Read a file, folder or glob of trip files as one table of ``RECORD_SCHEMA``.
 
     Files of one layout share a scan. A file that does not say where its records come from gets its
-    name as ``source_file``, its row numbers as ``file_row``, and as ``file_month`` the month in its
-    name or else the month in which it was written.
+    ``name_below`` the path as ``source_file``, its row numbers as ``file_row``, and as
+    ``file_month`` the month in its name or else the month in which it was written.
+    """
+    return _read_layouts(spark, find_layouts(spark, path), path, required)
+
+
+def stream_trip_files(
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS, **options: str
+) -> Feed:
+    """Trip files as they land, each batch checked and converted as by ``read_trip_files``.
+
+    Only their names are streamed. ``options`` go to Spark's file source.
     """
-    scans = []
-    for schema, paths in find_layouts(spark, path):
-        if missing := missing_columns(schema.names, required):
-            raise DeliveryError(f"{paths[0]} is missing columns: {', '.join(missing)}")
-        added = {name: _origin()[name] for name in missing_columns(schema.names, ORIGIN_COLUMNS)}
-        stored = spark.read.schema(schema).parquet(*paths)
-        scans.append(conform(stored.withColumns(added), RECORD_SCHEMA))
-    return union_all(scans)
 
+    def load(landed: DataFrame) -> DataFrame:
+        layouts = _by_layout(spark, [row.path for row in landed.collect()])
+        if not layouts:
+            return conform(landed, RECORD_SCHEMA)
+        return _read_layouts(spark, layouts, path, required)
 
-def stream_trip_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Trip files of ``RECORD_SCHEMA`` as they land. ``options`` go to Spark's file source."""
-    stream = landing_reader(spark, **options).schema(RECORD_SCHEMA).parquet(path)
-    return stream.withColumns({name: F.coalesce(name, value) for name, value in _origin().items()})
+    reader = landing_reader(spark, **options).format("binaryFile").schema(_LISTING_SCHEMA)
+    return Feed(reader.load(path, recursiveFileLookup=True).select("path"), load)
 
 
 def monthly_deliveries(records: DataFrame) -> dict[date, DataFrame]:
@@ -104,12 +113,15 @@ def find_deliveries(spark: SparkSession, path: str) -> Iterator[str]:
         yield from _deliveries_in(spark, match) if is_folder else [match]
 
 
-def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
+def find_layouts(spark: SparkSession, path: str) -> Layouts:
     """Each schema that occurs under a path, with the deliveries that have it."""
     deliveries = list(find_deliveries(spark, path))
     if not deliveries:
         raise DeliveryError(f"{path} is unreadable: no file was found")
+    return _by_layout(spark, deliveries)
 
+
+def _by_layout(spark: SparkSession, deliveries: list[str]) -> Layouts:
     def schema_of(delivery: str) -> T.StructType:
         try:
             return spark.read.parquet(delivery).schema
@@ -123,6 +135,21 @@ def find_layouts(spark: SparkSession, path: str) -> list[tuple[T.StructType, lis
     return list(layouts.items())
 
 
+def _read_layouts(
+    spark: SparkSession, layouts: Layouts, path: str, required: Sequence[str]
+) -> DataFrame:
+    scans = []
+    for schema, paths in layouts:
+        if missing := missing_columns(schema.names, required):
+            raise DeliveryError(f"{paths[0]} is missing columns: {', '.join(missing)}")
+        stored = spark.read.schema(schema).parquet(*paths)
+        if unsaid := missing_columns(schema.names, ORIGIN_COLUMNS):
+            origin = _origin(spark, path)
+            stored = stored.withColumns({name: origin[name] for name in unsaid})
+        scans.append(conform(stored, RECORD_SCHEMA))
+    return union_all(scans)
+
+
 def _deliveries_in(spark: SparkSession, folder: str) -> Iterator[str]:
     entries = files.visible_matches(spark, f"{folder}/*")
     if any(is_folder and "=" in files.name_of(path) for path, is_folder in entries):
@@ -139,13 +166,13 @@ def _deliveries_in(spark: SparkSession, folder: str) -> Iterator[str]:
     yield from (f"{folder}/part-*-{write_id}*" for write_id in sorted(write_ids))
 
 
-def _origin() -> dict[str, Column]:
+def _origin(spark: SparkSession, path: str) -> dict[str, Column]:
     """Where a record comes from, as far as its file's name and metadata tell."""
     name = F.col("_metadata.file_name")
     named_month = F.concat(F.regexp_substr(name, F.lit(_MONTH_IN_NAME)), F.lit("-01"))
     written_month = F.trunc("_metadata.file_modification_time", "month")
     return {
-        "source_file": name,
+        "source_file": name_below(spark, path),
         "file_row": F.col("_metadata.row_index"),
         "file_month": F.coalesce(named_month.try_cast("date"), written_month),
     }

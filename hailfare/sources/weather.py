@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 from hailfare.functions.clock import from_seconds
 from hailfare.functions.columns import built_once
 from hailfare.functions.documents import parse_sealed, sole_object, typed
-from hailfare.sources.landing import landing_reader
+from hailfare.operators.frames import small_frame
+from hailfare.sources.landing import Feed, landing_reader, name_below
+from hailfare.storage import files
 
 BODY_SCHEMA = (
     T.StructType()
@@ -32,17 +34,34 @@ _ORIGIN = T.StructType().add("file_name", T.StringType()).add("fetched_at", T.Ti
 DOCUMENT_SCHEMA = T.StructType([*_ORIGIN, *BODY_SCHEMA])
 FILE_SCHEMA = T.StructType([*_ORIGIN, T.StructField("body", T.StringType())])
 
-_WHOLE_JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
+_JSON_FILES = {"pathGlobFilter": "*.json"}
 
 
-def read_weather_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.json`` files of a landing folder, one row each, however many lines they have."""
-    return _as_files(spark.read.text(path, **_WHOLE_JSON_FILES))
+def read_weather_folder(
+    spark: SparkSession, path: str, known: DataFrame | None = None
+) -> DataFrame:
+    """The ``*.json`` files of a landing folder or glob, one row each, empty ones included.
 
+    A file is named by ``name_below``. Those whose ``file_name`` is ``known`` are not even opened.
+    """
+    if known is None:
+        texts = spark.read.text(path, wholetext=True, **_JSON_FILES)
+        return _as_files(texts, path).union(_empty_files(spark, path))
+
+    listing = spark.read.format("binaryFile").load(path, **_JSON_FILES)
+    named = listing.select("path", name_below(spark, path).alias("file_name"))
+    new_paths = [row.path for row in named.join(known, "file_name", "left_anti").collect()]
+    empty = _empty_files(spark, path).join(known, "file_name", "left_anti")
+    return _as_files(spark.read.text(new_paths, wholetext=True), path).union(empty)
+
+
+def stream_weather_folder(spark: SparkSession, path: str, **options: str) -> Feed:
+    """The ``*.json`` files of a folder as they land. ``options`` go to Spark's file source.
 
-def stream_weather_folder(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The ``*.json`` files of a folder as they land. ``options`` go to Spark's file source."""
-    return _as_files(landing_reader(spark, **options).text(path, **_WHOLE_JSON_FILES))
+    An empty file starts a batch but is no part of it, so every batch gets all that there are.
+    """
+    texts = landing_reader(spark, **options).text(path, wholetext=True, **_JSON_FILES)
+    return Feed(_as_files(texts, path), lambda batch: batch.union(_empty_files(spark, path)))
 
 
 def read_weather_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +76,6 @@ def is_blank() -> Column:
 
 def with_json(weather_files: DataFrame) -> DataFrame:
     """Add the parsed body as variant ``json``; null unless it is one complete JSON object."""
-    # JSON allows a member to be repeated. Spark has no option for this but the session's.
-    weather_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
         weather_files.withColumn("_sealed", parse_sealed(F.col("body")))
         .withColumn("json", sole_object(F.col("body"), F.col("_sealed")))
@@ -83,9 +100,23 @@ def parse_files(weather_files: DataFrame) -> DataFrame:
     return parsed.withColumns(declared_members()).select(*DOCUMENT_SCHEMA.names)
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
+def _as_files(texts: DataFrame, path: str) -> DataFrame:
     return texts.select(
-        "_metadata.file_name",
+        name_below(texts.sparkSession, path).alias("file_name"),
         from_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("body"),
     )
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    found = [
+        (uri, seconds)
+        for pattern in (path, f"{path}/*.json")
+        for uri, seconds in files.empty_files(spark, pattern)
+        if uri.endswith(".json") and not files.name_of(uri).startswith(("_", "."))
+    ]
+    return small_frame(spark, found, "uri string, seconds bigint").select(
+        name_below(spark, path, "uri").alias("file_name"),
+        from_seconds(F.col("seconds")).alias("fetched_at"),
+        F.lit("").alias("body"),
+    )

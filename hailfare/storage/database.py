@@ -107,45 +107,49 @@ class Database:
             rows = rows.repartitionByRange(self.connections, *spec.key)
             rows = rows.sortWithinPartitions(*spec.key)
         else:
-            rows = rows.repartition(self.connections)
+            # Rows that share a key are committed together, or not at all.
+            rows = rows.repartition(self.connections, *spec.key)
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=spec.name)
         writer.option("batchsize", self.batch_rows).mode("append").save()
 
-    def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add the rows whose primary key is not stored yet.
+    def insert_new(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Add the rows whose key is not stored yet, and return how many those were.
 
         A write that fails is followed by one of the rows still missing, as long as that helps.
+        Where no primary key refuses doubled rows, the count shows them, and they are removed.
         """
-        if not spec.has_primary_key:
-            raise ValueError(f"{spec.name} has no primary key to tell new rows by")
+        if not spec.key:
+            raise ValueError(f"{spec.name} has no key to tell new rows by")
         self.create(spec)
-        stored = self._count(spec)
+        stored = at_first = self._count(spec)
         while True:
             try:
                 self.append(spec, self._unknown(spec, rows) if stored else rows)
-                return
+                break
             except Py4JJavaError:
                 stored_before, stored = stored, self._count(spec)
                 if stored == stored_before:
                     raise
                 log.warning("Loading %s broke off at %d rows; resuming", spec.name, stored)
+        if not spec.unique:
+            self._undo_doubling(spec, rows)
+        return self._count(spec) - at_first
 
-    def reload(self, spec: TableSpec, rows: DataFrame, attempts: int = 3) -> None:
-        """Make the table hold exactly these rows, which may be read more than once.
+    def reload(self, spec: TableSpec, rows: DataFrame, attempts: int = 3) -> int:
+        """Make the table hold exactly these rows, which may be read more than once; count them.
 
         Without a primary key, only the count shows doubled rows, and the load then starts over.
         """
         self.create(spec)
         if spec.has_primary_key:
             self.empty(spec)
-            self.insert_new(spec, rows)
-            return
+            return self.insert_new(spec, rows)
         expected = rows.count()
         for _ in range(attempts):
             self.empty(spec)
             self.append(spec, rows)
             if self._count(spec) == expected:
-                return
+                return expected
         raise BrokenTableError(f"{spec.name} holds {self._count(spec)} rows instead of {expected}")
 
     def read(self, spec: TableSpec, view: str | None = None) -> DataFrame:
@@ -164,6 +168,13 @@ class Database:
         # Settled before the first insert, so that the load never waits for its own locks.
         return materialize(rows.join(self.read(spec), list(spec.key), "left_anti"))
 
+    def _undo_doubling(self, spec: TableSpec, rows: DataFrame) -> None:
+        surplus = self._count(spec) - rows.count()
+        if surplus > 0:
+            others = materialize(self.read(spec).join(rows, list(spec.key), "left_anti"))
+            if others.count() < surplus:
+                self.reload(spec, others.unionByName(rows.select(*spec.columns)))
+
     def _ranges(self, spec: TableSpec) -> list[str] | None:
         """Conditions that cut the table into runs of days with about as many rows each.
 

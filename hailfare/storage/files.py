@@ -1,6 +1,7 @@
 """Questions to the file system, asked through Hadoop so that any URI that Spark reads works."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -23,10 +24,32 @@ def name_of(path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def parent_of(path: str) -> str:
+    """A path without its last part."""
+    return path.rpartition("/")[0]
+
+
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches of a glob, from the one changed last to the one changed first."""
+    found = sorted(_statuses(spark, pattern), key=lambda each: -each.getModificationTime())
+    return [str(each.getPath()) for each in found]
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The URI and time, in epoch seconds, of each matching file without a byte.
+
+    Spark's readers give no row for such a file, not even in a listing.
+    """
+    found = (each for each in _statuses(spark, pattern) if not each.getLen() and each.isFile())
+    return [(str(each.getPath().toUri()), each.getModificationTime() // 1000) for each in found]
+
+
+def root_depth(spark: SparkSession, pattern: str) -> int:
+    """How many folders deep the last folder lies that a path or glob names without a wildcard."""
+    file_system, location = _locate(spark, pattern)
+    parts = file_system.makeQualified(location).toUri().getPath().strip("/").split("/")
+    plain = len(list(takewhile(lambda part: not set(part) & set("*?[{"), parts)))
+    return plain - (plain == len(parts) and file_system.isFile(location))
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -47,13 +70,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder made under a new, random name. It is removed when the application ends."""
+    """A folder made under a new, random name.
+
+    It is removed when the application ends, unless it ``outlasts_failure`` to serve a recovery.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(
+        self, spark: SparkSession, parent: str, prefix: str, outlasts_failure: bool = False
+    ):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if not outlasts_failure:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove it now."""

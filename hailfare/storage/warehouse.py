@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailfare.operators.frames import Observed
+from hailfare.operators.joins import as_lookup, store_for_lookup
 from hailfare.storage import files, scratch
+from hailfare.storage.change_log import ChangeLog
 
-# From this much input on, a day's rows fill files of a useful size.
-DAILY_GRAIN_FROM_BYTES = 16 * 2**30
+# The partitions of a table that is divided by the hash of a column.
+BUCKETS = 32
 
 
 def day_number(time: str) -> Column:
@@ -32,15 +34,11 @@ def days_in(rows: DataFrame, time: str) -> list[int]:
 
 
 class Grain(Enum):
-    """How much time one partition covers. A merge reads and rewrites whole partitions."""
+    """What one partition covers. A merge reads and rewrites whole partitions."""
 
     MONTH = "month"
     DAY = "day"
-
-    @classmethod
-    def for_size(cls, input_bytes: int) -> "Grain":
-        """Days for large input, months where days would only make many small files."""
-        return cls.DAY if input_bytes >= DAILY_GRAIN_FROM_BYTES else cls.MONTH
+    BUCKET = "bucket"
 
     @property
     def column(self) -> str:
@@ -53,12 +51,16 @@ class Grain(Enum):
         return 100 if self is Grain.MONTH else 1
 
 
+DEFAULT_GRAIN = Grain.DAY
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, SQL column types and key, and the time column that partitions it, if any.
 
     A key that is not ``unique`` only keeps rows from being loaded a second time: rows that repeat
-    it within one load all stay.
+    it within one load all stay. A table that is looked up by something else than time is
+    ``hashed_by`` that column instead, and its bucket numbers then take the place of days.
     """
 
     name: str
@@ -66,6 +68,18 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unique: bool = True
     dated_by: str | None = None
+    hashed_by: str | None = None
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the table is divided, by time or by hash."""
+        return bool(self.dated_by or self.hashed_by)
+
+    def place(self) -> Column:
+        """A row's day number, or its bucket number."""
+        if self.hashed_by:
+            return F.pmod(F.xxhash64(self.hashed_by), F.lit(BUCKETS))
+        return day_number(self.dated_by)
 
     @property
     def has_primary_key(self) -> bool:
@@ -83,19 +97,35 @@ class Table:
     spec: TableSpec
     grain: Grain
 
+    @property
+    def changes(self) -> ChangeLog:
+        """The days that have been written, for whatever is derived from this table."""
+        return ChangeLog(self.spark, f"{files.parent_of(self.folder)}/_changes/{self.spec.name}")
+
+    def partition(self) -> Column:
+        """The number of a row's partition, which is 0 throughout if there are none."""
+        if not self.spec.is_partitioned:
+            return F.lit(0)
+        return F.floor(self.spec.place() / self.grain.divisor)
+
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or only the partitions that hold the given days."""
-        if days is None or not self.spec.dated_by:
+        if days is None or not self.spec.is_partitioned:
             return self._scan("true")
         listed = ", ".join(str(period) for period in sorted(self._periods(days)))
         return self._scan(f"{self.grain.column} IN ({listed})" if days else "false")
 
     def read_latest(self) -> DataFrame:
         """All rows, including partitions that an application with another catalog has added."""
-        if self.spec.dated_by:
+        if self.spec.is_partitioned:
             self.spark.catalog.recoverPartitions(self.name)
         return self.read()
 
+    def matching(self, lookup: DataFrame, days: Collection[int]) -> DataFrame:
+        """The stored rows that have the key of a row of a lookup, whose days are given."""
+        key = list(self.spec.key)
+        return self.read(days).join(lookup.select(*key), key, "left_semi")
+
     def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
         """The rows whose key is not stored yet. Given their days, only those are searched."""
         stored = self.read(days).selectExpr(*self.spec.key, "true AS _stored")
@@ -106,28 +136,50 @@ class Table:
         marked = rows.join(stored, list(self.spec.key), "left")
         return marked.where("_stored IS NULL").drop("_stored")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
-        self._write(f"INSERT INTO {self.name}", rows)
+    def unknown_among_few(self, rows: DataFrame, days: Collection[int]) -> DataFrame:
+        """Like ``unknown``, for a batch that is small beside what its days hold already.
+
+        The stored keys are filtered by the batch's as they are read, rather than shuffled.
+        """
+        rows, lookup = store_for_lookup(rows)
+        return rows.join(self.matching(lookup, days), list(self.spec.key), "left_anti")
+
+    def append(
+        self, rows: DataFrame, days: Collection[int] | None = None, gather: bool = True
+    ) -> None:
+        """Add the rows. Naming their ``days`` spares a pass to find them for ``changes``.
+
+        Rows that already lie by day, as when read from another table, need no ``gather`` shuffle.
+        """
+        if days is None and self.changes.is_kept():
+            rows, (days,) = scratch.materialize_measured(rows, F.collect_set(self.spec.place()))
+        self._write(f"INSERT INTO {self.name}", rows, days, gather)
 
     def insert_new(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
         """Add the rows that are ``unknown``."""
-        self.append(self.unknown(rows, days))
+        self.append(self.unknown(rows, days), days)
 
-    def replace(self, rows: DataFrame, days: Collection[int] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[int] | None = None, gather: bool = True
+    ) -> None:
         """Replace all rows, or those that ``read(days)`` gives, and keep the definition."""
-        periods = self._stored_periods() if days is None else self._periods(days)
+        periods = self._stored_periods()
+        if days is not None:
+            periods &= self._periods(days)
         if not periods:
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, days, gather)
             return
-        written = Observed(rows, F.collect_set(day_number(self.spec.dated_by)))
-        self.replace_partitions(written.rows)
+        written = Observed(rows, F.collect_set(self.spec.place()))
+        self.replace_partitions(written.rows, days, gather)
         for period in periods - self._periods(written.value()):
             self._empty_partition(period)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, days: Collection[int] | None = None, gather: bool = True
+    ) -> None:
         """Replace the partitions that the rows fall in. The rows may be read from this table."""
-        self._write(self._overwrite, rows)
+        overwrite = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')"
+        self._write(overwrite, rows, days, gather)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, days: Collection[int]) -> None:
         """Put ``rows`` in place of the stored rows that match ``groups`` on all of its columns.
@@ -135,52 +187,54 @@ class Table:
         ``days`` must cover the groups, and a group that has stored rows must get at least one.
         """
         kept = self.read(days).join(groups, groups.columns, "left_anti")
-        self.replace_partitions(kept.unionByName(rows.select(*self.spec.columns)))
+        self.replace_partitions(kept.unionByName(rows.select(*self.spec.columns)), days)
+
+    def replace_dates(self, rows: DataFrame, time: str, days: Collection[int] | None) -> None:
+        """Replace all rows, or those of some days, of an unpartitioned table of daily totals."""
+        if days is not None:
+            is_replaced = day_number(time).isin(list(days))
+            kept = self.read().where(~is_replaced)
+            rows = scratch.materialize(kept.unionByName(rows.where(is_replaced)))
+        self.replace(rows)
 
     def swap(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, in the partitions where they differ."""
         old, new = (rows.select(*self.spec.columns) for rows in (old, new))
         signed = old.withColumn("_change", F.lit(-1)).union(new.withColumn("_change", F.lit(1)))
         net = signed.groupBy(*self.spec.columns).agg(F.sum("_change").alias("_change"))
-        its_days = F.collect_set(day_number(self.spec.dated_by))
+        its_days = F.collect_set(self.spec.place())
         changes, (days,) = scratch.materialize_measured(net.where("_change <> 0"), its_days)
+        if not days:
+            return
 
-        identity = sorted({*self.spec.key, self.spec.dated_by})
-        kept = self.read(days).join(changes.where("_change < 0"), identity, "left_anti")
-        added = changes.where("_change > 0").drop("_change")
-        self.replace(kept.unionByName(added), days)
-
-    def compact(self, days: Collection[int] | None = None) -> None:
-        """Rewrite partitions that many appends have splintered into few, evenly sized files."""
-        if not self.spec.dated_by:
-            raise ValueError(f"{self.name} has no partitions to rewrite")
-        self._write(self._overwrite, self.read(days), gather=True)
+        identity = sorted({*self.spec.key, self.spec.dated_by or self.spec.hashed_by})
+        removed = as_lookup(changes.where("_change < 0").select(*identity))
+        kept = self.read(days).join(removed, identity, "left_anti")
+        self.replace(kept.unionByName(changes.where("_change > 0").drop("_change")), days)
 
     def _periods(self, days: Collection[int]) -> set[int]:
         return {day // self.grain.divisor for day in days}
 
     def _stored_periods(self) -> set[int]:
-        if not self.spec.dated_by:
+        if not self.spec.is_partitioned:
             return set()
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {int(partition.split("=")[1]) for (partition,) in partitions}
 
-    @property
-    def _overwrite(self) -> str:
-        return f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode 'dynamic')"
-
     def _scan(self, condition: str) -> DataFrame:
         # Streaming batches write through a session of their own, unseen by this one's file cache.
         self.spark.catalog.refreshTable(self.name)
         return self.spark.sql(f"SELECT {_listed(self.spec)} FROM {self.name} WHERE {condition}")
 
-    def _write(self, command: str, rows: DataFrame, gather: bool = False) -> None:
+    def _write(
+        self, command: str, rows: DataFrame, days: Collection[int] | None, gather: bool
+    ) -> None:
+        self.changes.note(days)
         columns = _listed(self.spec)
-        if self.spec.dated_by:
-            period = F.floor(day_number(self.spec.dated_by) / self.grain.divisor)
-            rows = rows.withColumn(self.grain.column, period)
+        if self.spec.is_partitioned:
+            rows = rows.withColumn(self.grain.column, self.partition())
             columns += f", {self.grain.column}"
-            if gather or self.grain is Grain.DAY:
+            if gather:
                 # Keeps every task from writing a file for every day; a heavy day is split up.
                 rows = rows.hint("rebalance", self.grain.column)
         rows.sparkSession.sql(f"{command} SELECT {columns} FROM {{rows}}", rows=rows)
@@ -202,7 +256,7 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         database: str = "hailfare",
-        grain: Grain = Grain.DAY,
+        grain: Grain = DEFAULT_GRAIN,
     ):
         self.spark = spark
         self.location = files.absolute(spark, location)
@@ -215,7 +269,7 @@ class Warehouse:
             raise ValueError(f"Database {database} lies at {registered}, not at {self.location}")
 
     @classmethod
-    def temporary(cls, spark: SparkSession, grain: Grain = Grain.MONTH) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, grain: Grain = DEFAULT_GRAIN) -> "Warehouse":
         """An empty warehouse whose files last as long as the application."""
         return cls(spark, scratch.new_folder(spark, "warehouse"), f"hailfare_{uuid4().hex}", grain)
 
@@ -245,9 +299,9 @@ class Warehouse:
     def _register(self, name: str, folder: str, spec: TableSpec) -> Grain:
         files.make_folder(self.spark, folder)
         found = [each for each in Grain if files.any_match(self.spark, f"{folder}/{each.column}=*")]
-        grain = found[0] if found else self.grain
+        grain = next(iter(found), Grain.BUCKET if spec.hashed_by else self.grain)
         columns = ", ".join(f"`{column}` {kind}" for column, kind in spec.columns.items())
-        divided = f"PARTITIONED BY ({grain.column} BIGINT)" if spec.dated_by else ""
+        divided = f"PARTITIONED BY ({grain.column} BIGINT)" if spec.is_partitioned else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {divided} LOCATION :at",
             {"at": folder},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.functions.clock import from_seconds, seconds_between, to_seconds
+from hailfare.functions.clock import seconds_between, start_of_hour
 from hailfare.functions.weather import is_late
 from hailfare.jobs.quarantine import check_files
 from hailfare.jobs.weather import load_weather
@@ -34,9 +34,7 @@ class WeatherIngest(StreamJob):
 class FetchHealth(StreamJob):
     """Watches the fetcher: per hour, how many files it brought and how many are faulty or stale.
 
-    Unlike an observation, a fetch is never late: its time is when the file landed. So this job
-    needs no ledger. Spark's own state holds the open hours, and a watermark clears them out once
-    they are ``slack`` old. An archive of older files must therefore be fed to a new job.
+    A file counts in the hour that it is dated, even if it is copied in long after newer ones.
     """
 
     inputs = (Input.FILES,)
@@ -51,29 +49,39 @@ class FetchHealth(StreamJob):
         },
         dated_by="fetch_hour",
     )
-    slack = "7 days"
-    # The state has one row per open hour, and every partition of it costs files in every batch.
-    settings = {"spark.sql.shuffle.partitions": "4"}
+    ledger_spec = TableSpec(
+        "fetch_health_files",
+        {
+            "file_name": "STRING",
+            "fetched_at": "TIMESTAMP_NTZ",
+            "reason": "STRING",
+            "is_late": "BOOLEAN",
+            "delay_seconds": "BIGINT",
+        },
+        key=("file_name",),
+        dated_by="fetched_at",
+    )
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.files = self.own(self.ledger_spec)
 
     def prepare(self, weather_files: DataFrame) -> DataFrame:
         is_sound = F.col("reason").isNull()
-        delay = F.when(is_sound, seconds_between("timestamp", "fetched_at"))
-        return (
-            check_files(weather_files)
-            .withColumn("fetch_instant", F.timestamp_seconds(to_seconds("fetched_at")))
-            .withWatermark("fetch_instant", self.slack)
-            .groupBy(F.window("fetch_instant", "1 hour"))
-            .agg(
-                F.count("*").alias("file_count"),
-                F.count("reason").alias("faulty_count"),
-                F.count_if(is_sound & is_late()).alias("late_count"),
-                F.min(delay).alias("min_delay_seconds"),
-            )
-            .withColumn("fetch_hour", from_seconds(F.unix_seconds("window.start")))
-        )
+        verdicts = {
+            "is_late": is_sound & is_late(),
+            "delay_seconds": F.when(is_sound, seconds_between("timestamp", "fetched_at")),
+        }
+        return check_files(weather_files).withColumns(verdicts).select(*self.ledger_spec.columns)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first, because every action on the batch would update Spark's state again.
-        hours, (days,) = materialize_measured(batch, F.collect_set(day_number("fetch_hour")))
-        if days:
-            self.result.replace_groups(hours, hours.select("fetch_hour"), days)
+        checked, (days,) = materialize_measured(batch, F.collect_set(day_number("fetched_at")))
+        self.files.append(self.files.unknown_among_few(checked, days), days)
+        hours = self.files.read(days).groupBy(start_of_hour("fetched_at").alias("fetch_hour"))
+        counts = hours.agg(
+            F.count("*").alias("file_count"),
+            F.count("reason").alias("faulty_count"),
+            F.count_if("is_late").alias("late_count"),
+            F.min("delay_seconds").alias("min_delay_seconds"),
+        )
+        self.result.replace_partitions(counts, days)

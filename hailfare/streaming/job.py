@@ -2,20 +2,20 @@
 
 Records arrive up to months late and meter clocks can be years off, so a watermark on their times
 would drop good rows, and without one a state store would grow for ever. Jobs over such times
-therefore remember rows in *ledgers*: warehouse tables partitioned by event time. A batch adds what
-is new to the ledger and then recomputes the part of the result that it touches. Both steps give the
-same outcome when they are repeated, which turns Spark's replay of a broken batch into exactly-once
-results.
+therefore remember rows in *ledgers*: warehouse tables partitioned by event time. A batch finds what
+is new to the ledger, stores that, and then remakes the part of the result that it touches. Every
+step gives the same outcome when it is repeated, which turns Spark's replay of a broken batch into
+exactly-once results.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from enum import Enum
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hailfare.session import changed_settings
+from hailfare.sources.landing import Feed
 from hailfare.storage.scratch import short_lived
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse
 
@@ -33,8 +33,6 @@ class StreamJob(ABC):
 
     inputs: tuple[Input, ...]
     result_spec: TableSpec
-    # Spark SQL settings for this job alone; a stream keeps those that it was started with.
-    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -47,30 +45,31 @@ class StreamJob(ABC):
         return self.tables[-1]
 
     @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, which gives the rows that ``update`` needs."""
+    def prepare(self, *arrived: DataFrame) -> DataFrame:
+        """The rows that ``update`` needs, from what one batch brings of each input."""
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of prepared rows. Applying it again must change nothing."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame | Feed, every: str | None = None) -> StreamingQuery:
         """Start or resume the job from the checkpoint that lies with its tables.
 
         It takes in what has arrived and stops, or with ``every``, like "5 minutes", keeps running.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.warehouse.location}/_checkpoints/{self.result_spec.name}"
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .trigger(**trigger)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(self._apply)
-        )
-        with changed_settings(self.warehouse.spark, self.settings):
-            return writer.start()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        feeds = [each if isinstance(each, Feed) else Feed(each) for each in streams]
+        # One checkpoint must cover all inputs, so they travel as one stream with a column each.
+        tagged = (feed.arrivals.selectExpr(f"struct(*) input_{n}") for n, feed in enumerate(feeds))
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+        writer = merged.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+        return writer.foreachBatch(partial(self._apply, feeds)).start()
+
+    def _apply(self, feeds: list[Feed], batch: DataFrame, batch_id: int) -> None:
         with short_lived():
-            self.update(batch, batch_id)
+            arrived = (
+                feed.load(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"))
+                for feed, name in zip(feeds, batch.columns, strict=True)
+            )
+            self.update(self.prepare(*arrived), batch_id)

@@ -1,9 +1,9 @@
 """Starting a streaming job on the folders in which trip and weather files land."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hailfare.sources.trips import stream_trip_files
+from hailfare.sources.landing import Feed
+from hailfare.sources.trips import ORIGIN_COLUMNS, REQUIRED_COLUMNS, stream_trip_files
 from hailfare.sources.weather import parse_files, stream_weather_folder
 from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import Input, StreamJob
@@ -33,13 +33,14 @@ def start_on_folders(
     """Start or resume a job on the folders that it needs. ``options`` go to Spark's file source."""
     spark = job.warehouse.spark
 
-    def stream_of(kind: Input) -> DataFrame:
+    def stream_of(kind: Input) -> Feed:
         path = trips_path if kind is Input.RECORDS else weather_path
         if path is None:
             raise ValueError(f"{type(job).__name__} needs a folder of {kind.value}")
         if kind is Input.RECORDS:
-            return stream_trip_files(spark, path, **options)
+            required = {*REQUIRED_COLUMNS, *job.reads}.difference(ORIGIN_COLUMNS)
+            return stream_trip_files(spark, path, sorted(required), **options)
         fetched = stream_weather_folder(spark, path, **options)
-        return parse_files(fetched) if kind is Input.DOCUMENTS else fetched
+        return Feed(fetched.arrivals, parse_files) if kind is Input.DOCUMENTS else fetched
 
     return job.start(*map(stream_of, job.inputs), every=every)

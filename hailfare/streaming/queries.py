@@ -97,6 +97,6 @@ def _from_feed(data: Dataset, job_type: type[StreamJob]) -> DataFrame:
 
 
 def _replayed(data: Dataset, table: str, job_type: type[StreamJob]) -> StreamJob:
-    job = job_type(data.new_warehouse(table))
+    job = job_type(data.new_warehouse())
     replay(job, History(data.table(table), "fetched_at"))
     return job

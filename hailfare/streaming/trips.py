@@ -1,16 +1,25 @@
-"""Streaming jobs over arriving meter records."""
+"""Streaming jobs over arriving meter records.
+
+A batch never counts stored trips again. It stores *tallies* of just the trips that it adds, under
+its own id, and results are sums of tallies. Those are written before the ledger: a batch that is
+replayed either finds the same trips to be new and its tallies there already, or finds none.
+"""
+
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of
 from hailfare.functions.weather import weather_class, wind_band
-from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records
-from hailfare.models.incremental import RUNNING_SUMMARY, SUMMARISED_TRIPS, update_hourly_summary
+from hailfare.jobs.trip_fact import FIRST_FACTS, merge_first_records, plan_first_records
+from hailfare.models import summaries
+from hailfare.models.incremental import RUNNING_SUMMARY, SUMMARISED_TRIPS
 from hailfare.operators.dedup import first_per_key
-from hailfare.operators.joins import as_lookup
-from hailfare.session import side_by_side
+from hailfare.operators.joins import store_for_lookup
 from hailfare.sources.trips import FACT_COLUMNS
+from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import DIM_WEATHER, TRIP_KEY_COLUMNS
 from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
 from hailfare.streaming.job import Input, StreamJob
@@ -24,21 +33,51 @@ from hailfare.transforms.trips import (
 from hailfare.transforms.weather import to_readings, with_hour
 
 
+def _tally_spec(name: str, time: str, **columns: str) -> TableSpec:
+    columns = {"batch_id": "BIGINT", time: "TIMESTAMP_NTZ", **columns}
+    return TableSpec(name, columns, key=("batch_id", time), unique=False, dated_by=time)
+
+
+def _add_tallies(table: Table, rows: DataFrame, batch_id: int, days: Collection[int]) -> None:
+    table.insert_new(rows.withColumn("batch_id", F.lit(batch_id)), days)
+
+
 class RecordJob(StreamJob):
     """A job whose first stream is of meter records, of which it needs the columns in ``reads``."""
 
     inputs = (Input.RECORDS,)
     reads: tuple[str, ...]
 
-    def _key_ledger(self, **more_columns: str) -> Table:
-        """A ledger of this job's own, with the key of every trip that it has seen."""
-        spec = TableSpec(
-            f"{self.result_spec.name}_trips",
-            {**TRIP_KEY_COLUMNS, **more_columns},
-            key=(*TRIP_KEY, *more_columns),
-            dated_by="pickup_time",
-        )
-        return self.own(spec)
+
+class CountingJob(RecordJob):
+    """A job that counts each trip once, or once for each value of the ``also_known_by`` columns."""
+
+    reads = RECORD_KEY
+    also_known_by: Mapping[str, str] = {}
+    tallied_by = "hour_start"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        name, more = self.result_spec.name, self.also_known_by
+        key, columns = (*TRIP_KEY, *more), {**TRIP_KEY_COLUMNS, **more}
+        self.trips = self.own(TableSpec(f"{name}_trips", columns, key, dated_by="pickup_time"))
+        tallies = _tally_spec(f"{name}_tallies", self.tallied_by, **more, trip_count="BIGINT")
+        self.tallies = self.own(tallies)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return keyed_records(records.select(*self.reads)).dropna()
+
+    def tally(self, trips: DataFrame) -> DataFrame:
+        """The ``trip_count`` of each stretch of time, whose start is named ``tallied_by``."""
+        return hourly_pickups(trips)
+
+    def count_new(self, batch: DataFrame, batch_id: int, days: Collection[int]) -> DataFrame:
+        """Take in the batch's trips, and return the summed tallies of the days."""
+        new = materialize(self.trips.unknown_among_few(batch.distinct(), days))
+        _add_tallies(self.tallies, self.tally(new), batch_id, days)
+        self.trips.append(new, days)
+        groups = self.tallies.read(days).groupBy(self.tallied_by, *self.also_known_by)
+        return groups.agg(F.sum("trip_count").alias("trip_count"))
 
 
 class TripFacts(RecordJob):
@@ -57,18 +96,30 @@ class TripFacts(RecordJob):
 class HourlySummary(TripFacts):
     """Keeps the summary per hour and weather category current, against ``dim_weather``."""
 
-    result_spec = RUNNING_SUMMARY
+    # Apart from the tables of ``update_hourly_summary``, which keeps no tallies.
+    result_spec = replace(RUNNING_SUMMARY, name="streamed_hourly_summary")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.own(SUMMARISED_TRIPS)
+        name = self.result_spec.name
+        self.trips = self.own(replace(SUMMARISED_TRIPS, name=f"{name}_trips"))
+        self.tallies = self.own(_tally_spec(f"{name}_tallies", "hour_start", **summaries.TOTALS))
         self.weather = warehouse.table(DIM_WEATHER)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        update_hourly_summary(batch, self.weather.read_latest(), self.warehouse)
+        merge = plan_first_records(batch, self.trips)
+        days, replaced = merge.offer.days, merge.rows.select("replaced.*")
+        taken_back = summaries.negated(summaries.hourly_totals(replaced))
+        signed = summaries.hourly_totals(merge.rows).union(taken_back)
+        _add_tallies(self.tallies, signed, batch_id, days)
+        merge.apply()
 
+        readings = self.weather.read_latest()
+        totals = summaries.times_readings(self.tallies.read(days), readings, "weather_category")
+        self.result.replace_partitions(summaries.summary_per_hour(totals), days)
 
-class DailyPeaks(RecordJob):
+
+class DailyPeaks(CountingJob):
     """Tracks each day's busiest hour, and its mean temperature in ``dim_weather``."""
 
     result_spec = TableSpec(
@@ -81,21 +132,13 @@ class DailyPeaks(RecordJob):
         },
         dated_by="pickup_date",
     )
-    reads = RECORD_KEY
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.weather = warehouse.table(DIM_WEATHER)
-        self.trips = self._key_ledger()
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return keyed_records(records.select(*self.reads))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, "pickup_time")
-        self.trips.insert_new(batch.distinct(), days)
-
-        hours = hourly_pickups(self.trips.read(days)).withColumns(
+        hours = self.count_new(batch, batch_id, days_in(batch, "pickup_time")).withColumns(
             {"pickup_date": date_of("hour_start"), "peak_hour": F.hour("hour_start")}
         )
         peaks = first_per_key(hours, ["pickup_date"], [F.desc("trip_count"), "peak_hour"])
@@ -107,7 +150,7 @@ class DailyPeaks(RecordJob):
         self.result.replace_partitions(peaks.join(temperatures, "hour_start", "left"))
 
 
-class ZoneDemand(RecordJob):
+class ZoneDemand(CountingJob):
     """Counts each zone's distinct rides in a sliding window of pickup time."""
 
     result_spec = TableSpec(
@@ -121,41 +164,37 @@ class ZoneDemand(RecordJob):
         dated_by="window_start",
     )
     reads = (*RECORD_KEY, "pulocationid")
+    also_known_by = {"pulocationid": "BIGINT"}
+    tallied_by = "step_start"
     length, step = "60 minutes", "15 minutes"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.rides = self._key_ledger(pulocationid="BIGINT")
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return keyed_records(records.select(*self.reads)).where("pulocationid IS NOT NULL")
+    def tally(self, trips: DataFrame) -> DataFrame:
+        """Count by step, so that counts go to several windows rather than single rides."""
+        steps = self._with_step(trips).groupBy("step_start", "pulocationid")
+        return steps.agg(F.count("*").alias("trip_count"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        touched = as_lookup(self._window_counts(batch).drop("ride_count"))
+        window = F.window("step_start", self.length, self.step)
+        steps = self._with_step(batch).select("step_start").distinct()
+        touched, lookup = store_for_lookup(steps.select(window).select("window.*").distinct())
         # A window that starts before midnight also holds rides of the next day.
-        days = days_in(touched.selectExpr("explode(array(window_start, window_end)) AS at"), "at")
-        self.rides.insert_new(batch.distinct(), days)
+        days = days_in(touched.selectExpr("explode(array(start, end)) AS at"), "at")
 
-        starts = touched.select("window_start")
-        counts = self._window_counts(self.rides.read(days), "pulocationid")
+        windows = self.count_new(batch, batch_id, days).groupBy("pulocationid", window)
+        counts = windows.agg(F.sum("trip_count").alias("ride_count")).selectExpr(
+            "pulocationid", "window.start window_start", "window.end window_end", "ride_count"
+        )
+        starts = lookup.selectExpr("start AS window_start")
         self.result.replace_groups(counts.join(starts, "window_start", "left_semi"), starts, days)
 
-    def _window_counts(self, rides: DataFrame, *by: str) -> DataFrame:
-        """Count by step first, so that counts go to several windows rather than single rides."""
-        steps = rides.select(*by, F.window("pickup_time", self.step)["start"].alias("step"))
-        return (
-            steps.groupBy(*by, "step")
-            .count()
-            .groupBy(*by, F.window("step", self.length, self.step))
-            .agg(F.sum("count").alias("ride_count"))
-            .selectExpr(*by, "window.start window_start", "window.end window_end", "ride_count")
-        )
+    def _with_step(self, trips: DataFrame) -> DataFrame:
+        return trips.withColumn("step_start", F.window("pickup_time", self.step)["start"])
 
 
-class TripWeatherCounts(RecordJob):
+class TripWeatherCounts(CountingJob):
     """Joins a stream of records to one of weather documents by hour, and counts the pairs per day.
 
-    Either side may come first, and however late. Each has a ledger, and the join multiplies their
+    Either side may come first, and however late. Each has tallies, and the join multiplies their
     hourly counts, so the pairs themselves are never built.
     """
 
@@ -171,27 +210,16 @@ class TripWeatherCounts(RecordJob):
         dated_by="pickup_date",
     )
     # A document that is delivered again counts again; only a replayed batch must not.
-    readings_spec = TableSpec(
-        "trip_weather_counts_readings",
-        {
-            "batch_id": "BIGINT",
-            "hour_start": "TIMESTAMP_NTZ",
-            "weather_class": "STRING",
-            "wind_band": "STRING",
-        },
-        key=("batch_id", "hour_start"),
-        unique=False,
-        dated_by="hour_start",
+    readings_spec = _tally_spec(
+        "trip_weather_counts_readings", "hour_start", weather_class="STRING", wind_band="STRING"
     )
-    reads = RECORD_KEY
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.trips = self._key_ledger()
         self.readings = self.own(self.readings_spec)
 
     def prepare(self, records: DataFrame, documents: DataFrame) -> DataFrame:
-        trips = keyed_records(records.select(*self.reads))
+        trips = super().prepare(records)
         weather = with_hour(to_readings(documents)).select(
             "hour_start", weather_class().alias("weather_class"), wind_band().alias("wind_band")
         )
@@ -199,19 +227,13 @@ class TripWeatherCounts(RecordJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch.selectExpr("coalesce(pickup_time, hour_start) AS at"), "at")
-        trips = batch.where("hour_start IS NULL").select(*TRIP_KEY).distinct()
-        readings = batch.where("hour_start IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
-        side_by_side(
-            batch.sparkSession,
-            lambda: self.trips.insert_new(trips, days),
-            lambda: self.readings.insert_new(readings, days),
-        )
+        pickups = self.count_new(batch.select(*TRIP_KEY).dropna(), batch_id, days)
+        _add_tallies(self.readings, batch.where("hour_start IS NOT NULL"), batch_id, days)
 
         labels = ("weather_class", "wind_band")
         weather = self.readings.read(days).groupBy("hour_start", *labels).count()
         self.result.replace_partitions(
-            hourly_pickups(self.trips.read(days))
-            .join(weather, "hour_start")
+            pickups.join(weather, "hour_start")
             .groupBy(date_of("hour_start").alias("pickup_date"), *labels)
             .agg(F.sum(F.col("trip_count") * F.col("count")).alias("trip_count"))
         )

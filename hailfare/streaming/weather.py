@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hailfare.functions.weather import is_late, is_rain
 from hailfare.operators.dedup import first_per_key
+from hailfare.operators.joins import as_lookup, store_for_lookup
 from hailfare.session import side_by_side
-from hailfare.storage.warehouse import Table, TableSpec, Warehouse, days_in
+from hailfare.storage.scratch import materialize
+from hailfare.storage.warehouse import Table, TableSpec, Warehouse, day_number, days_in
 from hailfare.streaming.job import Input, StreamJob
 from hailfare.transforms.weather import located, to_readings, with_hour
 from hailfare.weather import periods
@@ -34,15 +36,14 @@ def _ledger_rows(documents: DataFrame) -> DataFrame:
 
 
 def _of_cities(table: Table, cities: DataFrame) -> DataFrame:
-    return table.read().join(cities.select("city"), "city", "left_semi")
+    """Some cities' rows of a table that is hashed by city. Only their buckets are opened."""
+    cities, lookup = store_for_lookup(cities.select("city").distinct())
+    buckets = [bucket for (bucket,) in cities.select(table.spec.place()).distinct().collect()]
+    return table.read(buckets).join(lookup, "city", "left_semi")
 
 
 class CurrentWeather(StreamJob):
-    """Keeps each city's newest reading, which a late one never replaces.
-
-    The table is its own ledger. It is partitioned by the time of that reading, so cities that are
-    no longer watched lie in partitions that no batch rewrites.
-    """
+    """Keeps each city's newest reading, which a late one never replaces. It is its own ledger."""
 
     inputs = (Input.DOCUMENTS,)
     result_spec = TableSpec(
@@ -56,7 +57,7 @@ class CurrentWeather(StreamJob):
             "weather_category": "VARCHAR(20)",
         },
         key=("city",),
-        dated_by="observed_at",
+        hashed_by="city",
     )
 
     def prepare(self, documents: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ class CurrentWeather(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._newest(batch)
-        stored = _of_cities(self.result, arrived)
+        stored = _of_cities(self.result, batch)
         self.result.swap(stored, self._newest(stored.unionByName(arrived)))
 
     @staticmethod
@@ -120,34 +121,66 @@ class HourlyWeather(StreamJob):
 class CityTimeline(StreamJob):
     """Keeps a table of each city's consecutive periods, which late readings may split or join.
 
-    Beside its ledger it stores the pieces that each day's readings reduce to. A batch remakes the
-    pieces of the days that it touches and joins them to those of its cities' other days, whose
-    readings it never has to read. Only periods that come out differently are written.
+    Beside its ledger it stores the pieces that each day's readings reduce to, and a ``calendar`` of
+    each city's days with the last period that starts on them. A reading cannot move the start of an
+    earlier period. So a batch remakes its cities' pieces of the days that it touches, and rejoins
+    them only from the last start before those days: older partitions are never opened.
     """
 
     inputs = (Input.DOCUMENTS,)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = self.own(_ledger(f"{self.result_spec.name}_readings"))
-        self.pieces = self.own(replace(self.result_spec, name=f"{self.result_spec.name}_pieces"))
+        name = self.result_spec.name
+        self.readings = self.own(_ledger(f"{name}_readings"))
+        self.pieces = self.own(replace(self.result_spec, name=f"{name}_pieces"))
+        columns = {"city": "STRING", "day": "BIGINT", "last_start": "TIMESTAMP_NTZ"}
+        calendar = TableSpec(f"{name}_calendar", columns, key=("city", "day"), hashed_by="city")
+        self.calendar = self.own(calendar)
 
     @abstractmethod
     def pieces_of(self, readings: DataFrame) -> DataFrame:
         """The pieces of whole days of readings."""
 
     @abstractmethod
-    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
-        """Bring the result up to date, after the pieces of these cities and days have changed."""
+    def rejoin(self, pieces: DataFrame, resumed: DataFrame) -> DataFrame:
+        """The periods of pieces that begin where a ``resumed`` period does, or with their city."""
 
     def prepare(self, documents: DataFrame) -> DataFrame:
         return _ledger_rows(documents)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, "timestamp")
-        self.readings.insert_new(batch.distinct(), days)
-        self.pieces.replace_partitions(self.pieces_of(self.readings.read(days)))
-        self.rejoin(batch.select("city").distinct(), days)
+        start, days = self.result_spec.dated_by, days_in(batch, "timestamp")
+        dated = batch.select("city", day_number("timestamp").alias("day"))
+        touched, lookup = store_for_lookup(dated.distinct())
+        self.readings.append(self.readings.unknown_among_few(batch.distinct(), days), days)
+        readings = self.readings.read(days).join(lookup, "city", "left_semi")
+        self.pieces.replace_groups(self.pieces_of(readings), lookup.select("city"), days)
+
+        entries = materialize(self._reopened_days(touched))
+        days = [day for (day,) in entries.select("day").distinct().collect()]
+        since = as_lookup(entries.select("city", "since").distinct())
+        stored, pieces = (
+            table.read(days).join(since, "city").where(f"since IS NULL OR {start} >= since")
+            for table in (self.result, self.pieces)
+        )
+        rejoined = materialize(self.rejoin(pieces.drop("since"), stored.where(f"{start} = since")))
+        self.result.swap(stored, rejoined)
+
+        starts = rejoined.groupBy("city", day_number(start).alias("day"))
+        noted = entries.select("city", "day").join(
+            starts.agg(F.max(start).alias("last_start")), ["city", "day"], "left"
+        )
+        self.calendar.swap(entries.where("is_stored"), noted)
+
+    def _reopened_days(self, touched: DataFrame) -> DataFrame:
+        """The touched and the known days ``since`` each city's last start before the former."""
+        known = _of_cities(self.calendar, touched).withColumn("is_stored", F.lit(True))
+        entries = known.join(touched.withColumn("touched", F.col("day")), ["city", "day"], "full")
+        first_touched = "min(touched) OVER (PARTITION BY city) AS first_touched"
+        since = "max(IF(day < first_touched, last_start, NULL)) OVER (PARTITION BY city) AS since"
+        bounded = entries.selectExpr("*", first_touched).selectExpr("*", since)
+        return bounded.where(F.col("since").isNull() | (F.col("day") >= day_number("since")))
 
 
 class RainEpisodes(CityTimeline):
@@ -172,9 +205,8 @@ class RainEpisodes(CityTimeline):
     def pieces_of(self, readings: DataFrame) -> DataFrame:
         return periods.rain_pieces(readings)
 
-    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
-        stored, pieces = (_of_cities(table, cities) for table in (self.result, self.pieces))
-        self.result.swap(stored, periods.rain_episodes(pieces))
+    def rejoin(self, pieces: DataFrame, resumed: DataFrame) -> DataFrame:
+        return periods.rain_episodes(pieces)
 
 
 class WeatherHistory(CityTimeline):
@@ -198,10 +230,9 @@ class WeatherHistory(CityTimeline):
     def pieces_of(self, readings: DataFrame) -> DataFrame:
         return periods.class_pieces(readings)
 
-    def rejoin(self, cities: DataFrame, days: list[int]) -> None:
-        # A settled period depends on its own day alone, so those of other days stay as they are.
-        tables = self.result, self.pieces
-        old_settled, new_settled = (table.read(days).where("settled") for table in tables)
-        old_others, pieces = (_of_cities(table, cities).where("NOT settled") for table in tables)
-        new_others = periods.periods_across_midnight(pieces)
-        self.result.swap(old_settled.union(old_others), new_settled.unionByName(new_others))
+    def rejoin(self, pieces: DataFrame, resumed: DataFrame) -> DataFrame:
+        key = list(self.result_spec.key)
+        linked = pieces.join(resumed.selectExpr(*key, "previous_class AS before"), key, "left")
+        linked = linked.withColumn("previous_class", F.coalesce("previous_class", "before"))
+        across = periods.periods_across_midnight(linked.where("NOT settled"))
+        return across.unionByName(linked.where("settled").drop("before"))

@@ -35,6 +35,7 @@ def run(spark, warehouse, tmp_path):
             [
                 "check-delivery --input-path {raw}",
                 "clean --input-path {raw} --output-path {tmp}/clean",
+                "backfill-month --input-path {raw} --output-path {tmp}/clean --month 2025-01",
                 "load-taxi-data {warehouse} --input-path {tmp}/clean",
                 "compact {warehouse}",
             ],
@@ -43,6 +44,7 @@ def run(spark, warehouse, tmp_path):
         ),
         (
             [
+                "clean --input_path {raw} --output_path {tmp}/clean --by-date",
                 "backfill-month --input-path {raw} --output-path {tmp}/clean --month 2025-01",
                 "append-months {warehouse} --input-path {tmp}/clean",
             ],

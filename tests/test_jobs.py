@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hailfare.errors import DeliveryError
 from hailfare.jobs import clean, quarantine, taxi_data, trip_fact, weather
 from hailfare.jobs.intake import RowCounts
+from hailfare.sources.weather import read_weather_folder
 from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA, WEATHER_DATA
 from tests.build import after, body, fetched_files, land_weather, record, records, write_records
 from tests.compare import values
@@ -39,7 +40,7 @@ def test_cleaning_fails_before_it_touches_the_folder(spark, tmp_path):
 
 def test_a_backfill_replaces_one_month_and_leaves_the_files_of_others(spark, tmp_path):
     late, lone = record(file_month=FEBRUARY), record("2025-02-02", file_month=FEBRUARY)
-    clean.write_by_date(records(spark, record(), late, lone), str(tmp_path))
+    clean.write_processed(records(spark, record(), late, lone), str(tmp_path), by_date=True)
     january = sorted(tmp_path.glob("file_month=2025-01-01/*/*.parquet"))
 
     for _ in range(2):
@@ -52,6 +53,22 @@ def test_a_backfill_replaces_one_month_and_leaves_the_files_of_others(spark, tmp
     assert sorted(tmp_path.glob("file_month=2025-01-01/*/*.parquet")) == january
 
 
+def test_a_failed_clean_or_backfill_leaves_the_earlier_rows(spark, tmp_path):
+    folder, sound = str(tmp_path), records(spark, record(), record(file_month=FEBRUARY))
+    clean.write_processed(sound, folder)
+    broken = sound.limit(1).repartition(2).withColumn("tip_amount", F.raise_error("x").cast("int"))
+    with pytest.raises(PySparkException):
+        clean.write_processed(broken, folder)
+    with pytest.raises(PySparkException):
+        clean.backfill_month(broken, folder, JANUARY)
+    with pytest.raises(DeliveryError, match="holds records of 2025-02-01"):
+        clean.backfill_month(sound, folder, JANUARY)
+    assert values(clean.read_processed(spark, folder), "file_month") == [JANUARY, FEBRUARY]
+
+    clean.write_processed(sound.limit(1), folder)
+    assert values(clean.read_processed(spark, folder), "file_month") == [JANUARY]
+
+
 def test_a_second_bulk_load_changes_nothing(warehouse, tmp_path):
     rows = record(passenger_count=2.7), record(passenger_count=5.0), record(vendorid=None)
     write_records(tmp_path / "processed" / "trips.parquet", *rows)
@@ -81,6 +98,25 @@ def test_the_load_log_shows_that_a_repeated_month_inserts_nothing(spark, warehou
     assert values(load_log, *counts) == [(0, 3, 1, 2, 1), (1, 3, 1, 1, 1)]
 
 
+def test_a_monthly_append_reads_only_the_days_that_it_touches(spark, warehouse, tmp_path):
+    taxi_data.append_month(records(spark, record()), JANUARY, warehouse)
+    (january,) = tmp_path.glob("warehouse/taxi_data/*/*.parquet")
+    january.write_text("made unreadable for the test")
+    taxi_data.append_month(records(spark, record("2025-02-02")), FEBRUARY, warehouse)
+    load_log = warehouse.table(taxi_data.LOAD_LOG).read()
+    assert values(load_log, "table_rows", "table_total_amount") == [(1, 12.0), (2, 24.0)]
+
+
+def test_a_merge_rewrites_only_days_that_really_change(spark, warehouse, tmp_path):
+    facts, rows = warehouse.table(trip_fact.LATEST_FACTS), [record(), record("2025-01-16")]
+    trip_fact.merge_corrections(records(spark, *rows), JANUARY, facts)
+    first_day, second_day = sorted(tmp_path.glob("warehouse/*/part_day=*/*.parquet"))
+    trip_fact.merge_corrections(records(spark, *rows, record(after(1))), JANUARY, facts)
+    assert first_day.exists() and second_day.exists()
+    trip_fact.merge_corrections(records(spark, *rows, record("2025-01-16")), JANUARY, facts)
+    assert first_day.exists() and not second_day.exists() and facts.read().count() == 3
+
+
 def test_a_fact_reload_reports_rejected_rows_even_if_they_are_all(warehouse, tmp_path):
     facts = warehouse.table(FACT_TAXI_TRIPS)
     some = write_records(tmp_path / "some.parquet", record(passenger_count=0.0), record(None))
@@ -135,3 +171,26 @@ def test_every_file_ends_in_exactly_one_place(spark, warehouse):
     set_aside = warehouse.table(quarantine.QUARANTINE).read()
     assert values(set_aside, "reason", "body") == list(faulty.items())
     assert values(warehouse.table(quarantine.SOUND_READINGS).read(), "city") == ["x" * 50]
+
+
+def test_members_that_are_no_object_or_no_text_are_of_the_wrong_type(spark):
+    # These bodies are broken on purpose.
+    faulty = body(main=1), body(wind=[]), body(name=3), body(weather=["a"]), body(condition=5)
+    checked = quarantine.check_files(fetched_files(spark, *faulty, body(main={}, weather=[None])))
+    assert values(checked, "reason") == [None] + ["wrong_type"] * 5
+
+
+def test_no_landed_file_is_lost(spark, warehouse, tmp_path):
+    # All but the first two bodies are broken on purpose.
+    forged = '{"dt":1},"end of document"] junk'
+    texts = {"a+b/1.json": body(), "c d/1.json": body(), "c d/2.json": "", "c d/3.json": forged}
+    for name, text in texts.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_text(text)
+        weather.load_weather(f"{tmp_path}/landing/*", warehouse)
+    loaded = values(warehouse.table(DIM_WEATHER).read(), "file_name")
+    assert loaded == ["a+b/1.json", "c d/1.json", "c d/3.json"]
+
+    quarantine.sort_out_files(read_weather_folder(spark, f"{tmp_path}/landing/*"), warehouse)
+    set_aside = values(warehouse.table(quarantine.QUARANTINE).read(), "file_name", "reason")
+    assert set_aside == [("c d/2.json", "blank"), ("c d/3.json", "unreadable")]

@@ -32,6 +32,15 @@ def test_layouts_are_read_into_the_declared_schema(spark, tmp_path):
         (7, NOON, 1, None),
         (8, None, None, None),
     ]
+    lost = inspect_delivery(spark, str(tmp_path)).unconvertible
+    assert lost == {"tpep_pickup_datetime": 1, "payment_type": 1}
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder in "ab":
+        write_records(tmp_path / folder / "t.parquet", record(), without=ORIGIN_COLUMNS)
+    names = values(read_trip_files(spark, str(tmp_path)), "source_file")
+    assert names == ["a/t.parquet", "b/t.parquet"]
 
 
 def test_a_plain_file_gets_its_origin_from_its_name(spark, tmp_path):

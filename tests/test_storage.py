@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailfare.errors import BrokenTableError
 from hailfare.operators.frames import small_frame
-from hailfare.storage import files, scratch
+from hailfare.storage import compaction, files, scratch
 from hailfare.storage.database import Database
 from hailfare.storage.warehouse import Grain, TableSpec, Warehouse
 from tests.build import at
@@ -79,10 +79,45 @@ def test_a_swap_empties_a_partition_and_spares_unchanged_ones(spark, table, tmp_
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, table, tmp_path):
+    monday = stored_files(tmp_path, "part_day=20250310")
+    for _ in range(2):
+        table.append(notes(spark, (3, SUNDAY, "c"), (4, None, None)))
+    assert compaction.compact(table, target_bytes=100) == []
+    assert compaction.compact(table) == [0, 20250309]
+    assert values(table.read(), "id") == [1, 2, 3, 3, 4, 4]
+    assert len(stored_files(tmp_path, "**")) == 3
+    assert stored_files(tmp_path, "part_day=20250310") == monday
+
+
+def test_a_table_without_partitions_is_compacted(spark, warehouse, tmp_path):
+    table = warehouse.table(replace(SPEC, dated_by=None))
+    for _ in range(2):
+        table.append(notes(spark, (1, SUNDAY, "a")))
+    compaction.compact(table)
+    assert values(table.read(), "id") == [1, 1] and len(stored_files(tmp_path, "**")) == 1
+
+
+def test_a_compaction_stopped_in_its_commit_loses_no_row(spark, table, tmp_path, monkeypatch):
+    def stop_between_removal_and_rename(*_, **__):
+        (tmp_path / "warehouse/notes/part_day=20250309").rename(tmp_path / "lost")
+        raise OSError("staged for the test")
+
     table.append(notes(spark, (3, SUNDAY, "c")))
-    table.compact()
-    assert values(table.read(), "id") == [1, 2, 3]
-    assert len(stored_files(tmp_path)) == 2
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged"):
+        patch.setattr(type(table), "replace_partitions", stop_between_removal_and_rename)
+        compaction.compact(table)
+    for _ in range(2):
+        compaction.compact(table)
+        assert values(table.read(), "id") == [1, 2, 3]
+
+
+def test_a_table_logs_its_changed_days_once_someone_follows_them(spark, table):
+    assert table.changes.days() is None
+    table.changes.clear()
+    table.insert_new(notes(spark, (3, SUNDAY, "c")), [20250309])
+    assert table.changes.days() == [20250309]
+    table.append(notes(spark, (4, MONDAY, "d")))
+    assert table.changes.days() is None
 
 
 def test_a_new_catalog_finds_the_tables_and_their_grain(spark, warehouse, table):
@@ -111,6 +146,14 @@ def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
     assert files.any_match(spark, lasting)
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    rows, passes = spark.range(1), scratch.Passes()
+    for _ in range(3):
+        rows, _ = passes.store(rows.selectExpr("id + 1 AS id"))
+    assert values(rows, "id") == [3] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_on_a_cluster_scratch_needs_the_shared_folder():
     def on_cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -138,6 +181,15 @@ def test_the_database_takes_only_new_keys(spark, database):
     assert values(database.read(SPEC), "text") == ["a", "b"]
 
 
+def test_rows_without_a_primary_key_are_not_doubled_by_a_retry(spark, database):
+    repeating, rows = replace(SPEC, unique=False), [(1, SUNDAY, "a")] * 2 + [(2, MONDAY, "b")]
+    assert database.insert_new(repeating, notes(spark, *rows[:2])) == 2
+    assert database.insert_new(repeating, notes(spark, *rows)) == 1
+    database.append(repeating, notes(spark, rows[2]))
+    database.insert_new(repeating, notes(spark, *rows))
+    assert values(database.read(repeating), "id") == [1, 1, 2]
+
+
 def test_a_keyed_load_resumes_for_as_long_as_it_gets_further(spark, database, monkeypatch):
     append = Database.append
 

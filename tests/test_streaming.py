@@ -4,13 +4,16 @@ import os
 import random
 from datetime import UTC
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailfare.jobs.weather import load_dimension
+from hailfare.sources.trips import ORIGIN_COLUMNS
 from hailfare.storage import scratch
 from hailfare.storage.tables import WEATHER_DATA
-from hailfare.storage.warehouse import Warehouse
+from hailfare.storage.warehouse import Table, Warehouse
 from hailfare.streaming import files, trips, weather
 from hailfare.streaming.job import Input
 from hailfare.streaming.launch import JOBS, start_on_folders
@@ -102,15 +105,19 @@ def test_a_job_sees_weather_that_another_application_has_loaded(spark, warehouse
     assert values(job.result.read(), "avg_temperature") == [8.0]
 
 
-def test_a_batch_that_breaks_after_its_ledger_is_completed_once(warehouse, tmp_path):
-    class Breaking(trips.DailyPeaks):
-        def update(self, batch, batch_id):
-            self.trips.insert_new(batch.distinct())
+@pytest.mark.parametrize("broken", ["daily_peaks_trips", "daily_peaks"])
+def test_a_batch_that_breaks_halfway_is_completed_once(warehouse, tmp_path, monkeypatch, broken):
+    write = Table._write
+
+    def write_or_break(table, *arguments):
+        if table.spec.name == broken:
             raise OSError("staged for the test")
+        write(table, *arguments)
 
     write_records(tmp_path / "trips" / "1.parquet", record(), record(after(1)))
-    with pytest.raises(StreamingQueryException, match="staged"):
-        start_on_folders(Breaking(warehouse), f"{tmp_path}/trips").awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
+        patch.setattr(Table, "_write", write_or_break)
+        start_on_folders(trips.DailyPeaks(warehouse), f"{tmp_path}/trips").awaitTermination()
 
     write_records(tmp_path / "trips" / "2.parquet", record(), record(after(DAY)))
     job = trips.DailyPeaks(warehouse)
@@ -147,6 +154,67 @@ def test_fetch_counts_carry_over_a_restart(warehouse, tmp_path):
     assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_old_and_empty_files_are_counted(warehouse, tmp_path):
+    job, landing = files.FetchHealth(warehouse), tmp_path / "landing"
+    landing.mkdir()
+    for number, (days, text) in enumerate([(0, body()), (0, body()), (-10, body()), (0, "")]):
+        fetched = after(days * DAY).replace(tzinfo=UTC).timestamp()
+        (landing / f"{number}.json").write_text(text)
+        os.utime(landing / f"{number}.json", (fetched, fetched))
+        start_on_folders(job, weather_path=str(landing)).awaitTermination()
+    counts = values(job.result.read(), "fetch_hour", "file_count", "faulty_count")
+    assert counts == [(after(-10 * DAY), 1, 0), (NOON, 3, 1)]
+
+
+def test_a_trip_stream_converts_layouts_and_names_missing_columns(warehouse, tmp_path):
+    job, landing = trips.TripFacts(warehouse), tmp_path / "trips"
+    write_records(landing / "1.parquet", record())
+    path = write_records(landing / "2.parquet", record(after(1)), without=ORIGIN_COLUMNS)
+    other = pq.read_table(path).drop_columns("payment_type")
+    pq.write_table(other.append_column("Payment_Type", pa.array([2.0])), path)
+    start_on_folders(job, str(landing)).awaitTermination()
+    assert values(job.result.read(), "payment_type") == ["Cash", "Credit card"]
+
+    write_records(landing / "3.parquet", record(after(2)), without=["fare_amount", "tip_amount"])
+    with pytest.raises(StreamingQueryException, match="missing columns: fare_amount, tip_amount"):
+        start_on_folders(job, str(landing)).awaitTermination()
+
+
+def test_a_batch_tallies_only_its_new_trips_and_recounts_none(spark, warehouse):
+    job = trips.DailyPeaks(warehouse)
+    job.update(job.prepare(build.records(spark, *(record(after(n)) for n in range(5)))), 0)
+    # A count over the ledger would include this key, which no batch has brought.
+    job.trips.append(job.prepare(build.records(spark, record(after(99)))))
+    job.update(job.prepare(build.records(spark, record(), record(after(5)))), 1)
+    assert values(job.tallies.read(), "batch_id", "trip_count") == [(0, 5), (1, 1)]
+    assert values(job.result.read(), "trip_count") == [6]
+
+
+def spoil(paths):
+    """Make stored files unreadable, so that a job fails if it opens them."""
+    assert [path.write_text("made unreadable for the test") for path in paths]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_cities(warehouse, tmp_path):
+    job = weather.CurrentWeather(warehouse)
+    feed(job, [document(name=city) for city in "ABCD"])
+    stored = (tmp_path / "warehouse" / "current_weather").glob("*/*.parquet")
+    spoil([path for path in stored if "A" not in pq.read_table(path)["city"].to_pylist()])
+    feed(job, [document(after(HOUR), name="A")])
+
+
+def test_a_timeline_reopens_only_the_period_before_the_touched_day(warehouse, tmp_path):
+    job, conditions = weather.WeatherHistory(warehouse), ("Snow", "Rain", "Clear", "Clear")
+    feed(job, [document(after(day * DAY), condition) for day, condition in enumerate(conditions)])
+    spoil(tmp_path.glob("warehouse/*/part_day=2025011[56]/*.parquet"))
+    feed(job, [document(after(9 * DAY), "Snow")])
+    latest = job.result.read([20250117, 20250124])
+    assert values(latest, "valid_from", "valid_to", "previous_class", "reading_count") == [
+        (after(2 * DAY), after(9 * DAY), "Rainy", 2),
+        (after(9 * DAY), None, "Clear", 1),
+    ]
+
+
 def test_a_running_job_takes_new_files_and_keeps_no_scratch(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     job, landing = weather.CurrentWeather(warehouse), land_weather(tmp_path / "landing", body())
