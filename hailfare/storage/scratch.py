@@ -1,9 +1,10 @@
 """Intermediate results, kept so that losing an executor never loses them for good."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,12 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def short_lived() -> Iterator[None]:
-    """Remove the folders that a block makes when it ends, so that a stream piles none up."""
-    folders = []
+def short_lived() -> Iterator[Callable[[], AbstractContextManager]]:
+    """Remove the folders that a block makes when it ends, so that a stream piles none up.
+
+    It gives a context in which to store the one result that must outlast the block.
+    """
+    outer, folders = _short_lived.get([]), []
     try:
         with _noting(folders):
-            yield
+            yield partial(_noting, outer)
     finally:
         for folder in folders:
             folder.remove()

@@ -139,11 +139,13 @@ def test_a_database_name_cannot_point_to_two_folders(spark, warehouse, tmp_path)
 
 def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
     lasting = scratch.new_folder(spark, "test")
-    with scratch.short_lived():
+    with scratch.short_lived() as outlasting:
         passing = scratch.new_folder(spark, "test")
         assert files.any_match(spark, passing)
+        with outlasting():
+            result = scratch.new_folder(spark, "test")
     assert not files.any_match(spark, passing)
-    assert files.any_match(spark, lasting)
+    assert files.any_match(spark, lasting) and files.any_match(spark, result)
 
 
 def test_an_iteration_keeps_only_its_last_pass(spark, tmp_path, monkeypatch):
