@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch still spans many days, whose files one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Listing a partition takes less time than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Sketch aggregates keep one buffer per zone or file; sorting is needless for so few groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A task's rows fall in few partitions of a table, so it need not sort them before it writes.
