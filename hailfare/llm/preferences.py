@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.llm.expressions import text_or_empty
+from hailfare.llm.ranking import ranked
 from hailfare.operators.joins import as_lookup
+from hailfare.storage.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 _UNKNOWN_ROLE = "unknown"
@@ -64,25 +66,24 @@ def format_preferences(
 
     The ``shared_turns`` that agree in role and text are rendered once, as ``prompt``. The rest are
     the completions ``chosen`` and ``rejected``, and ``chosen_mask`` and ``rejected_mask`` list the
-    spans of code points in them that carry loss. A pair is one row, with ``page`` 0. Only where
-    turn numbers reach ``turns_per_page`` does it go on in further pages, to be read in order, so
-    that no conversation has to fit into one task; the sides must then number their turns alike.
+    spans of code points in them that carry loss. A pair is one row, with ``page`` 0. Only where a
+    side has more than ``turns_per_page`` turns does it go on in further pages, to be read in order,
+    so that no conversation has to fit into one task.
 
     Equal conversations have empty completions, and one without a partner has an empty prompt.
     Repeated rows count once. Turns of one number are ordered by role and text, and those without a
-    number end page 0. A null text is empty, a null role is ``unknown``, and null ids form one pair.
+    number come last. A null text is empty, a null role is ``unknown``, and null ids form one pair.
     Texts are never cut, no rows give none, and other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", turns_per_page).union(
-        _turns(rejected, "rejected", turns_per_page)
-    )
-    long_pairs = as_lookup(turns.where("page > 0").select("pair").distinct())
-    long_pages = _pages(turns.join(long_pairs, "pair", "left_semi"))
-    forks = long_pages.where("chosen <> rejected").groupBy("pair").agg(F.min("page").alias("fork"))
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    long_sides = turns.groupBy("pair", "side").count().where(F.col("count") > turns_per_page)
+    long_pairs = as_lookup(long_sides.select("pair"))
+    single = _pages(turns.join(long_pairs, "pair", "left_anti").selectExpr("*", "0L AS page"))
+    several = _several_pages(turns.join(long_pairs, "pair", "left_semi"), turns_per_page)
+    pages = several.unionByName(single, allowMissingColumns=True)
 
     agreements = F.zip_with(*_SIDES, lambda a, b: a.eqNullSafe(b))
     common = (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
-    pages = _pages(turns).join(as_lookup(forks), "pair", "left")
     split = pages.withColumn("shared", F.when(F.expr("page > fork"), 0).otherwise(common))
     rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in _SIDES}
     return split.select(
@@ -95,20 +96,24 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, turns_per_page: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str) -> DataFrame:
     message = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(_UNKNOWN_ROLE)).alias("role"),
         text_or_empty().alias("text"),
     )
-    return rows.select(
-        # Within a struct, a null id joins like any other.
-        F.struct("conv_id").alias("pair"),
-        F.expr(f"greatest(bigint(turn), 0) div {turns_per_page}").alias("page"),
-        F.lit(side).alias("side"),
-        message.alias("message"),
-    )
+    # Within a struct, a null id joins like any other.
+    pair = F.struct("conv_id").alias("pair")
+    return rows.select(pair, F.lit(side).alias("side"), message.alias("message"))
+
+
+def _several_pages(turns: DataFrame, turns_per_page: int) -> DataFrame:
+    """The ``_pages`` of long pairs, each with the ``fork``: its pair's first page that differs."""
+    numbered = ranked(turns.distinct(), ["pair", "side"], "message")
+    pages = materialize(_pages(numbered.selectExpr("*", f"rank div {turns_per_page} AS page")))
+    forks = pages.where("chosen <> rejected").groupBy("pair").agg(F.min("page").alias("fork"))
+    return pages.join(as_lookup(forks), "pair", "left")
 
 
 def _pages(turns: DataFrame) -> DataFrame:

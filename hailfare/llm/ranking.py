@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailfare.operators.joins import as_lookup
+from hailfare.storage.scratch import materialize
 
 _BLOCKS_PER_TASK = 8
 
@@ -22,16 +23,23 @@ def block_totals(rows: DataFrame, groups: Sequence[str], block: str, weight: Col
     )
 
 
-def ranked(rows: DataFrame, groups: Sequence[str], fraction: str, tie_break: str) -> DataFrame:
-    """Add each row's ``rank`` in its group, from 0, and the ``group_total`` of rows.
+def ranked(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, and the ``group_total`` of rows."""
+    ranges = rows.repartitionByRange(*groups, order).withColumn("block", F.spark_partition_id())
+    return _ranked_in_blocks(materialize(ranges), groups, order)
 
-    Rows are ordered by the column ``fraction``, whose values must spread evenly over [0, 1).
-    """
+
+def ranked_by_fraction(
+    rows: DataFrame, groups: Sequence[str], fraction: str, tie_break: str
+) -> DataFrame:
+    """Like ``ranked`` but with one shuffle less, for an order that spreads evenly over [0, 1)."""
     blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocked = rows.withColumn("block", F.floor(F.col(fraction) * blocks))
+    return _ranked_in_blocks(blocked, groups, fraction, tie_break)
+
+
+def _ranked_in_blocks(blocked: DataFrame, groups: Sequence[str], *order: str) -> DataFrame:
     totals = as_lookup(block_totals(blocked, groups, "block", F.lit(1)))
-    in_block = Window.partitionBy(*groups, "block").orderBy(fraction, tie_break)
-    rank = F.col("before") + F.row_number().over(in_block) - 1
-    return blocked.join(totals, [*groups, "block"]).select(
-        *rows.columns, rank.alias("rank"), "group_total"
-    )
+    in_block = F.row_number().over(Window.partitionBy(*groups, "block").orderBy(*order))
+    placed = blocked.join(totals, [*groups, "block"])
+    return placed.withColumn("rank", F.col("before") + in_block - 1).drop("block", "before")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailfare.llm.corpus import one_per_id
 from hailfare.llm.expressions import uniform
-from hailfare.llm.ranking import ranked
+from hailfare.llm.ranking import ranked_by_fraction
 from hailfare.storage.scratch import materialize
 
 
@@ -31,10 +31,10 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         uniform("shuffle", seed, "doc_id").alias("draw"),
     )
     fraction = (F.col("rank") + F.col("phase")) / F.col("group_total")
-    spread = ranked(drawn, ["phase"], "draw", "doc_id").select(
+    spread = ranked_by_fraction(drawn, ["phase"], "draw", "doc_id").select(
         "doc_id", "source", fraction.alias("fraction")
     )
-    interleaved = ranked(materialize(spread), [], "fraction", "doc_id")
+    interleaved = ranked_by_fraction(materialize(spread), [], "fraction", "doc_id")
     cut = interleaved.withColumn("shard", F.expr(f"rank * {shards} div group_total"))
     slot = F.expr(f"rank - (shard * group_total + {shards - 1}) div {shards}")
     return cut.select("doc_id", "source", F.col("shard").cast("int"), slot.alias("slot"))

@@ -43,9 +43,10 @@ def test_pages_add_up_to_the_plain_rendering(spark):
 
     shared = [([("system", "s"), *some_turns()], some_turns()) for _ in range(200)]
     pairs = [[start + some_turns() + end for _ in range(2)] for start, end in shared]
+    # The two sides number their turns differently.
     sides = (
-        [(n, turn, *said) for n, pair in enumerate(pairs) for turn, said in enumerate(pair[side])]
-        for side in range(2)
+        [(n, turn * step, *said) for n, each in enumerate(side) for turn, said in enumerate(each)]
+        for step, side in enumerate(zip(*pairs), 1)
     )
     frames = (small_frame(spark, rows[::-1], TURNS) for rows in sides)
     rows = sorted(format_preferences(*frames, turns_per_page=3).collect())
@@ -61,6 +62,13 @@ def test_pages_add_up_to_the_plain_rendering(spark):
             assert trained == [f"{reply}<|im_end|>" for reply in replies]
 
 
+def test_no_page_grows_with_a_conversation_whose_turns_all_tie(spark):
+    turns = small_frame(spark, [(1, 0, "user", f"{n:03}") for n in range(250)], TURNS)
+    pages = sorted(format_preferences(turns, turns, BRIEF, turns_per_page=100).collect())
+    assert [page.shared_turns for page in pages] == [100, 100, 50]
+    assert "".join(page.prompt for page in pages) == "".join(f"<user>{n:03}. " for n in range(250))
+
+
 def test_odd_rows(spark):
     long_text = "x" * 10**6
     equal = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a")]
