@@ -25,4 +25,6 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents packed as byte-level ids that end in id 0, with each piece's ``ids_crc32``."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0)
     pieces = pack_documents(docs, vocabulary, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids_crc32", ids_checksum("ids", vocabulary.dtype))
+    checksum = ids_checksum("ids", vocabulary.dtype).alias("ids_crc32")
+    place = ("sequence_id", "offset", "method")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")

@@ -25,7 +25,7 @@ from hailfare.llm.suffix_sort import rank_suffixes
 from hailfare.operators.frames import union_all
 from hailfare.operators.joins import as_lookup
 from hailfare.session import changed_settings
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize, short_lived
 
 _FIRST_ANCHOR_BYTES = 32
 _PIECE_SUFFIXES = 2**14
@@ -51,10 +51,11 @@ def remove_repeats(
         raise ValueError("A repeat must have at least one byte")
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
-    with changed_settings(docs.sparkSession, _SETTINGS):
+    with changed_settings(docs.sparkSession, _SETTINGS), short_lived() as outlasting:
         spans = union_all(_repeated_spans(_pieces(texts, min_bytes), min_bytes, bucket_suffixes))
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-        cuts = as_lookup(spans.groupBy("doc_id").agg(let(in_order, _merged).alias("removed")))
+        with outlasting():
+            cuts = as_lookup(spans.groupBy("doc_id").agg(let(in_order, _merged).alias("removed")))
 
     marked = texts.join(cuts, "doc_id", "left").withColumn(
         "removed", F.coalesce("removed", F.array())
