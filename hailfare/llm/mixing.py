@@ -3,7 +3,7 @@
 A document of t tokens, used at rate r, gives r * t * posterior[d] expected tokens to domain d. The
 rates minimise the sum of (expected - target)^2 / available over the domains, within 0 and a
 largest rate, by projected gradient descent. They stay in a DataFrame: each step is one aggregation,
-from which the driver learns a few totals per domain.
+which gives back only a few totals per domain.
 """
 
 from collections.abc import Mapping
