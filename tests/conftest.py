@@ -13,7 +13,11 @@ from hailfare.sources.dataset import Dataset
 from hailfare.storage.warehouse import Warehouse
 from tests.odd_rows import write_with_odd_rows
 
-_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+# Without its native library, Hadoop starts a process for every local file that it makes.
+_JVM_FOR_SHORT_JOBS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
