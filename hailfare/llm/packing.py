@@ -46,7 +46,8 @@ def pack_documents(
     its binary ``ids``, a ``sequence_id`` and an ``offset``; both count from 0 without gaps.
     ``method`` says what placed it: ``least_squares``, which combines up to ``depth`` pieces to
     fill a window exactly; ``greedy``, which leaves at most ``max_padding`` tokens free; or
-    ``overflow``, which lays the rest end to end and cuts it at the windows' edges.
+    ``overflow``, which lays the rest end to end and cuts it at the windows' edges. The
+    combinations grow as ``window ** (depth - 1)``, so windows of many thousands need a depth of 2.
 
     Every row is a document of its own, so repeated rows are packed as often as they come and a
     null id stays null. A null or empty text is the end id alone, no rows give no pieces, and other

@@ -27,14 +27,15 @@ STATISTICS = {
 class QualityRules:
     """The fixed limits, and how outliers are judged.
 
-    ``support`` is the share of each group that is trusted to be sound, and ``confidence`` the share
-    of normally distributed documents that would pass. A language and source with fewer than
-    ``min_peers`` documents is judged with its whole language, and failing that with the corpus.
+    ``support`` is the share of each group that is trusted to be sound; the default withstands junk
+    in a third of the rows. ``confidence`` is the share of normally distributed documents that would
+    pass. A language and source with fewer than ``min_peers`` documents is judged with its whole
+    language, and failing that with the corpus.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    support: float = 0.75
+    support: float = 0.6
     confidence: float = 0.9999
     min_peers: int = 50
 

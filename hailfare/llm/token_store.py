@@ -62,7 +62,7 @@ class TokenStore:
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """One document's ids, or ``None`` if it is not stored: four small reads at any size."""
-        digest = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), _SPARK_HASH_SEED)
+        digest = xxhash.xxh64_intdigest(np.array(doc_id, "<i8").tobytes(), _SPARK_HASH_SEED)
         key = np.array([digest], np.uint64).view(np.int64)
         with _reading(self.folder, _index_name(key[0] % self.index_parts)) as index:
             size = int(_read(index, 0, _KEY_COUNT, 0, 1)[0])

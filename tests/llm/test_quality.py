@@ -63,8 +63,8 @@ def test_documents_are_judged_among_their_peers(spark):
     sound += [(table(seed), "en", "tables") for seed in range(55)]
     sound += [(prose(1, 40_000), "en", "web")]
     sound += [(prose(2, 90), "en", None), (prose(3, 90), None, "x")]
-    # Deliberately spoilt for the test.
-    junk = [(table(seed), "en", "web") for seed in range(8)]
+    # Deliberately spoilt for the test. Copies of one text make up a third of their source.
+    junk = [(table(seed), "en", "web") for seed in (*range(8), *[0] * 95)]
     junk += [(prose(4, 80).upper(), "en", "web"), (prose(5, 80).upper(), None, None)]
     docs = documents_of(spark, [(index, *row) for index, row in enumerate(sound + junk)])
     verdicts = judge_quality(docs)
