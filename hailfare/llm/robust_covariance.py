@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailfare.operators.joins import as_lookup
+from hailfare.storage.scratch import materialize
 
 # Points are summed up in rings of distance, so a step sorts a few hundred rings, never a group.
 _RINGS_PER_LOG_UNIT = 64
@@ -35,7 +36,7 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float = 0.75) -> DataFr
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least 0.5 and below 1")
     rounded = _array(f"rint(x[{i}] * {_GRID}) / {_GRID}" for i in range(dimensions))
-    points = points.selectExpr("group", f"{rounded} AS x")
+    points = materialize(points.selectExpr("group", f"{rounded} AS x"))
 
     models = as_lookup(_medians(points, dimensions))
     while not models.where("improved").isEmpty():

@@ -41,7 +41,7 @@ def _repeated_words(words: Column) -> Column:
     """Hashes clear the many texts without a repeat; the others have their windows compared."""
     windows = F.size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(1), windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    hashes = F.slice(_run_hashes(words, REPEAT_WINDOW), 1, windows)
 
     def window_at(start: Column) -> Column:
         text = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
@@ -52,6 +52,19 @@ def _repeated_words(words: Column) -> Column:
     return F.when(has_none, 0).otherwise(let(F.sort_array(repeated_starts), _covered_words))
 
 
+def _run_hashes(words: Column, length: int) -> Column:
+    """A hash of the run from each word on, whose length is a power of two, from its halves'."""
+    if length == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = length // 2
+
+    def doubled(hashes: Column) -> Column:
+        later = F.slice(hashes, half + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda a, b: F.shiftleft(a, half).bitwiseXOR(b))
+
+    return let(_run_hashes(words, half), doubled)
+
+
 def _starts_with_a_twin(ordered: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
         before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
