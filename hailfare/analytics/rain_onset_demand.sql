@@ -7,7 +7,7 @@ WITH onsets AS (
 compared AS (
     SELECT *, avg(pickups) FILTER (weather_class <> 'Rainy')
         OVER (PARTITION BY dayofweek(hour_start), hour(hour_start)) AS usual
-    FROM true_hours
+    FROM true_hours WHERE is_delivered
 )
 SELECT CAST(date_diff('hour', onset, weather_hour) AS INTEGER) AS hours_since_onset,
     count(*) AS hour_count, CAST(sum(pickups) AS BIGINT) AS trip_count, sum(usual) AS usual_trips,

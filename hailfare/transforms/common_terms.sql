@@ -108,12 +108,13 @@ delivered_hours AS (
     FROM raw_trips
 ),
 true_hours AS (
-    SELECT hour_start, coalesce(found, 0) AS pickups, weather_hour, weather_class, celsius
+    SELECT hour_start, coalesce(found, 0) AS pickups, weather_hour, weather_class, celsius,
+        is_delivered
     FROM (
-        SELECT * FROM delivered_hours
+        SELECT *, true AS is_delivered FROM delivered_hours
         WHERE timezone('America/New_York', timezone('America/New_York', hour_start)) = hour_start
     )
-    LEFT JOIN (SELECT hour_start, count(*) AS found FROM trips GROUP BY 1) USING (hour_start)
+    FULL JOIN (SELECT hour_start, count(*) AS found FROM trips GROUP BY 1) USING (hour_start)
     -- One o'clock is counted from midnight, so that it is the first of two where it is repeated.
     JOIN hour_readings ON weather_hour = timezone('UTC', CASE hour(hour_start)
         WHEN 1 THEN timezone('America/New_York', hour_start - INTERVAL 1 HOUR) + INTERVAL 1 HOUR
