@@ -1,9 +1,12 @@
-"""Reading the corpus tables, and the one rule by which operators tell documents apart."""
+"""Reading and storing corpus tables, and the one rule by which operators tell documents apart."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailfare.llm.arrays import SMALL_BATCHES
 from hailfare.operators.joins import as_lookup
+from hailfare.session import changed_settings
+from hailfare.storage.scratch import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -11,6 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def materialize_from_texts(rows: DataFrame) -> DataFrame:
+    """``materialize`` what Python code makes of texts, and hand it those in small batches."""
+    with changed_settings(rows.sparkSession, SMALL_BATCHES):
+        return materialize(rows)
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each id, for operators whose results refer to rows by id.
 

@@ -91,21 +91,20 @@ def fit_rates(members: DataFrame, targets: MixTargets, seed: int = 0) -> Mixture
 
     start = float(min(targets.max_rate, wanted.sum() / available.sum() if available.any() else 1))
     rated, expected, passes = members.withColumn("rate", F.lit(start)), start * available, Passes()
+    limit = f"double('{targets.max_rate}')"
+    moves = [f"least(greatest(rate - {each} * gradient, 0D), {limit})" for each in _STEP_LENGTHS]
+    trials = [_expected(move, domains) for move in moves]
     for step in count(1):
         gaps = expected - wanted
         if np.abs(gaps).max() <= _TOLERANCE * wanted.sum():
             break
-        gradient = " + ".join(f"posterior[{d}] * {gap}D" for d, gap in enumerate(gaps * scale))
-        moves = [
-            f"least(greatest(rate - {length} * ({gradient}), 0D), double('{targets.max_rate}'))"
-            for length in _STEP_LENGTHS
-        ]
-        outcomes = np.array(rated.agg(*(_expected(move, domains) for move in moves)).first())
+        sloped = rated.withColumn("gradient", _weighted_posterior(gaps * scale))
+        outcomes = np.array(sloped.agg(*trials).first())
         errors = (outcomes - wanted) ** 2 @ scale
         if errors.min() >= (1 - _SMALLEST_GAIN) * (gaps**2 @ scale):
             break
         expected = outcomes[errors.argmin()]
-        rated = rated.withColumn("rate", F.expr(moves[errors.argmin()]))
+        rated = sloped.withColumn("rate", F.expr(moves[errors.argmin()])).drop("gradient")
         if step % _STEPS_PER_WRITE == 0:
             rated, _ = passes.store(rated)
 
@@ -125,6 +124,12 @@ def mix_documents(
     return rows.selectExpr("inline(array_repeat(row, int(coalesce(copies, 1))))")
 
 
+def _weighted_posterior(weights: np.ndarray) -> Column:
+    """Within an array the weights are data, so Spark need not compile each step's code anew."""
+    terms = F.zip_with("posterior", F.lit(weights.tolist()), lambda share, weight: share * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def _expected(rate: str, domains: int) -> Column:
     sums = (f"coalesce(sum({rate} * n_tokens * posterior[{d}]), 0D)" for d in range(domains))
     return F.expr(f"array({', '.join(sums)}) AS expected")

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.llm.arrays import ranges, to_binary
+from hailfare.llm.corpus import materialize_from_texts
 from hailfare.llm.expressions import text_or_empty
 from hailfare.llm.packing_plan import Plan, plan_packing
 from hailfare.llm.ranking import block_totals
 from hailfare.llm.tokenizing import Vocabulary, encode_batches
 from hailfare.operators.frames import small_frame
 from hailfare.operators.joins import as_lookup
-from hailfare.storage.scratch import materialize
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, block long, in_block long"
@@ -56,7 +56,7 @@ def pack_documents(
     if window < 1 or depth < 1:
         raise ValueError("The window and the depth must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    pieces = materialize(texts.mapInArrow(partial(_cut, vocabulary, window), _PIECES))
+    pieces = materialize_from_texts(texts.mapInArrow(partial(_cut, vocabulary, window), _PIECES))
     blocks = as_lookup(block_totals(pieces, ["length"], "block", F.lit(1)))
 
     histogram = np.zeros(window + 1, dtype=np.int64)

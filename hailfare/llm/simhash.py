@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.llm.corpus import one_per_id, without_documents
+from hailfare.llm.corpus import materialize_from_texts, one_per_id, without_documents
 from hailfare.llm.expressions import text_or_empty
 from hailfare.llm.pigeonhole import plan_probes
 from hailfare.operators.components import connected_components
@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     hashed = F.arrow_udf(fingerprints, "long")(F.col("text").cast("binary"))
-    printed = materialize(texts.select("doc_id", hashed.alias("fingerprint")))
+    printed = materialize_from_texts(texts.select("doc_id", hashed.alias("fingerprint")))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
 
     roots = connected_components(link_fingerprints(distinct, max_distance, parts, tile_rows))

@@ -4,6 +4,7 @@ Ids travel through Spark as binary values of little-endian unsigned integers of
 ``dtype``, which is far cheaper than arrays; ``numpy.frombuffer`` gives them back.
 """
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -49,7 +50,10 @@ class Vocabulary:
     def load(cls, name: str, end_id: int, folder: str | None = None) -> "Vocabulary":
         """Read a tokenizer file from a folder, by default the one that TOKENIZER_DIR names."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        parsed = json.loads(definition)
+        known = parsed["model"]["vocab"]
+        ids = known.values() if isinstance(known, dict) else range(len(known))
+        largest = max(end_id, max(ids), *(token["id"] for token in parsed["added_tokens"]))
         return cls(definition, end_id, "<u2" if largest < 2**16 else "<u4")
 
 
@@ -62,6 +66,9 @@ def encode_batches(
         encoder = encoder or _Encoder(vocabulary)
         ids, bounds = encoder.encode(rows["text"])
         yield rows, np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
+    # The worker outlives the task, and would hold on to the memory of the remembered words.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def ids_checksum(ids: Column | str, dtype: str) -> Column:
