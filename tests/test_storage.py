@@ -117,6 +117,8 @@ def test_a_table_logs_its_changed_days_once_someone_follows_them(spark, table):
     table.insert_new(notes(spark, (3, SUNDAY, "c")), [20250309])
     assert table.changes.days() == [20250309]
     table.append(notes(spark, (4, MONDAY, "d")))
+    assert table.changes.days() == [20250309, 20250310]
+    table.replace(notes(spark, (5, MONDAY, "e")))
     assert table.changes.days() is None
 
 
