@@ -26,7 +26,7 @@ from hailfare.transforms.trips import (
 from hailfare.transforms.weather import join_pickup_hour, latest_per_hour
 
 # Apart from the summary that a refresh rebuilds, since each is made from trips of its own.
-RUNNING_SUMMARY = replace(TRIP_SUMMARY_PER_HOUR, name="running_hourly_summary")
+RUNNING_SUMMARY = replace(TRIP_SUMMARY_PER_HOUR, name="running_hourly_summary", grain=None)
 SUMMARISED_TRIPS = replace(
     FIRST_FACTS,
     name="running_hourly_summary_trips",

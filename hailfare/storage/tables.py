@@ -1,6 +1,6 @@
 """The four base tables of the warehouse."""
 
-from hailfare.storage.warehouse import TableSpec
+from hailfare.storage.warehouse import Grain, TableSpec
 from hailfare.transforms.trips import RECORD_KEY, TRIP_KEY
 
 # The width of free-text columns in a relational warehouse.
@@ -48,6 +48,7 @@ FACT_TAXI_TRIPS = TableSpec(
 )
 
 # The weather tables keep text of any length, and a document that was read twice counts twice.
+# They are never rewritten, and a city has a few dozen readings a day, so they lie by month.
 WEATHER_DATA = TableSpec(
     "weather_data",
     {
@@ -61,6 +62,7 @@ WEATHER_DATA = TableSpec(
     key=("file_name",),
     unique=False,
     dated_by="timestamp",
+    grain=Grain.MONTH,
 )
 
 DIM_WEATHER = TableSpec(
@@ -80,6 +82,7 @@ DIM_WEATHER = TableSpec(
     key=("file_name",),
     unique=False,
     dated_by="timestamp",
+    grain=Grain.MONTH,
 )
 
 BASE_TABLES = (TAXI_DATA, FACT_TAXI_TRIPS, WEATHER_DATA, DIM_WEATHER)

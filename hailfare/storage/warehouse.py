@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,6 +22,8 @@ from hailfare.storage.change_log import ChangeLog
 
 # The partitions of a table that is divided by the hash of a column.
 BUCKETS = 32
+# A broken clock can name a day whose start or end is no timestamp; none up to here does.
+_LAST_USUAL_DAY = 99991231
 
 
 def day_number(time: str) -> Column:
@@ -60,7 +63,8 @@ class TableSpec:
 
     A key that is not ``unique`` only keeps rows from being loaded a second time: rows that repeat
     it within one load all stay. A table that is looked up by something else than time is
-    ``hashed_by`` that column instead, and its bucket numbers then take the place of days.
+    ``hashed_by`` that column instead, and its bucket numbers then take the place of days. One whose
+    days would make tiny files names a ``grain`` of its own, in place of the warehouse's.
     """
 
     name: str
@@ -69,6 +73,7 @@ class TableSpec:
     unique: bool = True
     dated_by: str | None = None
     hashed_by: str | None = None
+    grain: Grain | None = None
 
     @property
     def is_partitioned(self) -> bool:
@@ -115,6 +120,13 @@ class Table:
         listed = ", ".join(str(period) for period in sorted(self._periods(days)))
         return self._scan(f"{self.grain.column} IN ({listed})" if days else "false")
 
+    def read_dates(self, days: Collection[int] | None) -> DataFrame:
+        """Like ``read``, but without the other days of a month. Their row groups are skipped."""
+        rows = self.read(days)
+        if not days or not self.spec.dated_by or self.grain is not Grain.MONTH:
+            return rows
+        return rows.where(_spanned_by(days, self.spec.dated_by) & self.spec.place().isin(*days))
+
     def read_latest(self) -> DataFrame:
         """All rows, including partitions that an application with another catalog has added."""
         if self.spec.is_partitioned:
@@ -124,11 +136,11 @@ class Table:
     def matching(self, lookup: DataFrame, days: Collection[int]) -> DataFrame:
         """The stored rows that have the key of a row of a lookup, whose days are given."""
         key = list(self.spec.key)
-        return self.read(days).join(lookup.select(*key), key, "left_semi")
+        return self.read_dates(days).join(lookup.select(*key), key, "left_semi")
 
     def unknown(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
         """The rows whose key is not stored yet. Given their days, only those are searched."""
-        stored = self.read(days).selectExpr(*self.spec.key, "true AS _stored")
+        stored = self.read_dates(days).selectExpr(*self.spec.key, "true AS _stored")
         if not self.spec.unique:
             stored = stored.distinct()
         # Spark would move an anti join ahead of the caller's deduplication, which would then no
@@ -190,12 +202,12 @@ class Table:
         self.replace_partitions(kept.unionByName(rows.select(*self.spec.columns)), days)
 
     def replace_dates(self, rows: DataFrame, time: str, days: Collection[int] | None) -> None:
-        """Replace all rows, or those of some days, of an unpartitioned table of daily totals."""
+        """Replace all rows of a table of totals, or those of some days, however it is divided."""
         if days is not None:
             is_replaced = day_number(time).isin(list(days))
-            kept = self.read().where(~is_replaced)
+            kept = self.read(days).where(~is_replaced)
             rows = scratch.materialize(kept.unionByName(rows.where(is_replaced)))
-        self.replace(rows)
+        self.replace(rows, days)
 
     def swap(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, in the partitions where they differ."""
@@ -299,7 +311,7 @@ class Warehouse:
     def _register(self, name: str, folder: str, spec: TableSpec) -> Grain:
         files.make_folder(self.spark, folder)
         found = [each for each in Grain if files.any_match(self.spark, f"{folder}/{each.column}=*")]
-        grain = next(iter(found), Grain.BUCKET if spec.hashed_by else self.grain)
+        grain = next(iter(found), Grain.BUCKET if spec.hashed_by else spec.grain or self.grain)
         columns = ", ".join(f"`{column}` {kind}" for column, kind in spec.columns.items())
         divided = f"PARTITIONED BY ({grain.column} BIGINT)" if spec.is_partitioned else ""
         self.spark.sql(
@@ -318,5 +330,16 @@ def checked_identifier(name: str) -> str:
     return name
 
 
+def _spanned_by(days: Collection[int], time: str) -> Column:
+    """From the first to the last of the days in each month, in a form that Parquet can test."""
+    if not all(0 <= day <= _LAST_USUAL_DAY for day in days):
+        return F.lit(True)
+    spans = [f"{time} IS NULL"] * (0 in days)
+    for month, its_days in groupby(sorted(set(days) - {0}), lambda day: day // 100):
+        dates = [f"make_date({month // 100}, {month % 100}, {day % 100})" for day in its_days]
+        spans.append(f"date({time}) >= {dates[0]} AND date({time}) <= {dates[-1]}")
+    return F.expr(" OR ".join(spans))
+
+
 def _listed(spec: TableSpec) -> str:
     return ", ".join(f"`{column}`" for column in spec.columns)

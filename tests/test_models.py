@@ -52,10 +52,11 @@ def test_the_running_summary_touches_only_the_days_of_a_delivery(spark, warehous
 
 def test_refreshing_outdated_days_equals_a_rebuild_and_spares_others(spark, warehouse, tmp_path):
     facts = warehouse.table(FACT_TAXI_TRIPS)
-    rows = [record(after(day * DAY + second)) for day in range(4) for second in range(6)]
+    rows = [record(after(day * DAY + second)) for day in (0, 1, 2, 3, 30) for second in range(6)]
     trip_fact.reload(records(spark, *rows), facts)
     refresh.refresh_models(warehouse)
-    spared = list(tmp_path.glob("warehouse/trip_*/part_day=20250118/*.parquet"))
+    partitions = ("trip_enriched/part_day=20250118", "trip_summary_per_hour/part_month=202502")
+    spared = [path for each in partitions for path in tmp_path.glob(f"warehouse/{each}/*.parquet")]
 
     # New weather on the first day, fewer trips on the second, and none left on the third.
     load_dimension(documents(spark, document(), document(condition="Rain")), warehouse)

@@ -59,6 +59,20 @@ def test_reading_days_opens_only_their_partitions(table, tmp_path):
     assert table.read([]).isEmpty()
 
 
+def test_days_of_a_monthly_table_are_read_and_replaced_alone(spark, warehouse, tmp_path, capsys):
+    table = warehouse.table(replace(SPEC, grain=Grain.MONTH))
+    times = [SUNDAY, MONDAY, at("2025-03-11 23:59:59"), at("2025-04-01"), None]
+    table.append(notes(spark, *((number, time, "old") for number, time in enumerate(times))))
+    (april,) = stored_files(tmp_path, "part_month=202504")
+    assert values(table.read_dates([20250309, 20250311, 0]), "id") == [0, 2, 4]
+    table.read_dates([20250310]).explain("formatted")
+    assert "GreaterThanOrEqual(noted,2025-03-10T00:00)" in capsys.readouterr().out
+
+    table.replace_dates(notes(spark, (5, SUNDAY, "new")), "noted", [20250309, 20250310])
+    assert values(table.read(), "id") == [2, 3, 4, 5]
+    assert april.exists()
+
+
 @pytest.mark.parametrize("change", ["append", "replace", "replace_partitions"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, change):
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
