@@ -7,6 +7,7 @@ from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hailfare.llm.automata import ALPHABET, infer_automaton
 from hailfare.llm.secret_scan import SecretModel, find_secrets, learn_formats, redact_secrets
@@ -85,6 +86,17 @@ def test_keys_are_found_where_no_rule_sees_them(spark):
     assert {tuple(s.kind for s in each) for each in spans[-100:]} == {("assign", "format_assign")}
 
 
+def test_a_kind_is_learned_from_its_smallest_hashes_however_common_it_is(spark):
+    common, rare = made_up_keys("c_", ascii_letters, 16, 3000), made_up_keys("r_", digits, 16, 5)
+    rows = [("common", key) for key in common] + [("rare", key) for key in rare]
+    labels = small_frame(spark, rows, "kind string, value string")
+    smallest = labels.where("kind = 'common'").orderBy(F.xxhash64("value")).take(40)
+    assert learn_formats(documents(spark, []), labels, max_examples=40).formats == {
+        "common": infer_automaton(row.value for row in smallest),
+        "rare": infer_automaton(rare),
+    }
+
+
 def test_redaction_and_odd_rows(spark):
     long_text, secret = prose(0, 100_000), f"token='{'0a' * 20}' and AKIA{'Q' * 16}"
     rows = [(1, secret), (1, secret), (None, f"{long_text} {secret}")]
