@@ -81,10 +81,11 @@ class ProbePlan:
                         yield repeated.append_column("bucket", pa.array(buckets))
 
 
-def plan_probes(fingerprints: DataFrame, max_distance: int, parts: int) -> ProbePlan:
+def plan_probes(fingerprints: DataFrame, max_distance: int, parts: int | None = None) -> ProbePlan:
     """Group the bits and count their values, in two passes over all distinct fingerprints."""
     together = _summed(fingerprints, _bits_set_together, (_BITS + 1, _BITS + 1))
     population = int(together[_BITS, _BITS])
+    parts = parts or cheapest_parts(population, max_distance)
     groups = group_bits(together[:_BITS, :_BITS] / max(population, 1), parts)
     sliced = [np.array_split(bits, ceil(len(bits) / _SLICE_BITS)) for bits in groups]
     every_slice = [bits for slices in sliced for bits in slices]
@@ -99,6 +100,21 @@ def plan_probes(fingerprints: DataFrame, max_distance: int, parts: int) -> Probe
     return ProbePlan(found, population, max_distance)
 
 
+def cheapest_parts(population: int, max_distance: int) -> int:
+    """Whether three parts or two cost less, if the fingerprints spread evenly.
+
+    Two need many more probes, but their buckets stay small among billions of fingerprints.
+    """
+
+    def cost(parts: int) -> float:
+        bits = _BITS // parts
+        units = (len(share) for share in np.array_split(np.arange(max_distance + 1), parts))
+        probes = sum(comb(bits, distance) for count in units for distance in range(count))
+        return probes * (_PROBE_COST + population / 2**bits)
+
+    return min((3, 2), key=cost)
+
+
 def group_bits(together: np.ndarray, parts: int) -> list[np.ndarray]:
     """Even parts, each grown by the bit most correlated with it, from how often two bits are set.
 

@@ -29,14 +29,14 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    parts: int = 3,
+    parts: int | None = None,
     tile_rows: int = 1024,
 ) -> DataFrame:
     """Each ``doc_id`` with its 64-bit ``fingerprint`` and the ``component_id`` of its group.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
-    is named for the smallest id that links reach. ``parts`` and ``tile_rows`` change only the cost:
-    three parts suit up to some hundred million distinct texts, and two suit more.
+    is named for the smallest id that links reach. ``parts`` and ``tile_rows`` change only the cost;
+    by default the bits are split into the ``cheapest_parts`` for the corpus.
 
     Texts without a word, null ones too, have the fingerprint 0 and so form a group. Long texts
     count whole, a tied bit is 0, no rows give none, and other columns are ignored. Null and
@@ -83,7 +83,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def link_fingerprints(
-    distinct: DataFrame, max_distance: int, parts: int, tile_rows: int
+    distinct: DataFrame, max_distance: int, parts: int | None, tile_rows: int
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect every two ``node``s whose ``fingerprint``s are near enough."""
     plan = plan_probes(distinct, max_distance, parts)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from hailfare.llm.pigeonhole import allocate, group_bits, plan_probes
+from hailfare.llm.pigeonhole import allocate, cheapest_parts, group_bits, plan_probes
 from hailfare.llm.simhash import (
     drop_near_duplicates,
     fingerprint,
@@ -119,3 +119,7 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [5, 8, 10]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_wider_parts_are_chosen_before_buckets_fill_up():
+    assert [cheapest_parts(10**power, 4) for power in (0, 6, 8, 9, 11)] == [3, 3, 3, 2, 2]
