@@ -5,6 +5,9 @@ tables. All but the last return those documents' columns; how they treat nulls,
 input is stated by the operators that they call.
 """
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hailfare.llm import recipe
@@ -13,7 +16,9 @@ from hailfare.llm.mixing import MixTargets, mix_documents
 from hailfare.llm.quality import drop_low_quality
 from hailfare.llm.secret_scan import learn_formats, redact_secrets
 from hailfare.llm.simhash import drop_near_duplicates
-from hailfare.storage.scratch import materialize
+from hailfare.session import build_session
+from hailfare.storage import files
+from hailfare.storage.scratch import Passes, short_lived
 
 # No document is repeated, which would undo the deduplication.
 TARGETS = MixTargets({"clean": 0.99, "toxic": 0.01, "junk": 0.0}, max_rate=1.0)
@@ -55,8 +60,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    Once a result is stored, its predecessor and the stage's intermediate files are removed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived() as outlasting:
+            result = stage(spark, docs, sf_dir)
+            with outlasting():
+                docs, _ = results.store(result)
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each result in ``output`` and go on after the last complete one there.
+
+    Every attempt at a stage writes a new folder ``<stage>-<random id>``, so nothing is overwritten,
+    and what a broken attempt has left is never read. One ``output`` serves one corpus.
+    """
+    docs, pending = read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if markers := files.newest_first(spark, f"{output}/{name}-*/_SUCCESS"):
+            docs, pending = spark.read.parquet(files.parent_of(markers[0])), STAGES[done:]
+    for name, stage in pending:
+        folder = f"{output}/{name}-{uuid4().hex}"
+        with short_lived():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    run_resumably(build_session("hailfare-corpus"), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
