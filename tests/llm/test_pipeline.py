@@ -1,13 +1,17 @@
 """Every stage of the corpus pipeline takes effect, also on odd rows and on none."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hailfare.llm.tokenizing import Vocabulary
-from hailfare.storage.scratch import materialize
+from hailfare.storage.scratch import materialize, shared_folder
 from tests.llm.build import documents, documents_of, prose, with_clashes
 
 
@@ -49,3 +53,38 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(tmp_path, toxic=(), count=0)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.fixture
+def calls(spark, tmp_path, monkeypatch):
+    """The calls of three stand-in stages, of which the n-th drops the document with the id n."""
+    numbers = []
+
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            numbers.append(number)
+            return materialize(docs).where(f"doc_id <> {number}")
+
+        return f"drop{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in range(3)])
+    documents(spark, ["a", "b", "c", "d"]).write.parquet(str(tmp_path / "documents.parquet"))
+    return numbers
+
+
+def test_a_run_leaves_only_its_last_result_in_the_shared_folder(spark, tmp_path, calls):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    assert [row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == ["d"]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_broken_run_goes_on_after_its_last_complete_stage(spark, tmp_path, calls):
+    def texts():
+        result = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "output"))
+        return [row.text for row in result.collect()]
+
+    assert texts() == texts() == ["d"] and calls == [0, 1, 2]
+    (marker,) = tmp_path.glob("output/drop2-*/_SUCCESS")
+    marker.unlink()
+    assert texts() == ["d"] and calls == [0, 1, 2, 2]
