@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 from itertools import product
 from string import ascii_letters, ascii_uppercase, digits
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailfare.llm.automata import ALPHABET, infer_automaton
+from hailfare.llm.queries import secret_spans
 from hailfare.llm.secret_scan import SecretModel, find_secrets, learn_formats, redact_secrets
 from hailfare.operators.frames import small_frame
 from tests.llm.build import ODD_TEXTS, documents, documents_of, prose, with_clashes
@@ -29,7 +31,7 @@ def made_up_keys(prefix, alphabet, length, count, seed=0):
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(2))
+        (kind, *match.span())
         for kind, pattern, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text)
         if len(match[2]) >= shortest
@@ -45,6 +47,14 @@ def test_rules_match_brute_force():
         assert rules_only.spans(text) == plain_spans(text)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    text = f"😀 Token = '{'0a' * 16}' secret=short"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = secret_spans(spark, str(tmp_path)).collect()
+    assert (found.n_assign, found.n_access, found.n_hex) == (1, 0, 1)
+    assert found.base_sha256 == sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_merging_keeps_formats_apart_and_generalises_within_them():
     def keys(count, seed):
         return made_up_keys("tk_", ascii_letters + digits, 24, count, seed) + made_up_keys(
