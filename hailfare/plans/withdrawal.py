@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hailfare.jobs import clean, taxi_data
 from hailfare.models.refresh import refresh_outdated
-from hailfare.operators.joins import as_lookup
+from hailfare.operators.joins import sieve_for
 from hailfare.plans.monthly import MonthlyRun, require_complete_facts
 from hailfare.plans.steps import StepLog
-from hailfare.sources.trips import FACT_COLUMNS, read_trip_files
+from hailfare.sources.trips import FACT_COLUMNS, ORIGIN_COLUMNS, read_trip_files
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
-from hailfare.storage.warehouse import Warehouse, days_in
+from hailfare.storage.warehouse import Warehouse, day_number, days_in
 from hailfare.transforms.trips import (
     RECORD_KEY,
     TRIP_COLUMNS,
@@ -45,26 +45,26 @@ def withdraw_delivery(
     records = records.where(~F.col("file_month").isin([*map(date.fromisoformat, earlier)]))
 
     is_withdrawn = F.col("file_month") == month
-    keys = as_lookup(records.where(is_withdrawn & has_key()).select(*RECORD_KEY).distinct())
+    keyed = records.where(has_key()).select(*FACT_COLUMNS, *ORIGIN_COLUMNS)
+    rivals = materialize(_near(keyed, keyed.where(is_withdrawn)))
+    keys = rivals.where(is_withdrawn).select(*RECORD_KEY)
     days = days_in(keys, "tpep_pickup_datetime")
-    rivals = materialize(records.join(keys, list(RECORD_KEY), "left_semi"))
 
     clean.backfill_month(records.limit(0), processed_path, month)
-    bulk = warehouse.table(TAXI_DATA)
-    loaded = bulk.matching(keys, days)
-    processed = clean.read_processed(spark, processed_path).join(keys, list(RECORD_KEY))
-    load_times = loaded.select(*RECORD_KEY, "ingestion_timestamp")
-    bulk.swap(loaded, taxi_data.first_trips(processed).join(load_times, list(RECORD_KEY)))
+    processed = _near(clean.read_processed(spark, processed_path), keys)
+    warehouse.table(TAXI_DATA).withdraw(keys, taxi_data.first_trips(processed), days)
 
-    facts = warehouse.table(FACT_TAXI_TRIPS)
-    stored = materialize(facts.matching(with_trip_names(keys), days))
-    remaining = to_trips(rivals.where(~is_withdrawn)).join(stored, list(TRIP_KEY), "left_semi")
-    facts.swap(stored, to_facts(remaining))
+    remaining = to_facts(to_trips(rivals.where(~is_withdrawn)))
+    found = warehouse.table(FACT_TAXI_TRIPS).withdraw(with_trip_names(keys), remaining, days)
 
     refresh_outdated(warehouse)
     step_log.record(run_id, _STEP)
 
-    changed = to_trips(rivals).where(is_withdrawn).join(stored, list(TRIP_KEY), "left_semi")
-    stand_ins = remaining.select(*TRIP_KEY, F.lit(True).alias("is_replaced"))
-    marked = changed.join(stand_ins, list(TRIP_KEY), "left")
-    return marked.select(*TRIP_COLUMNS, "is_replaced").fillna(False)
+    changed = to_trips(rivals).where(is_withdrawn).join(found, list(TRIP_KEY))
+    return changed.select(*TRIP_COLUMNS, "is_replaced").fillna(False)
+
+
+def _near(records: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The records that may be of the same trip as a withdrawn one."""
+    sieve = sieve_for(withdrawn, records, RECORD_KEY, day_number("tpep_pickup_datetime"))
+    return sieve.near(records)

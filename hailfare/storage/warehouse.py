@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailfare.operators.frames import Observed
-from hailfare.operators.joins import as_lookup, store_for_lookup
+from hailfare.operators.joins import as_lookup, sieve_for, store_for_lookup
 from hailfare.storage import files, scratch
 from hailfare.storage.change_log import ChangeLog
 
@@ -229,6 +229,33 @@ class Table:
         kept = self.read(days).join(removed, identity, "left_anti")
         self.replace(kept.unionByName(changes.where("_change > 0").drop("_change")), days)
 
+    def withdraw(self, keys: DataFrame, stand_ins: DataFrame, days: Collection[int]) -> DataFrame:
+        """Take out the stored rows that have one of the keys, which include the table's time.
+
+        Where ``stand_ins``, with at most one row per key, has such a key, the stored row takes its
+        values instead and keeps the columns that it lacks. Only partitions that change are written.
+
+        Returns the keys that were found, and whether each ``is_replaced``.
+        """
+        key, stored = list(self.spec.key), self.read(days)
+        names = [name for name in stored.columns if name in stand_ins.columns and name not in key]
+        sieve = sieve_for(keys, stored, key, self.spec.place())
+        named = keys.select(*key).distinct().withColumn("_is_named", F.lit(True))
+        new = stand_ins.select(*key, F.struct(*names).alias("_new"))
+        compared = sieve.near(stored).join(named, key, "left").join(new, key, "left")
+        outcome = {name: F.expr(f"IF(_is_named, _new.`{name}`, `{name}`)") for name in names}
+        outcome["is_replaced"] = F.col("_new").isNotNull()
+        outcome["_differs"] = F.col("_is_named") & ~F.col("_new").eqNullSafe(F.struct(*names))
+        judged, (changed,) = scratch.materialize_measured(
+            compared.withColumns(outcome).drop("_new"),
+            F.collect_set(F.when(F.col("_differs"), self.spec.place())),
+        )
+        if changed:
+            left = judged.where("_is_named IS NULL OR is_replaced")
+            left = self.gathered(left.where(self.partition().isin(*self._periods(changed))))
+            self.replace(sieve.far(self.read(changed)).union(left), changed, gather=False)
+        return judged.where("_is_named").select(*key, "is_replaced").dropDuplicates(key)
+
     def _periods(self, days: Collection[int]) -> set[int]:
         return {day // self.grain.divisor for day in days}
 

@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailfare.jobs import trip_fact
+from hailfare.plans.monthly import MonthlyRun
+from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
-from tests.build import record, records
+from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
+from tests.build import documents, record, records
+from tests.compare import values
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 TRIPS = 40_000
@@ -70,3 +74,20 @@ def test_a_correction_does_not_shuffle_the_other_trips_of_its_day(spark, warehou
     by_payment = dict(facts.read().groupBy("payment_type").count().collect())
     assert by_payment == {"Cash": 1, "Credit card": TRIPS - 1}
     assert moved < 0.1 * one_shuffle_of(facts.read())
+
+
+def test_a_withdrawal_does_not_shuffle_the_trips_of_other_deliveries(spark, warehouse, tmp_path):
+    faulty = {"file_month": FEBRUARY, "file_row": -1, "tip_amount": 9.0}
+    strays = record("2025-01-01", **faulty), record("2025-01-01", 5, **faulty | {"file_row": -2})
+    raw, processed = f"{tmp_path}/raw", f"{tmp_path}/processed"
+    delivery(spark, JANUARY, *strays).write.parquet(raw)
+    MonthlyRun(raw, documents(spark), processed, warehouse).run("february")
+
+    def withdraw():
+        changed = withdraw_delivery(FEBRUARY, raw, processed, warehouse)
+        assert values(changed, "is_replaced") == [False, True]
+
+    moved, facts = shuffled_bytes(spark, withdraw), warehouse.table(FACT_TAXI_TRIPS).read()
+    assert values(facts, "tip_percent") == [20.0] * TRIPS
+    assert values(warehouse.table(TAXI_DATA).read(), "tip_amount") == [2.0] * TRIPS
+    assert moved < 0.1 * one_shuffle_of(facts)
