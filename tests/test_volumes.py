@@ -13,6 +13,7 @@ from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
+from hailfare.streaming.trips import TripFacts
 from tests.build import documents, record, records
 from tests.compare import values
 
@@ -91,3 +92,10 @@ def test_a_withdrawal_does_not_shuffle_the_trips_of_other_deliveries(spark, ware
     assert values(facts, "tip_percent") == [20.0] * TRIPS
     assert values(warehouse.table(TAXI_DATA).read(), "tip_amount") == [2.0] * TRIPS
     assert moved < 0.1 * one_shuffle_of(facts)
+
+
+def test_a_streamed_batch_of_new_trips_is_shuffled_once(spark, warehouse):
+    job, batch = TripFacts(warehouse), delivery(spark, JANUARY)
+    moved = shuffled_bytes(spark, lambda: job.update(job.prepare(batch), 0))
+    assert job.result.read().count() == TRIPS
+    assert moved < 1.3 * one_shuffle_of(job.result.read())
