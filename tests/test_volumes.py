@@ -8,7 +8,7 @@ from threading import Event, Thread
 import pytest
 from pyspark.sql import functions as F
 
-from hailfare.jobs import trip_fact
+from hailfare.jobs import clean, taxi_data, trip_fact
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
@@ -99,3 +99,12 @@ def test_a_streamed_batch_of_new_trips_is_shuffled_once(spark, warehouse):
     moved = shuffled_bytes(spark, lambda: job.update(job.prepare(batch), 0))
     assert job.result.read().count() == TRIPS
     assert moved < 1.3 * one_shuffle_of(job.result.read())
+
+
+def test_the_first_bulk_load_shuffles_its_trips_once(spark, warehouse, tmp_path):
+    folder = f"{tmp_path}/processed"
+    clean.write_processed(delivery(spark, JANUARY, record("2025-01-01")), folder)
+    moved = shuffled_bytes(spark, lambda: taxi_data.load_processed_folder(folder, warehouse))
+    stored = warehouse.table(TAXI_DATA).read()
+    assert stored.count() == TRIPS
+    assert moved < 1.3 * one_shuffle_of(stored)
