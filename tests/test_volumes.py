@@ -108,3 +108,11 @@ def test_the_first_bulk_load_shuffles_its_trips_once(spark, warehouse, tmp_path)
     stored = warehouse.table(TAXI_DATA).read()
     assert stored.count() == TRIPS
     assert moved < 1.3 * one_shuffle_of(stored)
+
+
+def test_reloading_a_half_loaded_fact_table_shuffles_the_trips_once(spark, warehouse):
+    facts, rows = warehouse.table(FACT_TAXI_TRIPS), delivery(spark, JANUARY, record("2025-01-01"))
+    trip_fact.reload(records(spark, record()), facts)
+    moved = shuffled_bytes(spark, lambda: trip_fact.reload(rows, facts))
+    assert facts.read().count() == TRIPS
+    assert moved < 1.3 * one_shuffle_of(facts.read())
