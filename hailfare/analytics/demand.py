@@ -93,6 +93,9 @@ def in_progress(trips: DataFrame) -> DataFrame:
 
     Starts and ends are netted per second. Each hour is then swept on its own, relative to the
     rides that it inherits, and a last pass over one row per hour adds those in.
+
+    A task holds one sum for each second that it meets, so give it many trips as
+    ``to_trips_by_time`` lays them out: scattered ones make it meet every second of the period.
     """
 
     def event(time: str, change: int) -> Column:

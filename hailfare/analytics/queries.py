@@ -88,7 +88,7 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet that the city needed: the most rides under way at once in each hour."""
-    return demand.in_progress(Dataset(spark, data_dir).trip_keys())
+    return demand.in_progress(Dataset(spark, data_dir).trips_by_time())
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from hailfare.sources.trips import RECORD_SCHEMA
 from hailfare.sources.weather import DOCUMENT_SCHEMA, FILE_SCHEMA
 from hailfare.storage.warehouse import Warehouse
-from hailfare.transforms.trips import is_clean, to_facts, to_trip_keys, to_trips
+from hailfare.transforms.trips import is_clean, to_facts, to_trip_keys, to_trips, to_trips_by_time
 from hailfare.transforms.weather import to_readings
 
 ZONE_SCHEMA = (
@@ -50,6 +50,10 @@ class Dataset:
         """The first record of every trip."""
         return to_trips(self.records())
 
+    def trips_by_time(self) -> DataFrame:
+        """The same as ``trips``, with a bounded stretch of pickups in each task."""
+        return to_trips_by_time(self.records())
+
     def trip_keys(self) -> DataFrame:
         """The vendor and both times of every trip."""
         return to_trip_keys(self.records())

@@ -8,14 +8,16 @@ from threading import Event, Thread
 import pytest
 from pyspark.sql import functions as F
 
+from hailfare.analytics.queries import trips_in_progress
 from hailfare.jobs import clean, taxi_data, trip_fact
+from hailfare.operators import dedup
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.streaming.trips import TripFacts
-from tests.build import documents, record, records
-from tests.compare import values
+from tests.build import after, documents, record, records, write_dataset
+from tests.compare import assert_matches_sql, values
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 TRIPS = 40_000
@@ -116,3 +118,12 @@ def test_reloading_a_half_loaded_fact_table_shuffles_the_trips_once(spark, wareh
     moved = shuffled_bytes(spark, lambda: trip_fact.reload(rows, facts))
     assert facts.read().count() == TRIPS
     assert moved < 1.3 * one_shuffle_of(facts.read())
+
+
+def test_more_rides_under_way_are_netted_by_more_tasks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 10, raising=False)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    folder = write_dataset(tmp_path, raw_trips=[record(after(500 * n)) for n in range(10 * tasks)])
+    trips_in_progress(spark, folder).explain()
+    assert f"ASC NULLS FIRST, {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_matches_sql(spark, trips_in_progress, folder)
