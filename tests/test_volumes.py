@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hailfare.analytics.queries import trips_in_progress
 from hailfare.jobs import clean, taxi_data, trip_fact
+from hailfare.models import refresh
 from hailfare.operators import dedup
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.withdrawal import withdraw_delivery
@@ -127,3 +128,20 @@ def test_more_rides_under_way_are_netted_by_more_tasks(spark, tmp_path, monkeypa
     trips_in_progress(spark, folder).explain()
     assert f"ASC NULLS FIRST, {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_matches_sql(spark, trips_in_progress, folder)
+
+
+@pytest.fixture
+def most_days_in_a_task(spark, warehouse, configure, monkeypatch):
+    """Stores twelve days that count as 8 MiB each, and tells how many one task has enriched."""
+    daily = records(spark, *(record(after(86400 * day)) for day in range(12)))
+    trip_fact.reload(daily, warehouse.table(FACT_TAXI_TRIPS))
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "8m"})
+    enrich, task = refresh.enrich, {"humidity": F.spark_partition_id()}
+    monkeypatch.setattr(refresh, "enrich", lambda *sources: enrich(*sources).withColumns(task))
+    enriched = warehouse.table(refresh.TRIP_ENRICHED)
+    return lambda: max(values(enriched.read().groupBy("humidity").count(), "count"))
+
+
+def test_a_refresh_gives_each_task_few_days_to_sort(warehouse, most_days_in_a_task):
+    refresh.refresh_models(warehouse)
+    assert most_days_in_a_task() <= 2
