@@ -13,11 +13,12 @@ from hailfare.jobs import clean, taxi_data, trip_fact
 from hailfare.models import refresh
 from hailfare.operators import dedup
 from hailfare.plans.monthly import MonthlyRun
+from hailfare.plans.weather import run_weather
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.streaming.trips import TripFacts
-from tests.build import after, documents, record, records, write_dataset
+from tests.build import after, document, documents, record, records, write_dataset
 from tests.compare import assert_matches_sql, values
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -145,3 +146,10 @@ def most_days_in_a_task(spark, warehouse, configure, monkeypatch):
 def test_a_refresh_gives_each_task_few_days_to_sort(warehouse, most_days_in_a_task):
     refresh.refresh_models(warehouse)
     assert most_days_in_a_task() <= 2
+
+
+def test_new_weather_gives_each_task_few_days_to_sort(spark, warehouse, most_days_in_a_task):
+    refresh.refresh_models(warehouse)
+    run_weather(documents(spark, *(document(after(86400 * day)) for day in range(12))), warehouse)
+    assert values(warehouse.table(refresh.TRIP_ENRICHED).read(), "temperature") == [5.0] * 12
+    assert most_days_in_a_task() <= 2
