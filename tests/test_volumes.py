@@ -153,3 +153,15 @@ def test_new_weather_gives_each_task_few_days_to_sort(spark, warehouse, most_day
     run_weather(documents(spark, *(document(after(86400 * day)) for day in range(12))), warehouse)
     assert values(warehouse.table(refresh.TRIP_ENRICHED).read(), "temperature") == [5.0] * 12
     assert most_days_in_a_task() <= 2
+
+
+def test_a_stuck_meter_overfills_no_task_of_a_load(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 50)
+    stuck = [record(tip_amount=float(tip)) for tip in range(1, 300)]
+    rows = records(spark, *stuck, *(record(after(120 * n)) for n in range(1, 200)))
+    dealt = dedup.deal_by_time(rows, TAXI_DATA.key, ["file_row"])
+    assert max(values(dealt.groupBy(F.spark_partition_id()).count(), "count")) <= 50
+
+    facts = warehouse.table(FACT_TAXI_TRIPS)
+    trip_fact.reload(rows, facts)
+    assert values(facts.read(), "tip_percent") == [10.0] + [20.0] * 199
