@@ -1,6 +1,7 @@
 """How much the loads and merges shuffle, and how much of it one task gets."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from threading import Event, Thread
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from hailfare.analytics.queries import trips_in_progress
 from hailfare.jobs import clean, taxi_data, trip_fact
-from hailfare.models import refresh
+from hailfare.models import incremental, refresh
 from hailfare.operators import dedup
+from hailfare.operators.joins import BROADCAST_LIMIT_SETTING
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.weather import run_weather
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.storage.scratch import materialize
-from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
+from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA
+from hailfare.storage.warehouse import Grain
 from hailfare.streaming.trips import TripFacts
 from tests.build import after, document, documents, record, records, write_dataset
 from tests.compare import assert_matches_sql, values
@@ -165,3 +168,16 @@ def test_a_stuck_meter_overfills_no_task_of_a_load(spark, warehouse, monkeypatch
     facts = warehouse.table(FACT_TAXI_TRIPS)
     trip_fact.reload(rows, facts)
     assert values(facts.read(), "tip_percent") == [10.0] + [20.0] * 199
+
+
+@pytest.mark.parametrize("grain", [Grain.DAY, Grain.MONTH])
+def test_late_trips_do_not_shuffle_the_summarised_ones(spark, warehouse, configure, grain):
+    configure({BROADCAST_LIMIT_SETTING: "10000"})
+    trips = warehouse.table(replace(incremental.SUMMARISED_TRIPS, grain=grain))
+    trip_fact.merge_first_records(delivery(spark, JANUARY), trips)
+    one_delivery = one_shuffle_of(trips.read())
+    late = record("2025-01-01", 5), record("2025-01-01", file_row=-1, tip_amount=9.0)
+    arrived = delivery(spark, FEBRUARY, *late), warehouse.table(DIM_WEATHER).read()
+    moved = shuffled_bytes(spark, lambda: incremental.update_hourly_summary(*arrived, warehouse))
+    assert values(trips.read(), "tip_percent") == [20.0] * 2 * TRIPS + [90.0]
+    assert moved < 1.3 * one_delivery
