@@ -33,6 +33,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For a partitioned write without a shuffle of its own, in any session. Sorted rows take some twenty
+# times the room that they do in Parquet, so a task keeps a file open for each partition instead.
+# It sorts only if it meets too many of them, and then no more than a small scan gave it.
+DIRECT_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 def build_session(
     name: str = "hailfare", settings: Mapping[str, str] | None = None

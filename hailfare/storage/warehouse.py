@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailfare.operators.frames import Observed
 from hailfare.operators.joins import as_lookup, sieve_for, store_for_lookup
-from hailfare.session import changed_settings
+from hailfare.session import DIRECT_WRITE_SETTINGS, changed_settings
 from hailfare.storage import files, scratch
 from hailfare.storage.change_log import ChangeLog
 
@@ -25,9 +25,6 @@ from hailfare.storage.change_log import ChangeLog
 BUCKETS = 32
 # A broken clock can name a day whose start or end is no timestamp; none up to here does.
 _LAST_USUAL_DAY = 99991231
-# A task sorts its rows by partition to write them, and they then take some twenty times the room
-# that they do in Parquet. Where no shuffle sizes the tasks, the scan must.
-_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def day_number(time: str) -> Column:
@@ -285,7 +282,7 @@ class Table:
             if gather:
                 # Keeps every task from writing a file for every day; a heavy day is split up.
                 rows = rows.hint("rebalance", self.grain.column)
-        with changed_settings(rows.sparkSession, {} if gather else _SMALL_SCANS):
+        with changed_settings(rows.sparkSession, {} if gather else DIRECT_WRITE_SETTINGS):
             rows.sparkSession.sql(f"{command} SELECT {columns} FROM {{rows}}", rows=rows)
 
     def _empty_partition(self, period: int) -> None:

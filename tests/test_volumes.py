@@ -17,6 +17,7 @@ from hailfare.operators.joins import BROADCAST_LIMIT_SETTING
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.weather import run_weather
 from hailfare.plans.withdrawal import withdraw_delivery
+from hailfare.session import changed_settings
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.storage.warehouse import Grain
@@ -181,3 +182,23 @@ def test_late_trips_do_not_shuffle_the_summarised_ones(spark, warehouse, configu
     moved = shuffled_bytes(spark, lambda: incremental.update_hourly_summary(*arrived, warehouse))
     assert values(trips.read(), "tip_percent") == [20.0] * 2 * TRIPS + [90.0]
     assert moved < 1.3 * one_delivery
+
+
+def test_a_weather_run_sorts_no_pairs_in_an_untuned_session(spark, warehouse, monkeypatch, capsys):
+    times = after(0), after(86400)
+    trip_fact.reload(records(spark, *map(record, times)), warehouse.table(FACT_TAXI_TRIPS))
+    enriched, sql = warehouse.table(refresh.TRIP_ENRICHED), type(spark).sql
+
+    def explained(session, statement, *arguments, **frames):
+        result = sql(session, statement, *arguments, **frames)
+        if statement.startswith(f"INSERT OVERWRITE {enriched.name}"):
+            result.explain()
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", explained)
+    with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        run_weather(documents(spark, *map(document, times * 3)), warehouse)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    plan = capsys.readouterr().out
+    assert values(enriched.read(), "temperature") == [5.0] * 6
+    assert "WriteFiles" in plan and "Sort [" not in plan
