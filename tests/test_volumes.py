@@ -202,3 +202,13 @@ def test_a_weather_run_sorts_no_pairs_in_an_untuned_session(spark, warehouse, mo
     plan = capsys.readouterr().out
     assert values(enriched.read(), "temperature") == [5.0] * 6
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_cleaning_gives_each_task_few_files_to_write(spark, configure, tmp_path):
+    raw, processed = f"{tmp_path}/raw", f"{tmp_path}/processed"
+    rows = records(spark, *(record(after(n)) for n in range(12)))
+    rows.write.option("maxRecordsPerFile", 1).parquet(raw)
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "8m"})
+    assert clean.clean_trip_files(spark, raw, processed).written == 12
+    by_task = clean.read_processed(spark, processed).groupBy("_metadata.file_name").count()
+    assert max(values(by_task, "count")) <= 2
