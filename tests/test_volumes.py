@@ -18,6 +18,7 @@ from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.weather import run_weather
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.session import changed_settings
+from hailfare.storage import scratch
 from hailfare.storage.scratch import materialize
 from hailfare.storage.tables import DIM_WEATHER, FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.storage.warehouse import Grain
@@ -212,3 +213,33 @@ def test_cleaning_gives_each_task_few_files_to_write(spark, configure, tmp_path)
     assert clean.clean_trip_files(spark, raw, processed).written == 12
     by_task = clean.read_processed(spark, processed).groupBy("_metadata.file_name").count()
     assert max(values(by_task, "count")) <= 2
+
+
+def test_a_later_delivery_is_summarised_without_a_copy_of_its_trips(spark, warehouse, monkeypatch):
+    readings, copied = warehouse.table(DIM_WEATHER).read(), []
+    first = record("2025-01-01", tip_amount=9.0, source_file="tripdata_2024-12_900.parquet")
+    incremental.update_hourly_summary(records(spark, first), readings, warehouse)
+
+    def counted(rows):
+        stored = materialize(rows)
+        copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", counted)
+    later = delivery(spark, JANUARY)
+    for _ in range(2):
+        incremental.update_hourly_summary(later, readings, warehouse)
+        trips = warehouse.table(incremental.SUMMARISED_TRIPS).read()
+        summary = warehouse.table(incremental.RUNNING_SUMMARY).read()
+        assert values(trips, "tip_percent") == [20.0] * (TRIPS - 1) + [90.0]
+        assert sum(values(summary, "trip_count")) == TRIPS
+    assert sum(copied) < 0.01 * TRIPS
+
+
+@pytest.mark.parametrize("stored, offered", [("b", "a"), ("a", None), (None, None)])
+def test_an_earlier_record_replaces_the_stored_one(spark, warehouse, stored, offered):
+    facts = warehouse.table(trip_fact.FIRST_FACTS)
+    earlier = record(tip_amount=9.0, source_file=offered), record(after(1), source_file="c")
+    trip_fact.merge_first_records(records(spark, record(source_file=stored)), facts)
+    trip_fact.merge_first_records(records(spark, *earlier), facts)
+    assert values(facts.read(), "tip_percent") == [20.0, 90.0]
