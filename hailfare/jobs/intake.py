Count a delivery once per merge

Symptom: trip_fact_upsert read each delivery up to nine times, and the stored days that it touches six times.
Evidence: On 4 million records it read 102.0 million rows in 94 scans and 124 stages. Sizing up, sieving and partitioning each counted the same rows, the range shuffle sampled them again, and the sieve was rebuilt for every use.
Fix: One count by day now plans both the sieve and the shuffle, and stored days are counted from Parquet footers. The sieve's hashes and the few stored rows it finds are kept for the length of the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1942 -> 1608 s, shuffle 3.20 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 6.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 7278 -> 6816 s, shuffle 19.25 -> 19.67 GB, spill 0.00 -> 0.00 GB, read 69.94 -> 36.99 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 1905 -> 1640 s, shuffle 3.18 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 14.06 -> 6.61 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.operators.dedup import Spread, count_by_hours
 from hailfare.storage.warehouse import day_number
 from hailfare.transforms.trips import has_key
 
@@ -25,21 +26,28 @@ class RowCounts:
 
 @dataclass(frozen=True)
 class Offer:
-    """Records offered to a keyed table: how many, how many lack a key, and the days of the rest."""
+    """Records offered to a keyed table: how many, how many lack a key, and the days of the rest.
+
+    The ``spread`` is that of the records with a key, so that later steps need not count them.
+    """
 
     rows: int = 0
     rejected: int = 0
     days: tuple[int, ...] = ()
+    spread: Spread = field(default_factory=Spread, compare=False)
 
 
 def size_up(records: DataFrame) -> Offer:
     """Count the records by pickup day, in one scan of their key, and log those without a key."""
-    day = F.when(has_key(), day_number("tpep_pickup_datetime"))
-    by_day = dict(records.groupBy(day).count().collect())
+    # A record without a key counts under day 0, which no pickup has.
+    pickups = records.select(F.when(has_key(), F.col("tpep_pickup_datetime")).alias("pickup"))
+    counts = count_by_hours(pickups, "pickup", day_number("date")).collect()
+    by_day = {day: total for day, total, _ in counts}
+    crowded = [hour for day, _, hours in counts if day for hour in hours]
     rows = sum(by_day.values())
-    rejected = by_day.pop(None, 0)
+    rejected = by_day.pop(0, 0)
     report_rejected(rejected)
-    return Offer(rows, rejected, tuple(sorted(by_day)))
+    return Offer(rows, rejected, tuple(sorted(by_day)), Spread(by_day, crowded))
 
 
 def report_rejected(rejected: int) -> None:

@@ -1,17 +1,31 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailfare.functions.clock import date_of
 from hailfare.functions.columns import ColumnOrName, sum_or_zero
+from hailfare.operators.frames import small_frame
+from hailfare.storage.warehouse import day_number
 
 # About as many rows as a task gets when they are dealt by time. It sorts so many without spilling.
 ROWS_PER_TASK = 500_000
 
+# The column that names a row's task, where rows are dealt by their counts.
+TASK = "_task"
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How many rows there are for each day number, and which hours would overfill a task."""
+
+    per_day: Mapping[int, int] = field(default_factory=dict)
+    crowded: list[int] = field(default_factory=list)
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
@@ -27,24 +41,61 @@ def first_per_key(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def count_by_hours(rows: DataFrame, time: str, *by: Column) -> DataFrame:
+    """The number of rows and their crowded hours, in all or ``by`` expressions of the ``date``."""
+    hours = rows.groupBy(date_of(time).alias("date"), F.hour(time).alias("hour")).count()
+    overfull = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.xxhash64("date", "hour")))
+    return hours.groupBy(*by).agg(sum_or_zero("count"), overfull)
+
+
 def deal_by_time(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], apart: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    apart: Sequence[str] = (),
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Shuffle rows into ranges of a key that begins with a time, ahead of choosing one per key.
 
-    The choice then needs no shuffle, nor does a write by day, and more rows make more tasks rather
-    than larger ones. A range cannot split a key, so an hour that would overfill a task is first
-    reduced to its ``first_per_key``, for each value of the columns in ``apart``.
+    A choice by the ``dealt_key`` then needs no shuffle, nor does a write by day, and more rows make
+    more tasks rather than larger ones. A range cannot split a key, so an hour that would overfill a
+    task is first reduced to its ``first_per_key``, for each value of the columns in ``apart``.
+
+    Rows whose ``spread`` is given are not counted again. If they fill more than a task, they are
+    not sampled either, but dealt into ranges of days by those counts.
     """
-    hour = F.xxhash64(date_of(key[0]), F.hour(key[0]))
-    hours = rows.groupBy(hour.alias("hour")).count()
-    overfull = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.col("hour")))
-    total, crowded = hours.agg(sum_or_zero("count"), overfull).first()
+    if spread:
+        total, crowded = sum(spread.per_day.values()), spread.crowded
+    else:
+        total, crowded = count_by_hours(rows, key[0]).first()
     if crowded:
+        hour = F.xxhash64(date_of(key[0]), F.hour(key[0]))
         thinned = first_per_key(rows.where(hour.isin(crowded)), [*key, *apart], order)
         rows = rows.where(~hour.isin(crowded)).union(thinned)
     if total <= ROWS_PER_TASK:
         # Given no number, Spark merges the ranges that turn out small.
         return rows.repartitionByRange(*key)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(max(cores, ceil(total / ROWS_PER_TASK)), *key)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / ROWS_PER_TASK))
+    if spread:
+        return _deal_by_counts(rows, key, spread.per_day, tasks)
+    return rows.repartitionByRange(tasks, *key)
+
+
+def dealt_key(rows: DataFrame, key: Sequence[str]) -> Sequence[str]:
+    """The key with the rows' ``TASK``, if any, which shows Spark that each key lies in one task."""
+    return [*key, TASK] if TASK in rows.columns else key
+
+
+def _deal_by_counts(
+    rows: DataFrame, key: Sequence[str], per_day: Mapping[int, int], tasks: int
+) -> DataFrame:
+    """Lay the days end to end and cut them into equal tasks. A hash places a key within its day."""
+    days, total = [], 0
+    for day, count in sorted(per_day.items()):
+        days.append((day, total, count))
+        total += count
+    lookup = small_frame(rows.sparkSession, days, "_day bigint, _before bigint, _count bigint")
+    placed = rows.join(F.broadcast(lookup), day_number(key[0]) == F.col("_day"), "left")
+    position = F.col("_before") + F.pmod(F.xxhash64(*key), F.col("_count"))
+    task = (position * tasks / total).cast("int").alias(TASK)
+    return placed.select(task, *rows.columns).repartitionById(tasks, TASK)

@@ -77,6 +77,11 @@ def count_each(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def count_by(rows: DataFrame, group: Column) -> dict[Any, int]:
+    """The number of rows for each value of an expression that has few values, such as a day."""
+    return dict(rows.groupBy(group).count().collect())
+
+
 class Observed:
     """Computes an aggregate of ``rows``, by default their count, during the action that reads them.
 

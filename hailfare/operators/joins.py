@@ -1,12 +1,13 @@
 """Joining many rows, a third of which may share a key, to a smaller table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailfare.storage.scratch import materialize_measured
+from hailfare.operators.frames import count_by
+from hailfare.storage.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.hailfare.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -33,11 +34,17 @@ def store_for_lookup(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class Sieve:
-    """Tells, without shuffling them, which rows may have one of some keys; see ``sieve_for``."""
+    """Tells, without shuffling them, which rows may have one of some keys; see ``sieve_for``.
+
+    Of rows that repeat no key, it finds up to about ``most_near`` on each day.
+    """
 
     key: Sequence[str]
-    is_taken_whole: Column
+    day: Column
+    whole_days: list[int]
+    sifted_days: list[int]
     hashes: DataFrame | None
+    most_near: Mapping[int, int]
 
     def near(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and some others, which a join must tell apart."""
@@ -48,32 +55,43 @@ class Sieve:
         return self._marked(rows).where("NOT _is_near").select(*rows.columns)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
+        is_taken_whole = self.day.isin(self.whole_days)
         if self.hashes is None:
-            return rows.withColumn("_is_near", self.is_taken_whole)
+            return rows.withColumn("_is_near", is_taken_whole)
         joined = rows.join(self.hashes, F.xxhash64(*self.key) == F.col("_hash"), "left")
-        return joined.withColumn("_is_near", self.is_taken_whole | F.col("_hash").isNotNull())
-
-
-def sieve_for(wanted: DataFrame, rows: DataFrame, key: Sequence[str], day: Column) -> Sieve:
+        is_caught = F.col("_hash").isNotNull() & self.day.isin(self.sifted_days)
+        return joined.withColumn("_is_near", is_taken_whole | is_caught)
+
+
+def sieve_for(
+    wanted: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    day: Column,
+    sought: Mapping[int, int] | None = None,
+    held: Mapping[int, int] | None = None,
+) -> Sieve:
     """A ``Sieve`` of ``rows`` for the keys of ``wanted``. A key tells its ``day``, never null.
 
     A delivery fills some days and strays into many others. Where its keys are few beside the rows,
-    their hashes are broadcast, as far as the limit allows. All rows of its other days are near.
+    their hashes are stored and broadcast, as far as the limit allows. All rows of its other days
+    are near. Giving the number of keys ``sought``, or of rows ``held``, on each day spares a pass.
     """
     wanted = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    both = wanted.withColumn("_sought", F.lit(True)).union(rows.select(*key, F.lit(False)))
-    sides = F.count_if("_sought"), F.count_if(~F.col("_sought"))
-    counts = both.groupBy(day).agg(*sides).collect()
+    sought = count_by(wanted, day) if sought is None else sought
+    held = count_by(rows, day) if held is None else held
 
     room, sifted, whole = _broadcast_limit(rows) // _BYTES_PER_BROADCAST_HASH, [], []
-    for sought, held, number in sorted((sought, held, n) for n, sought, held in counts if sought):
-        if sought <= min(room, held // 2):
+    for count, number in sorted((count, number) for number, count in sought.items()):
+        if count <= min(room, held.get(number, 0) // 2):
             sifted.append(number)
-            room -= sought
+            room -= count
         else:
             whole.append(number)
+    most_near = {n: sought[n] for n in sifted} | {n: held.get(n, 0) for n in whole}
     hashes = wanted.where(day.isin(sifted)).select(F.xxhash64(*key).alias("_hash")).distinct()
-    return Sieve(key, day.isin(whole), F.broadcast(hashes) if sifted else None)
+    lookup = F.broadcast(materialize(hashes)) if sifted else None
+    return Sieve(key, day, whole, sifted, lookup, most_near)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

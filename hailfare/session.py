@@ -41,6 +41,12 @@ DIRECT_WRITE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
 }
 
+# With these, files that are read by their path are counted from Parquet's footers, without a scan.
+FOOTER_COUNT_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def build_session(
     name: str = "hailfare", settings: Mapping[str, str] | None = None

@@ -15,9 +15,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailfare.operators.frames import Observed
-from hailfare.operators.joins import as_lookup, sieve_for, store_for_lookup
-from hailfare.session import DIRECT_WRITE_SETTINGS, changed_settings
+from hailfare.operators.frames import Observed, count_by
+from hailfare.operators.joins import Sieve, as_lookup, sieve_for, store_for_lookup
+from hailfare.session import DIRECT_WRITE_SETTINGS, FOOTER_COUNT_SETTINGS, changed_settings
 from hailfare.storage import files, scratch
 from hailfare.storage.change_log import ChangeLog
 
@@ -114,6 +114,10 @@ class Table:
             return F.lit(0)
         return F.floor(self.spec.place() / self.grain.divisor)
 
+    def lies_with(self, days: Collection[int]) -> Column:
+        """Whether a row belongs to one of the partitions that hold the given days."""
+        return self.partition().isin(*self._periods(days))
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled to lie by partition, for a write whose other rows do so already."""
         placed = rows.select(*self.spec.columns, self.partition().alias("_partition"))
@@ -139,6 +143,27 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         return self.read()
 
+    def read_far(self, sieve: Sieve, days: Collection[int]) -> DataFrame:
+        """The ``far`` rows of ``read(days)``. Partitions that are near as a whole stay closed."""
+        if self.grain is not Grain.MONTH:
+            days = set(days) - set(sieve.whole_days)
+        return sieve.far(self.read(days))
+
+    def read_files(self, below: str = "") -> DataFrame:
+        """The table's folder, or a glob below it, read by path for ``FOOTER_COUNT_SETTINGS``."""
+        reader = self.spark.read.schema(self.spark.table(self.name).schema)
+        return reader.option("basePath", self.folder).parquet(f"{self.folder}/{below}")
+
+    def count_by_day(self, days: Collection[int]) -> dict[int, int]:
+        """How many rows the days hold. Where each has its own files, their footers tell."""
+        if self.grain is Grain.MONTH:
+            return count_by(self.read_dates(days), self.spec.place())
+        partitions = f"{self.grain.column}={{{','.join(map(str, days))}}}"
+        if not days or not files.any_match(self.spark, f"{self.folder}/{partitions}"):
+            return {}
+        with changed_settings(self.spark, FOOTER_COUNT_SETTINGS):
+            return count_by(self.read_files(partitions), F.col(self.grain.column))
+
     def matching(self, lookup: DataFrame, days: Collection[int]) -> DataFrame:
         """The stored rows that have the key of a row of a lookup, whose days are given."""
         key = list(self.spec.key)
