Reuse the counts that the trip loads already have

Symptom: monthly_run read the input of each trip load four times, and scanned every output again to count it.
Evidence: On 4 million records it read 64.0 million rows in 28 scans and 111 stages. Second counts and range sampling made up 15.5 million of them, and the final counts 16.1 million.
Fix: Both loads partition their shuffle by the counts of their first pass, and the outputs' row counts come from Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1505 -> 1071 s, shuffle 3.00 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 5.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6022 -> 5711 s, shuffle 17.92 -> 18.40 GB, spill 0.00 -> 0.00 GB, read 43.75 -> 29.58 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1473 -> 1434 s, shuffle 2.99 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hailfare.functions.clock import date_of
 from hailfare.jobs.clean import read_processed
 from hailfare.models.refresh import MODEL_TABLES, TRIP_ENRICHED, TRIP_SUMMARY_PER_HOUR
-from hailfare.operators.frames import count_each
+from hailfare.operators.frames import count_each, small_frame
 from hailfare.plans.monthly import MonthlyRun
 from hailfare.plans.withdrawal import withdraw_delivery
 from hailfare.quality.stored import check_tables
+from hailfare.session import FOOTER_COUNT_SETTINGS, changed_settings
 from hailfare.sources.dataset import Dataset
 from hailfare.storage.scratch import new_folder
 from hailfare.storage.tables import BASE_TABLES, FACT_TAXI_TRIPS, TAXI_DATA
@@ -20,10 +21,14 @@ from hailfare.storage.tables import BASE_TABLES, FACT_TAXI_TRIPS, TAXI_DATA
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job from empty storage, and count the rows of each output."""
     run = _finished_run(Dataset(spark, data_dir))
-    outputs = {"processed_trips": read_processed(spark, run.processed_path)}
-    for spec in (*BASE_TABLES, *MODEL_TABLES):
-        outputs[spec.name] = run.warehouse.table(spec).read()
-    return count_each(outputs, "output_name")
+    with changed_settings(spark, FOOTER_COUNT_SETTINGS):
+        outputs = {"processed_trips": read_processed(spark, run.processed_path)}
+        for spec in (*BASE_TABLES, *MODEL_TABLES):
+            outputs[spec.name] = run.warehouse.table(spec).read_files()
+        counts = count_each(outputs, "output_name").collect()
+    # Spark sums the footers' counts, which gives null for an output without rows.
+    rows = ((name, count or 0) for name, count in counts)
+    return small_frame(spark, rows, "output_name string, row_count bigint")
 
 
 def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailfare.functions.clock import date_of, start_of_hour
 from hailfare.functions.columns import built_once
 from hailfare.functions.trips import distance_bin, duration_minutes, payment_label, tip_percent
-from hailfare.operators.dedup import deal_by_time, first_per_key
+from hailfare.operators.dedup import TASK, Spread, deal_by_time, dealt_key, first_per_key
 
 # The key of a trip, under its names in a delivery and everywhere else. The pickup comes first
 # because it tells rows apart best, which makes sorting by the key cheaper.
@@ -59,10 +59,13 @@ def to_trips(records: DataFrame) -> DataFrame:
     return first_per_key(keyed_records(records), TRIP_KEY, DELIVERY_ORDER)
 
 
-def to_trips_by_time(records: DataFrame) -> DataFrame:
-    """``to_trips`` with a bounded stretch of pickups in each task. It counts the records first."""
-    dealt = deal_by_time(keyed_records(records), TRIP_KEY, DELIVERY_ORDER)
-    return first_per_key(dealt, TRIP_KEY, DELIVERY_ORDER)
+def to_trips_by_time(records: DataFrame, spread: Spread | None = None) -> DataFrame:
+    """``to_trips`` with a bounded stretch of pickups in each task.
+
+    It counts the records first, unless the ``spread`` of those with a key is given.
+    """
+    dealt = deal_by_time(keyed_records(records), TRIP_KEY, DELIVERY_ORDER, spread=spread)
+    return first_per_key(dealt, dealt_key(dealt, TRIP_KEY), DELIVERY_ORDER).drop(TASK)
 
 
 def to_trip_keys(records: DataFrame) -> DataFrame:

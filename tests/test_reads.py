@@ -7,14 +7,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from hailfare.jobs import trip_fact
+from hailfare.jobs import taxi_data, trip_fact
 from hailfare.jobs.intake import Offer, size_up
 from hailfare.jobs.queries import trip_fact_upsert
 from hailfare.operators import dedup
-from hailfare.storage.tables import FACT_TAXI_TRIPS
+from hailfare.plans.queries import monthly_run
+from hailfare.sources.trips import read_trip_files
+from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.storage.warehouse import Grain, Table
 from hailfare.transforms.trips import RECORD_KEY, has_key
-from tests.build import after, record, records, write_dataset
+from tests.build import after, document, record, records, write_dataset, write_records
 from tests.compare import assert_matches_sql, values
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -38,6 +40,12 @@ class Reads:
 
         return rows.where(F.udf(count_row, "boolean").asNondeterministic()())
 
+    def watch_trip_files(self, module, monkeypatch):
+        def watched_files(spark, path, *required):
+            return self.watched(path, read_trip_files(spark, path, *required))
+
+        monkeypatch.setattr(module, "read_trip_files", watched_files)
+
     def watch_tables(self, monkeypatch):
         scan = Table._scan
 
@@ -154,3 +162,37 @@ def test_merges_of_several_tasks_keep_each_last_record(spark, tmp_path, small_ta
     february = *trips_of("2025-01-15", **later)[5:], record("2025-01-16", **later), *stuck
     folder = write_dataset(tmp_path, raw_trips=january + february)
     assert_matches_sql(spark, trip_fact_upsert, folder)
+
+
+def test_each_load_reads_its_files_once_to_count_and_once_to_store(
+    warehouse, tmp_path, reads, small_tasks, monkeypatch
+):
+    keyless = record(None), record(vendorid=None), record(seconds=None)
+    firsts, repeats = trips_of("2025-01-15")[:10], trips_of("2025-01-15", tip_amount=9.0)[:5]
+    rows = *firsts, *repeats, *repeats, *trips_of("2025-01-16"), *keyless
+    path = write_records(tmp_path / "trips.parquet", *rows)
+    for module in (taxi_data, trip_fact):
+        reads.watch_trip_files(module, monkeypatch)
+
+    assert taxi_data.load_processed_folder(path, warehouse) == Offer(len(rows), 3)
+    assert reads[path] == 2 * len(rows)
+    assert trip_fact.reload_from_files(path, warehouse.table(FACT_TAXI_TRIPS)) == 3
+    assert reads[path] == 4 * len(rows)
+    assert values(warehouse.table(TAXI_DATA).read(), "tip_amount") == [2.0] * (10 + TRIPS)
+    assert values(warehouse.table(FACT_TAXI_TRIPS).read(), "tip_percent") == [20.0] * (10 + TRIPS)
+
+
+def test_a_monthly_run_counts_its_outputs_without_scanning_them(
+    spark, tmp_path, reads, monkeypatch
+):
+    trips = [*trips_of("2025-01-15") * 2, record(None)]
+    folder = write_dataset(tmp_path, raw_trips=trips, city_weather=[document("2025-01-15")] * 2)
+    reads.watch_tables(monkeypatch)
+    assert_matches_sql(spark, monthly_run, folder)
+    assert reads[TAXI_DATA.name] == 0
+    assert reads[FACT_TAXI_TRIPS.name] <= TRIPS
+
+
+def test_a_monthly_run_counts_outputs_without_rows_as_zero(spark, tmp_path):
+    folder = write_dataset(tmp_path, raw_trips=[record(None, passenger_count=None)])
+    assert values(monthly_run(spark, folder), "row_count") == [0] * 8
