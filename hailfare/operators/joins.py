@@ -1,11 +1,12 @@
 """Joining many rows, a third of which may share a key, to a smaller table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailfare.functions.columns import ColumnOrName
 from hailfare.operators.frames import count_by
 from hailfare.storage.scratch import materialize, materialize_measured
 
@@ -39,13 +40,17 @@ class Sieve:
     Of rows that repeat no key, it finds up to about ``most_near`` on each day.
     """
 
-    key: Sequence[str]
+    key: Sequence[ColumnOrName]
     day: Column
     whole_days: list[int]
     sifted_days: list[int]
     hashes: DataFrame | None
     most_near: Mapping[int, int]
 
+    def applied_to(self, key: Sequence[ColumnOrName], day: Column) -> "Sieve":
+        """The same sieve for rows that hold the key in other columns, of the same types."""
+        return replace(self, key=key, day=day)
+
     def near(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and some others, which a join must tell apart."""
         return self._marked(rows).where("_is_near").select(*rows.columns)

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailfare.jobs import clean, taxi_data
 from hailfare.models.refresh import refresh_outdated
-from hailfare.operators.joins import sieve_for
+from hailfare.operators.joins import Sieve, sieve_for
 from hailfare.plans.monthly import MonthlyRun, require_complete_facts
 from hailfare.plans.steps import StepLog
 from hailfare.sources.trips import FACT_COLUMNS, ORIGIN_COLUMNS, read_trip_files
@@ -46,16 +46,17 @@ def withdraw_delivery(
 
     is_withdrawn = F.col("file_month") == month
     keyed = records.where(has_key()).select(*FACT_COLUMNS, *ORIGIN_COLUMNS)
-    rivals = materialize(_near(keyed, keyed.where(is_withdrawn)))
+    sieve = _sieve_for_withdrawn(keyed, is_withdrawn)
+    rivals = materialize(sieve.near(keyed))
     keys = rivals.where(is_withdrawn).select(*RECORD_KEY)
     days = days_in(keys, "tpep_pickup_datetime")
 
     clean.backfill_month(records.limit(0), processed_path, month)
-    processed = _near(clean.read_processed(spark, processed_path), keys)
-    warehouse.table(TAXI_DATA).withdraw(keys, taxi_data.first_trips(processed), days)
+    processed = sieve.near(clean.read_processed(spark, processed_path))
+    warehouse.table(TAXI_DATA).withdraw(keys, taxi_data.first_trips(processed), days, sieve)
 
     remaining = to_facts(to_trips(rivals.where(~is_withdrawn)))
-    found = warehouse.table(FACT_TAXI_TRIPS).withdraw(with_trip_names(keys), remaining, days)
+    found = warehouse.table(FACT_TAXI_TRIPS).withdraw(with_trip_names(keys), remaining, days, sieve)
 
     refresh_outdated(warehouse)
     step_log.record(run_id, _STEP)
@@ -64,7 +65,10 @@ def withdraw_delivery(
     return changed.select(*TRIP_COLUMNS, "is_replaced").fillna(False)
 
 
-def _near(records: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """The records that may be of the same trip as a withdrawn one."""
-    sieve = sieve_for(withdrawn, records, RECORD_KEY, day_number("tpep_pickup_datetime"))
-    return sieve.near(records)
+def _sieve_for_withdrawn(records: DataFrame, is_withdrawn: Column) -> Sieve:
+    """One sieve for the records and all that was loaded from them, from one pass to count them."""
+    day = day_number("tpep_pickup_datetime")
+    counts = records.groupBy(day).agg(F.count_if(is_withdrawn), F.count("*")).collect()
+    sought = {number: withdrawn for number, withdrawn, _ in counts if withdrawn}
+    held = {number: total for number, _, total in counts}
+    return sieve_for(records.where(is_withdrawn), records, RECORD_KEY, day, sought, held)

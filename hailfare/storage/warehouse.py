@@ -255,17 +255,28 @@ class Table:
         kept = self.read(days).join(removed, identity, "left_anti")
         self.replace(kept.unionByName(changes.where("_change > 0").drop("_change")), days)
 
-    def withdraw(self, keys: DataFrame, stand_ins: DataFrame, days: Collection[int]) -> DataFrame:
+    def withdraw(
+        self,
+        keys: DataFrame,
+        stand_ins: DataFrame,
+        days: Collection[int],
+        sieve: Sieve | None = None,
+    ) -> DataFrame:
         """Take out the stored rows that have one of the keys, which include the table's time.
 
         Where ``stand_ins``, with at most one row per key, has such a key, the stored row takes its
         values instead and keeps the columns that it lacks. Only partitions that change are written.
+        A ``sieve`` that was made for the same keys spares the passes to make another.
 
         Returns the keys that were found, and whether each ``is_replaced``.
         """
         key, stored = list(self.spec.key), self.read(days)
         names = [name for name in stored.columns if name in stand_ins.columns and name not in key]
-        sieve = sieve_for(keys, stored, key, self.spec.place())
+        if sieve:
+            as_hashed = [F.col(name).cast(keys.schema[name].dataType) for name in key]
+            sieve = sieve.applied_to(as_hashed, self.spec.place())
+        else:
+            sieve = sieve_for(keys, stored, key, self.spec.place())
         named = keys.select(*key).distinct().withColumn("_is_named", F.lit(True))
         new = stand_ins.select(*key, F.struct(*names).alias("_new"))
         compared = sieve.near(stored).join(named, key, "left").join(new, key, "left")
@@ -278,8 +289,8 @@ class Table:
         )
         if changed:
             left = judged.where("_is_named IS NULL OR is_replaced")
-            left = self.gathered(left.where(self.partition().isin(*self._periods(changed))))
-            self.replace(sieve.far(self.read(changed)).union(left), changed, gather=False)
+            left = self.gathered(left.where(self.lies_with(changed)))
+            self.replace(self.read_far(sieve, changed).union(left), changed, gather=False)
         return judged.where("_is_named").select(*key, "is_replaced").dropDuplicates(key)
 
     def _periods(self, days: Collection[int]) -> set[int]:

@@ -7,16 +7,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from hailfare.jobs import taxi_data, trip_fact
+from hailfare.jobs import clean, taxi_data, trip_fact
 from hailfare.jobs.intake import Offer, size_up
 from hailfare.jobs.queries import trip_fact_upsert
 from hailfare.operators import dedup
-from hailfare.plans.queries import monthly_run
+from hailfare.plans import withdrawal
+from hailfare.plans.monthly import MonthlyRun
+from hailfare.plans.queries import delivery_withdrawal, monthly_run
 from hailfare.sources.trips import read_trip_files
 from hailfare.storage.tables import FACT_TAXI_TRIPS, TAXI_DATA
 from hailfare.storage.warehouse import Grain, Table
 from hailfare.transforms.trips import RECORD_KEY, has_key
-from tests.build import after, document, record, records, write_dataset, write_records
+from tests.build import after, document, documents, record, records, write_dataset, write_records
 from tests.compare import assert_matches_sql, values
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -196,3 +198,28 @@ def test_a_monthly_run_counts_its_outputs_without_scanning_them(
 def test_a_monthly_run_counts_outputs_without_rows_as_zero(spark, tmp_path):
     folder = write_dataset(tmp_path, raw_trips=[record(None, passenger_count=None)])
     assert values(monthly_run(spark, folder), "row_count") == [0] * 8
+
+
+def test_a_withdrawal_searches_each_output_once(spark, warehouse, tmp_path, reads, monkeypatch):
+    faulty = {"file_month": FEBRUARY, "file_row": -1, "tip_amount": 9.0}
+    withdrawn = record("2025-01-15", **faulty), *trips_of("2025-02-15", **faulty)
+    raw = write_records(tmp_path / "raw.parquet", *trips_of("2025-01-15"), *withdrawn)
+    processed, read = f"{tmp_path}/processed", clean.read_processed
+    MonthlyRun(raw, documents(spark), processed, warehouse).run("february")
+
+    reads.watch_tables(monkeypatch)
+    monkeypatch.setattr(clean, "read_processed", lambda *at: reads.watched(processed, read(*at)))
+    changed = withdrawal.withdraw_delivery(FEBRUARY, raw, processed, warehouse)
+    assert reads[processed] == TRIPS
+    # Both days are searched, and the one that keeps its trips is copied.
+    assert reads[TAXI_DATA.name] == 3 * TRIPS
+    assert values(changed, "is_replaced") == [False] * TRIPS + [True]
+    assert values(warehouse.table(TAXI_DATA).read(), "tip_amount") == [2.0] * TRIPS
+    assert values(warehouse.table(FACT_TAXI_TRIPS).read(), "tip_percent") == [20.0] * TRIPS
+
+
+@pytest.mark.parametrize("month", [JANUARY, FEBRUARY], ids=["the only delivery", "an absent one"])
+def test_a_withdrawal_copes_with_null_and_repeated_records(spark, tmp_path, month):
+    rows = record(), record(None), record(vendorid=None), record(after(1), total_amount=None)
+    folder = write_dataset(tmp_path, raw_trips=[{**row, "file_month": month} for row in rows * 2])
+    assert_matches_sql(spark, delivery_withdrawal, folder)
